@@ -11,7 +11,7 @@ from the number 7. Two small rewrites of the text close these gaps:
 Member values come back as text: strings unquoted, JSON null as null and the rest as JSON.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +28,8 @@ from pyspark.sql.types import (
 from footfall.functions.columns import ColumnOrName, as_column, let, unpack
 from footfall.schemas import text_fields
 
-MEMBER_MAP = MapType(StringType(), StringType())
+_TEXT = StringType()
+MEMBER_MAP = MapType(_TEXT, _TEXT)
 
 _CLOSED = "footfall envelope closed"
 _STRICT = {
@@ -45,7 +46,7 @@ def _envelope(text: ColumnOrName, value_type: DataType) -> Column:
         [
             StructField("values", ArrayType(value_type)),
             StructField(_CLOSED, BooleanType()),
-            StructField("corrupt", StringType()),
+            StructField("corrupt", _TEXT),
         ]
     )
     wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_CLOSED}":true}}'))
@@ -89,16 +90,11 @@ def compact(text: ColumnOrName) -> Column:
         original = F.btrim(text, F.lit(" \t\r\n"))
         return F.when(_is_intact(envelope), F.when(is_faithful, copy).otherwise(original))
 
-    return let(_envelope(text, StringType()), written_again)
-
-
-def mark_strings(text: ColumnOrName) -> Column:
-    """The same JSON with a space at the start of every string, member names included."""
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    return let(_envelope(text, _TEXT), written_again)
 
 
 def type_of_marked(value: Column) -> Column:
-    """The JSON type of a member value that was read from `mark_strings` text."""
+    """The JSON type of a member value in which strings are marked by a leading space."""
     return (
         F.when(F.isnull(value), "null")
         .when(value.startswith(" "), "string")
@@ -109,15 +105,19 @@ def type_of_marked(value: Column) -> Column:
     )
 
 
-def _test_marked(text: ColumnOrName, path: tuple[str, ...], test: Callable[[Column], Column]):
-    """Apply `test` to the marked value at a path of member names."""
-    value_type: DataType = StringType()
+def _marked_at(text: ColumnOrName, *path: str, value_type: DataType = _TEXT) -> Column:
+    """The marked value at a path of member names in well-formed JSON."""
     for name in reversed(path):
         value_type = StructType([StructField(f" {name}", value_type)])
-    value = F.from_json(mark_strings(text), value_type)
+    value = F.from_json(F.replace(text, F.lit('"'), F.lit('" ')), value_type)
     for name in path:
         value = value[f" {name}"]
-    return test(value)
+    return value
+
+
+def marked_values(text: ColumnOrName, *path: str) -> Column:
+    """The values of the object at a path, in member order and ready for `type_of_marked`."""
+    return F.map_values(_marked_at(text, *path, value_type=MEMBER_MAP))
 
 
 def if_string(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
@@ -127,20 +127,20 @@ def if_string(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     """
     value = as_column(value)
     is_ambiguous = value.rlike(rf"^[\[{{]|^(true|false)\z|{_NUMBER}")
-    was_quoted = _test_marked(text, (name,), lambda marked: marked.startswith(" "))
-    return F.when(~is_ambiguous, value).when(F.isnotnull(value) & was_quoted, value)
+    was_quoted = _marked_at(text, name).startswith(" ")
+    return F.when(is_ambiguous, F.when(was_quoted, value)).otherwise(value)
 
 
 def if_number(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     """`value`, already read from the member `name` of `text`, if it was a JSON number."""
     value = as_column(value)
-    was_bare = _test_marked(text, (name,), lambda marked: ~marked.startswith(" "))
-    return F.when(value.rlike(_NUMBER), F.when(was_bare, to_number(value)))
+    was_quoted = _marked_at(text, name).startswith(" ")
+    return F.when(value.rlike(_NUMBER), F.when(~was_quoted, to_number(value)))
 
 
 def is_true(text: ColumnOrName, *path: str) -> Column:
     """Whether well-formed JSON holds the literal `true` at a path of member names."""
-    return _test_marked(text, path, lambda marked: marked.eqNullSafe("true"))
+    return _marked_at(text, *path).eqNullSafe("true")
 
 
 def to_number(value: ColumnOrName) -> Column:

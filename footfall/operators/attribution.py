@@ -66,7 +66,7 @@ def stitched_first_touches(
     )
     candidates = identified(
         visits.withColumn("stitched", F.lit(False)).unionByName(
-            claimed.withColumn("stitched", F.lit(True))
+            claimed.drop("seen_at").withColumn("stitched", F.lit(True))
         )
     )
     chosen = first_per_key(candidates.drop("device_id"), ["user_id"], [*visit_order(), "stitched"])

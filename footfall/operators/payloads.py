@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import ColumnOrName, let, unpack
 from footfall.functions.json_text import (
     MEMBER_MAP,
-    mark_strings,
+    marked_values,
     parse_strictly,
     type_of_marked,
     unpack_members,
@@ -42,11 +42,10 @@ def member_rows(rows: DataFrame, text: ColumnOrName, kept: Sequence[ColumnOrName
 
     def last_of_each_name(members: Column) -> Column:
         names = F.reverse(F.map_keys(members))
-        marked = F.map_values(F.from_json(mark_strings("_text"), MEMBER_MAP))
         entries = F.arrays_zip(
             names.alias("member"),
             F.reverse(F.map_values(members)).alias("value"),
-            F.reverse(marked).alias("_marked"),
+            F.reverse(marked_values("_text")).alias("_marked"),
         )
         distinct = let(
             names,

@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footfall.functions.columns import first_match, unpack
-from footfall.functions.json_text import MEMBER_MAP, compact, mark_strings, type_of_marked
+from footfall.functions.json_text import MEMBER_MAP, compact, marked_values, type_of_marked
 from footfall.functions.times import parse_instant, utc_date
 from footfall.schemas import EVENT_COLUMNS, JSON_COLUMNS
 
 _RECORD = StructType([StructField("fields", MEMBER_MAP)])
 
 
-def _fields(record: Column | str) -> Column:
-    return F.from_json(record, _RECORD)["fields"]
+def _fields() -> Column:
+    return F.from_json("record", _RECORD)["fields"]
 
 
 def record_fields(records: DataFrame) -> DataFrame:
     """One row per member of each record's fields: `name` as sent, `value` and `value_type`."""
     members = F.arrays_zip(
-        F.map_entries(_fields("record")).alias("entry"),
-        F.map_values(_fields(mark_strings("record"))).alias("marked"),
+        F.map_entries(_fields()).alias("entry"),
+        marked_values("record", "fields").alias("marked"),
     )
     kept = [name for name in records.columns if name != "record"]
     return records.select(*kept, F.inline(members)).select(
@@ -50,7 +50,7 @@ def with_event_fields(records: DataFrame) -> DataFrame:
     def by_name(found: Column) -> Column:
         return F.struct(*(F.get(found, n).alias(name) for n, name in enumerate(EVENT_COLUMNS)))
 
-    return records.select("*", unpack(_fields("record"), lower_cased)).select(
+    return records.select("*", unpack(_fields(), lower_cased)).select(
         *records.columns,
         F.array_intersect(wanted, "_names").alias("sent_columns"),
         unpack(cells, by_name),

@@ -113,4 +113,4 @@ def event_sequence_late_patch(
     )
     table = warehouse.event_sequence
     table.rewrite(apply_link_changes(table.read(), changes))
-    return changes
+    return changes.select(*table.schema.names, "change")

@@ -17,6 +17,7 @@ from footfall.plans.ingest import land_pages
 from footfall.plans.loads import attribute_new_users, load_events, rebuild_sequence, refresh_metrics
 from footfall.schedule import FIRST_BACKFILL_DAY, FIRST_PENDING_DAY, LAST_BACKFILL_DAY, day_range
 from footfall.schemas import API_FEEDS, APP, WEB
+from footfall.scratch import materialize, temporary_scratch
 from footfall.session import run_together
 from footfall.sources.inputs import read_events, read_feeds_as_found, read_pages, read_web
 from footfall.sources.landing import FEED_FOLDER, Landing, feed_folder
@@ -127,7 +128,10 @@ def backfill_refresh(
         table = warehouse.attribution
         web = read_web(spark, data_dir).where(F.col("created_at") >= midnight(first_day))
         touches = first_touches(find_tagged_visits(web))
-        table.replace_since(not_yet_attributed(touches, table.read_before(first_day)), first_day)
+        with temporary_scratch(spark):
+            new_users = materialize(not_yet_attributed(touches, table.read_before(first_day)))
+            later_days = {day for day in table.days() + table.days_of(new_users) if day >= first_day}
+            table.replace_days(new_users, later_days)
 
     run_together(spark, reload, attribute)
     return warehouse.snapshot()

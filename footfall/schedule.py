@@ -1,5 +1,7 @@
 """The days that jobs and reports cover when the caller names none."""
 
+from calendar import monthrange
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 # A day is fetched and loaded at 02:00 UTC on the day after it.
@@ -31,3 +33,9 @@ def day_range(first_day: date, last_day: date) -> list[date]:
     if last_day < first_day:
         raise ValueError(f"the range ends on {last_day}, before it starts on {first_day}")
     return [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
+
+
+def whole_months(days: Iterable[date]) -> list[date]:
+    """Every day of the months that `days` fall in, in order."""
+    months = sorted({(day.year, day.month) for day in days})
+    return [date(*month, n + 1) for month in months for n in range(monthrange(*month)[1])]

@@ -1,6 +1,6 @@
 """Typed Parquet tables whose writes can be repeated safely. Each table has one writer at a time.
 
-Old rows are only ever replaced by Spark's own overwrite modes.
+Old rows are only ever replaced through Spark's own overwrite modes.
 """
 
 import json
@@ -16,12 +16,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 from footfall.functions.times import on_days, utc_date
 from footfall.operators.events import conform
 from footfall.operators.skew import cluster_for_write, lookup
+from footfall.schedule import whole_months
 from footfall.scratch import materialize
 from footfall.session import run_together
 from footfall.sources.files import Files
 
-DAY = "day"
-
 
 class Table:
     """A table in a single folder. Writers match columns by name.
@@ -47,8 +46,14 @@ class Table:
     def is_unwritten(self) -> bool:
         return self._files.any_data_entry(self.path) is None
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The table, or some days of it."""
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        return rows if days is None else rows.where(self._is_on(days))
+
+    def days_of(self, rows: DataFrame) -> list[date]:
+        """The days that `rows` belong to, in order."""
+        return sorted(day for (day,) in rows.select(self._day()).distinct().collect())
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
@@ -60,8 +65,31 @@ class Table:
 
     def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
         """Make `days` hold exactly their share of `rows`, which may be nothing."""
-        replaced = self._is_on(days)
-        self.rewrite(self.read().where(~replaced).union(conform(rows, self.schema).where(replaced)))
+        self.rewrite(rows.where(self._is_on(days)), days)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        retired: DataFrame | None = None,
+        change: str | None = None,
+    ) -> None:
+        """Put `rows` in place of all stored rows with their keys, and drop the `retired` keys.
+
+        This is a `rewrite` of the days that gain or lose a row. In keys, null equals null.
+        """
+        rows = materialize(conform(rows, self.schema))
+        whole_key = F.struct(*key).alias("_key")
+        gone = rows.select(whole_key)
+        if retired is not None:
+            gone = gone.union(retired.select(whole_key))
+        if self.dated_by in key:
+            lost = gone.select("_key.*")
+        else:
+            lost = lookup(self.read().select(whole_key, self.dated_by), gone, ["_key"], "left_semi")
+        if days := self.days_of(rows.select(self.dated_by).union(lost.select(self.dated_by))):
+            kept = lookup(self.read(days).select("*", whole_key), gone, ["_key"], "left_anti")
+            self.rewrite(kept.drop("_key").unionByName(rows), days, change)
 
     def rewrite(
         self, rows: DataFrame, days: Collection[date] | None = None, change: str | None = None
@@ -72,8 +100,11 @@ class Table:
         staged beside the table first, and `create` publishes it if this run could not. Naming the
         `change` lets a later run ask `has_applied`.
         """
+        rows = conform(rows, self.schema)
+        if days is not None:
+            rows, days = self._fill_folders(rows, days)
         folder = f"{self._staged}/{uuid4().hex}"
-        conform(rows, self.schema).write.parquet(f"{folder}/rows")
+        rows.write.parquet(f"{folder}/rows")
         scope = None if days is None else [day.isoformat() for day in days]
         description = {"change": change or uuid4().hex, "days": scope}
         self._files.create_text(f"{folder}/change.json", json.dumps(description))
@@ -85,14 +116,21 @@ class Table:
 
     def _publish(self, folder: str) -> None:
         description = json.loads(self._files.read_text(f"{folder}/change.json"))
-        if self.has_applied(description["change"]):
-            return
-        rows = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-        if description["days"] is None:
-            self.overwrite(rows)
-        else:
-            self.replace_days(rows, [date.fromisoformat(day) for day in description["days"]])
-        self._files.create_text(f"{self._applied}/{description['change']}", "")
+        change, scope = description["change"], description["days"]
+        if not self.has_applied(change):
+            rows = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
+            self._swap_folders(rows, None if scope is None else [*map(date.fromisoformat, scope)])
+            self._files.create_text(f"{self._applied}/{change}", "")
+
+    def _fill_folders(
+        self, rows: DataFrame, days: Collection[date]
+    ) -> tuple[DataFrame, Collection[date] | None]:
+        """Add the stored rows that share a folder with `days`, and say which days that covers."""
+        return rows.union(self.read().where(~self._is_on(days))).hint("rebalance"), None
+
+    def _swap_folders(self, rows: DataFrame, days: Collection[date] | None) -> None:
+        """Replace the folders that hold `days`; all of them for `None`."""
+        self.overwrite(rows)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return conform(rows, self.schema).write
@@ -115,6 +153,8 @@ class DayTable(Table):
     With `split_by`, each day has one subfolder per value of that column.
     """
 
+    period = "day"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -125,26 +165,23 @@ class DayTable(Table):
     ):
         super().__init__(spark, path, schema, dated_by)
         self.split_by = split_by
-        self.folder_columns = [DAY, split_by] if split_by else [DAY]
+        self._folder_columns = [self.period, split_by] if split_by else [self.period]
 
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
         names = (name.partition("=") for name in self._files.names_in(self.path))
-        return [date.fromisoformat(value) for column, _, value in names if column == DAY]
-
-    def days_of(self, rows: DataFrame) -> list[date]:
-        """The days that `rows` would be stored under, in order."""
-        return sorted(day for (day,) in rows.select(self._day()).distinct().collect())
+        return [date.fromisoformat(value) for column, _, value in names if column == self.period]
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The table, or some days of it. The folders of other days are not even listed."""
         folders = [self.path]
         if days is not None:
-            folders = list(filter(self._files.exists, map(self._folder, sorted(set(days)))))
+            folders = sorted(filter(self._files.exists, set(map(self._folder, days))))
         if not folders:
             return self._no_rows()
-        reader = self.spark.read.schema(StructType([*self.schema, StructField(DAY, DateType())]))
-        return reader.option("basePath", self.path).parquet(*folders).select(*self.schema.names)
+        with_period = StructType([*self.schema, StructField(self.period, DateType())])
+        reader = self.spark.read.schema(with_period).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def read_before(self, day: date) -> DataFrame:
         return self.read([stored for stored in self.days() if stored < day])
@@ -154,49 +191,25 @@ class DayTable(Table):
     ) -> None:
         """Make `days`, or only some `splits` of them, hold exactly their share of `rows`.
 
-        `rows` may be read from the table's other days.
+        Nothing stored is needed to repeat this, so it writes the folders without staging.
         """
         rows = rows.where(self._is_on(days))
         if splits is not None:
             rows = rows.where(F.col(self.split_by).isin(list(splits)))
-        self._replace(rows, days, splits)
+        self._swap_folders(rows, days, splits)
 
-    def replace_since(self, rows: DataFrame, first_day: date) -> None:
-        """Make all days from `first_day` on hold exactly their share of `rows`."""
-        later_days = [day for day in self.days() if day >= first_day]
-        self._replace(rows.where(self._day() >= first_day), later_days)
+    def _fill_folders(
+        self, rows: DataFrame, days: Collection[date]
+    ) -> tuple[DataFrame, Collection[date]]:
+        return rows, days
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        retired: DataFrame | None = None,
-        change: str | None = None,
-    ) -> None:
-        """Put `rows` in place of all stored rows with their keys, and drop the `retired` keys.
-
-        Only the days that gain or lose a row are rewritten. In keys, null equals null.
-        """
-        rows = materialize(conform(rows, self.schema))
-        whole_key = F.struct(*key).alias("_key")
-        gone = rows.select(whole_key)
-        if retired is not None:
-            gone = gone.union(retired.select(whole_key))
-        if self.dated_by in key:
-            lost = gone.select("_key.*")
-        else:
-            lost = lookup(self.read().select(whole_key, self.dated_by), gone, ["_key"], "left_semi")
-        days = self.days_of(rows.select(self.dated_by).union(lost.select(self.dated_by)))
-        if days:
-            kept = lookup(self.read(days).select("*", whole_key), gone, ["_key"], "left_anti")
-            self.rewrite(kept.drop("_key").unionByName(rows), days, change)
-
-    def _replace(
-        self, rows: DataFrame, days: Collection[date], splits: Collection[str] | None = None
+    def _swap_folders(
+        self, rows: DataFrame, days: Collection[date] | None, splits: Collection[str] | None = None
     ) -> None:
         # A dynamic overwrite skips the folders that get no rows. An old file that is still there
         # afterwards shows which they are, without computing `rows` a second time.
-        folders = [folder for day in days for folder in self._leaf_folders(day, splits)]
+        days = self.days() if days is None else days
+        folders = {leaf for top in set(map(self._folder, days)) for leaf in self._leaves(top, splits)}
         old_files = {folder: self._files.any_data_entry(folder) for folder in folders}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
@@ -204,22 +217,54 @@ class DayTable(Table):
         run_together(self.spark, *(partial(self._write_no_rows, folder) for folder in skipped))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = conform(rows, self.schema).withColumn(DAY, self._day())
-        return cluster_for_write(dated, self.folder_columns).write.partitionBy(self.folder_columns)
+        dated = conform(rows, self.schema).withColumn(self.period, self._period_start())
+        clustered = cluster_for_write(dated, self._folder_columns)
+        return clustered.write.partitionBy(self._folder_columns)
 
     def _write_no_rows(self, folder: str) -> None:
-        self._no_rows().drop(*self.folder_columns).write.mode("overwrite").parquet(folder)
+        self._no_rows().drop(*self._folder_columns).write.mode("overwrite").parquet(folder)
 
     def _no_rows(self) -> DataFrame:
-        return conform(self.spark.range(0).drop("id"), self.schema)
+        return conform(self.spark.range(0).drop("id"), self.schema).limit(0)
+
+    def _period_start(self) -> Column:
+        return self._day()
 
     def _folder(self, day: date) -> str:
-        return f"{self.path}/{DAY}={day}"
+        return f"{self.path}/{self.period}={day}"
 
-    def _leaf_folders(self, day: date, splits: Collection[str] | None) -> list[str]:
-        folder = self._folder(day)
+    def _leaves(self, folder: str, splits: Collection[str] | None) -> list[str]:
         if not self.split_by:
             return [folder]
         if splits is None:
             return [f"{folder}/{name}" for name in self._files.names_in(folder)]
         return [f"{folder}/{self.split_by}={split}" for split in splits]
+
+
+class MonthTable(DayTable):
+    """A table with one folder per month, for rows too few to fill a good file each day.
+
+    Days are still replaced one by one; the other days of their month are carried over.
+    """
+
+    period = "month"
+
+    def days(self) -> list[date]:
+        return whole_months(super().days())
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        rows = super().read(days)
+        return rows if days is None else rows.where(self._is_on(days))
+
+    replace_days = Table.replace_days
+
+    def _fill_folders(
+        self, rows: DataFrame, days: Collection[date]
+    ) -> tuple[DataFrame, Collection[date]]:
+        return rows.union(super().read(days).where(~self._is_on(days))), whole_months(days)
+
+    def _period_start(self) -> Column:
+        return F.trunc(self._day(), "month")
+
+    def _folder(self, day: date) -> str:
+        return super()._folder(day.replace(day=1))

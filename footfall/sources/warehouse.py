@@ -12,7 +12,7 @@ from footfall.schemas import ATTRIBUTION, EVENT, EVENT_METRICS, EVENT_SEQUENCE,
 from footfall.scratch import storage_root
 from footfall.session import run_together
 from footfall.sources.inputs import read_input
-from footfall.sources.tables import DAY, DayTable, Table
+from footfall.sources.tables import DayTable, MonthTable, Table
 
 # The input that holds an earlier warehouse's export of each table.
 STORED_INPUTS = {
@@ -30,7 +30,8 @@ SNAPSHOT_COLUMNS = (
 class Warehouse:
     """The tables that the jobs maintain, and the events they had to set aside.
 
-    event_metrics has one row per day, so it is one small file and not a folder per day.
+    Folders match each table's size: one per day for events, one per month for newly attributed
+    users, and a single one for the daily counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -38,7 +39,7 @@ class Warehouse:
         self.event = DayTable(spark, f"{root}/event", EVENT, "created_at")
         self.event_sequence = Table(spark, f"{root}/event_sequence", EVENT_SEQUENCE)
         self.event_metrics = Table(spark, f"{root}/event_metrics", EVENT_METRICS, "date")
-        self.attribution = DayTable(spark, f"{root}/attribution", ATTRIBUTION, "visited_at")
+        self.attribution = MonthTable(spark, f"{root}/attribution", ATTRIBUTION, "visited_at")
         self.tables = (self.event, self.event_sequence, self.event_metrics, self.attribution)
         self.set_aside = DayTable(spark, f"{root}/set_aside/loads", SET_ASIDE, "created_at")
 
@@ -79,14 +80,14 @@ class Warehouse:
         database = database or f"footfall_{uuid4().hex}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog'")
         for table in self.tables:
-            name, is_daily = f"`{database}`.{table.name}", isinstance(table, DayTable)
+            name, has_folders = f"`{database}`.{table.name}", isinstance(table, DayTable)
             columns = ", ".join(map(_column_definition, table.schema))
-            layout = f"PARTITIONED BY ({DAY} date)" if is_daily else ""
+            layout = f"PARTITIONED BY ({table.period} date)" if has_folders else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
                 f"LOCATION '{table.path}'"
             )
-            if is_daily:
+            if has_folders:
                 self.spark.catalog.recoverPartitions(name)
             self.spark.catalog.refreshTable(name)
         return database

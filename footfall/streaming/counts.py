@@ -13,6 +13,7 @@ from footfall.operators.web import find_tagged_visits
 from footfall.schemas import EVENT_METRICS
 from footfall.scratch import materialize
 from footfall.sources.inputs import read_input
+from footfall.sources.tables import MonthTable, Table
 from footfall.streaming.job import BOTH_FEEDS, MergingJob
 
 
@@ -24,6 +25,7 @@ class MetricsStream(MergingJob):
     columns = EVENT_METRICS.simpleString()
     key = ("date",)
     dated_by = "date"
+    layout = Table
     output_mode = "update"
 
     def transform(self, web: DataFrame, app: DataFrame) -> DataFrame:
@@ -39,6 +41,7 @@ class CampaignWindowStream(MergingJob):
                  events bigint, anonymous_events bigint"""
     key = ("window_start", "utm_source")
     dated_by = "window_start"
+    layout = MonthTable
     output_mode = "update"
 
     def transform(self, web: DataFrame) -> DataFrame:
@@ -62,6 +65,7 @@ class AttributedActivityStream(MergingJob):
     columns = "date date, status string, utm_source string, events bigint, purchases bigint"
     key = ("date", "status", "utm_source")
     dated_by = "date"
+    layout = Table
 
     def __init__(self, attribution: DataFrame, root: str | None = None):
         super().__init__(attribution.sparkSession, root)

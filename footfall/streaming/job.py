@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from footfall.scratch import materialize, storage_root, temporary_scratch
 from footfall.session import run_together
 from footfall.sources.inputs import INPUT_SCHEMAS, read_input
-from footfall.sources.tables import DayTable
+from footfall.sources.tables import DayTable, Table
 
 BOTH_FEEDS = ("web_events", "app_events")
 
@@ -91,12 +91,13 @@ class MergingJob(StreamJob):
     columns: str
     key: tuple[str, ...]
     dated_by: str
+    layout: type[Table] = DayTable
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         super().__init__(spark, root)
         schema = StructType.fromDDL(self.columns)
-        self.table = DayTable(spark, f"{self.folder}/table", schema, self.dated_by)
+        self.table = self.layout(spark, f"{self.folder}/table", schema, self.dated_by)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from footfall.operators.web import find_tagged_visits
 from footfall.schemas import ATTRIBUTION, DELIVERY, SET_ASIDE, TAGS
 from footfall.scratch import materialize
 from footfall.session import run_together
-from footfall.sources.tables import Table
+from footfall.sources.tables import MonthTable, Table
 from footfall.streaming.job import BOTH_FEEDS, MergingJob
 
 
@@ -52,6 +52,7 @@ class FirstTouchStream(MergingJob):
     )
     key = ("user_id",)
     dated_by = "created_at"
+    layout = MonthTable
 
     def transform(self, web: DataFrame) -> DataFrame:
         return find_tagged_visits(identified(web)).select(*VISIT_COLUMNS)
