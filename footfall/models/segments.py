@@ -2,13 +2,14 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import activity_counts
 from footfall.functions.times import utc_date
 from footfall.operators.events import identified
 from footfall.operators.groups import named
+from footfall.operators.skew import lookup
 from footfall.scratch import checkpoint, materialize, storage_root
 from footfall.sources.inputs import read_events
 
@@ -31,8 +32,9 @@ def assign_segments(users: DataFrame, segments: int) -> DataFrame:
     point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     distinct = materialize(users.groupBy(*MEASURES).count())
     point_count = distinct.count()
-    if point_count == 0:
-        return users.withColumn("segment", F.lit(0))
+    if point_count <= segments:
+        own_segment = F.row_number().over(Window.orderBy(*MEASURES)) - 1
+        return lookup(users, distinct.select(*MEASURES, own_segment.alias("segment")), MEASURES)
     partitions = point_count // _POINTS_PER_PARTITION + 1
     laid_out = checkpoint(distinct.repartition(partitions, *MEASURES).sortWithinPartitions(*MEASURES))
     learner = KMeans(
