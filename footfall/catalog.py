@@ -2,8 +2,9 @@
 
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,11 +13,17 @@ PACKAGES = ("plans", "streaming", "reports", "models", "steps")
 
 def runnables() -> dict[str, Callable[..., DataFrame]]:
     """The public functions whose first two parameters are `spark` and `data_dir`."""
-    found = {}
+    return {
+        name: function
+        for module in _modules()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+def _modules() -> Iterator[ModuleType]:
     for package in (import_module(f"footfall.{name}") for name in PACKAGES):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(listed.name), inspect.isfunction):
-                is_own = function.__module__ == listed.name and not name.startswith("_")
-                if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
-                    found[name] = function
-    return found
+        for module in pkgutil.iter_modules(package.__path__):
+            yield import_module(f"{package.__name__}.{module.name}")

@@ -44,10 +44,12 @@ def excesses(devices: DataFrame, *signals: str) -> list[Column]:
     scaled = [F.log(F.greatest(signal, F.lit(1))) for signal in signals]
     quantiles = devices.agg(*(F.percentile_approx(value, [0.5, 0.95]) for value in scaled)).first()
 
-    def excess(value: Column, usual: float, high: float) -> Column:
-        return F.greatest((value - usual) / max((high - usual) / _NORMAL_P95, _MIN_SPREAD), F.lit(0))
+    def excess(value: Column, median_and_p95: list[float] | None) -> Column:
+        usual, high = median_and_p95 or (0, 0)
+        spread = max((high - usual) / _NORMAL_P95, _MIN_SPREAD)
+        return F.greatest((value - usual) / spread, F.lit(0))
 
-    return [excess(value, *(found or (0, 0))) for value, found in zip(scaled, quantiles, strict=True)]
+    return list(map(excess, scaled, quantiles))
 
 
 def bot_device_scores(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:

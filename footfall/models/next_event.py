@@ -62,7 +62,8 @@ def predict(events: DataFrame, model: DataFrame) -> DataFrame:
         guessed = lookup(guessed, guesses, CONTEXT[:depth], "left")
     overall = model.where("depth = 0").select("guess").scalar()
     repeat = F.expr("struct(event_type AS type, 0D AS confidence)")
-    return guessed.withColumn("guess", F.coalesce("guess_2", "guess_1", overall, repeat)).selectExpr(
+    most_specific = F.coalesce("guess_2", "guess_1", overall, repeat)
+    return guessed.withColumn("guess", most_specific).selectExpr(
         *events.columns, "guess.type AS predicted_type", "guess.confidence"
     )
 
@@ -71,7 +72,8 @@ def next_event_prediction(
     spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = MODEL_CUTOFF_DAY
 ) -> DataFrame:
     """Learn from events before the cutoff which type comes next, and guess for all later ones."""
-    sequences = materialize(type_sequences(read_events(spark, data_dir)).where("next_at IS NOT NULL"))
+    events = read_events(spark, data_dir)
+    sequences = materialize(type_sequences(events).where("next_at IS NOT NULL"))
     path = f"{storage_root(spark, root)}/models/next_event"
     model = train(sequences.where(F.col("next_at") < midnight(cutoff)))
     model.write.mode("overwrite").parquet(path)

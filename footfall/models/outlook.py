@@ -19,6 +19,7 @@ from footfall.operators.web import find_tagged_visits
 from footfall.schedule import MODEL_CUTOFF_DAY
 from footfall.schemas import APP, WEB
 from footfall.scratch import materialize, storage_root
+from footfall.session import literal_rows
 from footfall.sources.inputs import read_events
 
 HORIZON = timedelta(days=14)
@@ -32,33 +33,38 @@ SCORE_DECIMALS = 6
 _DAY = timedelta(days=1)
 
 
-def user_features(events: DataFrame, touches: DataFrame, cutoff: date) -> DataFrame:
-    """An array of `features` for each user who was active in the horizon before `cutoff`."""
-
-    def days_ago(instant: Column | str) -> Column:
-        return micros_between(instant, F.lit(midnight(cutoff))) / micros(_DAY)
-
-    measures = (
+def behaviour_measures() -> list[Column]:
+    """Aggregates over a user's recent events, each of which knows how many `days_ago` it was."""
+    return [
         F.count("*"),
         F.count_distinct(utc_date()),
-        F.count_if(days_ago("created_at") <= 7),
-        F.count_if(days_ago("created_at") > 7),
+        F.expr("count_if(days_ago <= 7)"),
+        F.expr("count_if(days_ago > 7)"),
         F.count_if(from_feed(APP)),
         *(F.count_if(has_type(event_type)) for event_type in COUNTED_TYPES),
-        days_ago(F.max("created_at")),
-        days_ago(F.min("created_at")),
-    )
+        F.min("days_ago"),
+        F.max("days_ago"),
+    ]
+
+
+def user_features(events: DataFrame, touches: DataFrame, cutoff: date) -> DataFrame:
+    """An array of `features` for each user who was active in the horizon before `cutoff`."""
+    age = micros_between("created_at", F.lit(midnight(cutoff)))
     behaviour = (
         events.where(between_days("created_at", cutoff - HORIZON, cutoff - _DAY))
+        .withColumn("days_ago", age / micros(_DAY))
         .groupBy("user_id")
-        .agg(F.max("created_at").alias("last_seen_at"), F.array(*map(F.log1p, measures)).alias("x"))
+        .agg(
+            F.max("created_at").alias("last_seen_at"),
+            F.array(*map(F.log1p, behaviour_measures())).alias("behaviour"),
+        )
     )
     campaigns = touches.where(F.col("visited_at") < midnight(cutoff)).selectExpr(
         "user_id", f"pmod(hash(lower(trim(utm_source))), {SOURCE_BUCKETS}) AS bucket"
     )
     indicators = f"transform(sequence(0, {SOURCE_BUCKETS - 1}), n -> double(n <=> bucket))"
     return behaviour.join(campaigns, "user_id", "left").selectExpr(
-        "user_id", "last_seen_at", f"x || {indicators} AS features"
+        "user_id", "last_seen_at", f"behaviour || {indicators} AS features"
     )
 
 
@@ -80,8 +86,10 @@ def train(examples: DataFrame, outcome: str, path: str) -> None:
     One blank example of each outcome acts as a prior, so the fit exists even if all users, or
     none, had the outcome.
     """
-    width = 7 + len(COUNTED_TYPES) + SOURCE_BUCKETS
-    prior = examples.sparkSession.range(0, 2, 1, 1).selectExpr(f"array_repeat(0D, {width})", "id = 1")
+    blank = [0.0] * (len(behaviour_measures()) + SOURCE_BUCKETS)
+    prior = literal_rows(
+        examples.sparkSession, [(blank, False), (blank, True)], "x array<double>, y boolean"
+    ).coalesce(1)
     labelled = materialize(examples.select("features", outcome).union(prior)).select(
         array_to_vector("features").alias("features"), F.col(outcome).cast("double").alias("label")
     )

@@ -36,11 +36,11 @@ def assign_segments(users: DataFrame, segments: int) -> DataFrame:
         own_segment = F.row_number().over(Window.orderBy(*MEASURES)) - 1
         return lookup(users, distinct.select(*MEASURES, own_segment.alias("segment")), MEASURES)
     partitions = point_count // _POINTS_PER_PARTITION + 1
-    laid_out = checkpoint(distinct.repartition(partitions, *MEASURES).sortWithinPartitions(*MEASURES))
+    laid_out = distinct.repartition(partitions, *MEASURES).sortWithinPartitions(*MEASURES)
     learner = KMeans(
-        k=segments, seed=_SEED, tol=_TOLERANCE, maxIter=50, weightCol="count", predictionCol="segment"
+        k=segments, seed=_SEED, tol=_TOLERANCE, weightCol="count", predictionCol="segment"
     )
-    model = learner.fit(laid_out.withColumn("features", point))
+    model = learner.fit(checkpoint(laid_out).withColumn("features", point))
     return model.transform(users.withColumn("features", point)).drop("features")
 
 

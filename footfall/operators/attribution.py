@@ -13,6 +13,7 @@ from footfall.functions.columns import ColumnOrName, nulls_last
 from footfall.functions.times import utc_date
 from footfall.operators.events import identified
 from footfall.operators.groups import first_per_key
+from footfall.operators.skew import lookup
 from footfall.operators.temporal import as_of_join, with_sums_in_range
 from footfall.schemas import ATTRIBUTION, TAGS
 from footfall.scratch import materialize
@@ -55,12 +56,13 @@ def stitched_first_touches(
     `stitched` tells whether the chosen visit was anonymous.
     """
     visits = materialize(visits.select(*VISIT_COLUMNS, "device_id"))
-    sightings = (
-        web.dropna(subset=["user_id", "device_id"])
+    anonymous = visits.where("user_id IS NULL AND device_id IS NOT NULL").drop("user_id")
+    logins = identified(web).select("device_id", "created_at", "user_id")
+    sightings = materialize(
+        lookup(logins, anonymous.select("device_id").distinct(), ["device_id"], "left_semi")
         .groupBy("device_id", F.col("created_at").alias("seen_at"))
         .agg(F.min("user_id").alias("user_id"))
     )
-    anonymous = visits.where("user_id IS NULL AND device_id IS NOT NULL").drop("user_id")
     claimed = as_of_join(
         anonymous, sightings, ["device_id"], "created_at", "seen_at", login_window, forward=True
     )
@@ -102,7 +104,9 @@ def linear_credit(
     its share, and a second adds up the shares of the purchases that follow each visit.
     """
     moment = ["user_id", "created_at"]
-    touches = materialize(identified(visits).groupBy(*moment, *by).agg(F.count("*").alias("visits")))
+    touches = materialize(
+        identified(visits).groupBy(*moment, *by).agg(F.count("*").alias("visits"))
+    )
     bought = identified(purchases).groupBy(*moment).agg(F.count("*").alias("purchases"))
     shares = (
         with_sums_in_range(bought, touches, ["user_id"], "created_at", before=lookback, n="visits")

@@ -50,6 +50,24 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     return first_per_key(deliveries.select(*DELIVERY.names), ["id"], order, copies=F.count("*"))
 
 
+def with_merge_action(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Events with unique ids, each with the `action` that merging it into `stored` amounts to.
+
+    It is `unchanged` only if the id has a single stored row that is equal in every column, and
+    otherwise `inserted` or `updated`.
+    """
+    whole_row = F.struct(*EVENT_COLUMNS)
+    by_id = stored.groupBy("id").agg(
+        F.count("*").alias("stored_rows"), F.any_value(whole_row).alias("stored_row")
+    )
+    action = (
+        F.when(F.isnull("stored_rows"), "inserted")
+        .when(F.expr("stored_rows = 1") & (F.col("stored_row") == whole_row), "unchanged")
+        .otherwise("updated")
+    )
+    return incoming.join(by_id, "id", "left").select(*EVENT_COLUMNS, action.alias("action"))
+
+
 def count_by_day(events: DataFrame, swap_labels: bool = False) -> DataFrame:
     """App and web events per UTC day that has any. Works on streams too.
 

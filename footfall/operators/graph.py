@@ -3,6 +3,7 @@
 Edges have a `source` and a `target` column, and nodes a `node` column.
 """
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -90,16 +91,10 @@ def stationary_scores(
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
     steps = materialize(_walk_steps(nodes, edges, damping, node_count))
-    hot = {} if fits_broadcast(steps) else hot_keys(steps, ["state"])
-    if hot:
-        steps = materialize(with_salt(steps, ["state"], hot))
+    take_steps = _joiner(steps, "state")
 
     def advance(mass: DataFrame) -> DataFrame:
-        if hot:
-            flows = with_every_salt(mass, ["state"], hot).join(steps, ["state", "_salt"])
-        else:
-            flows = mass.join(steps, "state")
-        arriving = flows.groupBy(F.col("next_state").alias("state"))
+        arriving = take_steps(mass).groupBy(F.expr("next_state AS state"))
         return arriving.agg(F.expr("sum(mass * probability) AS mass"))
 
     mass = steps.where("state = ''").selectExpr("next_state AS state", "probability AS mass")
@@ -109,11 +104,22 @@ def stationary_scores(
         for _ in range(_STEPS_PER_CHECK):
             mass = advance(mass)
         mass = materialize(mass)
-        movement = mass.join(previous, "state").selectExpr("max(abs(1 - previous / mass))").first()[0]
+        compared = mass.join(previous, "state")
+        (movement,) = compared.selectExpr("max(abs(1 - previous / mass))").first()
 
     on_nodes = mass.where("state <> ''")
-    total = on_nodes.agg(F.sum("mass")).scalar()
-    return on_nodes.select(F.expr("substr(state, 2) AS node"), (F.col("mass") / total).alias("score"))
+    score = F.col("mass") / on_nodes.agg(F.sum("mass")).scalar()
+    return on_nodes.select(F.expr("substr(state, 2) AS node"), score.alias("score"))
+
+
+def _joiner(edges: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Prepare `edges` once for many joins with frames that have one row per key."""
+    if fits_broadcast(edges):
+        return lambda values: values.join(F.broadcast(edges), key)
+    if hot := hot_keys(edges, [key]):
+        salted = materialize(with_salt(edges, [key], hot))
+        return lambda values: with_every_salt(values, [key], hot).join(salted, [key, "_salt"])
+    return lambda values: values.join(edges, key)
 
 
 def _walk_steps(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
@@ -133,4 +139,5 @@ def _walk_steps(nodes: DataFrame, edges: DataFrame, damping: float, node_count:
     land = nodes.selectExpr("''", "':' || node", f"{damping}D / {node_count}")
     # Without some lingering, a graph with no edges would swing between its two sides for ever.
     linger = nodes.sparkSession.range(1).selectExpr("''", "''", f"1 - {damping}D")
-    return follow.union(take_off).union(land).union(linger).toDF("state", "next_state", "probability")
+    steps = follow.union(take_off).union(land).union(linger)
+    return steps.toDF("state", "next_state", "probability")

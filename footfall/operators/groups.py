@@ -73,10 +73,11 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     spark = rows.sparkSession
     share = HOT_KEY_ROWS.of(spark)
     kept = [name for name in rows.columns if name != times]
-    return (
-        rows.where(f"{times} > 0")
+    small = rows.where(f"{times} BETWEEN 1 AND {share}").withColumn("_done", F.lit(0))
+    large = (
+        rows.where(f"{times} > {share}")
         .withColumn("_done", F.expr(f"explode(sequence(0L, {times} - 1, {share}L))"))
         .repartition(task_count(spark), *kept, "_done")
-        .withColumn("_copy", F.expr(f"explode(sequence(1L, least({times} - _done, {share}L)))"))
-        .select(*kept)
     )
+    copies = F.expr(f"explode(sequence(1L, least({times} - _done, {share}L)))")
+    return small.union(large).withColumn("_copy", copies).select(*kept)

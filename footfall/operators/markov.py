@@ -62,13 +62,14 @@ def _solve_dense(states: DataFrame, steps: DataFrame) -> DataFrame:
 
 def _solve_by_walking(states: DataFrame, steps: DataFrame, blocks: int) -> DataFrame:
     """Spread probability along the sparse steps, from one block of origins at a time."""
-    entries = states.where("starts > 0").selectExpr("0 AS origin", "state", "double(starts) AS mass")
+    entries = states.selectExpr("0 AS origin", "state", "double(starts) AS mass").where("mass > 0")
     traffic = _expected_visits(entries, steps).select("state", "visits")
     outlooks = []
     for block in range(blocks):
         origins = states.where(f"pmod(xxhash64(state), {blocks}) = {block}")
-        visits = _expected_visits(origins.selectExpr("state AS origin", "state", "1D AS mass"), steps)
-        outlook = lookup(visits, states, ["state"]).groupBy("origin").agg(
+        walkers = origins.selectExpr("state AS origin", "state", "1D AS mass")
+        visits = lookup(_expected_visits(walkers, steps), states, ["state"])
+        outlook = visits.groupBy("origin").agg(
             F.expr("sum(visits) FILTER (WHERE state = origin) AS own_visits"),
             F.expr("sum(visits * converting) AS chance"),
         )

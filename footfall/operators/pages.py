@@ -42,7 +42,7 @@ def with_body(pages: DataFrame) -> DataFrame:
 
 
 def walked_pages(pages: DataFrame) -> DataFrame:
-    """The pages along each walk's cursor, with `page_no`, `record_count` and `is_last`.
+    """The pages along each walk's cursor, with `page_no`, `record_count` and `next_cursor`.
 
     Of several usable answers to one request the latest counts. `is_last` marks a page that hands
     out no further cursor; a walk that broke off has none. Bodies never enter a shuffle here.
@@ -60,15 +60,15 @@ def walked_pages(pages: DataFrame) -> DataFrame:
     )
     latest = first_per_key(answers, [*WALK, "cursor"], [F.bitwise_not("page_id")])
     walked = follow_chains(latest, WALK).selectExpr(
-        "page_id", *WALK, "int(step) AS page_no", "record_count", "next_cursor IS NULL AS is_last"
+        "page_id", *WALK, "int(step) AS page_no", "record_count", "next_cursor"
     )
-    return materialize(walked)
+    return materialize(walked).withColumn("is_last", F.isnull("next_cursor"))
 
 
 def with_completeness(walked: DataFrame) -> DataFrame:
-    """Replace `is_last` by `complete`, true on every page of a walk that reached its end."""
+    """Replace the cursor by `complete`, true on every page of a walk that reached its end."""
     ends = walked.where("is_last").selectExpr(*WALK, "is_last AS complete")
-    pages = walked.drop("is_last")
+    pages = walked.drop("next_cursor", "is_last")
     marked = lookup(pages, ends, WALK, "left").fillna(False, "complete")
     return marked.select(*pages.columns, "complete")
 
@@ -84,4 +84,4 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def walked_records(pages: DataFrame, walked: DataFrame) -> DataFrame:
     """The `page_records` of the pages that `walked_pages` chose."""
-    return page_records(use_all_cores(pages).join(walked, "page_id", "left_semi"))
+    return page_records(pages.join(walked, "page_id", "left_semi"))

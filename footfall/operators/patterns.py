@@ -23,19 +23,45 @@ def frequent_patterns(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str, min_support: float
 ) -> DataFrame:
     """The patterns contained in at least `min_support` of the sequences that `keys` identify."""
-    steps = rows.select(*dict.fromkeys([*keys, *order, item]), F.lit(1).alias("_one"))
-    steps = materialize(
-        with_running_sums(steps, keys, order, place="_one").selectExpr(
-            *keys, "place", f"{item} AS item"
-        )
-    )
+    steps = materialize(_numbered_steps(rows, keys, order, item))
     total = steps.where("place = 1").count()
-    is_frequent = f"count >= {ceil(total * Fraction(str(min_support)))}"
 
-    spans = steps.groupBy(*keys, "item").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    frequent_items = materialize(spans.groupBy("item").count().where(is_frequent))
+    def frequent(contained: DataFrame, *items: str) -> DataFrame:
+        least = ceil(total * Fraction(str(min_support)))
+        return contained.groupBy(*items).count().where(f"count >= {least}")
+
+    # No pattern is more frequent than its parts, so rare items and rare pairs drop out early.
+    spans = steps.groupBy(*keys, "item").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    frequent_items = materialize(frequent(spans, "item"))
     spans = materialize(lookup(spans, frequent_items, ["item"], "left_semi"))
-    steps = lookup(steps, frequent_items, ["item"], "left_semi")
+    heads, tails = _pair_places(lookup(steps, frequent_items, ["item"], "left_semi"), spans, keys)
+    frequent_pairs = materialize(frequent(heads, "a", "b"))
+    heads = lookup(heads, frequent_pairs, ["a", "b"], "left_semi")
+    tails = lookup(tails, frequent_pairs.toDF("c", "d", "count"), ["c", "d"], "left_semi")
+
+    endings = union_all(tails, spans.selectExpr(*keys, "item AS c", "last AS starts"))
+    longer = heads.join(endings, list(keys)).where("ends < starts")
+    return union_all(frequent_pairs, frequent(longer, "a", "b", "c", "d")).selectExpr(
+        "concat_ws('>', a, b, c, d) AS pattern",
+        "size(array_compact(array(a, b, c, d))) AS length",
+        "count AS sequences",
+        f"count / {total} AS support",
+    )
+
+
+def _numbered_steps(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str
+) -> DataFrame:
+    numbered = with_running_sums(rows.withColumn("_one", F.lit(1)), keys, order, place="_one")
+    return numbered.select(*keys, "place", F.col(item).alias("item"))
+
+
+def _pair_places(
+    steps: DataFrame, spans: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Per sequence, where each pair a-b first `ends`, and where each pair c-d last `starts`."""
     pairs = materialize(
         lookup(steps, spans.withColumnRenamed("item", "other"), keys)
         .groupBy(*keys, "item", "other")
@@ -44,18 +70,7 @@ def frequent_patterns(
             F.expr("max(place) FILTER (WHERE place < last) AS before_other"),
         )
     )
-
-    heads = pairs.selectExpr(*keys, "other AS a", "item AS b", "after_other AS ends").dropna()
-    tails = pairs.selectExpr(*keys, "item AS c", "other AS d", "before_other AS starts").dropna()
-    frequent_pairs = materialize(heads.groupBy("a", "b").count().where(is_frequent))
-    heads = lookup(heads, frequent_pairs, ["a", "b"], "left_semi")
-    tails = lookup(tails, frequent_pairs.toDF("c", "d", "count"), ["c", "d"], "left_semi")
-    endings = union_all(tails, spans.selectExpr(*keys, "item AS c", "last AS starts"))
-    longer = heads.join(endings, list(keys)).where("ends < starts").groupBy("a", "b", "c", "d").count()
-
-    return union_all(frequent_pairs, longer.where(is_frequent)).selectExpr(
-        "concat_ws('>', a, b, c, d) AS pattern",
-        "size(array_compact(array(a, b, c, d))) AS length",
-        "count AS sequences",
-        f"count / {total} AS support",
+    return (
+        pairs.selectExpr(*keys, "other AS a", "item AS b", "after_other AS ends").dropna(),
+        pairs.selectExpr(*keys, "item AS c", "other AS d", "before_other AS starts").dropna(),
     )

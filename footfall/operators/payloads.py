@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName, let, unpack
+from footfall.functions.columns import ColumnOrName, as_column, unpack
 from footfall.functions.json_text import (
     MEMBER_MAP,
     marked_values,
@@ -33,40 +33,33 @@ class AddedColumn(NamedTuple):
     column_name: str
 
 
-def member_rows(rows: DataFrame, text: ColumnOrName, kept: Sequence[ColumnOrName]) -> DataFrame:
+def member_rows(rows: DataFrame, text: ColumnOrName, kept: Sequence[str]) -> DataFrame:
     """The `kept` columns once per top-level member of each well-formed JSON object.
 
     Adds `member`, its `value` as text, `value_type` and `member_no`, from 0. A repeated name
     gives one row with its last value. An empty object gives one row with a null `member`.
     """
 
-    def last_of_each_name(members: Column) -> Column:
-        names = F.reverse(F.map_keys(members))
-        entries = F.arrays_zip(
-            names.alias("member"),
-            F.reverse(F.map_values(members)).alias("value"),
+    def last_to_first(members: Column) -> Column:
+        return F.struct(
+            F.reverse(F.map_keys(members)).alias("_names"),
+            F.reverse(F.map_values(members)).alias("_values"),
             F.reverse(marked_values("_text")).alias("_marked"),
         )
-        distinct = let(
-            names,
-            lambda seen: F.filter(
-                entries, lambda entry, index: F.array_position(seen, entry["member"]) > index
-            ),
-        )
-        return F.struct(distinct.alias("_members"))
 
-    texts = use_all_cores(rows.withColumn("_text", F.coalesce(text)).select(*kept, "_text"))
-    names = texts.columns[:-1]
     return (
-        texts.select(*names, unpack(parse_strictly("_text", MEMBER_MAP), last_of_each_name))
-        .where("_members IS NOT NULL")
-        .select(*names, F.posexplode_outer("_members").alias("member_no", "_entry"))
+        use_all_cores(rows)
+        .select(*kept, as_column(text).alias("_text"))
+        .select(*kept, unpack(parse_strictly("_text", MEMBER_MAP), last_to_first))
+        .where("_names IS NOT NULL")
+        .select("*", F.posexplode_outer("_names").alias("member_no", "member"))
+        .where("member IS NULL OR array_position(_names, member) > member_no")
         .select(
-            *names,
-            F.coalesce("member_no", F.lit(0)).alias("member_no"),
-            "_entry.member",
-            "_entry.value",
-            type_of_marked(F.col("_entry._marked")).alias("value_type"),
+            *kept,
+            F.expr("coalesce(member_no, 0) AS member_no"),
+            "member",
+            F.get("_values", "member_no").alias("value"),
+            type_of_marked(F.get("_marked", "member_no")).alias("value_type"),
         )
     )
 

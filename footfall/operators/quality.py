@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
 from footfall.functions.times import on_days, utc_date
+from footfall.operators.events import conform
 from footfall.operators.groups import union_all
 from footfall.operators.pages import WALK
-from footfall.schemas import API_FEEDS, EVENT_COLUMNS, FEED_COLUMNS
+from footfall.schemas import API_FEEDS, EVENT, EVENT_COLUMNS, FEED_COLUMNS
 from footfall.session import literal_rows
 
 
@@ -23,7 +24,7 @@ def fetched_batch_report(
 ) -> DataFrame:
     """Per feed and day: are there records, were all required fields sent, did every walk end?
 
-    `walked` are the `walked_pages` of `pages`, and `records` their records with `sent_columns`.
+    `walked` are the `walked_pages` of `pages`, and `records` their records `with_event_fields`.
     A feed without any page on one of `days` is reported too.
     """
     batch = ["feed", "fetch_day"]
@@ -37,10 +38,7 @@ def fetched_batch_report(
         .groupBy(*batch)
         .agg(F.expr("count(DISTINCT source_id) - count_if(is_last) AS broken_walks"))
     )
-    was_sent = (
-        f"if(bool_or(array_contains(sent_columns, '{name}')), '{name}', NULL)"
-        for name in EVENT_COLUMNS
-    )
+    was_sent = (f"if(bool_or(sent.{name}), '{name}', NULL)" for name in EVENT_COLUMNS)
     contents = records.groupBy(*batch).agg(
         F.count("*").alias("record_count"), F.expr(f"array({', '.join(was_sent)}) AS sent")
     )
@@ -54,7 +52,7 @@ def fetched_batch_report(
             "array_join(array_except(required, coalesce(sent, array())), ',') AS missing_columns",
             "broken_walks",
         )
-        .withColumn("passed", F.expr("record_count > 0 AND missing_columns = '' AND broken_walks = 0"))
+        .selectExpr("*", "record_count > 0 AND missing_columns = '' AND broken_walks = 0 AS passed")
     )
 
 
@@ -99,7 +97,7 @@ def _landed_feed_report(feed: str, rows: DataFrame, days: Sequence[date]) -> Dat
     required = FEED_COLUMNS[feed]
     missing = [name for name in required if name not in rows.columns]
     counts = (
-        rows.withColumns(dict.fromkeys(missing, F.lit(None)))
+        conform(rows, EVENT)
         .where(on_days("created_at", days))
         .groupBy(utc_date().alias("date"))
         .agg(F.count("*").alias("row_count"), *(F.count(name).alias(name) for name in required))
@@ -162,14 +160,26 @@ def require_constraints(report: DataFrame) -> None:
 
 def column_profile(rows: DataFrame, name: str, schema: StructType) -> DataFrame:
     """Per declared column of a table: its rows, non-null values and exactly how many differ."""
-    counts = rows.agg(
-        F.count("*").alias("row_count"),
-        *(F.expr(f"struct(count({c}), count(DISTINCT {c})) AS {c}") for c in schema.names),
+    declared = literal_rows(
+        rows.sparkSession,
+        [(name, field.name, n, not field.nullable) for n, field in enumerate(schema, start=1)],
+        "table_name string, column_name string, position int, required boolean",
+    )
+    # Instants are compared as numbers, since two of them can print alike in a local time zone.
+    cells = (
+        F.unix_micros(field.name) if field.dataType == TimestampType() else F.col(field.name)
+        for field in schema
     )
-    columns = (
-        f"struct('{field.name}' AS column_name, {position} AS position, "
-        f"{not field.nullable} AS required, row_count, "
-        f"{field.name}.col1 AS filled_count, {field.name}.col2 AS distinct_count)"
-        for position, field in enumerate(schema, start=1)
+    counts = (
+        rows.select(F.posexplode(F.array(*(cell.cast("string") for cell in cells))))
+        .groupBy(F.expr("pos + 1 AS position"), F.expr("col AS value"))
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(count) FILTER (WHERE value IS NOT NULL) AS filled_count"),
+            F.count("value").alias("distinct_count"),
+        )
     )
-    return counts.selectExpr(f"'{name}' AS table_name", f"inline(array({', '.join(columns)}))")
+    profile = declared.join(counts, "position", "left").fillna(0)
+    return profile.select(*declared.columns, "row_count", "filled_count", "distinct_count")

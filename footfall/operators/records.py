@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from footfall.functions.columns import first_match, unpack
+from footfall.functions.columns import unpack
 from footfall.functions.json_text import MEMBER_MAP, compact, marked_values, type_of_marked
 from footfall.functions.times import parse_instant, utc_date
 from footfall.schemas import EVENT_COLUMNS, JSON_COLUMNS
@@ -34,10 +34,9 @@ def record_fields(records: DataFrame) -> DataFrame:
 def with_event_fields(records: DataFrame) -> DataFrame:
     """Add the twelve event columns as text, whatever the case of their names in the record.
 
-    Other fields are dropped and absent ones are null. `sent_columns` lists those that the record
-    names, even with a null value.
+    Other fields are dropped and absent ones are null. The struct `sent` tells for each column
+    whether the record names it, even with a null value.
     """
-    wanted = F.lit(list(EVENT_COLUMNS))
 
     def lower_cased(fields: Column) -> Column:
         return F.struct(
@@ -45,15 +44,11 @@ def with_event_fields(records: DataFrame) -> DataFrame:
             F.map_values(fields).alias("_values"),
         )
 
-    cells = F.transform(wanted, lambda name: first_match(F.col("_names"), F.col("_values"), name))
-
-    def by_name(found: Column) -> Column:
-        return F.struct(*(F.get(found, n).alias(name) for n, name in enumerate(EVENT_COLUMNS)))
-
-    return records.select("*", unpack(_fields(), lower_cased)).select(
+    sent = ", ".join(f"array_contains(_names, '{name}') AS {name}" for name in EVENT_COLUMNS)
+    return records.select("*", unpack(_fields(), lower_cased)).selectExpr(
         *records.columns,
-        F.array_intersect(wanted, "_names").alias("sent_columns"),
-        unpack(cells, by_name),
+        *(f"get(_values, int(array_position(_names, '{c}')) - 1) AS {c}" for c in EVENT_COLUMNS),
+        f"struct({sent}) AS sent",
     )
 
 
@@ -70,7 +65,7 @@ def convert_records(records: DataFrame) -> DataFrame:
         parse_instant("created_at_text").alias("created_at"),
         *(compact(as_sent[name]).alias(name) for name in json_columns),
     )
-    bad_json = " OR ".join(f"{as_sent[name]} IS NOT NULL AND {name} IS NULL" for name in json_columns)
+    bad_json = " OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in json_columns)
     reason = (
         F.when(F.isnull("created_at_text"), "missing_time")
         .when(F.isnull("created_at"), "bad_time")
@@ -86,5 +81,5 @@ def convert_records(records: DataFrame) -> DataFrame:
         .select("*", F.inline(F.array(typed)))
         .withColumn("reason", reason)
         .withColumns(evidence)
-        .select(*records.columns, *EVENT_COLUMNS, "sent_columns", "created_at_text", "reason")
+        .select(*records.columns, *EVENT_COLUMNS, "sent", "created_at_text", "reason")
     )

@@ -15,6 +15,8 @@ from footfall.session import HOT_KEY_ROWS, task_count
 
 # How often the smallest key that can count as hot is expected to appear in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
+# The size of a typical event, by which a limit in rows is compared with an estimate in bytes.
+_BYTES_PER_ROW = 100
 # Pieces are hashed to tasks, so several small pieces per task even out better than one.
 _PIECES_PER_TASK = 4
 # Up to this size an input may be one or two Parquet row groups, which only as many tasks read.
@@ -27,10 +29,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The keys with more than one task's fair share of rows, judged from a sample.
 
     Returns {hash of the key: pieces to cut it into}. Fewer keys than there are tasks can exceed
-    a fair share, which bounds the result.
+    a fair share, which bounds the result. An input too small to be worth splitting has none.
     """
     spark = rows.sparkSession
     tasks, least_rows = task_count(spark), HOT_KEY_ROWS.of(spark)
+    if _estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
+        return {}
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     largest = (
         rows.select(F.xxhash64(*keys).alias("key"))
@@ -69,8 +73,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
-    if not hot:
-        return F.lit(1)
     by_key = F.expr(f"map({', '.join(f'{key}L, {pieces}' for key, pieces in hot.items())})")
     return F.coalesce(F.try_element_at(by_key, F.xxhash64(*keys)), F.lit(1))
 

@@ -4,10 +4,10 @@ Both sides are laid on one timeline per key and read in a single ordered pass. T
 with the sum of the two sides, where a join with a time condition would grow with their product.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import TICK, latest_first, micros
@@ -64,7 +64,7 @@ def with_sums_in_range(
     at = F.unix_micros(time)
     changes = {name: f"_change_{name}" for name in wanted}
 
-    def change(offset: timedelta, sign):
+    def change(offset: timedelta, sign: Callable[[str], Column]) -> Column:
         signed = (sign(column).alias(changes[name]) for name, column in wanted.items())
         return F.struct((at + micros(offset)).alias("_at"), *signed)
 

@@ -61,7 +61,8 @@ def catch_up(
     anywhere leaves them to be redone. The days of a step share one scan of the pages and one
     rebuild of event_sequence; the result does not depend on `days_per_step`.
     """
-    warehouse, run_log = Warehouse.create(pages.sparkSession, root), RunLog(pages.sparkSession, root)
+    warehouse = Warehouse.create(pages.sparkSession, root)
+    run_log = RunLog(pages.sparkSession, root)
     finished = (DONE,) if retry_refused else (DONE, REFUSED)
     pending = sorted(day for day in days if run_log.statuses.get(day) not in finished)
     for step in batched(pending, days_per_step):

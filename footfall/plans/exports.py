@@ -3,17 +3,19 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.operators.ordered import with_position
 from footfall.operators.payloads import discover_columns, widen
 from footfall.operators.web import PARSED_MEMBERS, member_column, parse_web
 from footfall.schemas import EVENT_COLUMNS, TAGS
 from footfall.scratch import storage_root
-from footfall.session import literal_rows
+from footfall.session import literal_rows, task_count
 from footfall.sources.inputs import read_events, read_web
 from footfall.sources.landing import Landing
 
+# Spark numbers its files with five digits; longer numbers would not sort by name.
+_MAX_ORDERED_FILES = 100_000
+
 
 def enrich_web_events(
     spark: SparkSession, data_dir: str, root: str | None = None, day: date | None = None
@@ -54,8 +56,11 @@ def time_ordered_export(spark: SparkSession, data_dir: str, root: str | None = N
 
     Each sorted range becomes one file, so reading the files in name order follows `position`.
     """
+    if task_count(spark) > _MAX_ORDERED_FILES:
+        raise ValueError(f"use at most {_MAX_ORDERED_FILES} shuffle partitions for this export")
     path = f"{storage_root(spark, root)}/event_log"
     events = read_events(spark, data_dir).select("feed", *EVENT_COLUMNS)
     log = with_position(events, ["created_at", "id", "feed"]).select("position", *events.columns)
     log.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
-    return spark.read.schema(log.schema).parquet(path).select("position", "created_at", "id", "feed")
+    written = spark.read.schema(log.schema).parquet(path)
+    return written.select("position", "created_at", "id", "feed")

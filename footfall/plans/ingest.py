@@ -65,8 +65,11 @@ def land_pages(
 def _replace(
     table: DayTable, rows: DataFrame, days: Collection[date], feeds: Collection[str] | None
 ) -> None:
-    folders = None if feeds is None else [feed_folder(feed) for feed in feeds]
-    table.replace_days(rows.withColumn(FEED_FOLDER, slug("feed")), days, folders)
+    filed = rows.withColumn(FEED_FOLDER, slug("feed"))
+    if feeds is None:
+        table.replace_days(filed, days)
+    else:
+        table.replace_splits(filed, days, [feed_folder(feed) for feed in feeds])
 
 
 def landed_rows(landing: Landing, days: Collection[date]) -> DataFrame:
@@ -86,8 +89,8 @@ def extract_feeds(
     feeds = list(API_FEEDS.values())
     responses = DayTable(landing.spark, f"{landing.root}/landing/pages", FEED_PAGE, "fetch_day")
     responses.create()
-    if days:
-        responses.replace_days(fetch_pages(api, sources, feeds, sorted(days)), days)
+    with temporary_scratch(landing.spark):
+        responses.replace_days(materialize(fetch_pages(api, sources, feeds, days)), days)
     return land_pages(responses.read(days), landing, days, feeds)
 
 

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import nulls_last
 from footfall.operators.attribution import first_touches
-from footfall.operators.events import latest_versions, split_loadable
+from footfall.operators.events import latest_versions, split_loadable, with_merge_action
 from footfall.operators.groups import first_per_key
 from footfall.operators.sequence import apply_link_changes, link_changes, net_changes
 from footfall.operators.skew import lookup
 from footfall.operators.web import find_tagged_visits
 from footfall.plans.loads import rebuild_sequence
 from footfall.schedule import LAST_SEQUENCE_REBUILD
-from footfall.schemas import EVENT_COLUMNS, TAGS
-from footfall.scratch import materialize, temporary_scratch
+from footfall.schemas import TAGS
+from footfall.scratch import materialize
 from footfall.session import run_together
 from footfall.sources.inputs import read_events, read_web
 from footfall.sources.warehouse import Warehouse
@@ -24,30 +24,21 @@ from footfall.sources.warehouse import Warehouse
 def merge_events(warehouse: Warehouse, deliveries: DataFrame, name: str) -> DataFrame:
     """Put the latest version of each delivered event in place of the stored rows with its id.
 
-    Returns each delivered `id` with its `action`: inserted, updated or unchanged. Rows that lack
-    a required value are set aside under the merge's `name`.
+    Only the days that hold one of those ids are read and rewritten. Rows that lack a required
+    value are set aside under the merge's `name`. Returns each merged `id` with its `action`.
     """
     loadable, set_aside = split_loadable(deliveries)
-    whole_row = F.struct(*EVENT_COLUMNS)
-    stored = (
-        warehouse.event.read()
-        .groupBy("id")
-        .agg(F.count("*").alias("stored_rows"), F.first(whole_row).alias("stored_row"))
-    )
-    action = (
-        F.when(F.isnull("stored_rows"), "inserted")
-        .when(F.expr("stored_rows = 1") & (F.col("stored_row") == whole_row), "unchanged")
-        .otherwise("updated")
-    )
-    compared = latest_versions(loadable).join(stored, "id", "left")
-    incoming, _ = run_together(
+    days, _ = run_together(
         warehouse.spark,
-        lambda: materialize(compared.select(*EVENT_COLUMNS, action.alias("action"))),
+        lambda: warehouse.event.days_touched(loadable, ["id"]),
         lambda: warehouse.set_aside_by(name).overwrite(set_aside),
     )
-    with temporary_scratch(warehouse.spark):
-        warehouse.event.upsert(incoming.where("action <> 'unchanged'"), ["id"])
-    return incoming.select("id", "action")
+    stored = warehouse.event.read(days)
+    incoming = materialize(with_merge_action(latest_versions(loadable), stored))
+    actions = incoming.select("id", "action")
+    kept = lookup(stored, actions, ["id"], "left_anti")
+    warehouse.event.rewrite(kept.unionByName(incoming.drop("action")), days)
+    return actions
 
 
 def merge_attribution(warehouse: Warehouse, touches: DataFrame) -> DataFrame:
@@ -65,8 +56,7 @@ def merge_attribution(warehouse: Warehouse, touches: DataFrame) -> DataFrame:
     )
     action = "CASE WHEN stored_rows = 0 THEN 'inserted' WHEN is_new THEN 'replaced' ELSE 'kept' END"
     merged = materialize(winners.withColumn("action", F.expr(action)))
-    with temporary_scratch(warehouse.spark):
-        warehouse.attribution.upsert(merged.where("is_new OR stored_rows > 1"), ["user_id"])
+    warehouse.attribution.upsert(merged.where("is_new OR stored_rows > 1"), ["user_id"])
     return merged.select("user_id", "action", "stored_rows")
 
 

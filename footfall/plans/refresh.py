@@ -16,7 +16,7 @@ from footfall.operators.web import find_tagged_visits, only_tagged, parse_web
 from footfall.plans.ingest import land_pages
 from footfall.plans.loads import attribute_new_users, load_events, rebuild_sequence, refresh_metrics
 from footfall.schedule import FIRST_BACKFILL_DAY, FIRST_PENDING_DAY, LAST_BACKFILL_DAY, day_range
-from footfall.schemas import API_FEEDS, APP, WEB
+from footfall.schemas import API_FEEDS, WEB
 from footfall.scratch import materialize, temporary_scratch
 from footfall.session import run_together
 from footfall.sources.inputs import read_events, read_feeds_as_found, read_pages, read_web
@@ -114,7 +114,7 @@ def backfill_refresh(
     )
     days = sorted(day for day, is_ok in verdicts.items() if is_ok)
     for day in sorted(verdicts.keys() - days):
-        log.warning("Skipping %s: the %s or the %s batch is empty or lacks a column", day, APP, WEB)
+        log.warning("Skipping %s: a feed has no rows or lacks a required column", day)
 
     def reload() -> None:
         load_events(warehouse, read_events(spark, data_dir), days)
@@ -130,8 +130,8 @@ def backfill_refresh(
         touches = first_touches(find_tagged_visits(web))
         with temporary_scratch(spark):
             new_users = materialize(not_yet_attributed(touches, table.read_before(first_day)))
-            later_days = {day for day in table.days() + table.days_of(new_users) if day >= first_day}
-            table.replace_days(new_users, later_days)
+            stored_days = {day for day in table.days() if day >= first_day}
+            table.replace_days(new_users, stored_days.union(table.days_of(new_users)))
 
     run_together(spark, reload, attribute)
     return warehouse.snapshot()

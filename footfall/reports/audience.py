@@ -11,7 +11,7 @@ from footfall.functions.times import TICK, latest_first, midnight, utc_date
 from footfall.operators.attribution import first_touches
 from footfall.operators.events import count_by_day, identified
 from footfall.operators.graph import connected_components
-from footfall.operators.groups import named
+from footfall.operators.groups import named, union_all
 from footfall.operators.skew import lookup
 from footfall.operators.temporal import with_sums_in_range
 from footfall.operators.web import find_tagged_visits
@@ -137,19 +137,18 @@ def identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uses = materialize(read_events(spark, data_dir).select("user_id", "device_id").distinct())
     devices = materialize(
-        uses.where("device_id IS NOT NULL").groupBy("device_id").agg(F.min("user_id").alias("anchor"))
+        uses.dropna(subset="device_id").groupBy("device_id").agg(F.min("user_id").alias("anchor"))
     )
     shared = lookup(uses.dropna(), devices, ["device_id"])
     components = connected_components(shared.selectExpr("user_id AS source", "anchor AS target"))
 
     users = identified(uses).select("user_id").distinct()
-    nodes = users.selectExpr("'user' AS node_type", "user_id AS node_id", "user_id AS anchor").union(
-        devices.selectExpr("'device'", "device_id", "anchor")
-    )
-    members = materialize(
-        lookup(nodes, components.withColumnRenamed("node", "anchor"), ["anchor"], "left")
-        .withColumn("component", F.coalesce("component", "anchor"))
+    nodes = union_all(
+        users.selectExpr("'user' AS node_type", "user_id AS node_id", "user_id AS anchor"),
+        devices.selectExpr("'device' AS node_type", "device_id AS node_id", "anchor"),
     )
+    labelled = lookup(nodes, components.withColumnRenamed("node", "anchor"), ["anchor"], "left")
+    members = materialize(labelled.withColumn("component", F.coalesce("component", "anchor")))
     groups = members.groupBy("component").agg(
         F.min("anchor").alias("group_user_id"),
         F.expr("count_if(node_type = 'user') AS group_users"),
@@ -185,4 +184,5 @@ def ip_burst_detection(
             F.count_distinct("user_id").alias("users"),
         )
     )
-    return totals.join(peaks, "ip_address").withColumn("is_burst", F.col("peak_events") >= burst_events)
+    is_burst = F.col("peak_events") >= burst_events
+    return totals.join(peaks, "ip_address").withColumn("is_burst", is_burst)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.events import channel
 from footfall.functions.times import between_days, is_midnight, utc_date
-from footfall.operators.events import latest_versions
+from footfall.operators.events import count_by_day, latest_versions
 from footfall.operators.groups import union_all
 from footfall.operators.quality import constraint_report, landed_batch_report
 from footfall.operators.web import find_tagged_visits
@@ -48,16 +48,15 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `require_constraints` turns the report into a gate.
     """
-    tables = (
-        ("event", read_events(spark, data_dir), "id", EVENT),
-        ("attribution", read_input(spark, data_dir, "stored_attribution"), "user_id", ATTRIBUTION),
-        ("event_metrics", read_input(spark, data_dir, "stored_metrics"), "metric_date", STORED_METRICS),
-    )
+    events = read_events(spark, data_dir)
+    attribution = read_input(spark, data_dir, "stored_attribution")
+    metrics = read_input(spark, data_dir, "stored_metrics")
     return union_all(
-        *(
-            constraint_report(rows, name, key, required_columns(schema))
-            for name, rows, key, schema in tables
-        )
+        constraint_report(events, "event", "id", required_columns(EVENT)),
+        constraint_report(attribution, "attribution", "user_id", required_columns(ATTRIBUTION)),
+        constraint_report(
+            metrics, "event_metrics", "metric_date", required_columns(STORED_METRICS)
+        ),
     )
 
 
@@ -152,6 +151,31 @@ def warehouse_reconciliation(
     )
 
 
+def metrics_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each date's stored counts against a recount of the stored event table.
+
+    `status` is the first that applies of `missing`, `repeated`, `no_events`, `equal`, `swapped`
+    (right counts under each other's names) and `outdated`.
+    """
+    recounts = count_by_day(read_input(spark, data_dir, "stored_events"))
+    stored = (
+        read_input(spark, data_dir, "stored_metrics")
+        .groupBy(F.col("metric_date").alias("date"))
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.sum("nb_app_events").alias("stored_app"),
+            F.sum("nb_web_events").alias("stored_web"),
+        )
+    )
+    status = """CASE WHEN stored_rows = 0 THEN 'missing'
+                     WHEN stored_rows > 1 THEN 'repeated'
+                     WHEN nb_app_events + nb_web_events = 0 THEN 'no_events'
+                     WHEN stored_app = nb_app_events AND stored_web = nb_web_events THEN 'equal'
+                     WHEN stored_app = nb_web_events AND stored_web = nb_app_events THEN 'swapped'
+                     ELSE 'outdated' END"""
+    return recounts.join(stored, "date", "full").fillna(0).withColumn("status", F.expr(status))
+
+
 def daily_volume_anomalies(
     spark: SparkSession,
     data_dir: str,
@@ -167,13 +191,14 @@ def daily_volume_anomalies(
         .groupBy("series", utc_date().alias("date"))
         .agg(F.count("*").alias("row_count"))
     )
+    days = day_range(first_day, last_day)
     calendar = literal_rows(
         spark,
-        [(series, day) for series in (APP, WEB, "tagged") for day in day_range(first_day, last_day)],
+        [(series, day) for series in (APP, WEB, "tagged") for day in days],
         "series string, date date",
     )
     past_days = Window.partitionBy("series").orderBy("date").rowsBetween(-BASELINE_DAYS, -1)
-    baseline = f"if(size(past) = {BASELINE_DAYS}, get(sort_array(past), {BASELINE_DAYS // 2}), NULL)"
+    median = F.get(F.sort_array("past"), BASELINE_DAYS // 2)
     status = f"""CASE WHEN baseline IS NULL THEN 'unknown'
                       WHEN {ANOMALY_FACTOR} * row_count < baseline THEN 'low'
                       WHEN row_count > {ANOMALY_FACTOR} * baseline THEN 'high'
@@ -182,7 +207,7 @@ def daily_volume_anomalies(
         calendar.join(counts, ["series", "date"], "left")
         .fillna(0, "row_count")
         .withColumn("past", F.collect_list("row_count").over(past_days))
-        .withColumn("baseline", F.expr(baseline))
+        .withColumn("baseline", F.when(F.size("past") == BASELINE_DAYS, median))
         .withColumn("status", F.expr(status))
         .drop("past")
     )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import activity_counts, has_type
@@ -16,9 +16,9 @@ from footfall.functions.times import (
 from footfall.operators.events import identified
 from footfall.operators.groups import ranked_values, union_all, value_at
 from footfall.operators.ordered import with_neighbours
+from footfall.operators.patterns import frequent_patterns
 from footfall.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from footfall.operators.skew import lookup
-from footfall.operators.patterns import frequent_patterns
 from footfall.scratch import materialize
 from footfall.sources.inputs import read_events
 
@@ -41,6 +41,7 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         next_at=("created_at", 1),
     )
     transitions = F.count("*")
+    from_same_type = F.sum(transitions).over(Window.partitionBy("from_type"))
     return (
         steps.where("next_at IS NOT NULL")
         .withColumnRenamed("event_type", "from_type")
@@ -48,7 +49,7 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             transitions.alias("transitions"),
             F.count_distinct("user_id").alias("users"),
-            (transitions / F.sum(transitions).over(Window.partitionBy("from_type"))).alias("probability"),
+            (transitions / from_same_type).alias("probability"),
             mean_seconds(micros_between("created_at", "next_at")).alias("mean_gap_seconds"),
         )
     )
@@ -103,7 +104,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         arrivals.append(progress.withColumn("step", F.lit(step)))
 
-    def summary(step: int, event_type: str):
+    def summary(step: int, event_type: str) -> Column:
         wait = F.when(F.col("step") == step, micros_between("entered_at", "reached_at"))
         return F.struct(
             F.lit(step).alias("step"),

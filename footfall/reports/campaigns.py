@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import nulls_last
 from footfall.functions.events import from_feed, has_type, payload
 from footfall.functions.json_text import unpack_members
-from footfall.functions.times import micros, micros_between, utc_date, week_start
+from footfall.functions.times import mean_seconds, micros, micros_between, utc_date, week_start
 from footfall.operators.attribution import (
     first_touches,
     last_touches,
@@ -18,8 +19,9 @@ from footfall.operators.events import identified
 from footfall.operators.groups import union_all
 from footfall.operators.markov import conversions_through
 from footfall.operators.ordered import with_neighbours
+from footfall.operators.sessions import activity_spans, merge_spans
 from footfall.operators.skew import lookup
-from footfall.operators.web import find_tagged_visits
+from footfall.operators.web import find_tagged_visits, parse_web
 from footfall.schemas import APP
 from footfall.scratch import materialize
 from footfall.sources.inputs import read_events, read_web
@@ -120,9 +122,7 @@ def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_conversion(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """Show what each campaign's users did in their first two weeks: purchases, revenue, app use."""
-    touches = materialize(
-        first_touch_history(spark, data_dir).select("user_id", "visited_at", "utm_source", "utm_campaign")
-    )
+    touches = materialize(first_touch_history(spark, data_dir))
     cents = F.when(F.col("amount").rlike(_WHOLE_AMOUNT), F.col("amount").try_cast("long"))
     purchases = (
         _purchases(spark, data_dir)
@@ -187,6 +187,40 @@ def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def campaign_bounce_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the traffic that each source and medium sends by the web sessions it opens.
+
+    A device's session belongs to the tags of its first event, anonymous or not, and is a bounce
+    if no event with another id follows. Untagged entries have a null source and medium.
+    """
+    opening = F.struct("created_at", "id", *nulls_last("utm_source", "utm_medium"))
+    spans = activity_spans(
+        parse_web(read_web(spark, data_dir).where("device_id IS NOT NULL")),
+        "device_id",
+        {
+            "entry": F.min(opening),
+            "least_id": F.min("id"),
+            "greatest_id": F.max("id"),
+            "bought": F.bool_or(has_type("purchase")),
+        },
+    )
+    sessions = merge_spans(
+        spans,
+        "device_id",
+        {
+            "entry": F.min("entry"),
+            "bounced": F.min("least_id") == F.max("greatest_id"),
+            "bought": F.bool_or("bought"),
+        },
+    )
+    return sessions.groupBy("entry.utm_source", "entry.utm_medium").agg(
+        F.count("*").alias("sessions"),
+        F.expr("count_if(bounced) / count(*) AS bounce_rate"),
+        F.count_if("bought").alias("buying_sessions"),
+        mean_seconds(micros_between("started_at", "ended_at")).alias("mean_seconds"),
+    )
+
+
 def top_landing_pages(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Rank the pages on which each campaign source lands the most views."""
     pages = materialize(
@@ -202,5 +236,6 @@ def top_landing_pages(spark: SparkSession, data_dir: str, top: int = 5) -> DataF
         pages.withColumn("rank", F.row_number().over(ranking))
         .where(F.col("rank") <= top)
         .join(totals, "utm_source")
-        .selectExpr("utm_source", "rank", "page_path", "views", "devices", "views / source_views AS share")
+        .withColumn("share", F.expr("views / source_views"))
+        .select("utm_source", "rank", "page_path", "views", "devices", "share")
     )

@@ -29,6 +29,7 @@ def late_event_rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     A day needs a rerun only if some id came solely in late rows; a redelivery is no loss.
     """
     overdue = micros_between(after_midnight("date", RUN_DELAY), "last_received_at")
+    runs_missed = f"if(overdue < 0, 0, overdue div {micros(timedelta(days=1))} + 1)"
     return (
         read_events(spark, data_dir)
         .groupBy("feed", utc_date().alias("date"), "id")
@@ -47,7 +48,7 @@ def late_event_rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("overdue", overdue)
         .selectExpr(
             "* EXCEPT (overdue)",
-            f"int(if(overdue < 0, 0, overdue div {micros(timedelta(days=1))} + 1)) AS lookback_days",
+            f"int({runs_missed}) AS lookback_days",
             "missed_ids > 0 AS needs_rerun",
         )
     )

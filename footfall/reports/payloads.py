@@ -1,6 +1,6 @@
 """What the feeds really send: record fields, JSON members and query-string parameters."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.events import payload
@@ -37,7 +37,7 @@ def record_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the JSON of web and app events into one typed row per top-level member."""
 
-    def value_if(*value_types: str):
+    def value_if(*value_types: str) -> Column:
         return F.when(F.col("value_type").isin(*value_types), F.col("value"))
 
     return (
@@ -58,7 +58,8 @@ def flatten_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when the JSON members of each feed appear, vanish or change their type."""
-    members = member_rows(read_events(spark, data_dir), payload(), ["feed", utc_date().alias("date")])
+    events = read_events(spark, data_dir).withColumn("date", utc_date())
+    members = member_rows(events, payload(), ["feed", "date"])
     sightings = materialize(
         members.groupBy("feed", "member", "value_type").agg(
             F.count("*").alias("row_count"),
@@ -69,7 +70,8 @@ def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     objects = sightings.groupBy("feed").agg(F.sum("objects_opened").alias("objects"))
-    types_of_member = F.expr("count_if(value_type <> 'null')").over(Window.partitionBy("feed", "member"))
+    same_member = Window.partitionBy("feed", "member")
+    types_of_member = F.count_if(F.col("value_type") != "null").over(same_member)
     return (
         sightings.where("member IS NOT NULL")
         .join(F.broadcast(objects), "feed")  # one row per feed

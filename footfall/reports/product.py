@@ -51,7 +51,8 @@ def navigation_graph(web: DataFrame) -> tuple[DataFrame, DataFrame]:
 def page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the site's pages by the flow of visitors between them."""
     pages, moves = navigation_graph(read_web(spark, data_dir))
-    return pages.join(stationary_scores(pages, moves), "node").withColumnRenamed("node", "page_path")
+    scores = stationary_scores(pages, moves)
+    return pages.join(scores, "node").withColumnRenamed("node", "page_path")
 
 
 def page_click_depth(spark: SparkSession, data_dir: str, home: str = "/") -> DataFrame:
@@ -67,6 +68,7 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare errors and exact 95th-percentile load times between platforms and app versions."""
     text, members = "event_properties", ("app_version", "load_ms", "error")
     version = if_string("app_version", text, "app_version")
+    is_fatal = has_type("error") & F.isnotnull("error") & is_true(text, "error", "fatal")
     # A struct makes a join key in which a null platform or version is a value of its own.
     events = materialize(
         use_all_cores(read_app(spark, data_dir))
@@ -75,7 +77,7 @@ def app_release_health(spark: SparkSession, data_dir: str) -> DataFrame:
             F.struct("platform", version.alias("app_version")).alias("release"),
             "device_id",
             has_type("error").alias("is_error"),
-            (has_type("error") & F.isnotnull("error") & is_true(text, "error", "fatal")).alias("is_fatal"),
+            is_fatal.alias("is_fatal"),
             if_number("load_ms", text, "load_ms").alias("load_ms"),
         )
     )

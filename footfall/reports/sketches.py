@@ -32,7 +32,7 @@ MERGE_GROUPS = 16
 
 
 def summarize_users(events: DataFrame) -> DataFrame:
-    """Per feed and day, the number of identified `events` and a mergeable sketch of their `users`."""
+    """Per feed and day, a count of identified `events` and a mergeable sketch of their `users`."""
     # The sketch skips empty strings, but an empty user id is a user, so ids are hashed first.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), USER_SKETCH_BITS)
     return (
@@ -44,8 +44,8 @@ def summarize_users(events: DataFrame) -> DataFrame:
 
 def roll_up_users(summaries: DataFrame) -> DataFrame:
     """Merge daily summaries into days, weeks and totals, for each feed and for `all`."""
-    periods = F.create_map(
-        *(F.lit("day"), "date"), *(F.lit("week"), week_start("date")), *(F.lit("total"), F.lit(None))
+    periods = F.map_from_arrays(
+        F.lit(["day", "week", "total"]), F.array("date", week_start("date"), F.lit(None))
     )
     return (
         summaries.withColumn("feed", F.explode(F.array("feed", F.lit("all"))))

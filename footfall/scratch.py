@@ -8,11 +8,12 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import Files
+from footfall.sources.files import WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
+_temporary: ContextVar[list[WorkFolder] | None] = ContextVar("temporary", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,11 +46,11 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     Readers of the copy prune its columns, and the planner knows its true size.
     """
     spark = spark or rows.sparkSession
-    folder = fresh_folder(spark, "step")
-    if (made := _temporary_folders.get()) is not None:
+    folder = WorkFolder(spark, f"{shared_folder(spark)}/footfall/steps")
+    if (made := _temporary.get()) is not None:
         made.append(folder)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.option(_WRITE_SUCCESS_MARKER, False).parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -61,11 +62,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """On exit, remove the folders that `materialize` made inside the block."""
-    made: list[str] = []
-    token = _temporary_folders.set(made)
+    made: list[WorkFolder] = []
+    token = _temporary.set(made)
     try:
         yield
     finally:
-        _temporary_folders.reset(token)
+        _temporary.reset(token)
         for folder in made:
-            Files(spark, folder).remove(folder)
+            folder.discard()

@@ -6,7 +6,7 @@ one source, feed and day. A task streams its pages out in small batches and neve
 
 import json
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, date, datetime, timedelta
 from http.client import HTTPException
@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.schemas import FEED_PAGE
-from footfall.session import task_count
 
 # Takes a URL and headers and returns the HTTP status and the body.
 Transport = Callable[[str, Mapping[str, str]], tuple[int, str | None]]
@@ -51,7 +51,9 @@ class FeedApi:
     """Where the API is and how to talk to it.
 
     `url_template` may use `{source_id}` and `{feed}`. A failed request is tried `attempts` times,
-    with a pause that starts at `backoff_seconds` and doubles.
+    with a pause that starts at `backoff_seconds` and doubles. `connections` limits how many walks
+    run at once, by default to one per core. Without `include_midnight` the day filter is strict
+    at both ends, and an event at exactly midnight is fetched on no day.
     """
 
     url_template: str
@@ -59,6 +61,7 @@ class FeedApi:
     transport: Transport = http_get
     attempts: int = 5
     backoff_seconds: float = 1.0
+    connections: int | None = None
     include_midnight: bool = True
 
     def url(self, source_id: int, feed: str, day: date, cursor: str | None) -> str:
@@ -108,13 +111,15 @@ def _usable_page(body: str | None) -> dict | None:
 
 
 def fetch_pages(
-    api: FeedApi, sources: DataFrame, feeds: Sequence[str], days: Sequence[date]
+    api: FeedApi, sources: DataFrame, feeds: Iterable[str], days: Iterable[date]
 ) -> DataFrame:
     """The responses for every `source_id` in `sources`, feed and day, shaped like feed_pages.
 
-    Each action on the result asks the API again, so write it down before using it.
+    Every evaluation asks the API again and may get other answers, so materialize the result
+    before it is shuffled or used twice.
     """
-    response_schema = FEED_PAGE[1:]
+    tasks = api.connections or sources.sparkSession.sparkContext.defaultParallelism
+    response_schema = StructType([column for column in FEED_PAGE if column.name != "page_id"])
     arrow_schema = to_arrow_schema(response_schema)
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +131,7 @@ def fetch_pages(
     return (
         sources.select("source_id", F.explode(F.lit(list(feeds))).alias("feed"))
         .withColumn("day", F.explode(F.lit(list(days))))
-        .repartition(task_count(sources.sparkSession), "source_id", "feed", "day")
+        .repartition(tasks, "source_id", "feed", "day")
         .mapInArrow(fetch, response_schema)
         .select(F.monotonically_increasing_id().alias("page_id"), "*")
     )

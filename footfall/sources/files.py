@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +50,13 @@ class Files:
         if not self._system.rename(draft, self._path(path)):
             raise OSError(f"could not create {path}")
 
-    def remove(self, folder: str) -> None:
-        """Remove a uniquely named working folder that the caller made in this run."""
-        self._system.delete(self._path(folder), True)
+
+class WorkFolder(Files):
+    """A new, uniquely named folder under `parent`: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/{uuid4().hex}"
+
+    def discard(self) -> None:
+        self._system.delete(self._path(self.path), True)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.schemas import APP, ATTRIBUTION, DELIVERY, EVENT, FEED_PAGE, STORED_METRICS, WEB
+from footfall.sources.files import Files
 
 INPUT_SCHEMAS = {
     "feed_pages": FEED_PAGE,
@@ -19,6 +20,10 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_input(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Files(spark, data_dir).exists(input_path(data_dir, name))
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(input_path(data_dir, name))

@@ -4,7 +4,8 @@ Old rows are only ever replaced through Spark's own overwrite modes.
 """
 
 import json
-from collections.abc import Collection, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import partial
 from uuid import uuid4
@@ -17,9 +18,10 @@ from footfall.functions.times import on_days, utc_date
 from footfall.operators.events import conform
 from footfall.operators.skew import cluster_for_write, lookup
 from footfall.schedule import whole_months
-from footfall.scratch import materialize
 from footfall.session import run_together
-from footfall.sources.files import Files
+from footfall.sources.files import Files, WorkFolder
+
+Days = Collection[date]
 
 
 class Table:
@@ -31,10 +33,14 @@ class Table:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, dated_by: str | None = None
     ):
-        self.spark, self.path, self.schema, self.dated_by = spark, path, schema, dated_by
+        self.spark = spark
+        self.path = path
         self.name = path.rpartition("/")[2]
+        self.schema = schema
+        self.dated_by = dated_by
         self._files = Files(spark, path)
-        self._staged, self._applied = f"{path}.changes/staged", f"{path}.changes/applied"
+        self._staged = f"{path}.changes/staged"
+        self._applied = f"{path}.changes/applied"
 
     def create(self) -> None:
         """Create the table if it is missing, and finish a `rewrite` that was interrupted."""
@@ -46,15 +52,23 @@ class Table:
     def is_unwritten(self) -> bool:
         return self._files.any_data_entry(self.path) is None
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The table, or some days of it."""
-        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        rows = self._read_folders(days)
         return rows if days is None else rows.where(self._is_on(days))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that `rows` belong to, in order."""
         return sorted(day for (day,) in rows.select(self._day()).distinct().collect())
 
+    def days_touched(self, rows: DataFrame, key: Sequence[str]) -> list[date]:
+        """The days of `rows` and of the stored rows with their keys. Only keys are scanned."""
+        if self.dated_by in key or self.is_unwritten():
+            return self.days_of(rows)
+        stored = self.read().select(*key, self.dated_by)
+        matches = _match_keys(stored, rows, key, "left_semi")
+        return self.days_of(rows.select(self.dated_by).union(matches.select(self.dated_by)))
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).mode("append").parquet(self.path)
 
@@ -63,9 +77,9 @@ class Table:
         writer = self._writer(rows).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make `days` hold exactly their share of `rows`, which may be nothing."""
-        self.rewrite(rows.where(self._is_on(days)), days)
+        self.rewrite(rows, days)
 
     def upsert(
         self,
@@ -74,26 +88,18 @@ class Table:
         retired: DataFrame | None = None,
         change: str | None = None,
     ) -> None:
-        """Put `rows` in place of all stored rows with their keys, and drop the `retired` keys.
+        """Put `rows` in place of all stored rows with their keys, and drop the `retired` rows.
 
-        This is a `rewrite` of the days that gain or lose a row. In keys, null equals null.
+        This is a `rewrite` of the days that gain or lose a row. In keys, null equals null. The
+        given rows are read several times, so materialize them if they are costly to compute.
         """
-        rows = materialize(conform(rows, self.schema))
-        whole_key = F.struct(*key).alias("_key")
-        gone = rows.select(whole_key)
-        if retired is not None:
-            gone = gone.union(retired.select(whole_key))
-        if self.dated_by in key:
-            lost = gone.select("_key.*")
-        else:
-            lost = lookup(self.read().select(whole_key, self.dated_by), gone, ["_key"], "left_semi")
-        if days := self.days_of(rows.select(self.dated_by).union(lost.select(self.dated_by))):
-            kept = lookup(self.read(days).select("*", whole_key), gone, ["_key"], "left_anti")
-            self.rewrite(kept.drop("_key").unionByName(rows), days, change)
+        rows = conform(rows, self.schema)
+        superseding = rows if retired is None else rows.unionByName(retired)
+        if days := self.days_touched(superseding, key):
+            kept = _match_keys(self.read(days), superseding, key, "left_anti")
+            self.rewrite(kept.unionByName(rows), days, change)
 
-    def rewrite(
-        self, rows: DataFrame, days: Collection[date] | None = None, change: str | None = None
-    ) -> None:
+    def rewrite(self, rows: DataFrame, days: Days | None = None, change: str | None = None) -> None:
         """Replace the table, or some `days` of it, with rows computed from what it holds now.
 
         A stop during a plain overwrite would lose the rows needed to try again. So the result is
@@ -102,14 +108,14 @@ class Table:
         """
         rows = conform(rows, self.schema)
         if days is not None:
-            rows, days = self._fill_folders(rows, days)
-        folder = f"{self._staged}/{uuid4().hex}"
-        rows.write.parquet(f"{folder}/rows")
+            rows = self._with_rest_of_folders(rows.where(self._is_on(days)), days)
+        folder = WorkFolder(self.spark, self._staged)
+        rows.write.parquet(f"{folder.path}/rows")
         scope = None if days is None else [day.isoformat() for day in days]
         description = {"change": change or uuid4().hex, "days": scope}
-        self._files.create_text(f"{folder}/change.json", json.dumps(description))
-        self._publish(folder)
-        self._files.remove(folder)
+        self._files.create_text(f"{folder.path}/change.json", json.dumps(description))
+        self._publish(folder.path)
+        folder.discard()
 
     def has_applied(self, change: str) -> bool:
         return self._files.exists(f"{self._applied}/{change}")
@@ -117,20 +123,26 @@ class Table:
     def _publish(self, folder: str) -> None:
         description = json.loads(self._files.read_text(f"{folder}/change.json"))
         change, scope = description["change"], description["days"]
-        if not self.has_applied(change):
-            rows = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-            self._swap_folders(rows, None if scope is None else [*map(date.fromisoformat, scope)])
-            self._files.create_text(f"{self._applied}/{change}", "")
+        if self.has_applied(change):
+            return
+        rows = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
+        if scope is None:
+            self.overwrite(rows)
+        else:
+            self._swap_folders(rows, [date.fromisoformat(day) for day in scope])
+        self._files.create_text(f"{self._applied}/{change}", "")
+
+    def _read_folders(self, days: Days | None) -> DataFrame:
+        """All rows in the folders that hold `days`."""
+        return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _fill_folders(
-        self, rows: DataFrame, days: Collection[date]
-    ) -> tuple[DataFrame, Collection[date] | None]:
-        """Add the stored rows that share a folder with `days`, and say which days that covers."""
-        return rows.union(self.read().where(~self._is_on(days))).hint("rebalance"), None
+    def _with_rest_of_folders(self, rows: DataFrame, days: Days) -> DataFrame:
+        """Add the stored rows of other days that share a folder with `days`."""
+        return rows.union(self._read_folders(days).where(~self._is_on(days)))
 
-    def _swap_folders(self, rows: DataFrame, days: Collection[date] | None) -> None:
-        """Replace the folders that hold `days`; all of them for `None`."""
-        self.overwrite(rows)
+    def _swap_folders(self, rows: DataFrame, days: Days) -> None:
+        """Replace all rows in the folders that hold `days`."""
+        self.overwrite(rows.hint("rebalance"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return conform(rows, self.schema).write
@@ -141,19 +153,19 @@ class Table:
     def _day(self) -> Column:
         return utc_date(self.dated_by) if self._is_dated_by_instant() else F.col(self.dated_by)
 
-    def _is_on(self, days: Collection[date]) -> Column:
+    def _is_on(self, days: Days) -> Column:
         if self._is_dated_by_instant():
             return on_days(self.dated_by, days)
         return F.col(self.dated_by).isin(list(days))
 
 
-class DayTable(Table):
-    """A table with one folder per day, so that a job reads and replaces only the days it needs.
+class PartitionedTable(Table, ABC):
+    """A table with a folder per period. The folders of days that a job leaves out are not listed.
 
-    With `split_by`, each day has one subfolder per value of that column.
+    With `split_by`, each period has one subfolder per value of that column.
     """
 
-    period = "day"
+    period: str
 
     def __init__(
         self,
@@ -167,49 +179,46 @@ class DayTable(Table):
         self.split_by = split_by
         self._folder_columns = [self.period, split_by] if split_by else [self.period]
 
+    @abstractmethod
     def days(self) -> list[date]:
         """The days that have a folder, in order."""
+
+    def read_before(self, day: date) -> DataFrame:
+        return self.read([stored for stored in self.days() if stored < day])
+
+    @abstractmethod
+    def _period_of(self, day: date) -> date:
+        """The first day of a day's period."""
+
+    @abstractmethod
+    def _period_of_row(self) -> Column:
+        """The first day of a row's period."""
+
+    def _stored_periods(self) -> list[date]:
         names = (name.partition("=") for name in self._files.names_in(self.path))
         return [date.fromisoformat(value) for column, _, value in names if column == self.period]
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The table, or some days of it. The folders of other days are not even listed."""
-        folders = [self.path]
-        if days is not None:
-            folders = sorted(filter(self._files.exists, set(map(self._folder, days))))
+    def _folders(self, days: Days) -> list[str]:
+        folders = {f"{self.path}/{self.period}={self._period_of(day)}" for day in days}
+        return sorted(filter(self._files.exists, folders))
+
+    def _read_folders(self, days: Days | None) -> DataFrame:
+        folders = [self.path] if days is None else self._folders(days)
         if not folders:
             return self._no_rows()
         with_period = StructType([*self.schema, StructField(self.period, DateType())])
         reader = self.spark.read.schema(with_period).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.schema.names)
 
-    def read_before(self, day: date) -> DataFrame:
-        return self.read([stored for stored in self.days() if stored < day])
-
-    def replace_days(
-        self, rows: DataFrame, days: Collection[date], splits: Collection[str] | None = None
-    ) -> None:
-        """Make `days`, or only some `splits` of them, hold exactly their share of `rows`.
+    def _swap_folders(self, rows: DataFrame, days: Days) -> None:
+        folders = self._folders(days)
+        if self.split_by:
+            folders = [f"{top}/{name}" for top in folders for name in self._files.names_in(top)]
+        self._overwrite_folders(rows, folders)
 
-        Nothing stored is needed to repeat this, so it writes the folders without staging.
-        """
-        rows = rows.where(self._is_on(days))
-        if splits is not None:
-            rows = rows.where(F.col(self.split_by).isin(list(splits)))
-        self._swap_folders(rows, days, splits)
-
-    def _fill_folders(
-        self, rows: DataFrame, days: Collection[date]
-    ) -> tuple[DataFrame, Collection[date]]:
-        return rows, days
-
-    def _swap_folders(
-        self, rows: DataFrame, days: Collection[date] | None, splits: Collection[str] | None = None
-    ) -> None:
+    def _overwrite_folders(self, rows: DataFrame, folders: Iterable[str]) -> None:
         # A dynamic overwrite skips the folders that get no rows. An old file that is still there
         # afterwards shows which they are, without computing `rows` a second time.
-        days = self.days() if days is None else days
-        folders = {leaf for top in set(map(self._folder, days)) for leaf in self._leaves(top, splits)}
         old_files = {folder: self._files.any_data_entry(folder) for folder in folders}
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
@@ -217,7 +226,7 @@ class DayTable(Table):
         run_together(self.spark, *(partial(self._write_no_rows, folder) for folder in skipped))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        dated = conform(rows, self.schema).withColumn(self.period, self._period_start())
+        dated = conform(rows, self.schema).withColumn(self.period, self._period_of_row())
         clustered = cluster_for_write(dated, self._folder_columns)
         return clustered.write.partitionBy(self._folder_columns)
 
@@ -227,21 +236,37 @@ class DayTable(Table):
     def _no_rows(self) -> DataFrame:
         return conform(self.spark.range(0).drop("id"), self.schema).limit(0)
 
-    def _period_start(self) -> Column:
-        return self._day()
 
-    def _folder(self, day: date) -> str:
-        return f"{self.path}/{self.period}={day}"
+class DayTable(PartitionedTable):
+    """A table with one folder per day."""
+
+    period = "day"
+
+    def days(self) -> list[date]:
+        return self._stored_periods()
+
+    def replace_days(self, rows: DataFrame, days: Days) -> None:
+        """Nothing stored is needed to repeat this, so the folders are written without staging."""
+        self._swap_folders(rows.where(self._is_on(days)), days)
+
+    def replace_splits(self, rows: DataFrame, days: Days, splits: Collection[str]) -> None:
+        """Like `replace_days`, for only some values of `split_by`."""
+        share = rows.where(self._is_on(days) & F.col(self.split_by).isin(list(splits)))
+        names = [f"{self.split_by}={split}" for split in splits]
+        folders = [f"{top}/{name}" for top in self._folders(days) for name in names]
+        self._overwrite_folders(share, folders)
+
+    def _with_rest_of_folders(self, rows: DataFrame, days: Days) -> DataFrame:
+        return rows
 
-    def _leaves(self, folder: str, splits: Collection[str] | None) -> list[str]:
-        if not self.split_by:
-            return [folder]
-        if splits is None:
-            return [f"{folder}/{name}" for name in self._files.names_in(folder)]
-        return [f"{folder}/{self.split_by}={split}" for split in splits]
+    def _period_of(self, day: date) -> date:
+        return day
+
+    def _period_of_row(self) -> Column:
+        return self._day()
 
 
-class MonthTable(DayTable):
+class MonthTable(PartitionedTable):
     """A table with one folder per month, for rows too few to fill a good file each day.
 
     Days are still replaced one by one; the other days of their month are carried over.
@@ -250,21 +275,17 @@ class MonthTable(DayTable):
     period = "month"
 
     def days(self) -> list[date]:
-        return whole_months(super().days())
+        return whole_months(self._stored_periods())
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        rows = super().read(days)
-        return rows if days is None else rows.where(self._is_on(days))
-
-    replace_days = Table.replace_days
+    def _period_of(self, day: date) -> date:
+        return day.replace(day=1)
 
-    def _fill_folders(
-        self, rows: DataFrame, days: Collection[date]
-    ) -> tuple[DataFrame, Collection[date]]:
-        return rows.union(super().read(days).where(~self._is_on(days))), whole_months(days)
-
-    def _period_start(self) -> Column:
+    def _period_of_row(self) -> Column:
         return F.trunc(self._day(), "month")
 
-    def _folder(self, day: date) -> str:
-        return super()._folder(day.replace(day=1))
+
+def _match_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join on a key that is compared as a struct, in which null equals null."""
+    whole_key = F.struct(*key).alias("_key")
+    keys = rows.select(whole_key).distinct()
+    return lookup(stored.select("*", whole_key), keys, ["_key"], how).drop("_key")

@@ -11,8 +11,8 @@ from footfall.operators.groups import union_all
 from footfall.schemas import ATTRIBUTION, EVENT, EVENT_METRICS, EVENT_SEQUENCE, SET_ASIDE, TAGS
 from footfall.scratch import storage_root
 from footfall.session import run_together
-from footfall.sources.inputs import read_input
-from footfall.sources.tables import DayTable, MonthTable, Table
+from footfall.sources.inputs import has_input, read_input
+from footfall.sources.tables import DayTable, MonthTable, PartitionedTable, Table
 
 # The input that holds an earlier warehouse's export of each table.
 STORED_INPUTS = {
@@ -59,18 +59,18 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/set_aside/merges/{merge}", SET_ASIDE)
 
     def import_stored(self, data_dir: str, *tables: Table) -> None:
-        """Start tables from an earlier warehouse's exports; by default all that have one.
+        """Start tables, by default all, from an earlier warehouse's exports in a data folder.
 
-        A table that has been written before is left as it is.
+        A table that has been written before, or that has no export, is left as it is.
         """
 
         def fill(table: Table) -> None:
-            if table.is_unwritten():
-                stored = read_input(self.spark, data_dir, STORED_INPUTS[table.name])
+            export = STORED_INPUTS.get(table.name)
+            if export and table.is_unwritten() and has_input(self.spark, data_dir, export):
+                stored = read_input(self.spark, data_dir, export)
                 table.overwrite(stored.withColumnRenamed("metric_date", "date"))
 
-        tables = tables or tuple(table for table in self.tables if table.name in STORED_INPUTS)
-        run_together(self.spark, *(partial(fill, table) for table in tables))
+        run_together(self.spark, *(partial(fill, table) for table in tables or self.tables))
 
     def register(self, database: str | None = None) -> str:
         """Declare the tables in the session's catalog for SQL users, or take in their new days.
@@ -80,7 +80,8 @@ class Warehouse:
         database = database or f"footfall_{uuid4().hex}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog'")
         for table in self.tables:
-            name, has_folders = f"`{database}`.{table.name}", isinstance(table, DayTable)
+            name = f"`{database}`.{table.name}"
+            has_folders = isinstance(table, PartitionedTable)
             columns = ", ".join(map(_column_definition, table.schema))
             layout = f"PARTITIONED BY ({table.period} date)" if has_folders else ""
             self.spark.sql(

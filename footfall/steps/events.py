@@ -30,7 +30,8 @@ def check_non_empty(
     last_day: date = LAST_LANDED_DAY,
 ) -> DataFrame:
     """Count each feed's rows on every scheduled day, so that an empty batch shows as zero."""
-    report = landed_batch_report(read_feeds_as_found(spark, data_dir), day_range(first_day, last_day))
+    feeds = read_feeds_as_found(spark, data_dir)
+    report = landed_batch_report(feeds, day_range(first_day, last_day))
     return report.selectExpr("feed", "date", "row_count", "row_count > 0 AS passed").distinct()
 
 
@@ -85,7 +86,8 @@ def first_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the channel, app or web, under which each event is counted."""
-    return read_events(spark, data_dir).select("feed", "id", "created_at", channel().alias("channel"))
+    events = read_events(spark, data_dir)
+    return events.select("feed", "id", "created_at", channel().alias("channel"))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

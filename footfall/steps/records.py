@@ -83,12 +83,14 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         with_event_fields(page_records(read_pages(spark, data_dir)))
-        .join(F.broadcast(required), "feed")
-        .groupBy("feed", "fetch_day", "column_name")
+        .groupBy("feed", "fetch_day")
         .agg(
             F.count("*").alias("record_count"),
-            F.expr("count_if(array_contains(sent_columns, column_name)) AS sent_count"),
+            *(F.count_if(f"sent.{name}").alias(name) for name in EVENT_COLUMNS),
         )
+        .unpivot(["feed", "fetch_day", "record_count"], None, "column_name", "sent_count")
+        .join(required, ["feed", "column_name"], "left_semi")
+        .select("feed", "fetch_day", "column_name", "record_count", "sent_count")
     )
 
 
@@ -102,5 +104,6 @@ def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None) -
         landing.checks.read()
         .join(rejected, batch, "left")
         .fillna(0, "rejected")
-        .selectExpr(*batch, "record_count", "record_count - rejected AS landed", "rejected", "passed")
+        .withColumn("landed", F.expr("record_count - rejected"))
+        .select(*batch, "record_count", "landed", "rejected", "passed")
     )

@@ -33,7 +33,8 @@ def _file_batches(spark: SparkSession, data_dir: str, root: str | None) -> DayTa
 def land_parquet(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """File both feeds in the landing area by day and feed, and count each written batch."""
     written = _file_batches(spark, data_dir, root).read()
-    return written.groupBy(utc_date().alias("date"), FEED_FOLDER).agg(F.count("*").alias("row_count"))
+    batches = written.groupBy(utc_date().alias("date"), FEED_FOLDER)
+    return batches.agg(F.count("*").alias("row_count"))
 
 
 def scan_day(
@@ -46,7 +47,7 @@ def scan_day(
 def create_tables(
     spark: SparkSession, data_dir: str, root: str | None = None, database: str | None = None
 ) -> DataFrame:
-    """Set up a warehouse from the stored tables, and count each table's rows through the catalog."""
+    """Set up a warehouse from the stored tables, and count their rows through the catalog."""
     warehouse = Warehouse.create(spark, root)
     warehouse.import_stored(data_dir)
     database = warehouse.register(database)
@@ -109,7 +110,7 @@ def append_by_name(
     root: str | None = None,
     tags: Sequence[str] = ("utm_source", "utm_medium", "utm_campaign"),
 ) -> DataFrame:
-    """Append the users that the attribution table lacks, with only some tags; the rest stay null."""
+    """Append the users that attribution lacks, with only some tags; the others stay null."""
     warehouse = Warehouse.create(spark, root)
     table = warehouse.attribution
     warehouse.import_stored(data_dir, table)

@@ -68,7 +68,8 @@ def utm_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_param_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep, for each web event and parameter, the value that was given first."""
-    found = _query_strings(spark, data_dir).select("id", F.inline(parameters(pieces("page_search"))))
+    searches = _query_strings(spark, data_dir)
+    found = searches.select("id", F.inline(parameters(pieces("page_search"))))
     return found.where("is_first").select("id", "param", "value")
 
 
@@ -84,7 +85,8 @@ def attach_utm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tagged_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the web events that carry at least one of the six tags."""
-    return find_tagged_visits(read_web(spark, data_dir)).select("id", "created_at", "user_id", *TAGS)
+    visits = find_tagged_visits(read_web(spark, data_dir))
+    return visits.select("id", "created_at", "user_id", *TAGS)
 
 
 def attribution_columns(spark: SparkSession, data_dir: str) -> DataFrame:

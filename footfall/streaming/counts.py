@@ -1,5 +1,7 @@
 """Live counts by day, by time window and by acquisition source."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from footfall.schemas import EVENT_METRICS
 from footfall.scratch import materialize
 from footfall.sources.inputs import read_input
 from footfall.sources.tables import MonthTable, Table
-from footfall.streaming.job import BOTH_FEEDS, MergingJob
+from footfall.streaming.job import BOTH_FEEDS, CountingJob, MergingJob
+
+_CORES_PER_STATE_PARTITION = 4
 
 
-class MetricsStream(MergingJob):
-    """A stateful aggregation with one row of state per day. Changed days are written out."""
+class MetricsStream(CountingJob):
+    """Counts app and web events, with one row of state per day."""
 
     name = "event_metrics"
     inputs = BOTH_FEEDS
@@ -26,14 +30,14 @@ class MetricsStream(MergingJob):
     key = ("date",)
     dated_by = "date"
     layout = Table
-    output_mode = "update"
+    state_partitions = 1
 
     def transform(self, web: DataFrame, app: DataFrame) -> DataFrame:
         return count_by_day(web.unionByName(app))
 
 
-class CampaignWindowStream(MergingJob):
-    """A stateful aggregation over sliding windows. Changed windows are written out."""
+class CampaignWindowStream(CountingJob):
+    """Counts tagged web events, with one row of state per sliding window and source."""
 
     name = "campaign_windows"
     inputs = ("web_events",)
@@ -42,7 +46,11 @@ class CampaignWindowStream(MergingJob):
     key = ("window_start", "utm_source")
     dated_by = "window_start"
     layout = MonthTable
-    output_mode = "update"
+
+    @property
+    def state_partitions(self) -> int:
+        """Nothing limits the number of sources, so this state is spread with the cluster."""
+        return ceil(self.spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
 
     def transform(self, web: DataFrame) -> DataFrame:
         return (

@@ -43,7 +43,7 @@ def sort_pages(pages: DataFrame) -> DataFrame:
         convert_records(records)
         .withColumns({name: F.expr(rule) for name, rule in verdict.items()})
         .withColumn(FEED_FOLDER, slug("feed"))
-        .drop("is_usable", "bad_body", "sent_columns")
+        .drop("is_usable", "bad_body", "sent")
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from footfall.operators.skew import use_all_cores
 from footfall.scratch import materialize, storage_root, temporary_scratch
 from footfall.session import run_together
 from footfall.sources.inputs import INPUT_SCHEMAS, read_input
@@ -55,8 +56,7 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
-        with _one_state_store_per_core(self.spark):
-            return writer.trigger(**trigger).start()
+        return writer.trigger(**trigger).start()
 
     def replay(self, data_dir: str, instalments: int = 2) -> DataFrame:
         """Feed the job a data folder's recorded inputs in arrival order, and return its result.
@@ -71,7 +71,7 @@ class StreamJob(ABC):
         inboxes = {name: f"{self.folder}/inbox/{name}" for name in self.inputs}
 
         def deliver(name: str, number: int) -> None:
-            due = recorded[name].where(instalment == number)
+            due = use_all_cores(recorded[name].where(instalment == number))
             due.write.mode("ignore").parquet(f"{inboxes[name]}/{number}")
 
         for number in range(1, instalments + 1):
@@ -103,9 +103,9 @@ class MergingJob(StreamJob):
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The stream whose micro-batches are handed to `merge`."""
 
+    @abstractmethod
     def merge(self, arrivals: DataFrame, batch: str) -> None:
-        """Apply one micro-batch. By default its rows replace the stored rows with their keys."""
-        self.table.upsert(arrivals, self.key, change=batch)
+        """Apply one micro-batch to the table, as the change named `batch`."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         self.table.create()
@@ -124,13 +124,30 @@ class MergingJob(StreamJob):
                 self.merge(arrivals, batch)
 
 
+class CountingJob(MergingJob):
+    """A stateful aggregation whose changed rows replace the stored ones.
+
+    Its state grows with the calendar and not with the events, which are combined before the
+    shuffle. Every state partition writes files in each batch, so it gets only a few.
+    """
+
+    output_mode = "update"
+    state_partitions: int
+
+    def merge(self, arrivals: DataFrame, batch: str) -> None:
+        self.table.upsert(arrivals, self.key, change=batch)
+
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return super().start(*streams, every=every)
+
+
 @contextmanager
-def _one_state_store_per_core(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts. Our state is small, and every state
-    partition writes a file per batch, so it gets no more partitions than there are cores."""
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, and sizes its state by this one."""
     setting = "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism))
+    spark.conf.set(setting, count)
     try:
         yield
     finally:

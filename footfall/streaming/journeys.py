@@ -50,7 +50,7 @@ class DeviceSessionStream(MergingJob):
         )
         spans = activity_spans(arrivals, "device_id", counts).unionByName(reopened)
         sessions = merge_spans(spans, "device_id", {name: F.sum(name) for name in counts})
-        self.table.upsert(sessions, self.key, retired=reopened, change=batch)
+        self.table.upsert(materialize(sessions), self.key, retired=reopened, change=batch)
 
 
 class VisitConversionStream(MergingJob):

@@ -27,14 +27,14 @@ class EventStream(MergingJob):
 
     def merge(self, arrivals: DataFrame, batch: str) -> None:
         loadable, set_aside = split_loadable(arrivals)
-        stored = self.table.read().join(loadable.select("id").distinct(), "id", "left_semi")
-        latest = latest_versions(stored.unionByName(loadable))
         quarantine = Table(self.spark, f"{self.folder}/set_aside/{batch}", SET_ASIDE)
-        run_together(
+        days, _ = run_together(
             self.spark,
+            lambda: self.table.days_touched(loadable, self.key),
             lambda: quarantine.overwrite(set_aside),
-            lambda: self.table.upsert(latest, self.key),
         )
+        latest = latest_versions(self.table.read(days).unionByName(loadable))
+        self.table.rewrite(latest, days, change=batch)
 
     def read_set_aside(self) -> DataFrame:
         """The deliveries that lacked a required value, with reasons."""
@@ -61,7 +61,7 @@ class FirstTouchStream(MergingJob):
         visitors = arrivals.select("user_id").distinct()
         stored = self.table.read().join(visitors, "user_id", "left_semi")
         changed = first_visits(stored.unionByName(arrivals)).subtract(stored)
-        self.table.upsert(changed, self.key, change=batch)
+        self.table.upsert(materialize(changed), self.key, change=batch)
 
     def read(self) -> DataFrame:
         touches = self.table.read().withColumnRenamed("created_at", "visited_at")
@@ -83,7 +83,8 @@ class SequenceStream(MergingJob):
     def merge(self, arrivals: DataFrame, batch: str) -> None:
         known = self.table.read()
         unseen = materialize(arrivals.distinct().join(known, list(PLACE), "left_anti"))
-        self.table.upsert(link_changes(known, unseen).where("change > 0"), self.key, change=batch)
+        new_links = materialize(link_changes(known, unseen).where("change > 0"))
+        self.table.upsert(new_links, self.key, change=batch)
 
 
 def stream_event_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import random
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
-from itertools import count
+from itertools import count, product
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,10 +48,13 @@ def app(event_id: str, when: str | datetime, user: str | None, **cells) -> dict:
 def record(event: dict) -> dict:
     """An event as the API sends it: upper-case names, and empty cells left out."""
     cells = event | {"created_at": event["created_at"].isoformat()}
-    return {"fields": {name.upper(): cells[name] for name in EVENT_COLUMNS if cells[name] is not None}}
+    filled = [name for name in EVENT_COLUMNS if cells[name] is not None]
+    return {"fields": {name.upper(): cells[name] for name in filled}}
 
 
-def page(page_id: int, feed: str, day: date, records: list, cursor=None, offset=None, **cells) -> dict:
+def page(
+    page_id: int, feed: str, day: date, records: list, cursor=None, offset=None, **cells
+) -> dict:
     return {
         "page_id": page_id,
         "source_id": 1,
@@ -77,13 +80,34 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 QUERY_STRINGS = (
-    *("?utm_source=search&utm_medium=cpc", "utm_source=news", "?utm_source=Search", "?utm_source="),
-    *("?utm_source=+search%20&utm_campaign=%C3%89t%C3%A9", "?utm_campaign=%C3%A9t%C3%A9", "?", ""),
-    *("?utm_source=a&utm_source=b", "?utm_campaign=R&D&utm_content=x=y", "?utm_content=100%"),
-    *("?utm_term=%E9%ED%A0%80%F0%9F", "?utm_term=%2520", "?utm_source=a&x-id=1", "?utm_id=7"),
-    *("?utm_source&utm_medium=m", "?utm_source", "?UTM_SOURCE=a", "??utm_source=a", "?page=2&page=3"),
-    *("?next=/p?utm_source=a", "?utm_source=a&é=1&utm_Source=c", "&utm_device=line\nbreak", "?=&a==b"),
-    *("?utm_source=\U0001f33b", "?utm_source=Ａ", None, 0),
+    "?utm_source=search&utm_medium=cpc",
+    "utm_source=news",
+    "?utm_source=Search",
+    "?utm_source=",
+    "?utm_source=+search%20&utm_campaign=%C3%89t%C3%A9",
+    "?utm_campaign=%C3%A9t%C3%A9",
+    "?",
+    "",
+    "?utm_source=a&utm_source=b",
+    "?utm_campaign=R&D&utm_content=x=y",
+    "?utm_content=100%",
+    "?utm_term=%E9%ED%A0%80%F0%9F",
+    "?utm_term=%2520",
+    "?utm_source=a&x-id=1",
+    "?utm_id=7",
+    "?utm_source&utm_medium=m",
+    "?utm_source",
+    "?UTM_SOURCE=a",
+    "??utm_source=a",
+    "?page=2&page=3",
+    "?next=/p?utm_source=a",
+    "?utm_source=a&é=1&utm_Source=c",
+    "&utm_device=line\nbreak",
+    "?=&a==b",
+    "?utm_source=\U0001f33b",
+    "?utm_source=Ａ",
+    None,
+    0,
 )
 ODD_JSON = (
     *(None, "", "null", "[]", "{}", "7", '"text"', "{oops", '{"page_search": "?utm_source=cut'),
@@ -95,8 +119,8 @@ ODD_JSON = (
     '{"page_search": "?utm_source=first", "page_search": "?utm_source=last", "a": 1, "a": "1"}',
     '{"page_search": "?\\u0075tm_source=escaped", "page_path": 404, "load_ms": 1.5}',
     ' {"ID": 1, "user_id": "x", "metadata_user_id": 2, "a.b": {"c": [1]}, "A.b": null, "`": true} ',
-    '{"page_path": "404", "utm_source": "member", "app_version": 3, "load_ms": "12", "locale": "[]"}',
-    '{"app_version": "3", "error": {"fatal": "true"}, "amount_cents": 12.0}',
+    '{"page_path": "404", "utm_source": "member", "app_version": 3, "load_ms": "12"}',
+    '{"app_version": "3", "error": {"fatal": "true"}, "amount_cents": 12.0, "locale": "[]"}',
     '{"error": "{\\"fatal\\": true}", "amount_cents": "12\\n"}',
 )
 # Exactly 1, 7, 14 and 30 days lie between some of these, and some are outside the schedule.
@@ -182,7 +206,7 @@ class AwkwardInputs:
             return event | {"received_at": run + delay}
 
         events = [deliver(self._event(feed, self._pick(*_DAYS))) for _ in range(size)]
-        for event in events[:: 8]:
+        for event in events[::8]:
             correction = self._event(feed, self._pick(*_DAYS)) | {"id": event["id"]}
             conflict = event | {self._pick("user_id", "uuid", "metadata"): None}
             events.append(self._pick(event, deliver(event), deliver(correction), conflict))
@@ -224,7 +248,8 @@ class AwkwardInputs:
         is_empty = (feed, day) == (APP, date(2021, 6, 15))
 
         def answer(cursor: str | None, offset: str | None, **cells) -> dict:
-            records = [self._record(feed, day) for _ in range(0 if is_empty else self._pick(0, 4, 5))]
+            size = 0 if is_empty else self._pick(0, 4, 5)
+            records = [self._record(feed, day) for _ in range(size)]
             return page(0, feed, day, records, cursor, offset, source_id=source, **cells)
 
         failures = (None, "<html>", '{"error": 429}', '{"records": {}}', '{"records": []} x', "[]")
@@ -236,7 +261,7 @@ class AwkwardInputs:
 
     def _pages(self) -> list[dict]:
         days = day_range(FIRST_PENDING_DAY, LAST_PENDING_DAY)
-        pages = [p for s in (1, 2) for feed in API_FEEDS for d in days for p in self._walk(s, feed, d)]
+        pages = [row for walk in product((1, 2), API_FEEDS, days) for row in self._walk(*walk)]
         pages.append(page(0, WEB, date(2021, 6, 16), [], cursor="no start", source_id=3))
         self._random.shuffle(pages)
         return [row | {"page_id": number} for number, row in enumerate(pages)]

@@ -34,7 +34,8 @@ def test_time_order_is_sorted(spark, awkward):
 def test_parsing_a_day_again_replaces_only_that_day(spark, root, tmp_path):
     events = [web("a", "2021-05-01", "u", "?utm_term=old"), web("b", "2021-05-02", "u")]
     enrich_web_events(spark, write_inputs(tmp_path / "old", web_events=events), root)
-    corrected = write_inputs(tmp_path / "new", web_events=[web("c", "2021-05-01", "u", "?utm_term=new")])
+    correction = web("c", "2021-05-01", "u", "?utm_term=new")
+    corrected = write_inputs(tmp_path / "new", web_events=[correction])
     enrich_web_events(spark, corrected, root, date(2021, 5, 1))
     written = Landing(spark, root).parsed_web.read()
     assert rows_of(written, "uuid", "utm_term") == [("uuid-b", None), ("uuid-c", "new")]
@@ -46,8 +47,10 @@ def test_the_wide_table_has_a_filled_cell_for_every_member_and_tag(spark, awkwar
         WHERE feed = 'web' GROUP BY member
         UNION ALL SELECT 'tag', tag, count(*) FROM ({statement("utm_tags")}) GROUP BY tag"""
     report = widen_web_events(spark, awkward).toArrow()
-    assert rows_of(report, "origin", "source_key", "filled_count") == rows_of(run_sql(cells, awkward))
-    assert set(report["row_count"].to_pylist()) == {pq.read_table(f"{awkward}/web_events.parquet").num_rows}
+    filled = rows_of(report, "origin", "source_key", "filled_count")
+    assert filled == rows_of(run_sql(cells, awkward))
+    input_rows = pq.read_table(f"{awkward}/web_events.parquet").num_rows
+    assert set(report["row_count"].to_pylist()) == {input_rows}
 
 
 def test_wide_columns_keep_their_names_unless_they_clash(spark, root, tmp_path):

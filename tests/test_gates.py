@@ -29,7 +29,8 @@ def test_fetched_gate(spark, tmp_path):
     ]
     report = materialize(check_fetched_batches(spark, write_inputs(tmp_path, feed_pages=pages)))
     require_fetched_day(report, GOOD)
-    with pytest.raises(DataQualityError, match="App events: missing platform; Web events: 1 broken"):
+    faults = "App events: missing platform; Web events: 1 broken"
+    with pytest.raises(DataQualityError, match=faults):
         require_fetched_day(report, BAD)
     with pytest.raises(DataQualityError, match="nothing was fetched"):
         require_fetched_day(report, ABSENT)
@@ -56,5 +57,6 @@ def test_constraint_gate(spark, tmp_path):
     sound = write_inputs(tmp_path / "sound", web_events=[WEB_EVENT], app_events=[APP_EVENT])
     require_constraints(check_constraints(spark, sound))
     broken = write_inputs(tmp_path / "broken", web_events=[WEB_EVENT, WEB_EVENT | {"uuid": None}])
-    with pytest.raises(DataQualityError, match="uuid breaks not_null in 1.*id breaks primary_key in 2"):
+    violations = "uuid breaks not_null in 1.*id breaks primary_key in 2"
+    with pytest.raises(DataQualityError, match=violations):
         require_constraints(check_constraints(spark, broken))

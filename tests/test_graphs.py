@@ -34,15 +34,15 @@ def test_chains_end_at_a_gap_a_loop_or_the_last_link(spark, configure, links_per
         (name, *link, step) for name in paths for step, link in enumerate(pairwise(paths[name]), 1)
     ]
     strays = [("long", "stray", "5"), ("no start", "a", "b"), ("no start", "b", None)]
-    links = literal_rows(
-        spark, [row[:3] for row in walked] + strays, "name string, cursor string, next_cursor string"
-    )
+    rows = [row[:3] for row in walked] + strays
+    links = literal_rows(spark, rows, "name string, cursor string, next_cursor string")
     assert Counter(rows_of(follow_chains(links, ["name"]))) == Counter(walked)
 
 
 def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
     chain, spokes = [f"c{n}" for n in range(150)], [f"s{n}" for n in range(150)]
-    edges = [*pairwise(chain), *(("", spoke) for spoke in spokes), ("x", "y"), ("y", "x"), ("z", "z")]
+    edges = [*pairwise(chain), *(("", spoke) for spoke in spokes)]
+    edges += [("x", "y"), ("y", "x"), ("z", "z")]
     groups = defaultdict(set)
     for node, component in connected_components(literal_rows(spark, edges, EDGES)).collect():
         groups[component].add(node)
@@ -114,7 +114,8 @@ def test_markov_attribution(spark, awkward, configure, dense_states):
     effects = {s: 1 - conversion_chance(journeys, s) / conversion_chance(journeys) for s in users}
     worth = sum(journey[-1] == ("converted",) for journey in journeys) / sum(effects.values())
     assert len(users) > 8
-    assert {source: tuple(rest) for source, *rest in markov_attribution(spark, awkward).collect()} == {
+    found = markov_attribution(spark, awkward).collect()
+    assert {source: tuple(rest) for source, *rest in found} == {
         source: pytest.approx((users[source], effect, effect * worth), abs=1e-9)
         for source, effect in effects.items()
     }
@@ -131,7 +132,10 @@ def test_frequent_patterns(spark, as_if_large):
     sequences.append(list("ab" * 12 + "c"))
     rows = [(n, time, item) for n, items in enumerate(sequences) for time, item in enumerate(items)]
     contained = Counter(
-        pattern for items in sequences for size in (2, 3, 4) for pattern in set(combinations(items, size))
+        pattern
+        for items in sequences
+        for size in (2, 3, 4)
+        for pattern in set(combinations(items, size))
     )
     steps = literal_rows(spark, rows, "sequence int, time int, kind string")
     assert rows_of(frequent_patterns(steps, ["sequence"], ["time"], "kind", 0.1)) == sorted(

@@ -78,7 +78,8 @@ def test_next_event_beats_always_guessing_the_commonest_type(spark, supplied):
 
 def test_next_event_guesses_use_nothing_later(spark, awkward, tmp_path, as_if_large):
     successors = f"""
-        SELECT *, lead(event_type) OVER (PARTITION BY user_id ORDER BY created_at, id, event_type) AS t
+        SELECT *,
+          lead(event_type) OVER (PARTITION BY user_id ORDER BY created_at, id, event_type) AS t
         FROM (SELECT DISTINCT user_id, created_at, id, event_type FROM {EVENTS}
               WHERE user_id IS NOT NULL AND event_type IS NOT NULL)
         QUALIFY t IS NOT NULL AND created_at >= '2021-05-29 00:00:00+00'"""
@@ -111,7 +112,8 @@ def test_segments_do_not_depend_on_the_partitioning(spark, awkward, configure):
 
 def test_the_forecast_beats_the_mean(spark, supplied_large):
     hours = traffic_forecast(spark, supplied_large).toPandas()
-    means = f"SELECT feed, count(*) / (35 * 24) FROM {EVENTS} WHERE date < '2021-06-05' GROUP BY feed"
+    means = f"""SELECT feed, count(*) / (35 * 24) FROM {EVENTS}
+                WHERE date < '2021-06-05' GROUP BY feed"""
     for feed, mean in rows_of(run_sql(means, supplied_large)):
         own = hours[hours.feed == feed]
         assert (own.actual - own.forecast).abs().mean() <= 0.8 * (own.actual - mean).abs().mean()
@@ -139,6 +141,7 @@ def test_a_crawler_and_a_shared_terminal_stand_out(spark, tmp_path):
     events += activity("crawler", [None], 200, 0.5) + activity(None, [None], 200, 0.5)
     events += activity("kiosk", [f"u{n}" for n in range(40)], 80, 600)
     events += activity("redelivered", [""], 1, 0) * 200
-    found = dict(rows_of(bot_device_scores(spark, write_inputs(tmp_path, web_events=events)), "device_id", "verdict"))
+    scores = bot_device_scores(spark, write_inputs(tmp_path, web_events=events))
+    found = dict(rows_of(scores, "device_id", "verdict"))
     flagged = {device: verdict for device, verdict in found.items() if verdict != "ordinary"}
     assert len(found) == 103 and flagged == {"crawler": "crawler", "kiosk": "shared_terminal"}

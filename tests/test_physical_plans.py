@@ -37,7 +37,8 @@ def test_parsing_web_events_reads_the_json_once_without_a_shuffle(spark, awkward
 
 
 def test_landing_parses_each_level_once(spark, awkward, plan_of):
-    plan = plan_of(convert_records(page_records(read_pages(spark, awkward))).where("reason IS NULL"))
+    records = convert_records(page_records(read_pages(spark, awkward)))
+    plan = plan_of(records.where("reason IS NULL"))
     assert shuffles(plan) == 0
     assert plan.count("from_json(") == len(["body", "record", "metadata", "event_properties"])
 

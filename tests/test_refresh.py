@@ -4,12 +4,12 @@ from datetime import date
 
 import pytest
 
+from footfall.plain_sql import statement
 from footfall.plans.catch_up import PlannedStop, catch_up, stop_after
 from footfall.plans.ingest import ingest_feeds, paged_scan
 from footfall.plans.loads import first_touch_attribution
 from footfall.plans.merges import attribution_upsert, event_sequence_late_patch, event_upsert
 from footfall.plans.refresh import backfill_refresh, daily_refresh, warehouse_initial_load
-from footfall.plain_sql import statement
 from footfall.schemas import APP, FEED_PAGE, WEB
 from footfall.session import literal_rows
 from footfall.sources.inputs import read_pages
@@ -66,7 +66,9 @@ def fetched_pages():
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("two_days")
-    return write_inputs(folder, feed_pages=fetched_pages(), web_events=FEEDS[WEB], app_events=FEEDS[APP])
+    return write_inputs(
+        folder, feed_pages=fetched_pages(), web_events=FEEDS[WEB], app_events=FEEDS[APP]
+    )
 
 
 def assert_both_days_loaded(spark, root):
@@ -80,7 +82,7 @@ def assert_both_days_loaded(spark, root):
     assert set_aside == [("untyped", "missing uuid, event_type")]
 
 
-def test_daily_runs_can_be_repeated_and_a_refused_day_changes_nothing(spark, data_dir, root, caplog):
+def test_repeated_and_refused_days_change_nothing(spark, data_dir, root, caplog):
     for day in (FIRST, SECOND, FIRST, THIRD):
         daily_refresh(spark, data_dir, root, day)
     assert_both_days_loaded(spark, root)

@@ -76,11 +76,15 @@ def test_http_failures_become_answers(monkeypatch):
 
 
 def test_every_source_is_fetched_and_landed_once(spark, root):
-    records = {"Web": record(web("w", "2021-07-01", "u")), "App": record(app("a", "2021-07-01", "u"))}
+    records = {
+        "Web": record(web("w", "2021-07-01", "u")),
+        "App": record(app("a", "2021-07-01", "u")),
+    }
 
     def transport(url, headers):
         feed = url.split("/")[-1][:3]
-        return 200, json.dumps({"records": [records[feed]], "offset": "" if "offset=" in url else "2"})
+        offset = "" if "offset=" in url else "second page"
+        return 200, json.dumps({"records": [records[feed]], "offset": offset})
 
     landing, sources = Landing.create(spark, root), spark.range(3).toDF("source_id")
     for _ in range(2):

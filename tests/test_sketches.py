@@ -67,7 +67,8 @@ def test_one_days_summary_is_replaced_without_the_other_days_events(spark, root,
 
 
 def test_audience_overlap(spark, data_dir):
-    reach = [r for r in exact_rows("parsed_web", data_dir, "utm_source, device_id") if None not in r]
+    visits = exact_rows("parsed_web", data_dir, "utm_source, device_id")
+    reach = [visit for visit in visits if None not in visit]
     sizes = Counter(source for source, _ in reach)
     majors = sorted(source for source in sizes if sizes[source] >= 0.005 * len(reach))
     audience = {major: {device for source, device in reach if source == major} for major in majors}

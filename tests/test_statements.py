@@ -30,7 +30,14 @@ def test_long_walks_are_scanned_like_short_ones(spark, awkward, long_walks):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_refresh", "backfill_refresh", "check_constraints", "identity_graph", "stream_first_touch"],
+    [
+        "daily_refresh",
+        "backfill_refresh",
+        "warehouse_initial_load",
+        "check_constraints",
+        "identity_graph",
+        "stream_first_touch",
+    ],
 )
 def test_on_empty_inputs(spark, name, tmp_path):
     check(spark, name, write_inputs(tmp_path))

@@ -73,12 +73,13 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, name, awkward, root, tmp_
 
 def test_a_late_event_bridges_two_sessions(spark, root, tmp_path):
     job, inbox = DeviceSessionStream(spark, root), tmp_path / "inbox"
-    for number, times in enumerate([("2021-05-01 23:40", "2021-05-02 00:40"), ("2021-05-02 00:10",)]):
+    first, bridge, last = at("2021-05-01 23:40"), at("2021-05-02 00:10"), at("2021-05-02 00:40")
+    for number, times in enumerate([(first, last), (bridge,)]):
         events = [web("e", time, None) for time in times]
         write_input(inbox / "web_events" / f"{number}.parquet", "web_events", events)
         run(job, inbox)
         assert job.read().count() == 2 - number
-    assert rows_of(job.read()) == [("device", at("2021-05-01 23:40"), at("2021-05-02 00:40"), 3, 3, 0)]
+    assert rows_of(job.read()) == [("device", first, last, 3, 3, 0)]
 
 
 def test_deliveries_without_required_values_are_kept_aside(spark, root, tmp_path):

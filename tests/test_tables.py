@@ -67,7 +67,7 @@ def test_a_rewrite_that_stops_after_removing_old_rows_loses_nothing(table, frame
 def test_one_split_of_a_day_can_be_replaced(spark, root, frame):
     table = DayTable(spark, root, StructType.fromDDL(COLUMNS), "date", split_by="key")
     table.overwrite(frame(("a", MAY_1, 1), ("b", MAY_1, 2), ("c", MAY_1, 3)))
-    table.replace_days(frame(("a", MAY_1, 7), ("c", MAY_1, 8)), [MAY_1], splits=["a", "b"])
+    table.replace_splits(frame(("a", MAY_1, 7), ("c", MAY_1, 8)), [MAY_1], ["a", "b"])
     assert rows_of(table.read()) == [("a", MAY_1, 7), ("c", MAY_1, 3)]
 
 
