@@ -9,6 +9,7 @@ from types import UnionType
 from typing import Any, get_args, get_origin
 
 from footfall.catalog import runnables
+from footfall.scratch import temporary_scratch
 from footfall.session import build_session
 
 
@@ -57,11 +58,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, output = arguments.pop("function"), arguments.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    result = function(build_session(), **arguments)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    spark = build_session()
+    with temporary_scratch(spark):
+        result = function(spark, **arguments)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
 
 
 if __name__ == "__main__":

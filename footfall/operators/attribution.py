@@ -24,8 +24,8 @@ LOGIN_WINDOW = timedelta(days=30)
 
 
 def visit_order() -> list[ColumnOrName]:
-    """Which of two visits is the earlier: by time, then id, then tags."""
-    return ["created_at", "id", *nulls_last(*TAGS)]
+    """Which of two visits is the earlier: by time, then id, then tags, with nulls last."""
+    return ["created_at", *nulls_last("id", *TAGS)]
 
 
 def first_visits(visits: DataFrame) -> DataFrame:

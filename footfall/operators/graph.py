@@ -1,4 +1,4 @@
-"""Graph algorithms as iterated joins. Every pass is written down, so lineage stays short.
+"""Graph algorithms as iterated joins. Results are written down as they go, to cut the lineage.
 
 Edges have a `source` and a `target` column, and nodes a `node` column.
 """
@@ -9,14 +9,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.groups import union_all
 from footfall.operators.skew import fits_broadcast, hot_keys, lookup, with_every_salt, with_salt
 from footfall.scratch import materialize
 
-# Steps of the random walk that run as one plan between two convergence checks.
+# Steps along the edges that run as one plan before the result is written down and checked.
 _STEPS_PER_CHECK = 8
-# Levels of a breadth-first search that are kept apart before they are written together.
-_LOOSE_LEVELS = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -63,21 +60,27 @@ def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
 
     `via` is the smallest node one step nearer the start that has an edge to it.
     """
-    frontier = starts.selectExpr("node", "0 AS depth", "nullif(node, node) AS via")
-    levels = [frontier]
+    # Every node also gets a step of no length to itself, which carries over what is known of it.
+    stays = edges.select("target").union(starts.select("node")).distinct()
+    steps = edges.selectExpr("source AS node", "target", "1 AS length").union(
+        stays.selectExpr("target", "target", "0")
+    )
+    take_steps = _joiner(materialize(steps), "node")
+    best_route = "min(struct(depth + length AS depth, if(length = 0, via, node) AS via)) AS route"
+
+    reached = starts.selectExpr("node", "0 AS depth", "nullif(node, node) AS via")
     for depth in count(1):
-        leaving = lookup(edges, frontier.selectExpr("node AS source"), ["source"], "left_semi")
-        frontier = materialize(
-            leaving.groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).alias("depth"), F.min("source").alias("via"))
-            .join(union_all(*levels), "node", "left_anti")
+        reached = (
+            take_steps(reached)
+            .where(f"length = 0 OR depth = {depth - 1}")
+            .groupBy("target")
+            .agg(F.expr(best_route))
+            .selectExpr("target AS node", "route.*")
         )
-        if frontier.isEmpty():
-            break
-        levels.append(frontier)
-        if len(levels) > _LOOSE_LEVELS:
-            levels = [materialize(union_all(*levels))]
-    return union_all(*levels)
+        if depth % _STEPS_PER_CHECK == 0:
+            reached = materialize(reached)
+            if reached.where(f"depth = {depth}").isEmpty():
+                return reached
 
 
 def stationary_scores(

@@ -56,10 +56,16 @@ def fetched_batch_report(
     )
 
 
-def refused_days(report: DataFrame) -> dict[date, str]:
-    """The days on which a feed failed its `fetched_batch_report`, each with the reasons."""
+def refused_days(report: DataFrame, allow_empty: bool = False) -> dict[date, str]:
+    """The days on which a feed failed its `fetched_batch_report`, each with the reasons.
+
+    `allow_empty` excuses a feed that has no records, provided that none of its walks broke.
+    """
+    failed = report.where("NOT passed")
+    if allow_empty:
+        failed = failed.where("record_count > 0 OR broken_walks > 0")
     faults: dict[date, list[str]] = {}
-    for batch in sorted(report.where("NOT passed").collect()):
+    for batch in sorted(failed.collect()):
         faults.setdefault(batch.fetch_day, []).append(f"{batch.feed}: {_describe_fault(batch)}")
     return {day: "; ".join(reasons) for day, reasons in sorted(faults.items())}
 

@@ -37,11 +37,12 @@ def land_pages(
     landing: Landing,
     days: Collection[date],
     feeds: Collection[str] | None = None,
+    allow_empty: bool = False,
 ) -> dict[date, str]:
     """Replace the batches of some days and feeds, with their rejected records and checks.
 
-    Returns the days that must not be loaded, with reasons. Their batches are landed all the same,
-    so that someone can look at them.
+    Returns the `refused_days`, which must not be loaded. Their batches are landed all the same, so
+    that someone can look at them.
     """
     pages = select_pages(pages, feeds, days)
     with temporary_scratch(landing.spark):
@@ -56,7 +57,7 @@ def land_pages(
             landing.spark,
             *(partial(_replace, table, rows, days, feeds) for table, rows in outputs.items()),
         )
-    refused = refused_days(landing.checks.read(days))
+    refused = refused_days(landing.checks.read(days), allow_empty)
     for day, reason in refused.items():
         log.warning("The batches of %s are incomplete: %s", day, reason)
     return refused

@@ -11,7 +11,7 @@ from footfall.functions.times import midnight
 from footfall.operators.attribution import first_touches, not_yet_attributed
 from footfall.operators.events import count_by_day, split_loadable
 from footfall.operators.groups import union_all
-from footfall.operators.quality import column_profile, landed_batch_report
+from footfall.operators.quality import DataQualityError, column_profile, landed_batch_report
 from footfall.operators.web import find_tagged_visits, only_tagged, parse_web
 from footfall.plans.ingest import land_pages
 from footfall.plans.loads import attribute_new_users, load_events, rebuild_sequence, refresh_metrics
@@ -38,6 +38,7 @@ def run_days(
     warehouse: Warehouse,
     days: Collection[date],
     progress: Progress = log_progress,
+    allow_empty: bool = False,
 ) -> dict[date, str]:
     """Take some days from their API pages into all four tables.
 
@@ -46,7 +47,7 @@ def run_days(
     """
     spark = warehouse.spark
     landing = Landing.create(spark, warehouse.root)
-    refused = land_pages(pages, landing, days, list(API_FEEDS.values()))
+    refused = land_pages(pages, landing, days, list(API_FEEDS.values()), allow_empty)
     days = sorted(set(days) - set(refused))
     if not days:
         return refused
@@ -77,16 +78,24 @@ def run_days(
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, root: str | None = None, day: date = FIRST_PENDING_DAY
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    day: date = FIRST_PENDING_DAY,
+    allow_empty: bool = False,
+    fail_if_refused: bool = False,
 ) -> DataFrame:
     """Run the nightly job for one day, from API pages to all four tables, and return their rows.
 
-    If the day is refused, the reasons are logged and stay in the landing area's checks table.
+    If the day is refused, the reasons are logged and stay in the landing area's checks table;
+    `fail_if_refused` also raises, for a scheduler to see. `allow_empty` lets a quiet feed pass.
     """
     warehouse = Warehouse.create(spark, root)
     warehouse.import_stored(data_dir)
-    if refused := run_days(read_pages(spark, data_dir), warehouse, [day]):
+    if refused := run_days(read_pages(spark, data_dir), warehouse, [day], allow_empty=allow_empty):
         log.error("%s is refused and no table has changed: %s", day, refused[day])
+        if fail_if_refused:
+            raise DataQualityError(f"{day} is refused: {refused[day]}")
     return warehouse.snapshot()
 
 

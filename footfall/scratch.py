@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import logging
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.files import WorkFolder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -37,7 +40,10 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def storage_root(spark: SparkSession, root: str | None) -> str:
     """Where a job keeps its tables: `root`, or a fresh folder for a trial run."""
-    return root.rstrip("/") if root else fresh_folder(spark, "run")
+    if not root:
+        root = fresh_folder(spark, "run")
+        log.info("No storage root was given, so this trial run writes to %s", root)
+    return root.rstrip("/")
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

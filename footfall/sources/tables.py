@@ -66,7 +66,7 @@ class Table:
         if self.dated_by in key or self.is_unwritten():
             return self.days_of(rows)
         stored = self.read().select(*key, self.dated_by)
-        matches = _match_keys(stored, rows, key, "left_semi")
+        matches = _match_keys(stored, rows.select(*key).distinct(), key, "left_semi")
         return self.days_of(rows.select(self.dated_by).union(matches.select(self.dated_by)))
 
     def append(self, rows: DataFrame) -> None:
@@ -287,5 +287,4 @@ class MonthTable(PartitionedTable):
 def _match_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join on a key that is compared as a struct, in which null equals null."""
     whole_key = F.struct(*key).alias("_key")
-    keys = rows.select(whole_key).distinct()
-    return lookup(stored.select("*", whole_key), keys, ["_key"], how).drop("_key")
+    return lookup(stored.select("*", whole_key), rows.select(whole_key), ["_key"], how).drop("_key")

@@ -71,8 +71,9 @@ class StreamJob(ABC):
         inboxes = {name: f"{self.folder}/inbox/{name}" for name in self.inputs}
 
         def deliver(name: str, number: int) -> None:
-            due = use_all_cores(recorded[name].where(instalment == number))
-            due.write.mode("ignore").parquet(f"{inboxes[name]}/{number}")
+            delivery = Table(self.spark, f"{inboxes[name]}/{number}", INPUT_SCHEMAS[name])
+            if delivery.is_unwritten():
+                delivery.overwrite(use_all_cores(recorded[name].where(instalment == number)))
 
         for number in range(1, instalments + 1):
             run_together(self.spark, *(partial(deliver, name, number) for name in self.inputs))

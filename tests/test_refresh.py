@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from footfall.operators.quality import DataQualityError
 from footfall.plain_sql import statement
 from footfall.plans.catch_up import PlannedStop, catch_up, stop_after
 from footfall.plans.ingest import ingest_feeds, paged_scan
@@ -17,7 +18,7 @@ from footfall.sources.landing import Landing
 from footfall.sources.warehouse import Warehouse
 from footfall.steps.events import day_window
 from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.made_up import app, at, page, record, web, write_inputs
+from tests.made_up import app, at, page, record, web, write_input, write_inputs
 
 FIRST, SECOND, THIRD = date(2021, 7, 1), date(2021, 7, 2), date(2021, 7, 3)
 FEEDS = {
@@ -93,6 +94,20 @@ def test_repeated_and_refused_days_change_nothing(spark, data_dir, root, caplog)
     assert landing.parsed_web.read().count() == len(FEEDS[WEB])
 
 
+def test_an_empty_feed_fails_the_day_unless_it_is_allowed(spark, data_dir, root):
+    with pytest.raises(DataQualityError, match="App events: no records"):
+        daily_refresh(spark, data_dir, root, THIRD, fail_if_refused=True)
+    daily_refresh(spark, data_dir, root, THIRD, allow_empty=True, fail_if_refused=True)
+    assert rows_of(Warehouse(spark, root).event_metrics.read()) == [(THIRD, 0, 1)]
+
+
+def test_a_visit_without_an_id_loses_a_tie(spark, tmp_path):
+    visits = [web(name, "2021-07-01", "u", f"?utm_source={name}") for name in (None, "w")]
+    write_input(tmp_path / "web_events.parquet", "web_events", visits)
+    table = first_touch_attribution(spark, str(tmp_path), day=FIRST)
+    assert rows_of(table, "utm_source") == [("w",)]
+
+
 @pytest.mark.parametrize("last_written", ["event", "event_metrics"])
 def test_a_stopped_catch_up_redoes_only_unfinished_days(spark, data_dir, root, last_written):
     pages, days = read_pages(spark, data_dir), [FIRST, SECOND, THIRD]

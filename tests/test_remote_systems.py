@@ -125,6 +125,11 @@ def test_days_are_replaced_in_the_database(remote, feeds):
         ("u1", at("2021-07-01 23:59:59.999999"), "first"),
         ("u2", at("2021-07-02 00:00"), "long" * 20_000),
     ]
+    assert rows_of(remote.event_metrics.read()) == [(DAY, 0, 1), (NEXT_DAY, 1, 2)]
+    for _ in range(2):
+        remote.rebuild_sequence()
+    links = [("w1", "u1", None, "w2"), ("w2", "u1", "w1", None), ("w3", "u2", None, None)]
+    assert rows_of(remote.event_sequence.read()) == links
 
 
 def test_a_failed_load_leaves_the_day_as_it_was(remote, feeds):

@@ -36,7 +36,7 @@ def crowded(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("crowded"), web_events=map(visit, range(60_000)))
 
 
-@pytest.fixture(params=["awkward", "crowded"])
+@pytest.fixture(params=["awkward", "crowded", "supplied_large"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
