@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.skew import hot_keys, is_hot
+from footfall.operators.skew import hot_keys, is_hot, partitions_for
 from footfall.scratch import checkpoint
 from footfall.session import HOT_KEY_ROWS
 
@@ -22,7 +22,12 @@ _Step = Callable[[DataFrame], DataFrame]
 def sort_evenly(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """A global sort whose ranges can end among tied rows, and even among exact copies."""
     tiebreak = F.xxhash64(*rows.columns, F.spark_partition_id())
-    return rows.withColumn("_tiebreak", tiebreak).orderBy(*order, "_tiebreak").drop("_tiebreak")
+    return (
+        rows.withColumn("_tiebreak", tiebreak)
+        .repartitionByRange(partitions_for(rows), *order, "_tiebreak")
+        .drop("_tiebreak")
+        .sortWithinPartitions(*order)
+    )
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
@@ -63,9 +68,13 @@ def with_neighbours(
         reach = max(abs(offset) for _, offset in wanted.values())
         size = max(reach, HOT_KEY_ROWS.of(rows.sparkSession))
         blocks = F.expr(f"sequence((_place - {reach}) div {size}, (_place + {reach}) div {size})")
-        placed = with_position(hot_rows, [*keys, *order], "_place")
+        blocked = (
+            with_position(hot_rows, [*keys, *order], "_place")
+            .withColumn("_block", F.explode(blocks))
+            .repartition(partitions_for(hot_rows), "_block")
+        )
         return (
-            shifted(placed.withColumn("_block", F.explode(blocks)), [*keys, "_block"], ["_place"])
+            shifted(blocked, ["_block", *keys], ["_place"])
             .where(f"_block = _place div {size}")
             .drop("_block", "_place")
         )
@@ -118,8 +127,9 @@ def _with_running(
                 *(aggregate(name).over(earlier).alias(f"_before_{name}") for name in wanted),
             )
         )
+        one_range_per_task = ranged.repartitionById(partitions_for(hot_rows), "_range")
         return (
-            running(ranged, [*keys, "_range"], ["_row"])
+            running(one_range_per_task, ["_range", *keys], ["_row"])
             .select("*", stretch)
             .join(F.broadcast(carried), "_stretch")
             .withColumns({name: combine(F.col(f"_before_{name}"), F.col(name)) for name in wanted})

@@ -19,6 +19,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 50
 _BYTES_PER_ROW = 100
 # Pieces are hashed to tasks, so several small pieces per task even out better than one.
 _PIECES_PER_TASK = 4
+# Input, as stored in Parquet, that makes a shuffle partition of a comfortable size.
+_BYTES_PER_PARTITION = 16 << 20
 # Up to this size an input may be one or two Parquet row groups, which only as many tasks read.
 _SMALL_BYTES = 256 << 20
 # Below this size another stage costs more than the idle cores would save.
@@ -102,6 +104,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def partitions_for(rows: DataFrame) -> int:
+    """How many partitions to ask for when `rows` must stay split: at least one per core.
+
+    Left to choose, Spark merges partitions by their compressed size, and copies of a row compress
+    so well that they would end up in one task again.
+    """
+    spark = rows.sparkSession
+    by_size = min(_estimated_bytes(rows) // _BYTES_PER_PARTITION, task_count(spark))
+    return max(by_size, spark.sparkContext.defaultParallelism)
+
+
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out before costly per-row work. A large one is parallel already."""
     if rows.isStreaming or not _TINY_BYTES < _estimated_bytes(rows) < _SMALL_BYTES:

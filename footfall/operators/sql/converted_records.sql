@@ -4,7 +4,8 @@ SELECT page_id, record_no, feed, fetch_day,
   texts[list_position(lowered, 'id')] AS id,
   CASE WHEN regexp_full_match(created_at_text,
       '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)?')
-    THEN try_cast(created_at_text || if(regexp_matches(created_at_text, '(Z|[+-]\d\d:\d\d)$'), '', 'Z')
+    THEN try_cast(created_at_text
+      || if(regexp_matches(created_at_text, '(Z|[+-]\d\d:\d\d)$'), '', 'Z')
                   AS TIMESTAMPTZ) END AS created_at,
   texts[list_position(lowered, 'ip_address')] AS ip_address,
   texts[list_position(lowered, 'device_id')] AS device_id,

@@ -17,7 +17,8 @@ WITH members AS (
     types[list_position(names, 'page_search')] = 'VARCHAR' AS search_is_string,
     regexp_matches(page_search, '(^|[^\pL\pN_])utm_[\pL\pN_]+=') AS mentions_tag,
     nullif(regexp_replace(page_search, '^\?', ''), '') AS query,
-    string_split(regexp_replace(query, '&([\pL\pN_]+=)', chr(65535) || '\1', 'g'), chr(65535)) AS pieces
+    string_split(regexp_replace(query, '&([\pL\pN_]+=)', chr(65535) || '\1', 'g'), chr(65535))
+      AS pieces
   FROM members
 ), split AS (
   SELECT *,

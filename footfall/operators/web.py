@@ -48,7 +48,7 @@ def possibly_tagged(web: DataFrame) -> DataFrame:
     """
     metadata = F.col("metadata")
     is_escaped = metadata.contains("\\u00") & metadata.rlike(r"\\u00[5-7]")
-    return web.where(metadata.contains("utm_") | is_escaped)
+    return use_all_cores(web.where(metadata.contains("utm_") | is_escaped))
 
 
 def only_tagged(parsed: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:

@@ -10,6 +10,7 @@ from footfall.functions.times import between_days, is_midnight, utc_date
 from footfall.operators.events import count_by_day, latest_versions
 from footfall.operators.groups import union_all
 from footfall.operators.quality import constraint_report, landed_batch_report
+from footfall.operators.skew import use_all_cores
 from footfall.operators.web import find_tagged_visits
 from footfall.schedule import FIRST_LANDED_DAY, LAST_LANDED_DAY, day_range
 from footfall.schemas import (
@@ -104,7 +105,7 @@ def compare_ids(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
     def versions(events: DataFrame, is_stored: bool) -> DataFrame:
         content = F.struct(F.unix_micros("created_at"), *EVENT_COLUMNS[2:])
-        return events.select(
+        return use_all_cores(events).select(
             utc_date().alias("date"),
             "id",
             F.unhex(F.sha2(F.to_json(content), 256)).alias("digest"),

@@ -9,4 +9,5 @@ SELECT user_id, actual.visited_at, actual.utm_source, actual.utm_campaign,
   on_time.visited_at AS on_time_visited_at, on_time.utm_source AS on_time_utm_source,
   on_time.utm_campaign AS on_time_utm_campaign
 FROM actual LEFT JOIN on_time USING (user_id)
-WHERE actual.visited_at IS DISTINCT FROM on_time.visited_at OR actual.tags IS DISTINCT FROM on_time.tags
+WHERE actual.visited_at IS DISTINCT FROM on_time.visited_at
+  OR actual.tags IS DISTINCT FROM on_time.tags

@@ -16,9 +16,11 @@ WITH table_rows AS (
     ('event_metrics', 'primary_key', ['metric_date'])
   ) AS declared(table_name, rule, columns)
 )
-SELECT table_name, rule, column_name, count(bad_key) AS bad_rows, count(DISTINCT bad_key) AS bad_keys
+SELECT table_name, rule, column_name, count(bad_key) AS bad_rows,
+  count(DISTINCT bad_key) AS bad_keys
 FROM (
-  SELECT *, if(if(rule = 'not_null', (cells ->> column_name) IS NULL, holders > 1), key, NULL) AS bad_key
+  SELECT *, if(if(rule = 'not_null', (cells ->> column_name) IS NULL, holders > 1), key, NULL)
+    AS bad_key
   FROM rules LEFT JOIN table_rows USING (table_name)
 )
 GROUP BY ALL

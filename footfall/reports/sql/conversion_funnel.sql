@@ -15,6 +15,8 @@ WITH RECURSIVE steps(step, event_type) AS (
   GROUP BY ALL
 )
 SELECT cohort_date, step, event_type, count(user_id) AS users,
-  users / max(users) OVER (PARTITION BY cohort_date) AS share, avg(moment - entered) / 1e6 AS mean_seconds
-FROM (FROM (SELECT DISTINCT cohort_date FROM reached), steps) LEFT JOIN reached USING (cohort_date, step)
+  users / max(users) OVER (PARTITION BY cohort_date) AS share,
+  avg(moment - entered) / 1e6 AS mean_seconds
+FROM (FROM (SELECT DISTINCT cohort_date FROM reached), steps)
+LEFT JOIN reached USING (cohort_date, step)
 GROUP BY cohort_date, step, event_type

@@ -1,4 +1,5 @@
-SELECT grouping(date, channel, event_type)::INT AS level, date, channel, event_type, count(*) AS events,
+SELECT grouping(date, channel, event_type)::INT AS level, date, channel, event_type,
+  count(*) AS events,
   count(*) - count(user_id) AS anonymous_events, count(DISTINCT user_id) AS users,
   count(DISTINCT device_id) AS devices
 FROM {{landed_events}}

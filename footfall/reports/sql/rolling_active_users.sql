@@ -5,6 +5,7 @@ WITH active AS (
 )
 SELECT date, count(DISTINCT user_id) FILTER (active_on = date) AS users_1d,
   count(DISTINCT user_id) FILTER (active_on > date - 7) AS users_7d,
-  count(DISTINCT user_id) AS users_28d, count(DISTINCT user_id) FILTER (first_on = date) AS new_users
+  count(DISTINCT user_id) AS users_28d,
+  count(DISTINCT user_id) FILTER (first_on = date) AS new_users
 FROM {{landed_days}} LEFT JOIN active ON active_on BETWEEN date - 27 AND date
 GROUP BY date

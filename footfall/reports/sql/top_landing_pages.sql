@@ -1,4 +1,5 @@
-SELECT utm_source, row_number() OVER (PARTITION BY utm_source ORDER BY count(*) DESC, page_path)::INT AS rank,
+SELECT utm_source,
+  row_number() OVER (PARTITION BY utm_source ORDER BY count(*) DESC, page_path)::INT AS rank,
   page_path, count(*) AS views, count(DISTINCT device_id) AS devices,
   count(*) / sum(count(*)) OVER (PARTITION BY utm_source) AS share
 FROM {{parsed_web}}

@@ -9,5 +9,6 @@ SELECT user_id, session_no, min(created_at) AS started_at, max(created_at) AS en
   arg_min(id, place) AS first_id, arg_max(id, place) AS last_id,
   count(*) FILTER (feed = 'web') AS web_rows, count(*) FILTER (feed = 'app') AS app_rows,
   count(*) FILTER (event_type = 'purchase') AS purchases
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY place) AS session_no FROM placed)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY place) AS session_no
+  FROM placed)
 GROUP BY ALL

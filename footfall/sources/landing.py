@@ -33,14 +33,14 @@ class Landing:
     """Landed batches, rejected records, each batch's check and the parsed web batches."""
 
     def __init__(self, spark: SparkSession, root: str):
-        def by_day_and_feed(name: str, schema: StructType, dated_by: str) -> DayTable:
-            with_feed = StructType([*schema, *text_fields(FEED_FOLDER)])
-            return DayTable(spark, f"{root}/landing/{name}", with_feed, dated_by, FEED_FOLDER)
+        def by_day_and_feed(name: str, columns: str, dated_by: str, is_thin: bool) -> DayTable:
+            schema = StructType.fromDDL(f"{columns}, {FEED_FOLDER} string")
+            return DayTable(spark, f"{root}/landing/{name}", schema, dated_by, FEED_FOLDER, is_thin)
 
         self.spark, self.root = spark, root
-        self.batches = by_day_and_feed("batches", EVENT, "created_at")
-        self.rejects = by_day_and_feed("rejects", StructType.fromDDL(REJECTED_RECORD), "fetch_day")
-        self.checks = by_day_and_feed("checks", StructType.fromDDL(BATCH_CHECK), "fetch_day")
+        self.batches = by_day_and_feed("batches", EVENT.toDDL(), "created_at", is_thin=False)
+        self.rejects = by_day_and_feed("rejects", REJECTED_RECORD, "fetch_day", is_thin=True)
+        self.checks = by_day_and_feed("checks", BATCH_CHECK, "fetch_day", is_thin=True)
         self.parsed_web = DayTable(
             spark, f"{root}/landing/parsed_web", PARSED_WEB_EVENT, "created_at"
         )

@@ -162,7 +162,8 @@ class Table:
 class PartitionedTable(Table, ABC):
     """A table with a folder per period. The folders of days that a job leaves out are not listed.
 
-    With `split_by`, each period has one subfolder per value of that column.
+    With `split_by`, each period has one subfolder per value of that column. A single day is written
+    without a shuffle, unless the table `is_thin`: it gets only a few rows from each task.
     """
 
     period: str
@@ -174,9 +175,11 @@ class PartitionedTable(Table, ABC):
         schema: StructType,
         dated_by: str,
         split_by: str | None = None,
+        is_thin: bool = False,
     ):
         super().__init__(spark, path, schema, dated_by)
         self.split_by = split_by
+        self.is_thin = is_thin
         self._folder_columns = [self.period, split_by] if split_by else [self.period]
 
     @abstractmethod
@@ -214,21 +217,22 @@ class PartitionedTable(Table, ABC):
         folders = self._folders(days)
         if self.split_by:
             folders = [f"{top}/{name}" for top in folders for name in self._files.names_in(top)]
-        self._overwrite_folders(rows, folders)
+        self._overwrite_folders(rows, folders, days)
 
-    def _overwrite_folders(self, rows: DataFrame, folders: Iterable[str]) -> None:
+    def _overwrite_folders(self, rows: DataFrame, folders: Iterable[str], days: Days) -> None:
         # A dynamic overwrite skips the folders that get no rows. An old file that is still there
         # afterwards shows which they are, without computing `rows` a second time.
         old_files = {folder: self._files.any_data_entry(folder) for folder in folders}
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, days).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         skipped = [folder for folder, old in old_files.items() if old and self._files.exists(old)]
         run_together(self.spark, *(partial(self._write_no_rows, folder) for folder in skipped))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, days: Days | None = None) -> DataFrameWriter:
         dated = conform(rows, self.schema).withColumn(self.period, self._period_of_row())
-        clustered = cluster_for_write(dated, self._folder_columns)
-        return clustered.write.partitionBy(self._folder_columns)
+        if self.is_thin or days is None or len(days) > 1:
+            dated = cluster_for_write(dated, self._folder_columns)
+        return dated.write.partitionBy(self._folder_columns)
 
     def _write_no_rows(self, folder: str) -> None:
         self._no_rows().drop(*self._folder_columns).write.mode("overwrite").parquet(folder)
@@ -254,7 +258,7 @@ class DayTable(PartitionedTable):
         share = rows.where(self._is_on(days) & F.col(self.split_by).isin(list(splits)))
         names = [f"{self.split_by}={split}" for split in splits]
         folders = [f"{top}/{name}" for top in self._folders(days) for name in names]
-        self._overwrite_folders(share, folders)
+        self._overwrite_folders(share, folders, days)
 
     def _with_rest_of_folders(self, rows: DataFrame, days: Days) -> DataFrame:
         return rows

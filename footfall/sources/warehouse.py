@@ -1,16 +1,18 @@
 """The four warehouse tables under a storage root."""
 
+import json
+from collections.abc import Iterator
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from footfall.operators.groups import union_all
 from footfall.schemas import ATTRIBUTION, EVENT, EVENT_METRICS, EVENT_SEQUENCE, SET_ASIDE, TAGS
 from footfall.scratch import storage_root
 from footfall.session import run_together
+from footfall.sources.files import Files
 from footfall.sources.inputs import has_input, read_input
 from footfall.sources.tables import DayTable, MonthTable, PartitionedTable, Table
 
@@ -41,7 +43,9 @@ class Warehouse:
         self.event_metrics = Table(spark, f"{root}/event_metrics", EVENT_METRICS, "date")
         self.attribution = MonthTable(spark, f"{root}/attribution", ATTRIBUTION, "visited_at")
         self.tables = (self.event, self.event_sequence, self.event_metrics, self.attribution)
-        self.set_aside = DayTable(spark, f"{root}/set_aside/loads", SET_ASIDE, "created_at")
+        self.set_aside = DayTable(
+            spark, f"{root}/set_aside/loads", SET_ASIDE, "created_at", is_thin=True
+        )
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -50,6 +54,7 @@ class Warehouse:
         Without a root it is a trial warehouse in a fresh folder.
         """
         warehouse = cls(spark, storage_root(spark, root))
+        warehouse._declare_columns()
         for table in (*warehouse.tables, warehouse.set_aside):
             table.create()
         return warehouse
@@ -82,7 +87,7 @@ class Warehouse:
         for table in self.tables:
             name = f"`{database}`.{table.name}"
             has_folders = isinstance(table, PartitionedTable)
-            columns = ", ".join(map(_column_definition, table.schema))
+            columns = ", ".join(_column_definitions(table))
             layout = f"PARTITIONED BY ({table.period} date)" if has_folders else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
@@ -98,11 +103,18 @@ class Warehouse:
         parts = (table.read().withColumn("table_name", F.lit(table.name)) for table in self.tables)
         return union_all(*parts).select(*SNAPSHOT_COLUMNS)
 
-
-def _column_definition(field: StructField) -> str:
-    definition = f"`{field.name}` {field.dataType.simpleString()}"
-    if not field.nullable:
-        definition += " NOT NULL"
-    if "default" in field.metadata:
-        definition += f" DEFAULT {field.metadata['default']}"
-    return definition
+    def _declare_columns(self) -> None:
+        """Record the tables' types with the warehouse, and refuse one that was typed otherwise."""
+        declared = {table.name: list(_column_definitions(table)) for table in self.tables}
+        files, path = Files(self.spark, self.root), f"{self.root}/tables.json"
+        if not files.exists(path):
+            files.create_text(path, json.dumps(declared, indent=2))
+        elif json.loads(files.read_text(path)) != declared:
+            raise ValueError(f"the tables in {path} have other columns than this version writes")
+
+
+def _column_definitions(table: Table) -> Iterator[str]:
+    for field in table.schema:
+        not_null = "" if field.nullable else " NOT NULL"
+        default = f" DEFAULT {field.metadata['default']}" if "default" in field.metadata else ""
+        yield f"`{field.name}` {field.dataType.simpleString()}{not_null}{default}"

@@ -8,6 +8,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from footfall.sources.tables import DayTable, Table
 
 BOTH_FEEDS = ("web_events", "app_events")
 
+# Held while a starting stream borrows a session setting.
+_STARTING = Lock()
+
 
 def read_arrivals(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The files arriving anywhere under a folder, as a stream with an input's declared schema."""
@@ -139,7 +143,7 @@ class CountingJob(MergingJob):
         self.table.upsert(arrivals, self.key, change=batch)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        with _shuffle_partitions(self.spark, self.state_partitions):
+        with _STARTING, _shuffle_partitions(self.spark, self.state_partitions):
             return super().start(*streams, every=every)
 
 

@@ -1,4 +1,5 @@
 SELECT * EXCLUDE (feed, text, date, channel, payload)
 FROM {{loadable_events}}
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at DESC, created_at, ip_address, device_id,
+QUALIFY row_number() OVER (PARTITION BY id
+  ORDER BY received_at DESC, created_at, ip_address, device_id,
   user_id, uuid, event_type, device_type, platform, event_properties, user_email, metadata) = 1

@@ -8,4 +8,5 @@ WITH visits AS (
 SELECT * EXCLUDE (buyer)
 FROM visits LEFT JOIN purchases
   ON user_id = buyer AND epoch_us(purchased_at) - epoch_us(visited_at) BETWEEN 0 AND 3599999999
-QUALIFY row_number() OVER (PARTITION BY user_id, visit_id, visited_at ORDER BY purchased_at, purchase_id) = 1
+QUALIFY row_number() OVER (PARTITION BY user_id, visit_id, visited_at
+  ORDER BY purchased_at, purchase_id) = 1

@@ -17,6 +17,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

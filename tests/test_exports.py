@@ -18,8 +18,7 @@ from tests.comparing import rows_of, run_sql
 from tests.made_up import web, write_inputs
 
 
-def test_the_exported_files_follow_position(spark, awkward, root, configure):
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+def test_the_exported_files_follow_position(spark, awkward, root):
     total = time_ordered_export(spark, awkward, root).count()
     files = [pq.read_table(path) for path in sorted(Path(root, "event_log").glob("*.parquet"))]
     assert len(files) > 1 and files[0].column_names == ["position", "feed", *EVENT_COLUMNS]

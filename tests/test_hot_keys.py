@@ -26,9 +26,8 @@ _rng.shuffle(ROWS)
 
 
 @pytest.fixture
-def rows(spark, configure):
+def rows(spark):
     """The rows in several input partitions, as files give them; literal rows count as one."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     return materialize(literal_rows(spark, ROWS, "key string, time int, value int"))
 
 
@@ -82,7 +81,8 @@ def test_lookup_equals_a_plain_join(spark, rows, how):
     assert_same_rows(lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_lookup_spreads_a_hot_key(spark, rows):
+def test_lookup_spreads_a_hot_key(spark, rows, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     table = literal_rows(spark, [("hot", 1)], "key string, label int")
     assert largest_task_share(lookup(rows, table, ["key"])) < 0.5
 

@@ -1,6 +1,7 @@
 """The warehouse jobs on two hand-checked days."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -148,6 +149,14 @@ def test_the_initial_load_declares_tables_that_keep_their_rows(spark, data_dir,
     assert rows_of(spark.table("shop.event_metrics"))[-1] == (THIRD, 0, 0)
 
 
+def test_a_warehouse_with_other_column_types_is_not_opened(spark, root, tmp_path):
+    Warehouse.create(spark, root)
+    declared = Path(root, "tables.json").read_text()
+    (tmp_path / "tables.json").write_text(declared.replace("bigint", "int"))
+    with pytest.raises(ValueError, match="other columns"):
+        Warehouse.create(spark, str(tmp_path))
+
+
 def test_merging_the_same_events_again_changes_nothing(spark, data_dir, root):
     first = event_upsert(spark, data_dir, root).toArrow()
     second = event_upsert(spark, data_dir, root).toArrow()
