@@ -1,16 +1,22 @@
 """Removal effects in a first-order Markov model of journeys (Anderl and others, 2016).
 
-Removing a state loses exactly the conversions of the journeys that enter it:
+Removing a state loses exactly the conversions of the journeys that enter it. With V(a, b) for the
+expected visits to b of a journey that stands at a:
 
-    P - P(without s) = Pr[enter s] * Pr[convert from s]
-    Pr[enter s]      = visits to s per journey / visits to s once there
+    P - P(without s) = Pr[enter s] * Pr[convert from s] = V(start, s) / V(s, s) * V(s, converted)
 
-So one solution of the chain gives every state's effect, and no chain is solved per state.
+So one solution of the chain gives every state's effect. Only a bounded core of the busiest states
+is solved as a dense matrix. The long tail of rare states is folded into that core by sparse joins
+and read off from it afterwards, which is exact (a Schur complement).
+
+Sparse matrices are frames of `source`, `target` and `weight`.
 """
 
-from math import ceil
+from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,85 +25,94 @@ from footfall.operators.skew import lookup
 from footfall.scratch import materialize
 from footfall.session import DENSE_STATES, literal_rows
 
-# The iteration ends when no walk has more than this chance of still being under way.
-_NEGLIGIBLE = 1e-12
-_STEPS_PER_CHECK = 8
+START, CONVERTED, LOST = "start", "converted", "lost"
+_ENDS = (START, CONVERTED, LOST)
+
+# Paths through the tail are followed until none has more than this chance of going on.
+_NEGLIGIBLE = 1e-15
 
 
-def conversions_through(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Each `state` with the expected number of `conversions` by journeys that enter it.
+def chance_through(transitions: DataFrame) -> DataFrame:
+    """Per `state`, the `chance` that a journey passes through it and converts.
 
-    `states` count the journeys that start, convert or are lost at each `state`, as `starts`,
-    `converts` and `losses`. `moves` has `state`, a different `next_state` and a count `moves`.
+    `transitions` count, as `weight`, the observed moves between states, those from `START` and
+    those to `CONVERTED` and `LOST`.
     """
-    leaving = moves.groupBy("state").agg(F.sum("moves").alias("onward"))
-    states = materialize(
-        states.join(leaving, "state", "left")
-        .withColumn("departures", F.expr("coalesce(onward, 0) + converts + losses"))
-        .selectExpr("state", "starts", "departures", "converts / departures AS converting")
+    spark, limit = transitions.sparkSession, DENSE_STATES.of(transitions.sparkSession)
+    departures = transitions.groupBy("source").agg(F.sum("weight").alias("total"))
+    steps = lookup(transitions, departures, ["source"]).selectExpr(
+        "source", "target", "weight / total AS weight"
     )
-    steps = lookup(moves, states.select("state", "departures"), ["state"]).selectExpr(
-        "state", "next_state", "moves / departures AS probability"
+    by_traffic = departures.where(F.col("source") != START).orderBy(F.desc("total"), "source")
+    busiest = [row.source for row in by_traffic.take(limit + 1)]
+    if len(busiest) > limit:
+        return _with_long_tail(materialize(steps), [*_ENDS, *busiest[:limit]])
+
+    states = [*_ENDS, *busiest]
+    visits = _dense_visits(steps, states)
+    chances = visits[states.index(START)] / visits.diagonal() * visits[:, states.index(CONVERTED)]
+    found = zip(busiest, chances[len(_ENDS) :].tolist(), strict=True)
+    return literal_rows(spark, found, "state string, chance double")
+
+
+def _dense_visits(steps: DataFrame, states: Sequence[str]) -> np.ndarray:
+    """The expected visits between a bounded list of states, given all steps among them."""
+    links, names = steps.toArrow(), pa.array(states)
+    rows, columns = (pc.index_in(links[end], names).to_numpy() for end in ("source", "target"))
+    system = np.eye(len(states))
+    system[rows, columns] -= links["weight"].to_numpy()
+    return np.linalg.inv(system)
+
+
+def _with_long_tail(steps: DataFrame, core: Sequence[str]) -> DataFrame:
+    from_core, to_core = F.col("source").isin(core), F.col("target").isin(core)
+    stays = steps.selectExpr("source", "source AS target", "1D AS weight").distinct()
+    into_tail, out_of_tail = steps.where(from_core & ~to_core), steps.where(~from_core & to_core)
+
+    # Visits within the tail, where a journey next meets the core, and what follows a core state.
+    in_tail = _sparse_visits(stays.where(~from_core), steps.where(~from_core & ~to_core))
+    exits = materialize(_product(in_tail, out_of_tail).union(stays.where(from_core)))
+    entries = materialize(_product(into_tail, in_tail).union(stays.where(from_core)))
+
+    folded = _total(steps.where(from_core & to_core), _product(into_tail, exits))
+    dense, names = _dense_visits(folded, core), pa.array(core)
+    rows, columns = dense.nonzero()
+    cells = {"source": names.take(rows), "target": names.take(columns)}
+    in_core = materialize(
+        steps.sparkSession.createDataFrame(pa.table(cells | {"weight": dense[rows, columns]}))
     )
-    blocks = ceil(states.count() / DENSE_STATES.of(states.sparkSession))
-    if blocks <= 1:
-        return _solve_dense(states, steps)
-    return _solve_by_walking(states, materialize(steps), blocks)
-
-
-def _solve_dense(states: DataFrame, steps: DataFrame) -> DataFrame:
-    """Invert the transition matrix, whose size the caller has checked."""
-    table, links = states.toArrow().sort_by("state"), steps.toArrow()
-    names = table["state"].to_pylist()
-    place = {name: n for n, name in enumerate(names)}
-    rows, columns = ([place[name] for name in links[end].to_pylist()] for end in steps.columns[:2])
-    system = np.eye(len(names))
-    system[rows, columns] -= links["probability"].to_numpy()
-    visits_from = np.linalg.inv(system)
-    entering = table["starts"].to_numpy() @ visits_from / visits_from.diagonal()
-    converting = visits_from @ table["converting"].to_numpy()
-    effects = zip(names, (entering * converting).tolist(), strict=True)
-    return literal_rows(states.sparkSession, effects, "state string, conversions double")
-
-
-def _solve_by_walking(states: DataFrame, steps: DataFrame, blocks: int) -> DataFrame:
-    """Spread probability along the sparse steps, from one block of origins at a time."""
-    entries = states.selectExpr("0 AS origin", "state", "double(starts) AS mass").where("mass > 0")
-    traffic = _expected_visits(entries, steps).select("state", "visits")
-    outlooks = []
-    for block in range(blocks):
-        origins = states.where(f"pmod(xxhash64(state), {blocks}) = {block}")
-        walkers = origins.selectExpr("state AS origin", "state", "1D AS mass")
-        visits = lookup(_expected_visits(walkers, steps), states, ["state"])
-        outlook = visits.groupBy("origin").agg(
-            F.expr("sum(visits) FILTER (WHERE state = origin) AS own_visits"),
-            F.expr("sum(visits * converting) AS chance"),
-        )
-        outlooks.append(materialize(outlook))
-    return traffic.join(union_all(*outlooks), F.expr("state = origin")).selectExpr(
-        "state", "visits / own_visits * chance AS conversions"
+
+    entering = _product(in_core.where(F.col("source") == START), entries)
+    converting = _product(exits, in_core.where(F.col("target") == CONVERTED))
+    detours = (
+        exits.toDF("state", "source", "out")
+        .join(entries.toDF("target", "state", "back"), "state")
+        .transform(lookup, in_core, ["source", "target"])
+        .selectExpr("state AS source", "state AS target", "out * weight * back AS weight")
+    )
+    revisiting = _total(in_tail.where("source = target"), detours)
+    return (
+        entering.selectExpr("target AS state", "weight AS visits")
+        .join(revisiting.selectExpr("source AS state", "weight AS revisits"), "state")
+        .join(converting.selectExpr("source AS state", "weight AS converts"), "state", "left")
+        .where(F.col("state") != START)
+        .selectExpr("state", "visits / revisits * coalesce(converts, 0) AS chance")
     )
 
 
-def _expected_visits(walkers: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per `origin` and `state`, the expected `visits` by walkers that set out with some `mass`."""
-    # Each state has one extra step that keeps its tally in place while the mass moves on.
-    stay = steps.selectExpr("next_state AS state").union(walkers.select("state")).distinct()
-    routes = materialize(
-        steps.withColumn("keeps", F.lit(0)).union(stay.selectExpr("state", "state", "0D", "1"))
-    )
-    walkers = walkers.withColumn("visits", F.lit(0.0))
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            walkers = (
-                walkers.join(routes, "state")
-                .groupBy("origin", F.col("next_state").alias("state"))
-                .agg(
-                    F.expr("sum(mass * probability) AS mass"),
-                    F.expr("sum((visits + mass) * keeps) AS visits"),
-                )
-            )
-        walkers = materialize(walkers)
-        under_way = walkers.groupBy("origin").agg(F.sum("mass").alias("mass"))
-        if under_way.where(f"mass > {_NEGLIGIBLE}").isEmpty():
-            return walkers.drop("mass")
+def _sparse_visits(stays: DataFrame, steps: DataFrame) -> DataFrame:
+    """The sum of all powers of `steps`. Each pass doubles the length of the paths covered."""
+    visits = stays
+    while not steps.where(f"weight > {_NEGLIGIBLE}").isEmpty():
+        visits = materialize(_total(visits, _product(steps, visits)))
+        steps = materialize(_product(steps, steps))
+    return visits
+
+
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    paths = lookup(left.toDF("source", "via", "a"), right.toDF("via", "target", "b"), ["via"])
+    return _total(paths.selectExpr("source", "target", "a * b AS weight"))
+
+
+def _total(*matrices: DataFrame) -> DataFrame:
+    return union_all(*matrices).groupBy("source", "target").agg(F.sum("weight").alias("weight"))

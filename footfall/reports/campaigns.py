@@ -17,7 +17,7 @@ from footfall.operators.attribution import (
 )
 from footfall.operators.events import identified
 from footfall.operators.groups import union_all
-from footfall.operators.markov import conversions_through
+from footfall.operators.markov import CONVERTED, LOST, START, chance_through
 from footfall.operators.ordered import with_neighbours
 from footfall.operators.sessions import activity_spans, merge_spans
 from footfall.operators.skew import lookup
@@ -60,48 +60,52 @@ def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def journey_steps(visits: DataFrame, purchases: DataFrame) -> DataFrame:
-    """The sources that each user came through, up to their first purchase, with their neighbours.
+    """Each user's moves, as `source` and `target`, through campaign sources to a first purchase.
 
-    `previous_state` is null where a journey starts and `next_state` where it ends.
+    A journey runs from `START` to `CONVERTED` or `LOST`. A campaign source's state is its name
+    behind a colon, so that no name can be mistaken for one of those.
     """
     conversions = purchases.groupBy("user_id").agg(F.min("created_at").alias("converted_at"))
-    sourced = visits.selectExpr("user_id", "created_at", "id", "utm_source AS state").dropna()
-    steps = (
-        lookup(materialize(sourced), conversions, ["user_id"], "left")
-        .where("converted_at IS NULL OR created_at <= converted_at")
-        .selectExpr("* EXCEPT (converted_at)", "converted_at IS NOT NULL AS converted")
-    )
-    return with_neighbours(
-        materialize(steps),
+    sourced = visits.selectExpr("user_id", "created_at", "id", "':' || utm_source AS state")
+    on_the_way = lookup(materialize(sourced.dropna()), conversions, ["user_id"], "left").where(
+        "converted_at IS NULL OR created_at <= converted_at"
+    )
+    moves = f"""stack(2,
+        if(earlier IS NULL, '{START}', NULL), state,
+        state, coalesce(later, if(converted_at IS NULL, '{LOST}', '{CONVERTED}'))
+    ) AS (source, target)"""
+    linked = with_neighbours(
+        materialize(on_the_way),
         ["user_id"],
         ["created_at", "id", "state"],
-        previous_state=("state", -1),
-        next_state=("state", 1),
-    ).drop("created_at", "id")
+        earlier=("state", -1),
+        later=("state", 1),
+    )
+    return linked.selectExpr("user_id", moves).dropna()
 
 
 def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit each source by the share of conversions that would be lost without it."""
-    steps = materialize(journey_steps(_visits(spark, data_dir), _purchases(spark, data_dir)))
-    states = materialize(
-        steps.groupBy("state").agg(
-            F.count_distinct("user_id").alias("users"),
-            F.expr("count_if(previous_state IS NULL) AS starts"),
-            F.expr("count_if(next_state IS NULL AND converted) AS converts"),
-            F.expr("count_if(next_state IS NULL AND NOT converted) AS losses"),
+    steps = journey_steps(_visits(spark, data_dir), _purchases(spark, data_dir))
+    transitions = materialize(steps.groupBy("source", "target").agg(F.count("*").alias("weight")))
+    chances = chance_through(transitions)
+    # The fitted chain converts exactly as often as the journeys that it was fitted to.
+    journeys, converted = transitions.selectExpr(
+        f"sum(if(source = '{START}', weight, 0))", f"sum(if(target = '{CONVERTED}', weight, NULL))"
+    ).first()
+    conversions = F.lit(converted).cast("double")
+    share = F.try_divide("chance", chances.agg(F.sum("chance")).scalar())
+    return (
+        steps.groupBy(F.col("target").alias("state"))
+        .agg(F.count_distinct("user_id").alias("users"))
+        .join(chances, "state")
+        .select(
+            F.expr("substr(state, 2) AS utm_source"),
+            "users",
+            (F.col("chance") * journeys / conversions).alias("removal_effect"),
+            (share * conversions).alias("credit"),
         )
     )
-    # Staying with a source delays a journey but cannot change where it ends.
-    changes = steps.where("state <> next_state")
-    moves = changes.groupBy("state", "next_state").agg(F.count("*").alias("moves"))
-    effects = states.join(conversions_through(states, moves), "state")
-    converted, all_effects = effects.agg(F.sum("converts"), F.sum("conversions")).fillna(0).first()
-    return effects.select(
-        F.col("state").alias("utm_source"),
-        "users",
-        F.try_divide("conversions", F.lit(converted)).alias("removal_effect"),
-        (F.try_divide("conversions", F.lit(all_effects)) * converted).alias("credit"),
-    )
 
 
 def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,8 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.footfall.hotKeyRows", 10_000)
 # The most cursors that one task follows in memory.
 CHAIN_LINKS_PER_TASK = Limit("spark.footfall.chainLinksPerTask", 100_000)
-# The most states of a Markov chain that are solved as one dense matrix.
-DENSE_STATES = Limit("spark.footfall.denseStates", 4_000)
+# The most states of a Markov chain that go into its dense core.
+DENSE_STATES = Limit("spark.footfall.denseStates", 1_000)
 
 
 def build_session(

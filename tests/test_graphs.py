@@ -94,7 +94,7 @@ def conversion_chance(journeys, removed=None):
     return visits[states.index(("start",)), states.index(("converted",))]
 
 
-@pytest.mark.parametrize("dense_states", [100, 8])
+@pytest.mark.parametrize("dense_states", [100, 8, 3])
 def test_markov_attribution(spark, awkward, configure, dense_states):
     configure(DENSE_STATES.setting, dense_states)
     sql = f"""
