@@ -12,6 +12,8 @@ from footfall.catalog import runnables
 from footfall.scratch import temporary_scratch
 from footfall.session import build_session
 
+_SHOWN_CHARACTERS = 80
+
 
 def _instant(text: str) -> datetime:
     parsed = datetime.fromisoformat(text)
@@ -64,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         if output:
             result.write.parquet(output)
         else:
-            result.show()
+            result.show(truncate=_SHOWN_CHARACTERS)
 
 
 if __name__ == "__main__":

@@ -64,7 +64,7 @@ def with_neighbours(
         )
 
     def in_blocks(hot_rows: DataFrame) -> DataFrame:
-        # Rows near the edge of a block are lent to the adjoining block, and dropped there after.
+        # Rows near the edge of a block are lent to the adjoining block, which then drops them.
         reach = max(abs(offset) for _, offset in wanted.values())
         size = max(reach, HOT_KEY_ROWS.of(rows.sparkSession))
         blocks = F.expr(f"sequence((_place - {reach}) div {size}, (_place + {reach}) div {size})")

@@ -74,19 +74,20 @@ def discover_columns(web: DataFrame) -> list[AddedColumn]:
         raise ValueError(
             f"more than {MAX_ADDED_COLUMNS} member and tag names: flatten them into rows instead"
         )
-    return name_columns(
-        members=[key for origin, key in found if origin == METADATA],
-        tags=[key for origin, key in found if origin == TAG],
+    tag_names = [key for origin, key in found if origin == TAG]
+    return with_distinct_names(
+        [
+            AddedColumn(origin, key, key if origin == TAG else member_column(key, tag_names))
+            for origin, key in found
+        ]
     )
 
 
-def name_columns(members: Sequence[str], tags: Sequence[str]) -> list[AddedColumn]:
-    """Choose column names that differ even when case is ignored, as Spark requires.
+def with_distinct_names(preferred: Sequence[AddedColumn]) -> list[AddedColumn]:
+    """Make column names differ even when case is ignored, as Spark requires.
 
     A name that is taken gets a number, chosen so that it displaces no other column's own name.
     """
-    preferred = [AddedColumn(TAG, tag, tag) for tag in tags]
-    preferred += [AddedColumn(METADATA, name, member_column(name, tags)) for name in members]
     reserved = {column.column_name.casefold() for column in preferred}
     taken, chosen = set(EVENT_COLUMNS), []
     for column in sorted(preferred, key=lambda column: not column.column_name.islower()):

@@ -59,7 +59,8 @@ def catch_up(
 
     Days are marked unfinished before their first write and done after their last, so a stop
     anywhere leaves them to be redone. The days of a step share one scan of the pages and one
-    rebuild of event_sequence; the result does not depend on `days_per_step`.
+    rebuild of event_sequence; the result does not depend on `days_per_step`. A refused day that is
+    retried after later ones have run can attribute a user twice; a backfill from it repairs that.
     """
     warehouse = Warehouse.create(pages.sparkSession, root)
     run_log = RunLog(pages.sparkSession, root)

@@ -1,20 +1,22 @@
 """Refreshing one warehouse table at a time.
 
-The first four functions are the steps that the daily job and the backfill share. The jobs below
-them run one step on its own, from the landed batches of a data folder.
+The functions of a warehouse are the steps that the daily job and the backfill share. The jobs
+below them run one step on its own, from the landed batches of a data folder.
 """
 
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.functions.times import on_days
+from footfall.functions.times import midnight, on_days
 from footfall.operators.attribution import first_touches, not_yet_attributed
 from footfall.operators.events import count_by_day, split_loadable
 from footfall.operators.sequence import link_events
 from footfall.operators.web import find_tagged_visits
 from footfall.schedule import FIRST_LANDED_DAY, LAST_LANDED_DAY, RELOAD_DAY, day_range
+from footfall.scratch import materialize, temporary_scratch
 from footfall.session import run_together
 from footfall.sources.inputs import read_events, read_web
 from footfall.sources.warehouse import Warehouse
@@ -53,6 +55,16 @@ def attribute_new_users(warehouse: Warehouse, visits: DataFrame, days: Collectio
     table.replace_days(not_yet_attributed(touches, history), days)
 
 
+def reattribute_from(warehouse: Warehouse, visits: DataFrame, first_day: date) -> None:
+    """Redo the attribution table from `first_day` onwards, clearing the days that end empty."""
+    table = warehouse.attribution
+    touches = first_touches(visits.where(F.col("created_at") >= midnight(first_day)))
+    with temporary_scratch(warehouse.spark):
+        new_users = materialize(not_yet_attributed(touches, table.read_before(first_day)))
+        stored_days = {day for day in table.days() if day >= first_day}
+        table.replace_days(new_users, stored_days.union(table.days_of(new_users)))
+
+
 def load_event_day(
     spark: SparkSession, data_dir: str, root: str | None = None, day: date = RELOAD_DAY
 ) -> DataFrame:

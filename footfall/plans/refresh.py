@@ -1,26 +1,41 @@
 """Jobs that bring all four warehouse tables up to date."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.functions.times import midnight
-from footfall.operators.attribution import first_touches, not_yet_attributed
+from footfall.functions.times import on_days
+from footfall.operators.attribution import first_touches
 from footfall.operators.events import count_by_day, split_loadable
 from footfall.operators.groups import union_all
-from footfall.operators.quality import DataQualityError, column_profile, landed_batch_report
+from footfall.operators.quality import (
+    DataQualityError,
+    column_profile,
+    landed_batch_report,
+    refused_days,
+)
 from footfall.operators.web import find_tagged_visits, only_tagged, parse_web
 from footfall.plans.ingest import land_pages
-from footfall.plans.loads import attribute_new_users, load_events, rebuild_sequence, refresh_metrics
+from footfall.plans.loads import (
+    attribute_new_users,
+    load_events,
+    reattribute_from,
+    rebuild_sequence,
+    refresh_metrics,
+)
 from footfall.schedule import FIRST_BACKFILL_DAY, FIRST_PENDING_DAY, LAST_BACKFILL_DAY, day_range
-from footfall.schemas import API_FEEDS, WEB
-from footfall.scratch import materialize, temporary_scratch
+from footfall.schemas import API_FEEDS, APP, WEB
 from footfall.session import run_together
-from footfall.sources.inputs import read_events, read_feeds_as_found, read_pages, read_web
-from footfall.sources.landing import FEED_FOLDER, Landing, feed_folder
+from footfall.sources.inputs import (
+    both_feeds,
+    read_events,
+    read_feeds_as_found,
+    read_pages,
+    read_web,
+)
+from footfall.sources.landing import Landing
 from footfall.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,12 +67,10 @@ def run_days(
     if not days:
         return refused
 
-    landed = landing.batches.read(days)
-    parsed_web = parse_web(landed.where(F.col(FEED_FOLDER) == feed_folder(API_FEEDS[WEB])))
     run_together(
         spark,
-        lambda: landing.parsed_web.replace_days(parsed_web, days),
-        lambda: load_events(warehouse, landed, days),
+        lambda: landing.parsed_web.replace_days(parse_web(landing.feed(WEB, days)), days),
+        lambda: load_events(warehouse, landing.batches.read(days), days),
     )
     progress(warehouse.event.name, days)
 
@@ -99,6 +112,32 @@ def daily_refresh(
     return warehouse.snapshot()
 
 
+def backfill(
+    warehouse: Warehouse, feeds: Mapping[str, DataFrame], first_day: date, last_day: date
+) -> list[date]:
+    """Reload a range of past days from each feed's landed rows, and return the days skipped.
+
+    A day on which a feed is empty keeps its events and counts. Attribution is redone from
+    `first_day` onwards, because a visit found in the range can precede the one that a later day
+    was credited with.
+    """
+    report = landed_batch_report(feeds, day_range(first_day, last_day))
+    verdicts = dict(report.select("date", "day_ok").collect())
+    days = sorted(day for day, is_ok in verdicts.items() if is_ok)
+
+    def reload() -> None:
+        load_events(warehouse, both_feeds(feeds[WEB], feeds[APP]), days)
+        run_together(
+            warehouse.spark,
+            lambda: rebuild_sequence(warehouse, warehouse.event.read()),
+            lambda: refresh_metrics(warehouse, warehouse.event.read(days), days),
+        )
+
+    visits = find_tagged_visits(feeds[WEB])
+    run_together(warehouse.spark, reload, lambda: reattribute_from(warehouse, visits, first_day))
+    return sorted(verdicts.keys() - days)
+
+
 def backfill_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -106,44 +145,31 @@ def backfill_refresh(
     first_day: date = FIRST_BACKFILL_DAY,
     last_day: date = LAST_BACKFILL_DAY,
 ) -> DataFrame:
-    """Reload a range of past days from landed batches, and return the four repaired tables.
+    """Rerun a range of past days from landed batches, and return the four repaired tables.
 
-    Days on which a feed is empty are logged and keep their events and counts. Attribution is
-    redone from `first_day` onwards, because a visit found in the range can precede the one that
-    a later day was credited with.
+    Where the nightly job has landed a day under the root, that batch is used in place of the data
+    folder's, so later users keep their attribution. Skipped days are logged.
     """
     warehouse = Warehouse.create(spark, root)
-    report = landed_batch_report(
-        read_feeds_as_found(spark, data_dir), day_range(first_day, last_day)
-    )
-    verdicts, _ = run_together(
-        spark,
-        lambda: dict(report.select("date", "day_ok").collect()),
-        lambda: warehouse.import_stored(data_dir),
+    warehouse.import_stored(data_dir)
+    feeds = with_nightly_batches(
+        read_feeds_as_found(spark, data_dir), Landing.create(spark, warehouse.root)
     )
-    days = sorted(day for day, is_ok in verdicts.items() if is_ok)
-    for day in sorted(verdicts.keys() - days):
+    for day in backfill(warehouse, feeds, first_day, last_day):
         log.warning("Skipping %s: a feed has no rows or lacks a required column", day)
+    return warehouse.snapshot()
 
-    def reload() -> None:
-        load_events(warehouse, read_events(spark, data_dir), days)
-        run_together(
-            spark,
-            lambda: rebuild_sequence(warehouse, warehouse.event.read()),
-            lambda: refresh_metrics(warehouse, warehouse.event.read(days), days),
-        )
 
-    def attribute() -> None:
-        table = warehouse.attribution
-        web = read_web(spark, data_dir).where(F.col("created_at") >= midnight(first_day))
-        touches = first_touches(find_tagged_visits(web))
-        with temporary_scratch(spark):
-            new_users = materialize(not_yet_attributed(touches, table.read_before(first_day)))
-            stored_days = {day for day in table.days() if day >= first_day}
-            table.replace_days(new_users, stored_days.union(table.days_of(new_users)))
-
-    run_together(spark, reload, attribute)
-    return warehouse.snapshot()
+def with_nightly_batches(feeds: Mapping[str, DataFrame], landing: Landing) -> dict[str, DataFrame]:
+    """Each feed's rows, with the landing area's batches for the days that passed their check."""
+    landed_days = landing.checks.days()
+    if not landed_days:
+        return dict(feeds)
+    days = set(landed_days) - refused_days(landing.checks.read()).keys()
+    return {
+        feed: union_all(rows.where(~on_days("created_at", days)), landing.feed(feed, days))
+        for feed, rows in feeds.items()
+    }
 
 
 def warehouse_initial_load(

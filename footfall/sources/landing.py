@@ -2,14 +2,15 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.columns import OUTSIDE_SLUG
 from footfall.operators.web import PARSED_MEMBERS, member_column
-from footfall.schemas import EVENT, TAGS, text_fields
+from footfall.schemas import API_FEEDS, EVENT, TAGS, text_fields
 from footfall.scratch import storage_root
-from footfall.sources.tables import DayTable
+from footfall.sources.tables import Days, DayTable
 
 FEED_FOLDER = "feed_slug"
 
@@ -52,3 +53,8 @@ class Landing:
         for table in (landing.batches, landing.rejects, landing.checks, landing.parsed_web):
             table.create()
         return landing
+
+    def feed(self, feed: str, days: Days) -> DataFrame:
+        """The landed events of the `app` or the `web` feed on some days."""
+        is_own = F.col(FEED_FOLDER) == feed_folder(API_FEEDS[feed])
+        return self.batches.read(days).where(is_own).drop(FEED_FOLDER)

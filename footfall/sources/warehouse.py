@@ -24,8 +24,16 @@ STORED_INPUTS = {
 }
 
 SNAPSHOT_COLUMNS = (
-    *("table_name", "id", "user_id", "created_at", "event_type", "previous_id", "next_id"),
-    *("date", "nb_app_events", "nb_web_events", "visited_at", *TAGS),
+    "table_name",
+    "id",
+    "user_id",
+    "created_at",
+    "event_type",
+    "previous_id",
+    "next_id",
+    *EVENT_METRICS.names,
+    "visited_at",
+    *TAGS,
 )
 
 
@@ -83,7 +91,8 @@ class Warehouse:
         Returns the name of the database, which is a fresh one unless given.
         """
         database = database or f"footfall_{uuid4().hex}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/catalog'")
+        root = Files(self.spark, self.root).absolute(self.root)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/catalog'")
         for table in self.tables:
             name = f"`{database}`.{table.name}"
             has_folders = isinstance(table, PartitionedTable)
@@ -91,7 +100,7 @@ class Warehouse:
             layout = f"PARTITIONED BY ({table.period} date)" if has_folders else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
-                f"LOCATION '{table.path}'"
+                f"LOCATION '{root}/{table.name}'"
             )
             if has_folders:
                 self.spark.catalog.recoverPartitions(name)

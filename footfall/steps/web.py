@@ -1,8 +1,11 @@
 """The steps between a landed web batch and a row of the attribution table."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import OUTSIDE_SLUG
 from footfall.functions.query_string import (
     mentions_tag,
     parameters,
@@ -13,7 +16,7 @@ from footfall.functions.query_string import (
 )
 from footfall.operators.attribution import first_touches, not_yet_attributed
 from footfall.operators.events import identified
-from footfall.operators.payloads import METADATA, TAG, discover_columns, widen
+from footfall.operators.payloads import METADATA, TAG, discover_columns, widen, with_distinct_names
 from footfall.operators.skew import use_all_cores
 from footfall.operators.web import find_tagged_visits, with_metadata, with_string_member, with_tags
 from footfall.schemas import EVENT_COLUMNS, TAGS
@@ -29,9 +32,14 @@ def _query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _found_columns(spark: SparkSession, data_dir: str, origin: str) -> DataFrame:
+    """Each web event's id and the columns of one origin, under names that SQL need not quote."""
     web = read_web(spark, data_dir)
-    added = [column for column in discover_columns(web) if column.origin == origin]
-    return widen(web, added).drop(*EVENT_COLUMNS[1:])
+    added = [
+        column._replace(column_name=re.sub(OUTSIDE_SLUG, "_", column.column_name) or "_")
+        for column in discover_columns(web)
+        if column.origin == origin
+    ]
+    return widen(web, with_distinct_names(added)).drop(*EVENT_COLUMNS[1:])
 
 
 def attach_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,9 +81,9 @@ class SequenceStream(MergingJob):
         return identified(web.unionByName(app)).select(*PLACE)
 
     def merge(self, arrivals: DataFrame, batch: str) -> None:
-        known = self.table.read()
-        unseen = materialize(arrivals.distinct().join(known, list(PLACE), "left_anti"))
-        new_links = materialize(link_changes(known, unseen).where("change > 0"))
+        same_days = self.table.read(self.table.days_of(arrivals))
+        unseen = materialize(arrivals.distinct().join(same_days, list(PLACE), "left_anti"))
+        new_links = materialize(link_changes(self.table.read(), unseen).where("change > 0"))
         self.table.upsert(new_links, self.key, change=batch)
 
 

@@ -64,6 +64,7 @@ def test_wide_columns_keep_their_names_unless_they_clash(spark, root, tmp_path):
     lifted |= {"a.`b": '{"c":[5]}', "": "6", "Ref_3": "7", "ref": "8", "ref_2": "9"}
     lifted |= {"utm_term": "10", "received_at": "11"}
     assert row == {name: event[name] for name in EVENT_COLUMNS} | lifted | tags
+    lifted |= {"a__b": lifted.pop("a.`b"), "_": lifted.pop("")}
     assert flatten_json(spark, data_dir).first().asDict() == {"id": "e"} | lifted
     assert pivot_tags(spark, data_dir).first().asDict() == {"id": "e"} | tags
 

@@ -132,6 +132,12 @@ def test_a_backfill_repairs_days_loaded_out_of_order(spark, data_dir, root, capl
     assert "Skipping 2021-07-03" in caplog.text
 
 
+def test_a_backfill_reads_what_the_nightly_job_landed(spark, data_dir, root, tmp_path):
+    ingest_feeds(spark, data_dir, root)
+    backfill_refresh(spark, write_inputs(tmp_path), root, FIRST, THIRD)
+    assert_both_days_loaded(spark, root)
+
+
 def test_an_upsert_repairs_users_attributed_twice(spark, data_dir, root):
     first_touch_attribution(spark, data_dir, root, SECOND)
     table = first_touch_attribution(spark, data_dir, root, FIRST)
