@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from footfall.functions.columns import ColumnOrName, nulls_last
-from footfall.functions.events import channel
+from footfall.functions.events import channel, has_type
 from footfall.functions.times import latest_first, utc_date
 from footfall.operators.groups import first_per_key
 from footfall.schemas import APP, DELIVERY, EVENT, EVENT_COLUMNS, WEB, required_columns
@@ -32,6 +32,11 @@ def identified(events: DataFrame) -> DataFrame:
     return events.where("user_id IS NOT NULL")
 
 
+def user_purchases(events: DataFrame) -> DataFrame:
+    """The purchases that have a user."""
+    return identified(events).where(has_type("purchase"))
+
+
 def split_loadable(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The events that the event table can take, and the rest with a `reason`."""
     required = required_columns(EVENT)

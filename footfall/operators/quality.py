@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,27 +30,33 @@ def fetched_batch_report(
     """
     batch = ["feed", "fetch_day"]
     expected = literal_rows(
-        pages.sparkSession,
-        [(API_FEEDS[feed], day, sorted(FEED_COLUMNS[feed])) for feed in API_FEEDS for day in days],
-        "feed string, fetch_day date, required array<string>",
+        pages.sparkSession, product(API_FEEDS.values(), days), "feed string, fetch_day date"
     )
-    walks = (
-        union_all(pages.select(*WALK), walked.select(*WALK, "is_last"))
-        .groupBy(*batch)
-        .agg(F.expr("count(DISTINCT source_id) - count_if(is_last) AS broken_walks"))
+    required = F.coalesce(
+        *(
+            F.when(F.col("feed") == name, F.lit(sorted(FEED_COLUMNS[feed])))
+            for feed, name in API_FEEDS.items()
+        )
     )
-    was_sent = (f"if(bool_or(sent.{name}), '{name}', NULL)" for name in EVENT_COLUMNS)
-    contents = records.groupBy(*batch).agg(
-        F.count("*").alias("record_count"), F.expr(f"array({', '.join(was_sent)}) AS sent")
+    evidence = union_all(
+        expected,
+        pages.select(*WALK),
+        walked.select(*batch, "is_last"),
+        records.select(*batch, "record_no", "sent"),
     )
+    was_sent = (f"if(bool_or(sent.{name}), '{name}', NULL)" for name in EVENT_COLUMNS)
     return (
-        expected.join(walks, batch, "left")
-        .join(contents, batch, "left")
-        .fillna(0, ["record_count", "broken_walks"])
-        .selectExpr(
+        evidence.groupBy(*batch)
+        .agg(
+            F.count("record_no").alias("record_count"),
+            F.expr(f"array({', '.join(was_sent)}) AS sent"),
+            F.expr("count(DISTINCT source_id) - count_if(is_last) AS broken_walks"),
+        )
+        .where(F.col("feed").isin(*API_FEEDS.values()))
+        .select(
             *batch,
             "record_count",
-            "array_join(array_except(required, coalesce(sent, array())), ',') AS missing_columns",
+            F.array_join(F.array_except(required, "sent"), ",").alias("missing_columns"),
             "broken_walks",
         )
         .selectExpr("*", "record_count > 0 AND missing_columns = '' AND broken_walks = 0 AS passed")

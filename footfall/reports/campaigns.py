@@ -1,111 +1,31 @@
-"""Which campaigns bring users and purchases, under several attribution models."""
+"""How campaigns perform: the users they bring, where those land and what they go on to do."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.columns import nulls_last
-from footfall.functions.events import from_feed, has_type, payload
-from footfall.functions.json_text import unpack_members
+from footfall.functions.events import has_type, payload
+from footfall.functions.json_text import unpack_members, unpack_object
 from footfall.functions.times import mean_seconds, micros, micros_between, utc_date, week_start
-from footfall.operators.attribution import (
-    first_touches,
-    last_touches,
-    linear_credit,
-    stitched_first_touches,
-)
-from footfall.operators.events import identified
+from footfall.operators.events import identified, user_purchases
 from footfall.operators.groups import union_all
-from footfall.operators.markov import CONVERTED, LOST, START, chance_through
-from footfall.operators.ordered import with_neighbours
 from footfall.operators.sessions import activity_spans, merge_spans
 from footfall.operators.skew import lookup
 from footfall.operators.web import find_tagged_visits, parse_web
-from footfall.schemas import APP
+from footfall.reports.attribution import first_touch_history
+from footfall.schemas import TAGS
 from footfall.scratch import materialize
-from footfall.sources.inputs import read_events, read_web
+from footfall.sources.inputs import read_app, read_events, read_web
 
-# Amounts arrive as numbers or as strings. Anything but a plain whole number is ignored.
-_WHOLE_AMOUNT = r"^-?[0-9]{1,12}\z"
+_URL_HOST = r"(?i)^https?://([a-z0-9.-]+)"
 
 
-def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return find_tagged_visits(read_web(spark, data_dir))
-
-
-def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identified(read_events(spark, data_dir)).where(has_type("purchase"))
-
-
-def first_touch_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the campaign that first brought in each user: their earliest tagged web visit."""
-    return first_touches(_visits(spark, data_dir))
-
-
-def stitched_first_touch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find first touches, also crediting visits made anonymously on a device before a login."""
-    return stitched_first_touches(_visits(spark, data_dir), read_web(spark, data_dir))
-
-
-def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to its user's latest tagged visit of the preceding seven days."""
-    return last_touches(_purchases(spark, data_dir), _visits(spark, data_dir))
-
-
-def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share each purchase equally among the tagged visits of the week before, per campaign."""
-    by = ["utm_source", "utm_campaign"]
-    return linear_credit(_purchases(spark, data_dir), _visits(spark, data_dir), by)
-
-
-def journey_steps(visits: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each user's moves, as `source` and `target`, through campaign sources to a first purchase.
-
-    A journey runs from `START` to `CONVERTED` or `LOST`. A campaign source's state is its name
-    behind a colon, so that no name can be mistaken for one of those.
-    """
-    conversions = purchases.groupBy("user_id").agg(F.min("created_at").alias("converted_at"))
-    sourced = visits.selectExpr("user_id", "created_at", "id", "':' || utm_source AS state")
-    on_the_way = lookup(materialize(sourced.dropna()), conversions, ["user_id"], "left").where(
-        "converted_at IS NULL OR created_at <= converted_at"
-    )
-    moves = f"""stack(2,
-        if(earlier IS NULL, '{START}', NULL), state,
-        state, coalesce(later, if(converted_at IS NULL, '{LOST}', '{CONVERTED}'))
-    ) AS (source, target)"""
-    linked = with_neighbours(
-        materialize(on_the_way),
-        ["user_id"],
-        ["created_at", "id", "state"],
-        earlier=("state", -1),
-        later=("state", 1),
-    )
-    return linked.selectExpr("user_id", moves).dropna()
-
-
-def markov_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each source by the share of conversions that would be lost without it."""
-    steps = journey_steps(_visits(spark, data_dir), _purchases(spark, data_dir))
-    transitions = materialize(steps.groupBy("source", "target").agg(F.count("*").alias("weight")))
-    chances = chance_through(transitions)
-    # The fitted chain converts exactly as often as the journeys that it was fitted to.
-    journeys, converted = transitions.selectExpr(
-        f"sum(if(source = '{START}', weight, 0))", f"sum(if(target = '{CONVERTED}', weight, NULL))"
-    ).first()
-    conversions = F.lit(converted).cast("double")
-    share = F.try_divide("chance", chances.agg(F.sum("chance")).scalar())
-    return (
-        steps.groupBy(F.col("target").alias("state"))
-        .agg(F.count_distinct("user_id").alias("users"))
-        .join(chances, "state")
-        .select(
-            F.expr("substr(state, 2) AS utm_source"),
-            "users",
-            (F.col("chance") * journeys / conversions).alias("removal_effect"),
-            (share * conversions).alias("credit"),
-        )
-    )
+def _whole_number(member: str) -> Column:
+    """Amounts arrive as numbers or as strings. Anything but a plain whole number gives null."""
+    return F.when(F.col(member).rlike(r"^-?[0-9]{1,12}\z"), F.col(member).try_cast("long"))
 
 
 def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,16 +47,13 @@ def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_conversion(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """Show what each campaign's users did in their first two weeks: purchases, revenue, app use."""
     touches = materialize(first_touch_history(spark, data_dir))
-    cents = F.when(F.col("amount").rlike(_WHOLE_AMOUNT), F.col("amount").try_cast("long"))
     purchases = (
-        _purchases(spark, data_dir)
-        .select("user_id", "created_at", unpack_members(payload(), {"amount": "amount_cents"}))
-        .select("user_id", "created_at", F.lit(True).alias("is_purchase"), cents.alias("cents"))
+        user_purchases(read_events(spark, data_dir))
+        .select("user_id", "created_at", unpack_members(payload(), {"cents": "amount_cents"}))
+        .withColumns({"is_purchase": F.lit(True), "cents": _whole_number("cents")})
     )
-    app_uses = (
-        identified(read_events(spark, data_dir))
-        .where(from_feed(APP))
-        .selectExpr("user_id", "created_at", "false AS is_purchase")
+    app_uses = identified(read_app(spark, data_dir)).selectExpr(
+        "user_id", "created_at", "false AS is_purchase"
     )
     wait = micros_between("visited_at", "created_at")
     follow_ups = (
@@ -163,6 +80,28 @@ def campaign_conversion(spark: SparkSession, data_dir: str, days: int = 14) -> D
     )
 
 
+def campaign_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which products each first-touch source's users buy from that touch on.
+
+    Reads the `basket` of every purchase row; lines without a `sku` and a whole `qty` are left out.
+    """
+    touches = first_touch_history(spark, data_dir).select("user_id", "visited_at", "utm_source")
+    lines = (
+        user_purchases(read_events(spark, data_dir))
+        .select("*", unpack_object(payload(), StructType.fromDDL("basket array<string>")))
+        .withColumn("line", F.explode("basket"))
+        .select("user_id", "created_at", unpack_members("line", {"sku": "sku", "units": "qty"}))
+        .withColumn("units", _whole_number("units"))
+        .dropna()
+    )
+    return (
+        lookup(lines, materialize(touches), ["user_id"])
+        .where("created_at >= visited_at")
+        .groupBy("utm_source", "sku")
+        .agg(F.sum("units").alias("units"), F.count_distinct("user_id").alias("buyers"))
+    )
+
+
 def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many users come back each week, by the week and source of their first touch."""
     events, cohort = read_events(spark, data_dir), ["cohort_week", "utm_source"]
@@ -225,6 +164,23 @@ def campaign_bounce_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def untagged_referrals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the referring sites whose links lack campaign tags, so that attribution misses them."""
+    host = F.lower(F.regexp_extract("referrer", _URL_HOST, 1))
+    return (
+        parse_web(read_web(spark, data_dir).where(has_type("view")))
+        .withColumns({"referrer_host": host, "is_untagged": F.isnull(F.coalesce(*TAGS))})
+        .where("referrer_host <> ''")
+        .groupBy("referrer_host")
+        .agg(
+            F.count("*").alias("views"),
+            F.count_if("is_untagged").alias("untagged_views"),
+            F.expr("count(DISTINCT if(is_untagged, user_id, NULL)) AS untagged_users"),
+        )
+        .where("untagged_views > 0")
+    )
+
+
 def top_landing_pages(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """Rank the pages on which each campaign source lands the most views."""
     pages = materialize(

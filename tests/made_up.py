@@ -127,6 +127,12 @@ ODD_JSON = (
 _DAYS = [date(2021, 5, 1) + timedelta(days=n) for n in (-2, 0, 7, 8, 9, 14, 16, 28, 30, 40, 42)]
 _HOT = {"user_id": "hot", "device_id": "hot-device", "ip_address": "203.0.113.7"}
 _TYPES = ("view", "view", "view", "add_to_cart", "checkout", "purchase", "purchase", "error")
+_REFERRERS = ("https://blog.example/a", "HTTP://Blog.example:80", "https://news.example", "x", None)
+_BASKETS = (
+    [{"sku": "lamp", "qty": 2}, {"sku": "", "qty": "1"}],
+    [{"sku": "lamp", "qty": 0.5}, {"qty": 1}, None, 4, {"sku": 7, "qty": -1}],
+    "none",
+)
 
 
 class AwkwardInputs:
@@ -181,12 +187,14 @@ class AwkwardInputs:
             "ip_address": self._mostly(f"192.0.2.{number % 9}", None, ""),
             "event_type": self._mostly(self._pick(*_TYPES), None, "", "VIEW", "purchase "),
         } | self._pick({}, {}, _HOT)
-        amount = {"amount_cents": self._pick(1200, "-35", "n/a", None, 10**12)}
+        sale = {"amount_cents": self._pick(1200, "-35", "n/a", None, 10**12)}
+        sale["basket"] = _BASKETS[number % len(_BASKETS)]
         event_id = f"{self._pick('e', 'E', '\U0001f33b', 'Ａ')}{number}"
         if feed == WEB:
             path = self._pick("/", "/", "", f"/{number % 12}", f"/{user}", None)
             members = {"page_path": path, "page_search": self._pick(*QUERY_STRINGS)}
-            cells["metadata"] = self._mostly(json.dumps(members | amount), *ODD_JSON)
+            members["referrer"] = _REFERRERS[number % len(_REFERRERS)]
+            cells["metadata"] = self._mostly(json.dumps(members | sale), *ODD_JSON)
             cells["user_email"] = self._pick(None, "", "a@example.com", "B@example.com")
             return web(event_id, self._instant(day), user, **cells)
         members = {
@@ -194,7 +202,7 @@ class AwkwardInputs:
             "load_ms": self._random.randrange(300),
             "error": {"fatal": self._pick(True, False)},
         }
-        cells["event_properties"] = self._mostly(json.dumps(members | amount), *ODD_JSON)
+        cells["event_properties"] = self._mostly(json.dumps(members | sale), *ODD_JSON)
         cells["platform"] = self._mostly("ios", "", None)
         cells |= self._mostly({}, dict.fromkeys(("device_type", "platform", "event_properties")))
         return app(event_id, self._instant(day), user, **cells)

@@ -11,7 +11,7 @@ from footfall.operators.chains import follow_chains
 from footfall.operators.graph import connected_components, shortest_depths, stationary_scores
 from footfall.operators.patterns import frequent_patterns
 from footfall.plain_sql import statement
-from footfall.reports.campaigns import markov_attribution
+from footfall.reports.attribution import markov_attribution
 from footfall.reports.product import page_rank
 from footfall.session import CHAIN_LINKS_PER_TASK, DENSE_STATES, literal_rows
 from tests.comparing import rows_of, run_sql
