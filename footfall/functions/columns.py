@@ -28,6 +28,11 @@ def unpack(value: Column, to_struct: Callable[[Column], Column]) -> Column:
     return F.inline(F.transform(F.array(value), to_struct))
 
 
+def evaluated_once(*columns: Column) -> Column:
+    """Named columns for use in `select`, shielded from repeated evaluation as in `unpack`."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def first_match(keys: Column, values: Column, key: Column | str) -> Column:
     """The element of `values` at the place of the first `key` in `keys`; null without one."""
     return F.get(values, (F.array_position(keys, key) - 1).cast("int"))

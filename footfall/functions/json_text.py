@@ -138,6 +138,16 @@ def if_number(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     return F.when(value.rlike(_NUMBER), F.when(~was_quoted, to_number(value)))
 
 
+def quote_strings(elements: ColumnOrName, text: ColumnOrName, name: str) -> Column:
+    """`elements`, already read from the array member `name` of `text`, with strings as JSON."""
+
+    def as_json(element: Column, marked: Column) -> Column:
+        quoted = F.btrim(F.to_json(F.array(element)), F.lit("[]"))
+        return F.when(marked.startswith(" "), quoted).otherwise(element)
+
+    return F.zip_with(elements, _marked_at(text, name, value_type=ArrayType(_TEXT)), as_json)
+
+
 def is_true(text: ColumnOrName, *path: str) -> Column:
     """Whether well-formed JSON holds the literal `true` at a path of member names."""
     return _marked_at(text, *path).eqNullSafe("true")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from footfall.functions.json_text import unpack_object
+from footfall.functions.columns import evaluated_once
+from footfall.functions.json_text import quote_strings, unpack_object
 from footfall.operators.chains import follow_chains
 from footfall.operators.groups import first_per_key
 from footfall.operators.skew import lookup, use_all_cores
@@ -38,7 +39,12 @@ def select_pages(
 
 def with_body(pages: DataFrame) -> DataFrame:
     """Add `records` and `offset`. A page is unusable if its `records` is null."""
-    return use_all_cores(pages).select("*", unpack_object("body", PAGE_BODY))
+    body = unpack_object("body", PAGE_BODY).alias("_elements", "offset")
+    # A string that merely spells a record must not pass for one. Few pages can hold such a string.
+    may_spell_record = F.col("body").contains("fields\\")
+    requoted = F.when(may_spell_record, quote_strings("_elements", "body", "records"))
+    records = evaluated_once(F.coalesce(requoted, "_elements").alias("records"))
+    return use_all_cores(pages).select("*", body).select(*pages.columns, records, "offset")
 
 
 def walked_pages(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from footfall.functions.columns import unpack
+from footfall.functions.columns import evaluated_once, unpack
 from footfall.functions.json_text import MEMBER_MAP, compact, marked_values, type_of_marked
 from footfall.functions.times import parse_instant, utc_date
 from footfall.schemas import EVENT_COLUMNS, JSON_COLUMNS
@@ -61,7 +61,7 @@ def convert_records(records: DataFrame) -> DataFrame:
     """
     json_columns = list(JSON_COLUMNS.values())
     as_sent = {name: f"{name}_text" for name in ("created_at", *json_columns)}
-    typed = F.struct(
+    typed = evaluated_once(
         parse_instant("created_at_text").alias("created_at"),
         *(compact(as_sent[name]).alias(name) for name in json_columns),
     )
@@ -78,7 +78,7 @@ def convert_records(records: DataFrame) -> DataFrame:
     return (
         with_event_fields(records)
         .withColumnsRenamed(as_sent)
-        .select("*", F.inline(F.array(typed)))
+        .select("*", typed)
         .withColumn("reason", reason)
         .withColumns(evidence)
         .select(*records.columns, *EVENT_COLUMNS, "sent", "created_at_text", "reason")

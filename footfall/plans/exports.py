@@ -22,14 +22,13 @@ def enrich_web_events(
 ) -> DataFrame:
     """Write parsed web batches, with metadata members and campaign tags as columns.
 
-    With a `day`, only that day's batch is replaced. Returns what was parsed from each row.
+    It replaces the batches of all days that have web events, or only that of `day`, and returns
+    what was parsed from each of their rows.
     """
-    table, parsed = Landing.create(spark, root).parsed_web, parse_web(read_web(spark, data_dir))
-    if day is None:
-        table.overwrite(parsed)
-    else:
-        table.replace_days(parsed, [day])
-    return table.read(None if day is None else [day]).select(
+    web, table = read_web(spark, data_dir), Landing.create(spark, root).parsed_web
+    days = table.days_of(web) if day is None else [day]
+    table.replace_days(parse_web(web), days)
+    return table.read(days).select(
         "id", "created_at", "user_id", *map(member_column, PARSED_MEMBERS), *TAGS
     )
 

@@ -42,7 +42,8 @@ def rolling_active_users(
     """Count exactly the daily, weekly and four-week active users, and the new ones, per day.
 
     Each active day stands for its user until that user's next one, so on any date a user is
-    counted once and no distinct count per window is needed.
+    counted once and no distinct count per window is needed. The window sees one row per user and
+    day, however busy the user is.
     """
     longest = max(ACTIVITY_WINDOW_DAYS)
     by_date = Window.partitionBy("user_id").orderBy("active_on")

@@ -41,6 +41,7 @@ def event_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
         next_at=("created_at", 1),
     )
     transitions = F.count("*")
+    # This window runs over the aggregated rows, one per pair of types.
     from_same_type = F.sum(transitions).over(Window.partitionBy("from_type"))
     return (
         steps.where("next_at IS NOT NULL")

@@ -110,7 +110,8 @@ def campaign_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     active_weeks = identified(events).select("user_id", week_start(utc_date()).alias("week"))
     last_day = events.agg(F.max(utc_date())).scalar()
-    # A first touch is itself activity, so week 0 holds the whole cohort.
+    # A cohort is collected as one count per week. A first touch is itself activity, so the count
+    # of week 0 is the cohort's size.
     return (
         members.join(active_weeks.distinct(), "user_id")
         .where("week >= cohort_week")

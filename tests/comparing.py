@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 
 from footfall.sources.inputs import INPUT_SCHEMAS
 
-# Columns whose JSON may be spelled differently as long as its value is the same.
 JSON_TEXT_COLUMNS = ("metadata", "event_properties", "json_value")
 
 
@@ -30,12 +29,19 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*cells), key=_order)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal names, types and rows, in any order and up to floating-point noise."""
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, json_by_value: bool = False
+) -> None:
+    """Equal names, types and rows, in any order and up to floating-point noise.
+
+    With `json_by_value`, the `JSON_TEXT_COLUMNS` may spell the same value differently.
+    """
     actual, expected = (r.toArrow() if isinstance(r, DataFrame) else r for r in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows_of(_respelled(actual)), rows_of(_respelled(expected))):
+    if json_by_value:
+        actual, expected = _respelled(actual), _respelled(expected)
+    for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 

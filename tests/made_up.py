@@ -246,7 +246,7 @@ class AwkwardInputs:
             {name.title(): value for name, value in fields.items()},
         )
         usual = {"fields": self._pick(fields, fields, fields, *odd_fields)}
-        return self._mostly(usual, {}, {"fields": {}}, {"fields": [1]}, None, 3, "text")
+        return self._mostly(usual, {}, {"fields": {}}, {"fields": [1]}, None, 3, json.dumps(usual))
 
     def _walk(self, source: int, feed: str, day: date) -> list[dict]:
         """Pages whose cursors end, except that one day has a loop and another no app records."""

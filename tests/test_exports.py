@@ -30,12 +30,13 @@ def test_time_order_is_sorted(spark, awkward):
     assert found == sorted(found)
 
 
-def test_parsing_a_day_again_replaces_only_that_day(spark, root, tmp_path):
+@pytest.mark.parametrize("day", [None, date(2021, 5, 1)])
+def test_parsing_a_day_again_replaces_only_that_day(spark, root, tmp_path, day):
     events = [web("a", "2021-05-01", "u", "?utm_term=old"), web("b", "2021-05-02", "u")]
     enrich_web_events(spark, write_inputs(tmp_path / "old", web_events=events), root)
     correction = web("c", "2021-05-01", "u", "?utm_term=new")
     corrected = write_inputs(tmp_path / "new", web_events=[correction])
-    enrich_web_events(spark, corrected, root, date(2021, 5, 1))
+    enrich_web_events(spark, corrected, root, day)
     written = Landing(spark, root).parsed_web.read()
     assert rows_of(written, "uuid", "utm_term") == [("uuid-b", None), ("uuid-c", "new")]
 

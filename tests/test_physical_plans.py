@@ -40,7 +40,9 @@ def test_landing_parses_each_level_once(spark, awkward, plan_of):
     records = convert_records(page_records(read_pages(spark, awkward)))
     plan = plan_of(records.where("reason IS NULL"))
     assert shuffles(plan) == 0
-    assert plan.count("from_json(") == len(["body", "record", "metadata", "event_properties"])
+    always, behind_a_guard = ["body", "record", "metadata", "event_properties"], ["marked body"]
+    assert plan.count("from_json(") == len(always + behind_a_guard)
+    assert re.search(r"WHEN Contains\(body#\d+, fields\\\) THEN zip_with\(\S+ from_json", plan)
 
 
 def test_first_touches_are_reduced_before_their_only_shuffle(spark, awkward, plan_of):

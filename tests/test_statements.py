@@ -8,10 +8,12 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import write_inputs
 
 STATED = {name: query for name, query in runnables().items() if has_statement(name)}
+REWRITING_JSON = ("ingest_feeds", "stream_ingest_pages", "normalize_json", "flatten_event_json")
 
 
 def check(spark, name, data_dir):
-    assert_same_rows(STATED[name](spark, data_dir), run_sql(statement(name), data_dir))
+    expected = run_sql(statement(name), data_dir)
+    assert_same_rows(STATED[name](spark, data_dir), expected, json_by_value=name in REWRITING_JSON)
 
 
 @pytest.mark.parametrize("name", STATED)

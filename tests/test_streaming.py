@@ -96,7 +96,8 @@ def test_unusable_pages_and_rejected_records_are_quarantined(spark, awkward, roo
     for third in range(3):
         deliver(inbox, awkward, job.inputs, third)
         run(job, inbox)
-    assert_same_rows(job.read(), run_sql(statement("stream_ingest_pages"), awkward))
+    landed = run_sql(statement("stream_ingest_pages"), awkward)
+    assert_same_rows(job.read(), landed, json_by_value=True)
     refused = f"""
         SELECT page_id, record_no, reason FROM ({statement("converted_records")})
         WHERE reason IS NOT NULL
