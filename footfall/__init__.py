@@ -1,3 +1,10 @@
 """Clickstream ingestion, warehouse upkeep and campaign analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run inside tasks travel with them, so executors need not install footfall.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,11 +6,14 @@ Edges have a `source` and a `target` column, and nodes a `node` column.
 from collections.abc import Callable
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import fits_broadcast, hot_keys, lookup, with_every_salt, with_salt
 from footfall.scratch import materialize
+from footfall.session import EDGES_PER_TASK
 
 # Steps along the edges that run as one plan before the result is written down and checked.
 _STEPS_PER_CHECK = 8
@@ -22,21 +25,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to the member
     of its neighbourhood with the smallest hash, and edges within one place vanish. The graph
     shrinks by a constant factor per pass, so long chains take few passes and it never grows.
+    What is left once at most `EDGES_PER_TASK` edges are counted is labelled in memory.
     """
+    limit = EDGES_PER_TASK.of(edges.sparkSession)
     moves = []
-    while not (edges := materialize(_simple(edges))).isEmpty():
+    while (edges := materialize(_simple(edges))).count() > limit:
         moves.append(materialize(_choose_places(edges, seed=len(moves))))
         for end in ("source", "target"):
             moved = lookup(edges, moves[-1].withColumnRenamed("node", end), [end])
             edges = moved.drop(end).withColumnRenamed("place", end)
 
-    labels = edges.selectExpr("source AS node", "target AS component")
+    schema = edges.toDF("node", "component").schema
+    labels = materialize(edges.groupBy().applyInArrow(label_components, schema))
     for move in reversed(moves):
         onward = lookup(move, labels.withColumnRenamed("node", "place"), ["place"], "left")
         labels = materialize(onward.selectExpr("node", "coalesce(component, place) AS component"))
     return labels
 
 
+def label_components(edges: pa.Table) -> pa.Table:
+    """Each `node` of edges that fit in memory, with the smallest node of its `component`."""
+    ends = pa.concat_arrays([edges[end].combine_chunks() for end in ("source", "target")])
+    nodes, places = np.unique(ends.to_numpy(zero_copy_only=False), return_inverse=True)
+    sources, targets = np.split(places, 2)
+    roots = np.arange(len(nodes))
+    while ((left := roots[sources]) != (right := roots[targets])).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    nodes = pa.array(nodes, ends.type)
+    return pa.table({"node": nodes, "component": nodes.take(roots)})
+
+
 def _simple(edges: DataFrame) -> DataFrame:
     ends = ("least(source, target) AS source", "greatest(source, target) AS target")
     return edges.where("source <> target").selectExpr(*ends).distinct()

@@ -15,8 +15,6 @@ from footfall.session import HOT_KEY_ROWS, task_count
 
 # How often the smallest key that can count as hot is expected to appear in the sample.
 _SAMPLED_ROWS_PER_HOT_KEY = 50
-# The size of a typical event, by which a limit in rows is compared with an estimate in bytes.
-_BYTES_PER_ROW = 100
 # Pieces are hashed to tasks, so several small pieces per task even out better than one.
 _PIECES_PER_TASK = 4
 # Input, as stored in Parquet, that makes a shuffle partition of a comfortable size.
@@ -31,12 +29,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The keys with more than one task's fair share of rows, judged from a sample.
 
     Returns {hash of the key: pieces to cut it into}. Fewer keys than there are tasks can exceed
-    a fair share, which bounds the result. An input too small to be worth splitting has none.
+    a fair share, which bounds the result. Only rows count: millions of copies take few bytes.
     """
     spark = rows.sparkSession
     tasks, least_rows = task_count(spark), HOT_KEY_ROWS.of(spark)
-    if _estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
-        return {}
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / least_rows)
     largest = (
         rows.select(F.xxhash64(*keys).alias("key"))
