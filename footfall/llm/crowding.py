@@ -1,0 +1,33 @@
+"""Splitting groups by ever finer keys until each fits in a task's memory."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from footfall.operators.groups import union_all
+from footfall.operators.skew import lookup
+from footfall.scratch import materialize
+
+
+def split_crowded(
+    rows: DataFrame,
+    key: str,
+    refine: Callable[[DataFrame, int], DataFrame],
+    levels: int,
+    group_size: int,
+) -> tuple[DataFrame, DataFrame | None]:
+    """Give each row the coarsest `key` that at most `group_size` rows share.
+
+    `refine(rows, level)` sets the key of a level, counted from 0, and sees only the rows that
+    were crowded on the level before. Returns the settled rows, and those that even the last
+    level leaves crowded, or None if there are no such rows. Groups are counted, never sampled.
+    """
+    settled = []
+    for level in range(levels):
+        rows = refine(rows, level)
+        crowded = materialize(rows.groupBy(key).count().where(f"count > {group_size}").select(key))
+        if crowded.isEmpty():
+            return union_all(*settled, rows), None
+        settled.append(lookup(rows, crowded, [key], "left_anti"))
+        rows = lookup(rows, crowded, [key], "left_semi")
+    return union_all(*settled), rows
