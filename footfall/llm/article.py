@@ -7,12 +7,14 @@ such as `nav` or `comments` settle what counts alone cannot, above all on hosts
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from footfall.llm.markup import CONTAINER_TAGS, FRAME_MARK, tag_of, text_mark
 from footfall.llm.wrappers import Term
 
-# A text is part of the template once this many pages, and all that have its slot, show it.
-_TEMPLATE_PAGES = 6
+# A text that all pages with its slot show stops counting as a sign of the article at the first
+# number of pages. From the second on it is left out even where it stands within the article.
+_SUSPECT_PAGES, _TEMPLATE_PAGES = 2, 6
 # A host on which less than this share of the text varies serves copies of one article.
 _LEAST_VARYING_SHARE = 0.1
 _MENU_LINK_SHARE = 0.7
@@ -24,41 +26,56 @@ _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 def article_text(filled: Term, blocks: Sequence[str]) -> str:
     """The article's blocks in page order, one per line."""
-    page = _Part(filled, sum(map(len, blocks)), blocks, trust_template=True)
-    if page.weight < _LEAST_VARYING_SHARE * page.gross_weight:
-        page = _Part(filled, page.chars, blocks, trust_template=False)
-    return "\n".join([blocks[number] for number in sorted(_locate([page]))])
+    page = _Page(blocks, sum(map(len, blocks)), _showings(filled, blocks))
+    root = _Part(filled, page)
+    if root.weight < _LEAST_VARYING_SHARE * root.gross_weight:
+        root = _Part(filled, page._replace(showings=Counter()))
+    return "\n".join([blocks[number] for number in sorted(_locate([root]))])
+
+
+class _Page(NamedTuple):
+    blocks: Sequence[str]
+    chars: int
+    showings: Counter[int]
+
+
+def _showings(filled: Term, blocks: Sequence[str]) -> Counter[int]:
+    """For each block that an element around it has on all its pages, how many pages those are."""
+    showings = Counter()
+    for term in filled.walk():
+        if term.common and term.pages >= _SUSPECT_PAGES:
+            for number in (number for inner in term.walk() for number in inner.blocks):
+                if text_mark(blocks[number]) in term.common:
+                    showings[number] = max(showings[number], term.pages)
+    return showings
 
 
 class _Part:
     """An element of one page, weighed by the varying text that it usually has on the host."""
 
-    def __init__(self, term: Term, page_chars: int, blocks: Sequence[str], trust_template: bool):
+    def __init__(self, term: Term, page: _Page):
         self.label, self.tag, self.uses = term.label, tag_of(term), term.uses / term.pages
-        inner = [_Part(child, page_chars, blocks, trust_template) for child in _elements(term)]
+        inner = [_Part(child, page) for child in _elements(term)]
         self.children = [part for part in inner if not part.is_frame]
         self.framed_titles = [part for part in inner if part.is_frame and _TITLE in part.tags]
 
-        template = term.common if trust_template and term.pages >= _TEMPLATE_PAGES else ()
         is_menu = term.link_chars > _MENU_LINK_SHARE * term.chars and self.tag not in _HEADINGS
-        self.blocks = [] if is_menu else list(term.blocks)
-        if template:
-            self.blocks = [n for n in self.blocks if text_mark(blocks[n]) not in template]
+        self.blocks = [n for n in term.blocks if page.showings[n] < _TEMPLATE_PAGES and not is_menu]
+        self.tags = set().union(*[part.tags for part in self.children])
+        if self.tags or not all(map(page.showings.get, self.blocks)):
+            self.tags.add(self.tag)
 
-        self.chars = sum([len(blocks[number]) for number in term.blocks])
+        self.chars = sum([len(page.blocks[number]) for number in term.blocks])
         self.chars += sum([part.chars for part in self.children])
+        fixed = sum([len(page.blocks[number]) for number in term.blocks if page.showings[number]])
         self.gross_weight = max(0, term.chars - term.link_chars) / term.uses
-        fixed = term.pages * sum([length for _, length in template]) / term.uses
-        self.weight = max(0, self.gross_weight - fixed)
-        self.tags = set().union(*[part.tags for part in self.children])
-        if self.blocks or self.tags:
-            self.tags.add(self.tag)
+        self.weight = max(0, self.gross_weight - fixed / self.uses)
         for part in self.children:
             self.weight += part.weight * part.count_in(self)
             self.gross_weight += part.gross_weight * part.count_in(self)
 
         # Some sites wrap everything in a form, or name their outer element after its sidebar.
-        holds_page = 2 * self.chars > page_chars and "p" in self.tags
+        holds_page = 2 * self.chars > page.chars and "p" in self.tags
         holds_page = holds_page and not self.tags.isdisjoint((_TITLE, "main"))
         self.is_frame = self.label.endswith(FRAME_MARK) and not holds_page
 

@@ -169,6 +169,7 @@ class _PageReader:
     def _term(self, element: _Element) -> Term:
         marks = [text_mark(self.blocks[number]) for number in element.blocks]
         chars = sum([length for _, length in marks])
+        loose = [term.common for term in element.children if tag_of(term) not in CONTAINER_TAGS]
         name = element.name
         if not name and element.tag in ("div", "td"):
             # Nameless containers are told apart by what they start with.
@@ -179,7 +180,7 @@ class _PageReader:
             fold_repeats(element.children) if element.children else (),
             chars=chars,
             link_chars=element.link_chars,
-            common=frozenset(marks),
+            common=frozenset(marks).union(*loose),
             blocks=tuple(element.blocks),
         )
 

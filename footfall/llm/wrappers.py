@@ -23,8 +23,9 @@ _label = attrgetter("label")
 class Term(NamedTuple):
     """An element or a group, with what its text slot held on the pages that it was inferred from.
 
-    `common` has the (checksum, length) of each text that all those pages had in the slot. `blocks`
-    numbers the slot's texts on the page at hand, and is empty in a wrapper.
+    `common` has the (checksum, length) of each text that all those pages had in the slot or in the
+    paragraphs just below. `blocks` numbers the slot's texts on the page at hand, and is empty in a
+    wrapper.
     """
 
     label: str
