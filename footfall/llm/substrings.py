@@ -10,6 +10,8 @@ Steps 1 to 3 move about one short row for every 18 words. The texts are shuffled
 leaves that need their words, and that shuffle is read again to cut the repeats out.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,10 +20,11 @@ from footfall.functions.columns import let
 from footfall.llm.columns import WORD, per_value, spare_name, utf8, words
 from footfall.llm.crowding import split_crowded
 from footfall.llm.suffix_tree import PREFIX_WORDS, elect_suffixes, subtree_repeats
-from footfall.operators.skew import lookup
+from footfall.operators.skew import hot_keys, is_hot, lookup
 from footfall.scratch import materialize
 from footfall.session import task_count
 
+_DOC = ["doc_id", "version"]
 _LEAF = ["path", "context"]
 _ELECTED = """
     path array<long>, context array<long>, start array<int>, length array<int>, lead array<int>
@@ -38,7 +41,7 @@ def repeated_passages(
     a window of the passage.
     """
     passages = _passages(docs, min_words, subtree_leaves)
-    return passages.select("doc.doc_id", "start", "end", "source_id")
+    return passages.select("doc_id", "start", "end", "source_id")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, subtree_leaves: int = 20_000) -> DataFrame:
@@ -49,41 +52,43 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, subtree_leaves: int = 2
     repeats are returned as they are, null ones too. Rows that share an id take nothing from each
     other, and rows without one are left alone. `subtree_leaves` only bounds a task's memory.
     """
-    doc, text, cuts = spare_name(), spare_name(), spare_name()
-    by_doc = _passages(docs, min_words, subtree_leaves).groupBy("doc")
+    *key, text, cuts = (spare_name() for _ in range(len(_DOC) + 2))
+    by_doc = _passages(docs, min_words, subtree_leaves).groupBy(*_DOC)
     spans = by_doc.agg(F.sort_array(F.collect_list(F.struct("start", "end"))))
-    marked = _texts(docs).join(spans, "doc", "left").toDF(doc, text, cuts)
+    marked = _texts(docs).join(spans, _DOC, "left").toDF(*key, text, cuts)
     kept_text = F.when(F.isnull(cuts), F.col(text)).otherwise(_without(F.col(text), F.col(cuts)))
     n_removed = F.aggregate(cuts, F.lit(0), lambda total, cut: total + cut["end"] - cut["start"])
     return (
-        docs.withColumn(doc, _doc_key())
-        .join(marked, doc)
+        docs.select("*", *_doc_key(key))
+        .join(marked, key)
         .withColumns({"text": kept_text, "n_removed": F.coalesce(n_removed, F.lit(0)).cast("long")})
-        .drop(doc, text, cuts)
+        .drop(*key, text, cuts)
     )
 
 
-def _doc_key() -> Column:
-    """Never null, and different for different texts that share an id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("hash"))
+def _doc_key(names: Sequence[str] = _DOC) -> list[Column]:
+    """An id and a version that are never null, and that tell apart texts which share an id."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    return [doc_id.alias(names[0]), F.xxhash64(F.isnull("doc_id"), "text").alias(names[1])]
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(_doc_key().alias("doc"), "text").dropDuplicates(["doc"])
+    """Each text once. Spark runs this shuffle a single time, however often a plan holds it."""
+    return docs.select(*_doc_key(), "text").dropDuplicates(_DOC)
 
 
 def _passages(docs: DataFrame, min_words: int, subtree_leaves: int) -> DataFrame:
     suffixes = _shared_suffixes(docs, min_words)
     leaves = suffixes.groupBy(*_LEAF).agg(
-        F.min(F.struct("doc", "start", "length", "lead")).alias("first"),
-        F.max("doc.doc_id").alias("last_id"),
+        F.min(F.struct(*_DOC, "start", "length", "lead")).alias("first"),
+        F.max("doc_id").alias("last_id"),
     )
     leaves = materialize(leaves.select(*_LEAF, "first.*", "last_id"))
     stretches = _repeats_of_leaves(leaves, _texts(docs), min_words, subtree_leaves)
     spans = (
         lookup(suffixes, stretches, _LEAF)
-        .where("source_id < doc.doc_id")
-        .selectExpr("doc", "start + skip AS start", "start + skip + n_words AS end", "source_id")
+        .where("source_id < doc_id")
+        .selectExpr(*_DOC, "start + skip AS start", "start + skip + n_words AS end", "source_id")
     )
     return _merge_spans(spans)
 
@@ -96,13 +101,16 @@ def _shared_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
         return elect_suffixes(split, min_words) if len(split) >= min_words else None
 
     elected = docs.where("doc_id IS NOT NULL").select(
-        _doc_key().alias("doc"), per_value(elect, utf8("text"), _ELECTED).alias("elected")
+        *_doc_key(), per_value(elect, utf8("text"), _ELECTED).alias("elected")
     )
-    columns = elected.select("doc", "elected.*")
-    suffixes = materialize(columns.select("doc", F.inline(F.arrays_zip(*columns.columns[1:]))))
-    paths = suffixes.groupBy("path").agg(F.expr("min(doc.doc_id) < max(doc.doc_id) AS shared"))
-    shared = materialize(paths.where("shared").select("path"))
-    return materialize(lookup(suffixes, shared, ["path"], "left_semi"))
+    one_per_row = F.inline(F.arrays_zip(*elected.select("elected.*").columns))
+    suffixes = materialize(elected.select(*_DOC, "elected.*").select(*_DOC, one_per_row))
+    # Keeping a suffix too many does no harm, so those on hot paths are kept without a shuffle.
+    on_hot_path = is_hot(["path"], hot_keys(suffixes, ["path"]))
+    same_path = Window.partitionBy("path")
+    is_shared = F.min("doc_id").over(same_path) < F.max("doc_id").over(same_path)
+    shared = suffixes.where(~on_hot_path).withColumn("is_shared", is_shared).where("is_shared")
+    return materialize(shared.drop("is_shared").union(suffixes.where(on_hot_path)))
 
 
 def _repeats_of_leaves(
@@ -126,7 +134,7 @@ def _repeats_of_leaves(
 def _with_words(leaves: DataFrame, texts: DataFrame) -> DataFrame:
     """Read each leaf's context from the first document that has it, splitting each text once."""
     kept = [*_LEAF, "prefix", "lead", "last_id"]
-    wanted = leaves.groupBy("doc").agg(
+    wanted = leaves.groupBy(*_DOC).agg(
         F.collect_list(F.struct(*kept, "start", "length")).alias("leaves")
     )
 
@@ -135,7 +143,7 @@ def _with_words(leaves: DataFrame, texts: DataFrame) -> DataFrame:
         return F.struct(*(leaf[name].alias(name) for name in kept), context.alias("words"))
 
     contexts = let(words("text"), lambda split: F.transform("leaves", lambda one: read(split, one)))
-    return texts.join(wanted, "doc").select(F.expr("doc.doc_id AS first_id"), F.inline(contexts))
+    return texts.join(wanted, _DOC).select(F.expr("doc_id AS first_id"), F.inline(contexts))
 
 
 def _repeats_at_full_depth(leaves: DataFrame, min_words: int) -> DataFrame:
@@ -165,14 +173,14 @@ def _repeats_at_full_depth(leaves: DataFrame, min_words: int) -> DataFrame:
 
 def _merge_spans(spans: DataFrame) -> DataFrame:
     """Join up the spans of a document that overlap or touch."""
-    in_order = Window.partitionBy("doc").orderBy("start", "end")
+    in_order = Window.partitionBy(*_DOC).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("opens", F.col("start") > reached)
         .withColumn("passage", F.count_if("opens").over(in_order))
-        .groupBy("doc", "passage")
+        .groupBy(*_DOC, "passage")
         .agg(F.min("start"), F.max("end"), F.min("source_id"))
-        .toDF("doc", "passage", "start", "end", "source_id")
+        .toDF(*_DOC, "passage", "start", "end", "source_id")
     )
 
 
