@@ -14,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it holds."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often `body` uses it."""
     return F.get(F.transform(F.array(value), body), 0)

@@ -1,29 +1,23 @@
-"""Strict reading of JSON text with `from_json`.
+"""Strict and exact reading of JSON text with `from_json`.
 
-On its own, `from_json` ignores whatever follows the first value and cannot tell the string "7"
-from the number 7. Two small rewrites of the text close these gaps:
+On its own, `from_json` ignores whatever follows the first value, passes fractions through a double
+and cannot tell the string "7" from the number 7. Three rewrites of the text close these gaps:
 
-* The text is parsed inside an envelope whose last member is only reached if the text is exactly
-  one well-formed value.
+* The text is parsed as the first of two elements of an array. The second is a mark that no text
+  can know, so it is found in its place only if the text is exactly one well-formed value.
+* Numbers with a fraction or an exponent cross the parser as strings that begin with that mark.
 * A space is put after every quotation mark. That leaves the structure as it is, but makes every
   string, and nothing else, begin with a space.
 
 Member values come back as text: strings unquoted, JSON null as null and the rest as JSON.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    MapType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from footfall.functions.columns import ColumnOrName, as_column, let, unpack
 from footfall.schemas import text_fields
@@ -31,66 +25,87 @@ from footfall.schemas import text_fields
 _TEXT = StringType()
 MEMBER_MAP = MapType(_TEXT, _TEXT)
 
-_CLOSED = "footfall envelope closed"
+# Drawn anew by each process, and never part of a result.
+_MARK = uuid4().hex
+_CLOSING = f'{{"{_MARK}":""}}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-# How `from_json` prints a number; one beyond the range of a double becomes a quoted Infinity.
-_NUMBER = r'^(-?\d+(\.\d+)?([eE][+-]?\d+)?|"-?Infinity")\z'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_UP_TO_FRACTION = rf'\G((?:{_STRING}|[^"\d-]++|-?\d++(?![.eE]))*+)({_NUMBER})(?=\s*+[,\]}}])'
+
+
+def _hide_fractions(text: ColumnOrName) -> Column:
+    return F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_MARK}$2"')
+
+
+def _show_fractions(value: Column, value_type: DataType = _TEXT) -> Column:
+    """Undo `_hide_fractions` in a parsed text, or in each text of an array or a map."""
+    if isinstance(value_type, ArrayType):
+        return F.transform(value, lambda element: _show_fractions(element))
+    if isinstance(value_type, MapType):
+        return F.transform_values(value, lambda _, member: _show_fractions(member))
+    shown = F.regexp_replace(value, f'^{_MARK}|"{_MARK}([^"]*)"', "$1")
+    return F.when(value.contains(_MARK), shown).otherwise(value)
 
 
 def _envelope(text: ColumnOrName, value_type: DataType) -> Column:
-    schema = StructType(
-        [
-            StructField("values", ArrayType(value_type)),
-            StructField(_CLOSED, BooleanType()),
-            StructField("corrupt", _TEXT),
-        ]
-    )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_CLOSED}":true}}'))
+    schema = StructType([StructField(_MARK, ArrayType(value_type)), StructField("corrupt", _TEXT)])
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f",{_CLOSING}]}}"))
     return F.from_json(wrapped, schema, _STRICT)
 
 
-def _is_intact(envelope: Column) -> Column:
-    return envelope[_CLOSED] & F.isnull(envelope["corrupt"]) & (F.size(envelope["values"]) == 1)
+def _content(
+    envelope: Column,
+    read: Callable[[Column], Column],
+    is_closing: Callable[[Column], Column] = lambda last: F.isnotnull(last[_MARK]),
+) -> Column:
+    values = envelope[_MARK]
+    is_whole = F.isnull(envelope["corrupt"]) & (F.size(values) == 2) & is_closing(F.get(values, 1))
+    return F.when(is_whole, read(F.get(values, 0)))
 
 
-def _content(envelope: Column) -> Column:
-    return F.when(_is_intact(envelope), F.get(envelope["values"], 0))
+def members(text: ColumnOrName) -> Column:
+    """All top-level members, repeated names included; null unless the text is a valid object."""
+    envelope = _envelope(_hide_fractions(text), MEMBER_MAP)
+    return _show_fractions(let(envelope, lambda parsed: _content(parsed, as_column)), MEMBER_MAP)
 
 
-def parse_strictly(text: ColumnOrName, value_type: DataType) -> Column:
-    """The value of a JSON text; null unless it is well-formed and has the declared type."""
-    return let(_envelope(text, value_type), _content)
+def members_at(text: ColumnOrName, name: str) -> Column:
+    """The `members` of the object under a top-level name of well-formed JSON."""
+    parsed = F.from_json(_hide_fractions(text), StructType([StructField(name, MEMBER_MAP)]))
+    return _show_fractions(parsed[name], MEMBER_MAP)
 
 
 def unpack_object(text: ColumnOrName, schema: StructType) -> Column:
-    """One column per declared top-level member, for use in `select`.
+    """One column per declared top-level member, a text or an array of them, for use in `select`.
 
     A repeated name keeps its last value. All columns are null unless the text is a well-formed
     object that fits the schema.
     """
-    return unpack(_envelope(text, schema), _content)
 
+    def read(value: Column) -> Column:
+        return F.struct(*(_show_fractions(value[f.name], f.dataType).alias(f.name) for f in schema))
 
-def unpack_members(text: ColumnOrName, members: Mapping[str, str]) -> Column:
-    """Like `unpack_object`, for text columns given as {column name: member name}."""
-    return unpack_object(text, StructType(text_fields(*members.values()))).alias(*members)
+    envelope = _envelope(_hide_fractions(text), StructType([*schema, *text_fields(_MARK)]))
+    return unpack(envelope, lambda parsed: _content(parsed, read))
 
 
-def compact(text: ColumnOrName) -> Column:
-    """Any JSON value written again without needless spaces; null if the text is not JSON."""
-    text = as_column(text)
+def unpack_members(text: ColumnOrName, names: Mapping[str, str]) -> Column:
+    """Like `unpack_object`, for text columns given as {column name: member name}."""
+    return unpack_object(text, StructType(text_fields(*names.values()))).alias(*names)
 
-    def written_again(envelope: Column) -> Column:
-        copy = F.get(envelope["values"], 0)
-        is_faithful = text.rlike(r"^\s*[\[{]") & ~copy.contains('Infinity"')
-        original = F.btrim(text, F.lit(" \t\r\n"))
-        return F.when(_is_intact(envelope), F.when(is_faithful, copy).otherwise(original))
 
-    return let(_envelope(text, _TEXT), written_again)
+def compact(text: ColumnOrName) -> Column:
+    """Any JSON value without the white space between its tokens; null if the text is not JSON."""
+    stripped = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\s]++)*+)\s++', "$1")
+    return let(
+        _envelope(text, _TEXT),
+        lambda parsed: _content(parsed, lambda _: stripped, lambda last: last == _CLOSING),
+    )
 
 
 def type_of_marked(value: Column) -> Column:
@@ -126,7 +141,7 @@ def if_string(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     The text is parsed again only for the rare values that are spelled like another type.
     """
     value = as_column(value)
-    is_ambiguous = value.rlike(rf"^[\[{{]|^(true|false)\z|{_NUMBER}")
+    is_ambiguous = value.rlike(rf"^(?:[\[{{]|(?:true|false|{_NUMBER})\z)")
     was_quoted = _marked_at(text, name).startswith(" ")
     return F.when(is_ambiguous, F.when(was_quoted, value)).otherwise(value)
 
@@ -135,7 +150,7 @@ def if_number(value: ColumnOrName, text: ColumnOrName, name: str) -> Column:
     """`value`, already read from the member `name` of `text`, if it was a JSON number."""
     value = as_column(value)
     was_quoted = _marked_at(text, name).startswith(" ")
-    return F.when(value.rlike(_NUMBER), F.when(~was_quoted, to_number(value)))
+    return F.when(value.rlike(rf"^{_NUMBER}\z"), F.when(~was_quoted, to_number(value)))
 
 
 def quote_strings(elements: ColumnOrName, text: ColumnOrName, name: str) -> Column:
@@ -155,4 +170,4 @@ def is_true(text: ColumnOrName, *path: str) -> Column:
 
 def to_number(value: ColumnOrName) -> Column:
     """The text of a JSON number as a double."""
-    return F.btrim(value, F.lit('"')).try_cast("double")
+    return as_column(value).try_cast("double")

@@ -1,28 +1,21 @@
 """Open-ended JSON as rows or as columns, without a list of the members to expect."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import ColumnOrName, as_column, unpack
-from footfall.functions.json_text import (
-    MEMBER_MAP,
-    marked_values,
-    parse_strictly,
-    type_of_marked,
-    unpack_members,
-)
-from footfall.functions.query_string import unpack_tags
+from footfall.functions.columns import ColumnOrName, as_column, first_match, let, unpack
+from footfall.functions.json_text import marked_values, members, type_of_marked
+from footfall.functions.query_string import campaign_tags
+from footfall.operators.groups import union_all
 from footfall.operators.skew import use_all_cores
 from footfall.operators.web import member_column, tag_rows, with_string_member
 from footfall.schemas import EVENT_COLUMNS
 
-# Spark cannot plan or write much wider tables in reasonable time.
-MAX_ADDED_COLUMNS = 10_000
-
 # Where an added column comes from.
 METADATA, TAG = "metadata", "tag"
 
@@ -40,17 +33,17 @@ def member_rows(rows: DataFrame, text: ColumnOrName, kept: Sequence[str]) -> Dat
     gives one row with its last value. An empty object gives one row with a null `member`.
     """
 
-    def last_to_first(members: Column) -> Column:
+    def last_to_first(found: Column) -> Column:
         return F.struct(
-            F.reverse(F.map_keys(members)).alias("_names"),
-            F.reverse(F.map_values(members)).alias("_values"),
+            F.reverse(F.map_keys(found)).alias("_names"),
+            F.reverse(F.map_values(found)).alias("_values"),
             F.reverse(marked_values("_text")).alias("_marked"),
         )
 
     return (
         use_all_cores(rows)
         .select(*kept, as_column(text).alias("_text"))
-        .select(*kept, unpack(parse_strictly("_text", MEMBER_MAP), last_to_first))
+        .select(*kept, unpack(members("_text"), last_to_first))
         .where("_names IS NOT NULL")
         .select("*", F.posexplode_outer("_names").alias("member_no", "member"))
         .where("member IS NULL OR array_position(_names, member) > member_no")
@@ -64,17 +57,17 @@ def member_rows(rows: DataFrame, text: ColumnOrName, kept: Sequence[str]) -> Dat
     )
 
 
-def discover_columns(web: DataFrame) -> list[AddedColumn]:
-    """A column for every metadata member and every campaign tag that occurs in `web`."""
-    member_names = F.explode(F.map_keys(parse_strictly("metadata", MEMBER_MAP)))
-    members = use_all_cores(web).select(F.lit(METADATA), member_names)
-    tags = tag_rows(web).select(F.lit(TAG), "tag")
-    found = sorted(members.union(tags).distinct().limit(MAX_ADDED_COLUMNS + 1).collect())
-    if len(found) > MAX_ADDED_COLUMNS:
-        raise ValueError(
-            f"more than {MAX_ADDED_COLUMNS} member and tag names: flatten them into rows instead"
-        )
-    tag_names = [key for origin, key in found if origin == TAG]
+def discover_columns(
+    web: DataFrame, origins: Collection[str] = (METADATA, TAG)
+) -> list[AddedColumn]:
+    """A column for every metadata member, campaign tag or both that occurs in `web`."""
+    names = {
+        METADATA: use_all_cores(web).select(F.explode(F.map_keys(members("metadata")))),
+        TAG: tag_rows(web).select("tag"),
+    }
+    listed = (names[origin].select(F.lit(origin), "*").toDF("origin", "key") for origin in origins)
+    found = sorted(union_all(*listed).distinct().collect())
+    tag_names = {key for origin, key in found if origin == TAG}
     return with_distinct_names(
         [
             AddedColumn(origin, key, key if origin == TAG else member_column(key, tag_names))
@@ -94,7 +87,8 @@ def with_distinct_names(preferred: Sequence[AddedColumn]) -> list[AddedColumn]:
         name = column.column_name
         if name.casefold() in taken:
             numbered = (f"{column.column_name}_{n}" for n in count(2))
-            name = next(option for option in numbered if option.casefold() not in taken | reserved)
+            free = (option for option in numbered if option.casefold() not in taken)
+            name = next(option for option in free if option.casefold() not in reserved)
         taken.add(name.casefold())
         chosen.append(column._replace(column_name=name))
     return sorted(chosen)
@@ -102,16 +96,32 @@ def with_distinct_names(preferred: Sequence[AddedColumn]) -> list[AddedColumn]:
 
 def widen(web: DataFrame, added: Sequence[AddedColumn]) -> DataFrame:
     """The twelve event columns followed by the `added` ones, nested values as JSON text."""
-    # Found names may hold dots and backticks, so columns go by their place until the end.
-    places = {(column.origin, column.source_key): f"_{n}" for n, column in enumerate(added)}
-    members = {place: key for (origin, key), place in places.items() if origin == METADATA}
-    tags = {place: key for (origin, key), place in places.items() if origin == TAG}
+    keys: dict[str, list[str]] = {METADATA: [], TAG: []}
+    cells = []
+    for column in added:
+        cells.append(f"_{column.origin}_values[{len(keys[column.origin])}]")
+        keys[column.origin].append(column.source_key)
+
+    # Each origin's values come as one array, which keeps the plan small however many there are.
+    def values_of(origin: str, pairs: Column, key: str) -> Column:
+        wanted = F.from_json(F.lit(json.dumps(keys[origin])), "array<string>")
+
+        def look_up(found: Column) -> Column:
+            return F.transform(wanted, lambda name: first_match(found[0], found[1], name))
+
+        def by_place(found: Column) -> Column:
+            values = let(F.array(found[key], found["value"]), look_up)
+            return F.struct(values.alias(f"_{origin}_values"))
+
+        return unpack(pairs, by_place)
+
     wide = use_all_cores(web)
-    if members:
-        wide = wide.select("*", unpack_members("metadata", members))
-    if tags:
+    if keys[METADATA]:
+        last_first = F.reverse(F.map_entries(members("metadata")))
+        wide = wide.select("*", values_of(METADATA, last_first, "key"))
+    if keys[TAG]:
         wide = with_string_member(wide, "page_search")
-        wide = wide.select("*", unpack_tags("page_search", list(tags.values())).alias(*tags))
-    return wide.select(*EVENT_COLUMNS, *places.values()).toDF(
+        wide = wide.select("*", values_of(TAG, campaign_tags("page_search"), "param"))
+    return wide.selectExpr(*EVENT_COLUMNS, *cells).toDF(
         *EVENT_COLUMNS, *(column.column_name for column in added)
     )

@@ -1,19 +1,20 @@
 """From API records, whose fields are open-ended, to typed events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from footfall.functions.columns import evaluated_once, unpack
-from footfall.functions.json_text import MEMBER_MAP, compact, marked_values, type_of_marked
+from footfall.functions.columns import evaluated_once, quoted, unpack
+from footfall.functions.json_text import compact, marked_values, members_at, type_of_marked
 from footfall.functions.times import parse_instant, utc_date
 from footfall.schemas import EVENT_COLUMNS, JSON_COLUMNS
 
-_RECORD = StructType([StructField("fields", MEMBER_MAP)])
+PAYLOAD_COLUMNS = tuple(JSON_COLUMNS.values())
 
 
 def _fields() -> Column:
-    return F.from_json("record", _RECORD)["fields"]
+    return members_at("record", "fields")
 
 
 def record_fields(records: DataFrame) -> DataFrame:
@@ -31,55 +32,77 @@ def record_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def with_event_fields(records: DataFrame) -> DataFrame:
-    """Add the twelve event columns as text, whatever the case of their names in the record.
+def with_event_fields(records: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
+    """Add the lower-case `columns` as text, whatever the case of their names in the record.
 
-    Other fields are dropped and absent ones are null. The struct `sent` tells for each column
-    whether the record names it, even with a null value.
+    Other fields are dropped and absent ones are null. `sent` lists all names that the record has,
+    even with a null value, in lower case.
     """
 
     def lower_cased(fields: Column) -> Column:
         return F.struct(
-            F.transform(F.map_keys(fields), lambda name: F.lower(name)).alias("_names"),
+            F.transform(F.map_keys(fields), lambda name: F.lower(name)).alias("sent"),
             F.map_values(fields).alias("_values"),
         )
 
-    sent = ", ".join(f"array_contains(_names, '{name}') AS {name}" for name in EVENT_COLUMNS)
-    return records.select("*", unpack(_fields(), lower_cased)).selectExpr(
-        *records.columns,
-        *(f"get(_values, int(array_position(_names, '{c}')) - 1) AS {c}" for c in EVENT_COLUMNS),
-        f"struct({sent}) AS sent",
+    cells = (
+        f"get(_values, int(array_position(sent, _wanted[{place}])) - 1) AS {quoted(name)}"
+        for place, name in enumerate(columns)
     )
+    wanted = F.lit(list(columns)).alias("_wanted")
+    unpacked = records.select("*", wanted, unpack(_fields(), lower_cased))
+    return unpacked.selectExpr(*records.columns, *cells, "sent")
 
 
-def convert_records(records: DataFrame) -> DataFrame:
-    """Type each record's event columns and decide whether it can be landed.
+def convert_records(
+    records: DataFrame,
+    columns: Sequence[str] = EVENT_COLUMNS,
+    json_columns: Sequence[str] = PAYLOAD_COLUMNS,
+) -> DataFrame:
+    """Type each record's `columns`, which include `created_at`, and decide if it can be landed.
 
     `reason` is null for an accepted record. Otherwise it is the first of `missing_time`,
     `bad_time`, `outside_day` and `bad_json` that applies, and the row keeps its original
     `record` and `created_at_text`.
     """
-    json_columns = list(JSON_COLUMNS.values())
-    as_sent = {name: f"{name}_text" for name in ("created_at", *json_columns)}
+    raw_json = {name: f"_json_{place}" for place, name in enumerate(json_columns)}
     typed = evaluated_once(
         parse_instant("created_at_text").alias("created_at"),
-        *(compact(as_sent[name]).alias(name) for name in json_columns),
+        *(compact(raw).alias(name) for name, raw in raw_json.items()),
     )
-    bad_json = " OR ".join(f"{name}_text IS NOT NULL AND {name} IS NULL" for name in json_columns)
+    lost = [f"{raw} IS NOT NULL AND {quoted(name)} IS NULL" for name, raw in raw_json.items()]
     reason = (
         F.when(F.isnull("created_at_text"), "missing_time")
         .when(F.isnull("created_at"), "bad_time")
         .when(utc_date() != F.col("fetch_day"), "outside_day")
-        .when(F.expr(bad_json), "bad_json")
+        .when(F.expr(" OR ".join(lost) or "false"), "bad_json")
     )
     evidence = {
         name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("record", "created_at_text")
     }
     return (
-        with_event_fields(records)
-        .withColumnsRenamed(as_sent)
+        with_event_fields(records, columns)
+        .withColumnsRenamed({"created_at": "created_at_text"} | raw_json)
         .select("*", typed)
         .withColumn("reason", reason)
         .withColumns(evidence)
-        .select(*records.columns, *EVENT_COLUMNS, "sent", "created_at_text", "reason")
+        .select(*records.columns, *map(quoted, columns), "sent", "created_at_text", "reason")
     )
+
+
+def repair_records(records: DataFrame) -> DataFrame:
+    """Type the event columns of rejected records, saving what can be saved.
+
+    An unreadable time gives way to the time at which the API stored the record (`time_replaced`),
+    and malformed JSON becomes null (`json_cleared`). With an id and a time, it is `recovered`.
+    """
+    own_time = parse_instant("created_at")
+    stored_time = parse_instant(F.from_json("record", "createdTime string")["createdTime"])
+    is_malformed = [F.isnotnull(name) & F.isnull(compact(name)) for name in PAYLOAD_COLUMNS]
+    repairs = {name: compact(name) for name in PAYLOAD_COLUMNS} | {
+        "created_at": F.coalesce(own_time, stored_time),
+        "time_replaced": F.isnull(own_time) & F.isnotnull(stored_time),
+        "json_cleared": F.greatest(*is_malformed),
+    }
+    repaired = with_event_fields(records).drop("sent").withColumns(repairs)
+    return repaired.withColumn("recovered", F.isnotnull("id") & F.isnotnull("created_at"))

@@ -39,7 +39,7 @@ WITH members AS (
   FROM split
 )
 SELECT *,
-  if(mentions_tag, decoded_values, NULL) AS tag_values,
+  if(mentions_tag AND search_is_string, decoded_values, NULL) AS tag_values,
   tag_values[list_position(params, 'utm_campaign')] AS utm_campaign,
   tag_values[list_position(params, 'utm_content')] AS utm_content,
   tag_values[list_position(params, 'utm_device')] AS utm_device,

@@ -1,10 +1,11 @@
 """Reading web events: their metadata and the campaign tags in their query strings."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import evaluated_once
 from footfall.functions.json_text import if_string, unpack_members
 from footfall.functions.query_string import campaign_tags, unpack_tags
 from footfall.operators.skew import use_all_cores
@@ -14,9 +15,9 @@ from footfall.schemas import EVENT_COLUMNS, TAGS
 PARSED_MEMBERS = ("page_path", "page_search", "referrer", "locale", "user_id")
 
 
-def member_column(member: str, tags: Sequence[str] = TAGS) -> str:
+def member_column(member: str, tags: Collection[str] = TAGS) -> str:
     """The column for a metadata member: its name, prefixed if an event or tag column has it."""
-    return f"metadata_{member}" if member in (*EVENT_COLUMNS, *tags) else member
+    return f"metadata_{member}" if member in EVENT_COLUMNS or member in tags else member
 
 
 def with_metadata(web: DataFrame, members: Sequence[str] = PARSED_MEMBERS) -> DataFrame:
@@ -32,8 +33,9 @@ def with_string_member(web: DataFrame, member: str) -> DataFrame:
 
 
 def with_tags(web: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
-    """Add one column per campaign tag, read from the `page_search` column."""
-    return web.select("*", unpack_tags("page_search", tags))
+    """Add one column per campaign tag, read from `page_search` if `metadata` had a string."""
+    search = evaluated_once(if_string("page_search", "metadata", "page_search").alias("_search"))
+    return web.select("*", search).select("*", unpack_tags("_search", tags)).drop("_search")
 
 
 def parse_web(web: DataFrame) -> DataFrame:
@@ -56,9 +58,12 @@ def only_tagged(parsed: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     return parsed.dropna(how="all", subset=list(tags))
 
 
-def find_tagged_visits(web: DataFrame, members: Sequence[str] = ()) -> DataFrame:
-    """The web rows with at least one of the six tags, with the tags and any further `members`."""
-    return only_tagged(with_tags(with_metadata(possibly_tagged(web), ["page_search", *members])))
+def find_tagged_visits(
+    web: DataFrame, members: Sequence[str] = (), tags: Sequence[str] = TAGS
+) -> DataFrame:
+    """The web rows with at least one of `tags`, with those tags and any further `members`."""
+    candidates = with_metadata(possibly_tagged(web), ["page_search", *members])
+    return only_tagged(with_tags(candidates, tags), tags)
 
 
 def tag_rows(web: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import json
 import random
 import re
+from datetime import date
+from decimal import Decimal
 from urllib.parse import unquote
 
 import pytest
@@ -12,11 +14,14 @@ from footfall.functions.columns import slug
 from footfall.functions.json_text import compact, if_number, if_string, unpack_members
 from footfall.functions.query_string import campaign_tags, parameters, percent_decode, pieces
 from footfall.functions.times import parse_instant, utc_date
+from footfall.operators.pages import page_records
 from footfall.operators.payloads import member_rows
+from footfall.operators.records import convert_records
+from footfall.schemas import FEED_PAGE, WEB
 from footfall.session import literal_rows
 from footfall.sources.landing import feed_folder
 from tests.comparing import rows_of
-from tests.made_up import ODD_JSON, at
+from tests.made_up import ODD_JSON, at, page
 
 
 @pytest.fixture
@@ -35,14 +40,21 @@ def jumbles(parts, count=3000):
     return ["".join(rng.choices(parts, k=rng.randrange(9))) for _ in range(count)]
 
 
-def damaged_json(count=3000):
+SPLICES = ('],"z":[1', '],"values":[', ',{}],"z":[{}', "]}", "],[", ",{}", "1.5:2,")
+EXACT_NUMBERS = ("12345678901234567.89", "10000001.0", "1e400", "-1E-400", "0.10", "1" * 30)
+
+
+def damaged_json(count=6000):
     rng = random.Random(2)
     whole = json.dumps({"a": 'x"\\ é', "n": -1.5, "s": "7", "o": {"a": [1, None]}, "b": True})
     texts = [whole, *ODD_JSON, '{"a": {"z": 1, "z": 2}}', '{"a": NaN}', '{"a": 1,}', "1, 2", " 1 "]
     for _ in range(count):
-        place = rng.randrange(len(whole) + 1)
-        patch = rng.choice(["", *'"\\{}[],: 1e\n'])
-        texts.append(whole[:place] + patch + whole[place + rng.randrange(3) :])
+        text = whole
+        for _ in range(rng.choice([1, 1, 2, 3])):
+            place = rng.choice([0, len(text), *rng.sample(range(len(text)), 6)])
+            patch = rng.choice(["", *'"\\{}[],: 1e\n.-', *SPLICES])
+            text = text[:place] + patch + text[place + rng.randrange(3) :]
+        texts.append(text)
     return texts
 
 
@@ -51,7 +63,7 @@ INVALID = object()
 
 def load_strictly(text):
     try:
-        return json.loads(text, parse_constant=int)
+        return json.loads(text, parse_constant=int, parse_float=Decimal)
     except (TypeError, ValueError):
         return INVALID
 
@@ -104,11 +116,28 @@ def test_parameters_match_a_python_split(evaluate):
 
 
 def test_compact_accepts_exactly_valid_json_and_keeps_its_value(evaluate):
-    written = evaluate([*damaged_json(), "[1e400]", '{ "b" : 1.50, "a": "é" }'], compact("text"))
+    spaced = '{ "b" : [1.50, 12345678901234567.89, 1e-400],\n "a": "é \\" " }'
+    written = evaluate([*damaged_json(), *EXACT_NUMBERS, spaced], compact("text"))
     for text, compacted in written.items():
         assert load_strictly(compacted) == load_strictly(text)
         assert (compacted is None) == (load_strictly(text) is INVALID)
-    assert written['{ "b" : 1.50, "a": "é" }'] == '{"b":1.5,"a":"é"}'
+    assert written[spaced] == '{"b":[1.50,12345678901234567.89,1e-400],"a":"é \\" "}'
+
+
+@pytest.mark.parametrize("number", EXACT_NUMBERS)
+def test_members_and_record_fields_keep_their_numbers_as_written(spark, number):
+    nested = f'{{"q":[{number},"{number}"]}}'
+    fields = f'{{"USER_ID": {number} , "METADATA": {nested}}}'
+    rows = literal_rows(spark, [(fields,)], "text string")
+    lifted = rows.select(unpack_members("text", {"a": "USER_ID", "b": "METADATA"}))
+    assert rows_of(lifted) == [(number, nested)]
+    assert rows_of(member_rows(rows, "text", []), "value_type", "value") == [
+        ("number", number),
+        ("object", nested),
+    ]
+    sent = page(1, WEB, date(2021, 6, 12), [], body=f'{{"records": [{{"fields": {fields}}}]}}')
+    landed = convert_records(page_records(literal_rows(spark, [sent.values()], FEED_PAGE)))
+    assert rows_of(landed, "user_id", "metadata") == [(number, nested)]
 
 
 def test_strings_and_numbers_are_told_apart(spark):
@@ -121,7 +150,7 @@ def test_strings_and_numbers_are_told_apart(spark):
     for text, string, number in found.collect():
         value = members_of(text).get("s")
         assert string == (value if isinstance(value, str) else None)
-        assert number == (value if type(value) in (int, float) else None)
+        assert number == (float(value) if type(value) in (int, Decimal) else None)
 
 
 def test_member_rows_match_python(spark):

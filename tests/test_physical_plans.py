@@ -33,7 +33,8 @@ def shuffles(plan):
 
 def test_parsing_web_events_reads_the_json_once_without_a_shuffle(spark, awkward, plan_of):
     plan = plan_of(parse_web(read_web(spark, awkward)).where("utm_source = locale"))
-    assert shuffles(plan) == 0 and plan.count("from_json(") == 1
+    assert shuffles(plan) == 0 and plan.count("from_json(") == len(["metadata", "behind a guard"])
+    assert re.search(r"WHEN RLIKE\(page_search#\d+, \S+ THEN CASE WHEN StartsWith\(from_json", plan)
 
 
 def test_landing_parses_each_level_once(spark, awkward, plan_of):
@@ -42,7 +43,7 @@ def test_landing_parses_each_level_once(spark, awkward, plan_of):
     assert shuffles(plan) == 0
     always, behind_a_guard = ["body", "record", "metadata", "event_properties"], ["marked body"]
     assert plan.count("from_json(") == len(always + behind_a_guard)
-    assert re.search(r"WHEN Contains\(body#\d+, fields\\\) THEN zip_with\(\S+ from_json", plan)
+    assert re.search(r"Contains\(body#\d+, createdTime\\\)\) THEN zip_with\(\S+ from_json", plan)
 
 
 def test_first_touches_are_reduced_before_their_only_shuffle(spark, awkward, plan_of):
