@@ -1,20 +1,22 @@
 """Jobs that write other views of the landed events: parsed, widened and in time order."""
 
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators.ordered import with_position
 from footfall.operators.payloads import discover_columns, widen
 from footfall.operators.web import PARSED_MEMBERS, member_column, parse_web
 from footfall.schemas import EVENT_COLUMNS, TAGS
 from footfall.scratch import storage_root
-from footfall.session import literal_rows, task_count
+from footfall.session import literal_rows
 from footfall.sources.inputs import read_events, read_web
 from footfall.sources.landing import Landing
 
-# Spark numbers its files with five digits; longer numbers would not sort by name.
-_MAX_ORDERED_FILES = 100_000
+# Spark pads its file numbers to five digits, so each run of this many sorts by name.
+_FILES_PER_FOLDER = 100_000
 
 
 def enrich_web_events(
@@ -33,19 +35,27 @@ def enrich_web_events(
     )
 
 
-def widen_web_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write web events with a column for every member and tag found, and list those columns."""
-    web, path = read_web(spark, data_dir), f"{storage_root(spark, root)}/wide_web_events"
-    added = discover_columns(web)
-    wide = widen(web, added)
-    wide.write.mode("overwrite").parquet(path)
+def widen_web_events(
+    spark: SparkSession, data_dir: str, root: str | None = None, columns_per_table: int = 2000
+) -> DataFrame:
+    """Write web events with a column for every member and tag found, and list those columns.
 
-    places = [f"_{n}" for n in range(len(added))]
-    written = spark.read.schema(wide.schema).parquet(path).toDF(*EVENT_COLUMNS, *places)
-    row_count, *filled = written.selectExpr("count(*)", *(f"count({p})" for p in places)).first()
+    A Parquet writer buffers every column, so very many are shared out over `wide_web_events`,
+    `wide_web_events_2` and so on. Each has all rows and the twelve event columns.
+    """
+    web, path = read_web(spark, data_dir), f"{storage_root(spark, root)}/wide_web_events"
+    groups = list(batched(discover_columns(web), columns_per_table)) or [()]
+    report = []
+    for number, added in enumerate(groups, start=1):
+        wide, folder = widen(web, added), path if number == 1 else f"{path}_{number}"
+        wide.write.mode("overwrite").parquet(folder)
+        places = [f"_{n}" for n in range(len(added))]
+        written = spark.read.schema(wide.schema).parquet(folder).toDF(*EVENT_COLUMNS, *places)
+        row_count, *filled = written.selectExpr(*map("count({})".format, ["*", *places])).first()
+        report += [(*column, count, row_count) for column, count in zip(added, filled, strict=True)]
     return literal_rows(
         spark,
-        [(*column, count, row_count) for column, count in zip(added, filled, strict=True)],
+        report,
         "origin string, source_key string, column_name string, filled_count long, row_count long",
     )
 
@@ -53,13 +63,14 @@ def widen_web_events(spark: SparkSession, data_dir: str, root: str | None = None
 def time_ordered_export(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Export both feeds as one log in time order, numbered without gaps for replay.
 
-    Each sorted range becomes one file, so reading the files in name order follows `position`.
+    Each sorted range becomes one file in a numbered folder, so reading the files in the order of
+    their paths follows `position`.
     """
-    if task_count(spark) > _MAX_ORDERED_FILES:
-        raise ValueError(f"use at most {_MAX_ORDERED_FILES} shuffle partitions for this export")
     path = f"{storage_root(spark, root)}/event_log"
     events = read_events(spark, data_dir).select("feed", *EVENT_COLUMNS)
     log = with_position(events, ["created_at", "id", "feed"]).select("position", *events.columns)
-    log.write.mode("overwrite").option("maxRecordsPerFile", 0).parquet(path)
-    written = spark.read.schema(log.schema).parquet(path)
+    folder = F.expr(f"format_string('%05d', spark_partition_id() div {_FILES_PER_FOLDER})")
+    filed = log.withColumn("volume", folder).sortWithinPartitions("volume", "position")
+    filed.write.mode("overwrite").option("maxRecordsPerFile", 0).partitionBy("volume").parquet(path)
+    written = spark.read.schema(filed.schema).parquet(path)
     return written.select("position", "created_at", "id", "feed")

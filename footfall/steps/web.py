@@ -32,11 +32,14 @@ def _query_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _found_columns(spark: SparkSession, data_dir: str, origin: str) -> DataFrame:
-    """Each web event's id and the columns of one origin, under names that SQL need not quote."""
+    """Each web event's id and the columns of one origin, under names that SQL need not quote.
+
+    Tags are always looked for, since a member that is named like one gets a prefix.
+    """
     web = read_web(spark, data_dir)
     added = [
         column._replace(column_name=re.sub(OUTSIDE_SLUG, "_", column.column_name) or "_")
-        for column in discover_columns(web)
+        for column in discover_columns(web, {origin, TAG})
         if column.origin == origin
     ]
     return widen(web, with_distinct_names(added)).drop(*EVENT_COLUMNS[1:])

@@ -22,6 +22,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files under a folder. No two writes give a file the same name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order with nulls first."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

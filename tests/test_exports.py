@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from footfall.operators import payloads
 from footfall.plain_sql import statement
 from footfall.plans.exports import enrich_web_events, time_ordered_export, widen_web_events
 from footfall.reports.audits import warehouse_reconciliation
@@ -14,13 +13,15 @@ from footfall.schemas import EVENT_COLUMNS
 from footfall.sources.landing import Landing
 from footfall.steps.events import time_order
 from footfall.steps.web import flatten_json, pivot_tags
-from tests.comparing import rows_of, run_sql
+from tests.comparing import data_files, rows_of, run_sql
 from tests.made_up import web, write_inputs
 
 
-def test_the_exported_files_follow_position(spark, awkward, root):
+def test_the_exported_files_follow_position(spark, awkward, root, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 100_001)
+    monkeypatch.setattr("footfall.plans.exports._FILES_PER_FOLDER", 3)
     total = time_ordered_export(spark, awkward, root).count()
-    files = [pq.read_table(path) for path in sorted(Path(root, "event_log").glob("*.parquet"))]
+    files = [pq.ParquetFile(path).read() for path in sorted(data_files(f"{root}/event_log"))]
     assert len(files) > 1 and files[0].column_names == ["position", "feed", *EVENT_COLUMNS]
     assert [n for file in files for n in file["position"].to_pylist()] == [*range(1, total + 1)]
 
@@ -70,10 +71,14 @@ def test_wide_columns_keep_their_names_unless_they_clash(spark, root, tmp_path):
     assert pivot_tags(spark, data_dir).first().asDict() == {"id": "e"} | tags
 
 
-def test_too_many_names_raise_instead_of_being_dropped(spark, awkward, monkeypatch):
-    monkeypatch.setattr(payloads, "MAX_ADDED_COLUMNS", 3)
-    with pytest.raises(ValueError, match="flatten them into rows"):
-        widen_web_events(spark, awkward)
+def test_no_number_of_names_is_too_many(spark, tmp_path):
+    members = {f"m{n:05}": n for n in range(10_050)} | {"page_search": "?utm_x=1"}
+    event = web("e", "2021-05-01", "u", metadata=json.dumps(members))
+    data_dir = write_inputs(tmp_path, web_events=[event])
+    assert rows_of(pivot_tags(spark, data_dir)) == [("e", "1")]
+    assert rows_of(flatten_json(spark, data_dir)) == [("e", *map(str, members.values()))]
+    report = rows_of(widen_web_events(spark, data_dir), "column_name", "filled_count")
+    assert report == [(name, 1) for name in [*members, "utm_x"]]
 
 
 def test_reconciliation_writes_every_id_that_differs(spark, awkward, root):
