@@ -1,7 +1,9 @@
 """Guessing the type of a user's next event with a back-off Markov model.
 
 The model is a table of guesses per context. A context is the current type with the one before
-it, the current type alone, or nothing; the most specific one that the model holds is used.
+it, the current type alone, or nothing; the most specific one that the model holds is used. The
+counts of a two-type context are smoothed towards those of its current type, so that it departs
+from them gradually as its own examples add up.
 """
 
 from datetime import date
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import midnight
-from footfall.operators.groups import first_per_key
+from footfall.operators.groups import first_per_key, union_all
 from footfall.operators.ordered import with_neighbours
 from footfall.operators.skew import lookup
 from footfall.schedule import MODEL_CUTOFF_DAY
@@ -19,8 +21,6 @@ from footfall.sources.inputs import read_events
 
 EVENT_KEY = ("user_id", "created_at", "id", "event_type")
 CONTEXT = ("event_type", "previous_type")
-# A two-type context needs this many examples before its guess beats the simpler context's.
-MIN_PAIR_EXAMPLES = 1_000
 
 
 def type_sequences(events: DataFrame) -> DataFrame:
@@ -35,21 +35,38 @@ def type_sequences(events: DataFrame) -> DataFrame:
     )
 
 
-def train(examples: DataFrame) -> DataFrame:
-    """Per context of each `depth`, the most frequent next type and its share of the examples."""
-    contexts = [CONTEXT[:depth] for depth in range(len(CONTEXT) + 1)]
-    counts = examples.groupingSets(
-        [[*context, "next_type"] for context in contexts], *CONTEXT, "next_type"
-    ).agg(
-        F.expr("2 - grouping(event_type) - grouping(previous_type) AS depth"),
-        F.count("*").alias("hits"),
-    )
-    best = first_per_key(
-        counts, ["depth", *CONTEXT], [F.negative("hits"), "next_type"], examples=F.sum("hits")
+def train(examples: DataFrame, prior_examples: float = 1000.0) -> DataFrame:
+    """Per context of each `depth`, the likeliest next type and its estimated chance.
+
+    For a two-type context, the shares of its current type weigh as much as `prior_examples`.
+    """
+    counts = materialize(examples.groupBy(*CONTEXT, "next_type").agg(F.count("*").alias("hits")))
+
+    def likeliest(candidates: DataFrame, depth: int, weight: str, extra: float = 0) -> DataFrame:
+        weighed = candidates.withColumn("weight", F.expr(weight))
+        order = [F.negative("weight"), "next_type"]
+        best = first_per_key(weighed, CONTEXT[:depth], order, examples=F.sum("hits"))
+        return best.where("examples > 0").selectExpr(
+            f"{depth} AS depth",
+            *CONTEXT[:depth],
+            f"struct(next_type AS type, weight / (examples + {extra}D) AS confidence) AS guess",
+        )
+
+    overall = counts.groupBy("next_type").agg(F.sum("hits").alias("hits"))
+    by_type = counts.groupBy("event_type", "next_type").agg(F.sum("hits").alias("hits"))
+    totals = counts.groupBy("event_type").agg(F.sum("hits").alias("total"))
+    priors = lookup(by_type, totals, ["event_type"]).selectExpr(
+        "event_type", "next_type", f"{prior_examples}D * hits / total AS prior"
     )
-    return best.where(f"depth < 2 OR examples >= {MIN_PAIR_EXAMPLES}").selectExpr(
-        "depth", *CONTEXT, "struct(next_type AS type, hits / examples AS confidence) AS guess"
+    simple = materialize(likeliest(by_type, 1, "hits"))
+    pairs = counts.where("previous_type IS NOT NULL")
+    # The simpler context's guess stays a candidate even where a pair has never led to it.
+    fallbacks = lookup(pairs.select(*CONTEXT).distinct(), simple, ["event_type"]).selectExpr(
+        *CONTEXT, "guess.type AS next_type", "0L AS hits"
     )
+    candidates = lookup(pairs.union(fallbacks), priors, ["event_type", "next_type"])
+    smoothed = likeliest(candidates, 2, "hits + prior", prior_examples)
+    return union_all(smoothed, simple, likeliest(overall, 0, "hits"))
 
 
 def predict(events: DataFrame, model: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def assign_segments(users: DataFrame, segments: int) -> DataFrame:
     """Add a k-means `segment` for each user's point, ln(1 + count) of the `MEASURES`.
 
     Most users share their counts with many others, so the model is fitted to the distinct points,
-    each weighted by its users.
+    each weighted by its users. With no more points than segments, the best clustering is known
+    and needs no fitting: each point is a segment of its own.
     """
     point = array_to_vector(F.array(*map(F.log1p, MEASURES)))
     distinct = materialize(users.groupBy(*MEASURES).count())

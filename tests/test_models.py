@@ -10,11 +10,12 @@ import pytest
 from footfall.functions.times import midnight
 from footfall.models.bots import bot_device_scores
 from footfall.models.forecast import traffic_forecast
-from footfall.models.next_event import next_event_prediction
+from footfall.models.next_event import next_event_prediction, train
 from footfall.models.outlook import churn_prediction, purchase_propensity
 from footfall.models.segments import MEASURES, user_segments
 from footfall.plain_sql import statement
 from footfall.schedule import FIRST_FORECAST_DAY, MODEL_CUTOFF_DAY
+from footfall.session import literal_rows
 from tests.comparing import rows_of, run_sql
 from tests.made_up import at, web, write_inputs
 
@@ -76,6 +77,15 @@ def test_next_event_beats_always_guessing_the_commonest_type(spark, supplied):
     assert (events.predicted_type == events.next_type).mean() >= commonest + 0.03
 
 
+def test_a_two_type_context_wins_out_as_its_examples_outweigh_the_prior(spark):
+    seen = [("view", "view", "click")] * 30 + [("view", "search", "purchase")] * 10
+    columns = "event_type string, previous_type string, next_type string"
+    examples = literal_rows(spark, seen, columns)
+    for prior_examples, guess in {10: ("purchase", 12.5 / 20), 40: ("click", 30 / 50)}.items():
+        model = train(examples, prior_examples).where("previous_type = 'search'")
+        assert rows_of(model.select("guess.*")) == [guess]
+
+
 def test_next_event_guesses_use_nothing_later(spark, awkward, tmp_path, as_if_large):
     successors = f"""
         SELECT *,
