@@ -78,29 +78,21 @@ def _choose_places(edges: DataFrame, seed: int) -> DataFrame:
 def shortest_depths(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Each reachable node's `depth` from the start nodes, following the edges' direction.
 
-    `via` is the smallest node one step nearer the start that has an edge to it.
+    `via` is the smallest node one step nearer the start that has an edge to it. Each level follows
+    only the edges of the nodes that the level before it found, so every edge is taken once.
     """
-    # Every node also gets a step of no length to itself, which carries over what is known of it.
-    stays = edges.select("target").union(starts.select("node")).distinct()
-    steps = edges.selectExpr("source AS node", "target", "1 AS length").union(
-        stays.selectExpr("target", "target", "0")
-    )
-    take_steps = _joiner(materialize(steps), "node")
-    best_route = "min(struct(depth + length AS depth, if(length = 0, via, node) AS via)) AS route"
-
-    reached = starts.selectExpr("node", "0 AS depth", "nullif(node, node) AS via")
+    follow = _joiner(materialize(edges.selectExpr("source AS node", "target")), "node")
+    frontier = starts.selectExpr("node", "0 AS depth", "nullif(node, node) AS via").distinct()
+    reached = frontier
     for depth in count(1):
-        reached = (
-            take_steps(reached)
-            .where(f"length = 0 OR depth = {depth - 1}")
-            .groupBy("target")
-            .agg(F.expr(best_route))
-            .selectExpr("target AS node", "route.*")
-        )
+        offers = follow(frontier).groupBy("target").agg(F.min("node").alias("via"))
+        found = offers.selectExpr("target AS node", f"{depth} AS depth", "via")
+        frontier = materialize(found.join(reached, "node", "left_anti"))
+        if frontier.isEmpty():
+            return reached
+        reached = reached.union(frontier)
         if depth % _STEPS_PER_CHECK == 0:
             reached = materialize(reached)
-            if reached.where(f"depth = {depth}").isEmpty():
-                return reached
 
 
 def stationary_scores(

@@ -69,10 +69,14 @@ def _with_long_tail(steps: DataFrame, core: Sequence[str]) -> DataFrame:
     stays = steps.selectExpr("source", "source AS target", "1D AS weight").distinct()
     into_tail, out_of_tail = steps.where(from_core & ~to_core), steps.where(~from_core & to_core)
 
-    # Visits within the tail, where a journey next meets the core, and what follows a core state.
-    in_tail = _sparse_visits(stays.where(~from_core), steps.where(~from_core & ~to_core))
-    exits = materialize(_product(in_tail, out_of_tail).union(stays.where(from_core)))
-    entries = materialize(_product(into_tail, in_tail).union(stays.where(from_core)))
+    # Where a journey next meets the core, and its visits to the tail after a core state.
+    within_tail = steps.where(~from_core & ~to_core)
+    *leaps, endless = _doublings(within_tail)
+    exits, entries = out_of_tail, into_tail
+    for leap in leaps:
+        exits = materialize(_total(exits, _product(leap, exits)))
+        entries = materialize(_total(entries, _product(entries, leap)))
+    exits, entries = (part.union(stays.where(from_core)) for part in (exits, entries))
 
     folded = _total(steps.where(from_core & to_core), _product(into_tail, exits))
     dense, names = _dense_visits(folded, core), pa.array(core)
@@ -90,7 +94,7 @@ def _with_long_tail(steps: DataFrame, core: Sequence[str]) -> DataFrame:
         .transform(lookup, in_core, ["source", "target"])
         .selectExpr("state AS source", "state AS target", "out * weight * back AS weight")
     )
-    revisiting = _total(in_tail.where("source = target"), detours)
+    revisiting = _total(stays.where(~from_core), _returns(within_tail, endless), detours)
     return (
         entering.selectExpr("target AS state", "weight AS visits")
         .join(revisiting.selectExpr("source AS state", "weight AS revisits"), "state")
@@ -100,13 +104,27 @@ def _with_long_tail(steps: DataFrame, core: Sequence[str]) -> DataFrame:
     )
 
 
-def _sparse_visits(stays: DataFrame, steps: DataFrame) -> DataFrame:
-    """The sum of all powers of `steps`. Each pass doubles the length of the paths covered."""
-    visits = stays
-    while not steps.where(f"weight > {_NEGLIGIBLE}").isEmpty():
-        visits = materialize(_total(visits, _product(steps, visits)))
-        steps = materialize(_product(steps, steps))
-    return visits
+def _doublings(steps: DataFrame) -> list[DataFrame]:
+    """The chances of paths of 1, 2, 4 and so on steps, up to the first that are all negligible."""
+    leaps = [steps]
+    while not leaps[-1].where(f"weight > {_NEGLIGIBLE}").isEmpty():
+        leaps.append(materialize(_product(leaps[-1], leaps[-1])))
+    return leaps
+
+
+def _returns(steps: DataFrame, endless: DataFrame) -> DataFrame:
+    """How often a journey comes back to each state by `steps` alone.
+
+    A state on a cycle starts and ends paths of any length, such as the `endless` ones. Paths are
+    summed only among such states, so a chain without a way back costs nothing.
+    """
+    on_cycles = materialize(endless.select("source").intersect(endless.select("target")))
+    for end in ("source", "target"):
+        steps = lookup(steps, on_cycles.toDF(end), [end], "left_semi")
+    paths = steps = materialize(steps.select("source", "target", "weight"))
+    for leap in _doublings(steps)[:-1]:
+        paths = materialize(_total(paths, _product(leap, paths)))
+    return paths.where("source = target")
 
 
 def _product(left: DataFrame, right: DataFrame) -> DataFrame:

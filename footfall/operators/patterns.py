@@ -2,8 +2,9 @@
 
 MLlib's PrefixSpan needs each sequence in one row, which a hot sequence does not fit. Here every
 sequence is reduced by aggregation to where each pair of its items first ends and last starts. It
-contains a-b-c-d exactly if a-b first ends before c-d last starts. What is joined afterwards
-depends on how many different frequent items a sequence has, not on its length.
+contains a-b-c-d exactly if a-b first ends before c-d last starts. Patterns grow one item at a time,
+and a sequence is only asked about those whose beginning and end are both frequent. Equal
+sequences are asked once.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.groups import union_all
+from footfall.operators.groups import named, union_all
 from footfall.operators.ordered import with_running_sums
 from footfall.operators.skew import lookup
 from footfall.scratch import materialize
@@ -23,27 +24,35 @@ def frequent_patterns(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str, min_support: float
 ) -> DataFrame:
     """The patterns contained in at least `min_support` of the sequences that `keys` identify."""
-    steps = materialize(_numbered_steps(rows, keys, order, item))
-    total = steps.where("place = 1").count()
+    steps = materialize(_weigh(materialize(_numbered_steps(rows, keys, order, item)), keys))
+    total = steps.where("place = 1").agg(F.sum("copies")).first()[0] or 0
+    sequence = [*keys, "copies"]
 
     def frequent(contained: DataFrame, *items: str) -> DataFrame:
         least = ceil(total * Fraction(str(min_support)))
-        return contained.groupBy(*items).count().where(f"count >= {least}")
+        counts = contained.groupBy(*items).agg(F.sum("copies").alias("count"))
+        return materialize(counts.where(f"count >= {least}"))
 
-    # No pattern is more frequent than its parts, so rare items and rare pairs drop out early.
-    spans = steps.groupBy(*keys, "item").agg(
+    spans = steps.groupBy(*sequence, "item").agg(
         F.min("place").alias("first"), F.max("place").alias("last")
     )
-    frequent_items = materialize(frequent(spans, "item"))
-    spans = materialize(lookup(spans, frequent_items, ["item"], "left_semi"))
-    heads, tails = _pair_places(lookup(steps, frequent_items, ["item"], "left_semi"), spans, keys)
-    frequent_pairs = materialize(frequent(heads, "a", "b"))
-    heads = lookup(heads, frequent_pairs, ["a", "b"], "left_semi")
-    tails = lookup(tails, frequent_pairs.toDF("c", "d", "count"), ["c", "d"], "left_semi")
-
-    endings = union_all(tails, spans.selectExpr(*keys, "item AS c", "last AS starts"))
-    longer = heads.join(endings, list(keys)).where("ends < starts")
-    return union_all(frequent_pairs, frequent(longer, "a", "b", "c", "d")).selectExpr(
+    items = frequent(spans, "item")
+    spans = materialize(lookup(spans, items, ["item"], "left_semi"))
+    heads, tails = _pair_places(lookup(steps, items, ["item"], "left_semi"), spans, sequence)
+    pairs = frequent(heads, "a", "b")
+
+    with_three = (
+        lookup(heads, _candidates(pairs, "abc"), ["a", "b"])
+        .join(spans.selectExpr(*keys, "item AS c", "last"), [*keys, "c"])
+        .where("ends < last")
+    )
+    triples = frequent(with_three, "a", "b", "c")
+    with_four = (
+        lookup(with_three, _candidates(triples, "abcd"), ["a", "b", "c"])
+        .join(tails.drop("copies"), [*keys, "c", "d"])
+        .where("ends < starts")
+    )
+    return union_all(pairs, triples, frequent(with_four, "a", "b", "c", "d")).selectExpr(
         "concat_ws('>', a, b, c, d) AS pattern",
         "size(array_compact(array(a, b, c, d))) AS length",
         "count AS sequences",
@@ -51,6 +60,24 @@ def frequent_patterns(
     )
 
 
+def _candidates(frequent: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The patterns of one more item that are frequent without their first or their last."""
+    endings = frequent.select(*names[:-1]).toDF(*names[1:])
+    return materialize(frequent.join(endings, list(names[1:-1])).select(*names))
+
+
+def _weigh(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of each set of sequences with the same 128-bit digest, and count its `copies`."""
+    halves = {name: F.bit_xor(F.xxhash64(F.lit(name), "place", "item")) for name in ("_a", "_b")}
+    chosen = (
+        steps.groupBy(*keys)
+        .agg(*named(halves))
+        .groupBy(*halves)
+        .agg(F.min(F.struct(*keys)).alias("_first"), F.count("*").alias("copies"))
+    )
+    return lookup(steps, chosen.select("_first.*", "copies"), keys)
+
+
 def _numbered_steps(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str
 ) -> DataFrame:

@@ -7,13 +7,15 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from footfall.operators import markov
 from footfall.operators.chains import follow_chains
 from footfall.operators.graph import connected_components, shortest_depths, stationary_scores
 from footfall.operators.patterns import frequent_patterns
 from footfall.plain_sql import statement
 from footfall.reports.attribution import markov_attribution
 from footfall.reports.product import page_rank
-from footfall.session import CHAIN_LINKS_PER_TASK, DENSE_STATES, literal_rows
+from footfall.scratch import materialize
+from footfall.session import CHAIN_LINKS_PER_TASK, DENSE_STATES, EDGES_PER_TASK, literal_rows
 from tests.comparing import rows_of, run_sql
 from tests.made_up import web, write_inputs
 
@@ -39,7 +41,9 @@ def test_chains_end_at_a_gap_a_loop_or_the_last_link(spark, configure, links_per
     assert Counter(rows_of(follow_chains(links, ["name"]))) == Counter(walked)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark, as_if_large):
+@pytest.mark.parametrize("edges_per_task", [0, 30, 1000])
+def test_components_of_a_long_chain_and_a_hub(spark, as_if_large, configure, edges_per_task):
+    configure(EDGES_PER_TASK.setting, edges_per_task)
     chain, spokes = [f"c{n}" for n in range(150)], [f"s{n}" for n in range(150)]
     edges = [*pairwise(chain), *(("", spoke) for spoke in spokes)]
     edges += [("x", "y"), ("y", "x"), ("z", "z")]
@@ -121,6 +125,21 @@ def test_markov_attribution(spark, awkward, configure, dense_states):
     }
 
 
+def test_a_long_chain_of_rare_sources_takes_rows_in_proportion(spark, configure, monkeypatch):
+    configure(DENSE_STATES.setting, 50)
+    chain, sizes = [markov.START, *(f"s{n:05}" for n in range(20_000)), markov.CONVERTED], []
+
+    def measured(rows):
+        sizes.append((written := materialize(rows)).count())
+        return written
+
+    monkeypatch.setattr(markov, "materialize", measured)
+    moves = literal_rows(spark, [(*move, 1) for move in pairwise(chain)], f"{EDGES}, weight long")
+    found = markov.chance_through(materialize(moves))
+    assert rows_of(found) == [(state, 1.0) for state in chain[1:-1]]
+    assert max(sizes) < len(chain)
+
+
 def test_markov_attribution_without_conversions(spark, tmp_path):
     data_dir = write_inputs(tmp_path, web_events=[web("a", "2021-05-01", "u", "?utm_source=s")])
     assert rows_of(markov_attribution(spark, data_dir)) == [("s", 1, None, None)]

@@ -13,7 +13,7 @@ from footfall.operators.ordered import with_neighbours, with_position, with_runn
 from footfall.operators.skew import hot_keys, lookup
 from footfall.operators.temporal import as_of_join, with_sums_in_range
 from footfall.scratch import materialize
-from footfall.session import literal_rows
+from footfall.session import HOT_KEY_ROWS, literal_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import at
 
@@ -46,6 +46,12 @@ def test_only_keys_above_a_fair_share_are_hot(rows):
     assert set(hot_keys(rows, ["key"])) == {hashes[key] for key in ("hot", "copy", None)}
 
 
+def test_copies_that_compress_to_nearly_nothing_are_hot(spark, configure):
+    configure(HOT_KEY_ROWS.setting, HOT_KEY_ROWS.default)
+    copies = materialize(spark.range(2_000_000).select(F.lit("copy").alias("key")))
+    assert len(hot_keys(copies, ["key"])) == 1
+
+
 def test_neighbours(rows):
     found = with_neighbours(rows, ["key"], ["time", "value"], back=("value", -3), on=("value", 1))
     expected = Counter()
