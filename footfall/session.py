@@ -41,6 +41,8 @@ class Limit:
 HOT_KEY_ROWS = Limit("spark.footfall.hotKeyRows", 10_000)
 # The most cursors that one task follows in memory.
 CHAIN_LINKS_PER_TASK = Limit("spark.footfall.chainLinksPerTask", 100_000)
+# The most input that a stream takes into one micro-batch, unless a single file is larger.
+BATCH_BYTES = Limit("spark.footfall.batchBytes", 64 << 30)
 # The most edges of a contracted graph that one task labels in memory.
 EDGES_PER_TASK = Limit("spark.footfall.edgesPerTask", 100_000)
 # The most states of a Markov chain that go into its dense core.

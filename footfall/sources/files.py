@@ -35,6 +35,11 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return next((f"{folder}/{name}" for name in names if not name.startswith(("_", "."))), None)
 
+    def version_of_file(self, path: str) -> str | None:
+        """A text that changes when a file is written again; None for a folder."""
+        status = self._system.getFileStatus(self._path(path))
+        return f"{status.getLen()}@{status.getModificationTime()}" if status.isFile() else None
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

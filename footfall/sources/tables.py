@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from footfall.functions.times import on_days, utc_date
 from footfall.operators.events import conform
@@ -22,6 +22,8 @@ from footfall.session import run_together
 from footfall.sources.files import Files, WorkFolder
 
 Days = Collection[date]
+# Some of a table's rows are named by their days or, in a `BucketTable`, by their buckets.
+Parts = Days | Collection[int]
 
 
 class Table:
@@ -52,10 +54,10 @@ class Table:
     def is_unwritten(self) -> bool:
         return self._files.any_data_entry(self.path) is None
 
-    def read(self, days: Days | None = None) -> DataFrame:
-        """The table, or some days of it."""
-        rows = self._read_folders(days)
-        return rows if days is None else rows.where(self._is_on(days))
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        """The table, or some parts of it."""
+        rows = self._read_folders(parts)
+        return rows if parts is None else rows.where(self._is_in(parts))
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The days that `rows` belong to, in order."""
@@ -99,49 +101,62 @@ class Table:
             kept = _match_keys(self.read(days), superseding, key, "left_anti")
             self.rewrite(kept.unionByName(rows), days, change)
 
-    def rewrite(self, rows: DataFrame, days: Days | None = None, change: str | None = None) -> None:
-        """Replace the table, or some `days` of it, with rows computed from what it holds now.
+    def rewrite(
+        self, rows: DataFrame, parts: Parts | None = None, change: str | None = None
+    ) -> None:
+        """Replace the table, or some `parts` of it, with rows computed from what it holds now.
 
         A stop during a plain overwrite would lose the rows needed to try again. So the result is
         staged beside the table first, and `create` publishes it if this run could not. Naming the
         `change` lets a later run ask `has_applied`.
         """
         rows = conform(rows, self.schema)
-        if days is not None:
-            rows = self._with_rest_of_folders(rows.where(self._is_on(days)), days)
+        if parts is not None:
+            rows = self._with_rest_of_folders(rows.where(self._is_in(parts)), parts)
+        self._stage_and_publish(rows, parts, change)
+
+    def has_applied(self, change: str) -> bool:
+        return self._files.exists(f"{self._applied}/{change}")
+
+    def leftover_copies(self) -> list["Table"]:
+        """The rows that interrupted runs staged beside the table."""
+        names = self._files.names_in(self._staged)
+        folders = filter(self._files.exists, (f"{self._staged}/{name}/rows" for name in names))
+        return [Table(self.spark, folder, self.schema) for folder in folders]
+
+    def _stage_and_publish(self, rows: DataFrame, parts: Parts | None, change: str | None) -> None:
         folder = WorkFolder(self.spark, self._staged)
         rows.write.parquet(f"{folder.path}/rows")
-        scope = None if days is None else [day.isoformat() for day in days]
-        description = {"change": change or uuid4().hex, "days": scope}
+        scope = None if parts is None else list(map(str, parts))
+        description = {"change": change or uuid4().hex, "parts": scope}
         self._files.create_text(f"{folder.path}/change.json", json.dumps(description))
         self._publish(folder.path)
         folder.discard()
 
-    def has_applied(self, change: str) -> bool:
-        return self._files.exists(f"{self._applied}/{change}")
-
     def _publish(self, folder: str) -> None:
-        description = json.loads(self._files.read_text(f"{folder}/change.json"))
-        change, scope = description["change"], description["days"]
+        change, scope = json.loads(self._files.read_text(f"{folder}/change.json")).values()
         if self.has_applied(change):
             return
         rows = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
         if scope is None:
             self.overwrite(rows)
         else:
-            self._swap_folders(rows, [date.fromisoformat(day) for day in scope])
+            self._swap_folders(rows, list(map(self._part_named, scope)))
         self._files.create_text(f"{self._applied}/{change}", "")
 
-    def _read_folders(self, days: Days | None) -> DataFrame:
-        """All rows in the folders that hold `days`."""
+    def _part_named(self, text: str) -> date | int:
+        return date.fromisoformat(text)
+
+    def _read_folders(self, parts: Parts | None) -> DataFrame:
+        """All rows in the folders that hold `parts`."""
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def _with_rest_of_folders(self, rows: DataFrame, days: Days) -> DataFrame:
-        """Add the stored rows of other days that share a folder with `days`."""
-        return rows.union(self._read_folders(days).where(~self._is_on(days)))
+    def _with_rest_of_folders(self, rows: DataFrame, parts: Parts) -> DataFrame:
+        """Add the stored rows of other parts that share a folder with `parts`."""
+        return rows.union(self._read_folders(parts).where(~self._is_in(parts)))
 
-    def _swap_folders(self, rows: DataFrame, days: Days) -> None:
-        """Replace all rows in the folders that hold `days`."""
+    def _swap_folders(self, rows: DataFrame, parts: Parts) -> None:
+        """Replace all rows in the folders that hold `parts`."""
         self.overwrite(rows.hint("rebalance"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -153,86 +168,84 @@ class Table:
     def _day(self) -> Column:
         return utc_date(self.dated_by) if self._is_dated_by_instant() else F.col(self.dated_by)
 
-    def _is_on(self, days: Days) -> Column:
+    def _is_in(self, parts: Parts) -> Column:
         if self._is_dated_by_instant():
-            return on_days(self.dated_by, days)
-        return F.col(self.dated_by).isin(list(days))
+            return on_days(self.dated_by, parts)
+        return F.col(self.dated_by).isin(list(parts))
 
 
 class PartitionedTable(Table, ABC):
-    """A table with a folder per period. The folders of days that a job leaves out are not listed.
+    """A table with a folder per value of `folder`. Folders that a job leaves out are not listed.
 
-    With `split_by`, each period has one subfolder per value of that column. A single day is written
-    without a shuffle, unless the table `is_thin`: it gets only a few rows from each task.
+    With `split_by`, each folder has one subfolder per value of that column. A single part is
+    written without a shuffle, unless the table `is_thin`: it gets only a few rows from each task.
     """
 
-    period: str
+    folder: StructField
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType,
-        dated_by: str,
+        dated_by: str | None = None,
         split_by: str | None = None,
         is_thin: bool = False,
     ):
         super().__init__(spark, path, schema, dated_by)
         self.split_by = split_by
         self.is_thin = is_thin
-        self._folder_columns = [self.period, split_by] if split_by else [self.period]
-
-    @abstractmethod
-    def days(self) -> list[date]:
-        """The days that have a folder, in order."""
-
-    def read_before(self, day: date) -> DataFrame:
-        return self.read([stored for stored in self.days() if stored < day])
+        self._folder_columns = [self.folder.name, split_by] if split_by else [self.folder.name]
 
     @abstractmethod
-    def _period_of(self, day: date) -> date:
-        """The first day of a day's period."""
+    def _folder_of_row(self) -> Column:
+        """The value of `folder` for a row."""
 
-    @abstractmethod
-    def _period_of_row(self) -> Column:
-        """The first day of a row's period."""
+    def _folder_of(self, part: date | int) -> date | int:
+        return part
 
-    def _stored_periods(self) -> list[date]:
+    def _stored_folders(self) -> list:
         names = (name.partition("=") for name in self._files.names_in(self.path))
-        return [date.fromisoformat(value) for column, _, value in names if column == self.period]
+        return [self._part_named(value) for column, _, value in names if column == self.folder.name]
 
-    def _folders(self, days: Days) -> list[str]:
-        folders = {f"{self.path}/{self.period}={self._period_of(day)}" for day in days}
-        return sorted(filter(self._files.exists, folders))
+    def _folders(self, parts: Parts) -> list[str]:
+        wanted = set(map(self._folder_of, parts)).intersection(self._stored_folders())
+        return [f"{self.path}/{self.folder.name}={value}" for value in sorted(wanted)]
 
-    def _read_folders(self, days: Days | None) -> DataFrame:
-        folders = [self.path] if days is None else self._folders(days)
+    def _read_folders(self, parts: Parts | None) -> DataFrame:
+        folders = [self.path] if parts is None else self._folders(parts)
         if not folders:
             return self._no_rows()
-        with_period = StructType([*self.schema, StructField(self.period, DateType())])
-        reader = self.spark.read.schema(with_period).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
+        reader = self.spark.read.schema(StructType([*self.schema, self.folder]))
+        return reader.option("basePath", self.path).parquet(*folders).drop(self.folder.name)
 
-    def _swap_folders(self, rows: DataFrame, days: Days) -> None:
-        folders = self._folders(days)
+    def _with_rest_of_folders(self, rows: DataFrame, parts: Parts) -> DataFrame:
+        return rows
+
+    def _swap_folders(self, rows: DataFrame, parts: Parts) -> None:
+        folders = self._folders(parts)
         if self.split_by:
             folders = [f"{top}/{name}" for top in folders for name in self._files.names_in(top)]
-        self._overwrite_folders(rows, folders, days)
+        self._overwrite_folders(rows, folders, parts)
 
-    def _overwrite_folders(self, rows: DataFrame, folders: Iterable[str], days: Days) -> None:
+    def _overwrite_folders(self, rows: DataFrame, folders: Iterable[str], parts: Parts) -> None:
         # A dynamic overwrite skips the folders that get no rows. An old file that is still there
         # afterwards shows which they are, without computing `rows` a second time.
         old_files = {folder: self._files.any_data_entry(folder) for folder in folders}
-        writer = self._writer(rows, days).option("partitionOverwriteMode", "dynamic")
+        writer = self._writer(rows, parts).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
         skipped = [folder for folder, old in old_files.items() if old and self._files.exists(old)]
         run_together(self.spark, *(partial(self._write_no_rows, folder) for folder in skipped))
 
-    def _writer(self, rows: DataFrame, days: Days | None = None) -> DataFrameWriter:
-        dated = conform(rows, self.schema).withColumn(self.period, self._period_of_row())
-        if self.is_thin or days is None or len(days) > 1:
-            dated = cluster_for_write(dated, self._folder_columns)
-        return dated.write.partitionBy(self._folder_columns)
+    def _writer(self, rows: DataFrame, parts: Parts | None = None) -> DataFrameWriter:
+        filed = conform(rows, self.schema).withColumn(self.folder.name, self._folder_of_row())
+        return self._lay_out(filed, parts).write.partitionBy(self._folder_columns)
+
+    def _lay_out(self, filed: DataFrame, parts: Parts | None) -> DataFrame:
+        """Decide which task writes which rows."""
+        if self.is_thin or parts is None or len(parts) != 1:
+            return cluster_for_write(filed, self._folder_columns)
+        return filed
 
     def _write_no_rows(self, folder: str) -> None:
         self._no_rows().drop(*self._folder_columns).write.mode("overwrite").parquet(folder)
@@ -244,29 +257,24 @@ class PartitionedTable(Table, ABC):
 class DayTable(PartitionedTable):
     """A table with one folder per day."""
 
-    period = "day"
+    folder = StructField("day", DateType())
 
     def days(self) -> list[date]:
-        return self._stored_periods()
+        """The days that have a folder, in order."""
+        return self._stored_folders()
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Nothing stored is needed to repeat this, so the folders are written without staging."""
-        self._swap_folders(rows.where(self._is_on(days)), days)
+        self._swap_folders(rows.where(self._is_in(days)), days)
 
     def replace_splits(self, rows: DataFrame, days: Days, splits: Collection[str]) -> None:
         """Like `replace_days`, for only some values of `split_by`."""
-        share = rows.where(self._is_on(days) & F.col(self.split_by).isin(list(splits)))
+        share = rows.where(self._is_in(days) & F.col(self.split_by).isin(list(splits)))
         names = [f"{self.split_by}={split}" for split in splits]
         folders = [f"{top}/{name}" for top in self._folders(days) for name in names]
         self._overwrite_folders(share, folders, days)
 
-    def _with_rest_of_folders(self, rows: DataFrame, days: Days) -> DataFrame:
-        return rows
-
-    def _period_of(self, day: date) -> date:
-        return day
-
-    def _period_of_row(self) -> Column:
+    def _folder_of_row(self) -> Column:
         return self._day()
 
 
@@ -276,18 +284,70 @@ class MonthTable(PartitionedTable):
     Days are still replaced one by one; the other days of their month are carried over.
     """
 
-    period = "month"
+    folder = StructField("month", DateType())
 
     def days(self) -> list[date]:
-        return whole_months(self._stored_periods())
+        """The days of the months that have a folder, in order."""
+        return whole_months(self._stored_folders())
+
+    def read_before(self, day: date) -> DataFrame:
+        return self.read([stored for stored in self.days() if stored < day])
+
+    def replace_from(self, rows: DataFrame, first_day: date) -> None:
+        """Make all days from `first_day` on hold exactly their share of `rows`."""
+        days = [day for day in self.days() if day >= first_day]
+        share = conform(rows, self.schema).where(self._day() >= first_day)
+        self._stage_and_publish(self._with_rest_of_folders(share, days), days, change=None)
+
+    def _with_rest_of_folders(self, rows: DataFrame, parts: Parts) -> DataFrame:
+        return Table._with_rest_of_folders(self, rows, parts)
 
-    def _period_of(self, day: date) -> date:
-        return day.replace(day=1)
+    def _folder_of(self, part: date) -> date:
+        return part.replace(day=1)
 
-    def _period_of_row(self) -> Column:
+    def _folder_of_row(self) -> Column:
         return F.trunc(self._day(), "month")
 
 
+class BucketTable(PartitionedTable):
+    """A table with a folder per hash bucket of `key`, for rows that are changed by key.
+
+    Buckets use Spark's own partitioning hash, so rows that were just shuffled by the key are
+    written as they lie. A table must always be opened with the same number of buckets.
+    """
+
+    folder = StructField("bucket", IntegerType())
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        buckets: int = 16,
+        is_thin: bool = False,
+    ):
+        super().__init__(spark, path, schema, is_thin=is_thin)
+        self.key, self.buckets = key, buckets
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of `rows` belong to, in order."""
+        found = rows.select(self._folder_of_row()).distinct()
+        return sorted(number for (number,) in found.collect())
+
+    def _is_in(self, parts: Parts) -> Column:
+        return self._folder_of_row().isin(list(parts))
+
+    def _part_named(self, text: str) -> int:
+        return int(text)
+
+    def _folder_of_row(self) -> Column:
+        return F.pmod(F.hash(self.key), F.lit(self.buckets))
+
+    def _lay_out(self, filed: DataFrame, parts: Parts | None) -> DataFrame:
+        return super()._lay_out(filed, parts) if self.is_thin or parts else filed
+
+
 def _match_keys(stored: DataFrame, rows: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join on a key that is compared as a struct, in which null equals null."""
     whole_key = F.struct(*key).alias("_key")

@@ -1,7 +1,5 @@
 """Live counts by day, by time window and by acquisition source."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,17 +10,15 @@ from footfall.operators.events import count_by_day
 from footfall.operators.groups import first_per_key
 from footfall.operators.skew import lookup
 from footfall.operators.web import find_tagged_visits
-from footfall.schemas import EVENT_METRICS
+from footfall.schemas import APP_ONLY_COLUMNS, EVENT_METRICS
 from footfall.scratch import materialize
 from footfall.sources.inputs import read_input
 from footfall.sources.tables import MonthTable, Table
-from footfall.streaming.job import BOTH_FEEDS, CountingJob, MergingJob
-
-_CORES_PER_STATE_PARTITION = 4
+from footfall.streaming.job import BOTH_FEEDS, CountingJob
 
 
 class MetricsStream(CountingJob):
-    """Counts app and web events, with one row of state per day."""
+    """Counts app and web events per day."""
 
     name = "event_metrics"
     inputs = BOTH_FEEDS
@@ -30,14 +26,16 @@ class MetricsStream(CountingJob):
     key = ("date",)
     dated_by = "date"
     layout = Table
-    state_partitions = 1
 
     def transform(self, web: DataFrame, app: DataFrame) -> DataFrame:
-        return count_by_day(web.unionByName(app))
+        return web.unionByName(app).select("created_at", *APP_ONLY_COLUMNS)
+
+    def reduce(self, arrivals: DataFrame) -> DataFrame:
+        return count_by_day(arrivals)
 
 
 class CampaignWindowStream(CountingJob):
-    """Counts tagged web events, with one row of state per sliding window and source."""
+    """Counts tagged web events per sliding window and source."""
 
     name = "campaign_windows"
     inputs = ("web_events",)
@@ -47,22 +45,19 @@ class CampaignWindowStream(CountingJob):
     dated_by = "window_start"
     layout = MonthTable
 
-    @property
-    def state_partitions(self) -> int:
-        """Nothing limits the number of sources, so this state is spread with the cluster."""
-        return ceil(self.spark.sparkContext.defaultParallelism / _CORES_PER_STATE_PARTITION)
-
     def transform(self, web: DataFrame) -> DataFrame:
+        return find_tagged_visits(web).select("created_at", "user_id", "utm_source")
+
+    def reduce(self, arrivals: DataFrame) -> DataFrame:
         return (
-            find_tagged_visits(web)
-            .groupBy(F.window("created_at", "1 hour", "15 minutes"), "utm_source")
+            arrivals.groupBy(F.window("created_at", "1 hour", "15 minutes"), "utm_source")
             .agg(F.count("*").alias("events"), F.count_if(is_anonymous()).alias("anonymous_events"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "*")
             .drop("window")
         )
 
 
-class AttributedActivityStream(MergingJob):
+class AttributedActivityStream(CountingJob):
     """Labels events with their user's stored attribution and adds them to daily counts.
 
     The join is made per batch, where a hot user can be salted; a stream-static join cannot.
@@ -84,10 +79,10 @@ class AttributedActivityStream(MergingJob):
     def transform(self, web: DataFrame, app: DataFrame) -> DataFrame:
         return web.unionByName(app).select("user_id", "created_at", "event_type")
 
-    def merge(self, arrivals: DataFrame, batch: str) -> None:
+    def reduce(self, arrivals: DataFrame) -> DataFrame:
         is_attributed = F.expr("visited_at <= created_at")
         status = F.when(is_anonymous(), "anonymous").when(is_attributed, "attributed")
-        added = materialize(
+        return (
             lookup(arrivals, self._credits, ["user_id"], "left")
             .groupBy(
                 utc_date().alias("date"),
@@ -96,13 +91,6 @@ class AttributedActivityStream(MergingJob):
             )
             .agg(F.count("*").alias("events"), F.count_if(has_type("purchase")).alias("purchases"))
         )
-        days = self.table.days_of(added)
-        totals = (
-            added.unionByName(self.table.read(days))
-            .groupBy(*self.key)
-            .agg(F.sum("events").alias("events"), F.sum("purchases").alias("purchases"))
-        )
-        self.table.rewrite(totals, days, change=batch)
 
 
 def stream_event_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -52,7 +52,6 @@ class PageStream(StreamJob):
 
     name = "landing"
     inputs = ("feed_pages",)
-    arrival_time = "fetched_at"
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
         writer = sort_pages(pages).writeStream.format("parquet")

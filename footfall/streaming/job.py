@@ -4,45 +4,55 @@ No job uses a watermark, because an event counts however late it is. State that
 users or events therefore lives in the written table, not in the state store.
 """
 
+import json
+import logging
+import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
-from threading import Lock
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from footfall.operators.skew import use_all_cores
 from footfall.scratch import materialize, storage_root, temporary_scratch
-from footfall.session import run_together
-from footfall.sources.inputs import INPUT_SCHEMAS, read_input
+from footfall.session import BATCH_BYTES
+from footfall.sources.files import Files
+from footfall.sources.inputs import INPUT_SCHEMAS, input_path
 from footfall.sources.tables import DayTable, Table
 
-BOTH_FEEDS = ("web_events", "app_events")
+log = logging.getLogger(__name__)
 
-# Held while a starting stream borrows a session setting.
-_STARTING = Lock()
+BOTH_FEEDS = ("web_events", "app_events")
 
 
-def read_arrivals(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The files arriving anywhere under a folder, as a stream with an input's declared schema."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    return reader.option("recursiveFileLookup", True).parquet(folder)
+def read_arrivals(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A file, or the files arriving anywhere under a folder, with an input's declared schema."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("recursiveFileLookup", True)
+    # Spark streams a single file only if it is given as a pattern.
+    pattern = re.sub(r"([^/]+)/*$", r"{\1}", path)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)).parquet(pattern)
 
 
 class StreamJob(ABC):
-    """A job that reads one stream per name in `inputs` and saves its progress under `root`."""
+    """A job that reads one stream per name in `inputs` and saves its progress under `root`.
+
+    Its table and progress lie in the highest-numbered folder under `live/NAME`.
+    """
 
     name: str
     inputs: tuple[str, ...]
-    arrival_time = "received_at"
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.folder = f"{storage_root(spark, root)}/live/{self.name}"
+        self._home = f"{storage_root(spark, root)}/live/{self.name}"
+        self._files = Files(spark, self._home)
+        builds = filter(str.isdigit, self._files.names_in(self._home))
+        self._build = max(map(int, builds), default=1)
+
+    @property
+    def folder(self) -> str:
+        return f"{self._home}/{self._build}"
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -62,29 +72,29 @@ class StreamJob(ABC):
         writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
         return writer.trigger(**trigger).start()
 
-    def replay(self, data_dir: str, instalments: int = 2) -> DataFrame:
-        """Feed the job a data folder's recorded inputs in arrival order, and return its result.
+    def replay(self, data_dir: str) -> DataFrame:
+        """Take in the files of a data folder that the job has not seen yet, and return its result.
 
-        The job stops after each instalment and is resumed from its saved progress for the next.
+        Inputs are streamed where they lie, and grow by new files in their folders. If an input
+        is a single file that has been replaced, nothing says which of its rows are new, so the
+        job starts again from nothing, beside its old table.
         """
-        recorded = {name: read_input(self.spark, data_dir, name) for name in self.inputs}
-        arrival = F.unix_seconds(self.arrival_time)
-        first, last = recorded[self.inputs[0]].agg(F.min(arrival), F.max(arrival)).fillna(0).first()
-        bucket = F.width_bucket(arrival, F.lit(first), F.lit(last + 1), instalments)
-        instalment = F.least(F.greatest(bucket, F.lit(1)), F.lit(instalments))
-        inboxes = {name: f"{self.folder}/inbox/{name}" for name in self.inputs}
-
-        def deliver(name: str, number: int) -> None:
-            delivery = Table(self.spark, f"{inboxes[name]}/{number}", INPUT_SCHEMAS[name])
-            if delivery.is_unwritten():
-                delivery.overwrite(use_all_cores(recorded[name].where(instalment == number)))
-
-        for number in range(1, instalments + 1):
-            run_together(self.spark, *(partial(deliver, name, number) for name in self.inputs))
-            streams = (read_arrivals(self.spark, inbox, name) for name, inbox in inboxes.items())
-            self.start(*streams).awaitTermination()
+        paths = {name: input_path(data_dir, name) for name in self.inputs}
+        source = Files(self.spark, data_dir)
+        versions = json.dumps([source.version_of_file(path) for path in paths.values()])
+        if self._input_versions() not in (None, versions):
+            self._build += 1
+            log.warning("An input file was replaced; starting again in %s", self.folder)
+        if self._input_versions() is None:
+            self._files.create_text(f"{self.folder}/inputs.json", versions)
+        streams = (read_arrivals(self.spark, path, name) for name, path in paths.items())
+        self.start(*streams).awaitTermination()
         return self.read()
 
+    def _input_versions(self) -> str | None:
+        path = f"{self.folder}/inputs.json"
+        return self._files.read_text(path) if self._files.exists(path) else None
+
 
 class MergingJob(StreamJob):
     """A job that merges each micro-batch into a table, rewriting only the days that change.
@@ -97,63 +107,47 @@ class MergingJob(StreamJob):
     key: tuple[str, ...]
     dated_by: str
     layout: type[Table] = DayTable
-    output_mode = "append"
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        super().__init__(spark, root)
-        schema = StructType.fromDDL(self.columns)
-        self.table = self.layout(spark, f"{self.folder}/table", schema, self.dated_by)
+    @property
+    def table(self) -> Table:
+        return self.layout(self.spark, f"{self.folder}/table", self._schema, self.dated_by)
+
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(self.columns)
 
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
-        """The stream whose micro-batches are handed to `merge`."""
+        """The stream whose micro-batches are merged."""
+
+    def reduce(self, arrivals: DataFrame) -> DataFrame:
+        """What `merge` needs of a micro-batch. It is computed once and written down."""
+        return arrivals
 
     @abstractmethod
     def merge(self, arrivals: DataFrame, batch: str) -> None:
-        """Apply one micro-batch to the table, as the change named `batch`."""
+        """Apply one reduced micro-batch to the table, as the change named `batch`."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
         self.table.create()
-        writer = self.transform(*streams).writeStream
-        return writer.outputMode(self.output_mode).foreachBatch(self._take_batch)
+        return self.transform(*streams).writeStream.foreachBatch(self._take_batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def _take_batch(self, arrivals: DataFrame, batch_id: int) -> None:
         batch = f"batch-{batch_id}"
-        with temporary_scratch(self.spark):
-            # Always computed, since a stateful stream must commit its state even for a repeat.
-            arrivals = materialize(arrivals, self.spark)
-            if not self.table.has_applied(batch):
-                self.merge(arrivals, batch)
+        if not self.table.has_applied(batch):
+            with temporary_scratch(self.spark):
+                self.merge(materialize(self.reduce(arrivals), self.spark), batch)
 
 
 class CountingJob(MergingJob):
-    """A stateful aggregation whose changed rows replace the stored ones.
-
-    Its state grows with the calendar and not with the events, which are combined before the
-    shuffle. Every state partition writes files in each batch, so it gets only a few.
-    """
-
-    output_mode = "update"
-    state_partitions: int
+    """A job that reduces each micro-batch to counts per key and adds them to the stored ones."""
 
     def merge(self, arrivals: DataFrame, batch: str) -> None:
-        self.table.upsert(arrivals, self.key, change=batch)
-
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        with _STARTING, _shuffle_partitions(self.spark, self.state_partitions):
-            return super().start(*streams, every=every)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, and sizes its state by this one."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+        table = self.table
+        days = table.days_of(arrivals)
+        sums = (F.sum(name).alias(name) for name in table.schema.names if name not in self.key)
+        totals = arrivals.unionByName(table.read(days)).groupBy(*self.key).agg(*sums)
+        table.rewrite(totals, days, change=batch)

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.events import has_type, is_anonymous
-from footfall.functions.times import TICK, micros, micros_between
+from footfall.functions.times import TICK, micros, micros_between, utc_date
 from footfall.operators.events import identified
 from footfall.operators.sessions import SESSION_GAP, activity_spans, merge_spans
 from footfall.operators.temporal import as_of_join
 from footfall.operators.web import find_tagged_visits
+from footfall.schemas import EVENT
 from footfall.scratch import materialize
 from footfall.session import run_together
 from footfall.sources.tables import DayTable
@@ -22,20 +23,26 @@ _DAY = timedelta(days=1)
 
 
 class DeviceSessionStream(MergingJob):
-    """Merges new activity into the stored sessions that it can extend or bridge."""
+    """Merges new activity into the stored sessions that it can extend or bridge.
+
+    Sessions are filed by their end, so those that ended well before a batch begins are not read.
+    """
 
     name = "device_sessions"
     inputs = ("web_events",)
     columns = """device_id string, started_at timestamp, ended_at timestamp,
                  events bigint, anonymous_events bigint, purchases bigint"""
-    key = ("device_id", "started_at")
-    dated_by = "started_at"
+    key = ("device_id", "ended_at")
+    dated_by = "ended_at"
 
     def transform(self, web: DataFrame) -> DataFrame:
         with_device = web.where("device_id IS NOT NULL")
         return with_device.select("device_id", "created_at", "user_id", "event_type")
 
     def merge(self, arrivals: DataFrame, batch: str) -> None:
+        (first_day,) = arrivals.agg(utc_date(F.min("created_at") - SESSION_GAP)).first()
+        if first_day is None:
+            return
         counts = {
             "events": F.count("*"),
             "anonymous_events": F.count_if(is_anonymous()),
@@ -43,7 +50,7 @@ class DeviceSessionStream(MergingJob):
         }
         earliest = arrivals.groupBy("device_id").agg(F.min("created_at").alias("active_from"))
         reopened = materialize(
-            self.table.read()
+            self.table.read([day for day in self.table.days() if day >= first_day])
             .join(earliest, "device_id")
             .where(micros_between("ended_at", "active_from") <= micros(SESSION_GAP))
             .drop("active_from")
@@ -67,10 +74,10 @@ class VisitConversionStream(MergingJob):
     key = ("user_id", "visit_id", "visited_at")
     dated_by = "visited_at"
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        super().__init__(spark, root)
-        schema = StructType.fromDDL("user_id string, id string, created_at timestamp")
-        self._purchases = DayTable(spark, f"{self.folder}/purchases", schema, "created_at")
+    @property
+    def _purchases(self) -> DayTable:
+        schema = StructType([EVENT[name] for name in ("user_id", "id", "created_at")])
+        return DayTable(self.spark, f"{self.folder}/purchases", schema, "created_at")
 
     def transform(self, web: DataFrame, app: DataFrame) -> DataFrame:
         columns = ("user_id", "id", "created_at", "event_type")

@@ -4,16 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.attribution import VISIT_COLUMNS, first_visits
 from footfall.operators.events import identified, latest_versions, split_loadable
-from footfall.operators.sequence import PLACE, link_changes
+from footfall.operators.sequence import LEAD_IN, PLACE, link_changes
 from footfall.operators.web import find_tagged_visits
 from footfall.schemas import ATTRIBUTION, DELIVERY, SET_ASIDE, TAGS
 from footfall.scratch import materialize
 from footfall.session import run_together
 from footfall.sources.tables import MonthTable, Table
+from footfall.streaming.day_index import DayIndex
 from footfall.streaming.job import BOTH_FEEDS, MergingJob
 
 
-class EventStream(MergingJob):
+class IndexedJob(MergingJob):
+    """A job whose table is filed by day but changed by the first column of its key."""
+
+    @property
+    def index(self) -> DayIndex:
+        return DayIndex(self.spark, f"{self.folder}/index", self.key[0])
+
+
+class EventStream(IndexedJob):
     """Keeps the latest version of every event."""
 
     name = "event"
@@ -28,11 +37,10 @@ class EventStream(MergingJob):
     def merge(self, arrivals: DataFrame, batch: str) -> None:
         loadable, set_aside = split_loadable(arrivals)
         quarantine = Table(self.spark, f"{self.folder}/set_aside/{batch}", SET_ASIDE)
-        days, _ = run_together(
-            self.spark,
-            lambda: self.table.days_touched(loadable, self.key),
-            lambda: quarantine.overwrite(set_aside),
+        run_together(
+            self.spark, lambda: self.index.add(loadable), lambda: quarantine.overwrite(set_aside)
         )
+        days = self.index.days_with(loadable)
         latest = latest_versions(self.table.read(days).unionByName(loadable))
         self.table.rewrite(latest, days, change=batch)
 
@@ -42,7 +50,7 @@ class EventStream(MergingJob):
         return reader.parquet(f"{self.folder}/set_aside")
 
 
-class FirstTouchStream(MergingJob):
+class FirstTouchStream(IndexedJob):
     """Keeps every user's earliest tagged visit. Its id is stored too, to settle later ties."""
 
     name = "attribution"
@@ -50,25 +58,30 @@ class FirstTouchStream(MergingJob):
     columns = ", ".join(
         ["user_id string, created_at timestamp, id string", *(f"{tag} string" for tag in TAGS)]
     )
-    key = ("user_id",)
+    key = ("user_id", "created_at")
     dated_by = "created_at"
     layout = MonthTable
 
     def transform(self, web: DataFrame) -> DataFrame:
         return find_tagged_visits(identified(web)).select(*VISIT_COLUMNS)
 
+    def reduce(self, arrivals: DataFrame) -> DataFrame:
+        return first_visits(arrivals)
+
     def merge(self, arrivals: DataFrame, batch: str) -> None:
-        visitors = arrivals.select("user_id").distinct()
-        stored = self.table.read().join(visitors, "user_id", "left_semi")
-        changed = first_visits(stored.unionByName(arrivals)).subtract(stored)
-        self.table.upsert(materialize(changed), self.key, change=batch)
+        nearby = self.table.read(self.index.days_with(arrivals))
+        stored = nearby.join(arrivals, "user_id", "left_semi")
+        changed = materialize(first_visits(stored.unionByName(arrivals)).subtract(stored))
+        self.index.add(changed)
+        outdated = nearby.join(changed, "user_id", "left_semi")
+        self.table.upsert(changed, self.key, retired=outdated, change=batch)
 
     def read(self) -> DataFrame:
         touches = self.table.read().withColumnRenamed("created_at", "visited_at")
         return touches.select(*ATTRIBUTION.names)
 
 
-class SequenceStream(MergingJob):
+class SequenceStream(IndexedJob):
     """Keeps previous and next links. A redelivered event changes nothing."""
 
     name = "event_sequence"
@@ -80,10 +93,15 @@ class SequenceStream(MergingJob):
     def transform(self, web: DataFrame, app: DataFrame) -> DataFrame:
         return identified(web.unionByName(app)).select(*PLACE)
 
+    def reduce(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals.distinct()
+
     def merge(self, arrivals: DataFrame, batch: str) -> None:
         same_days = self.table.read(self.table.days_of(arrivals))
-        unseen = materialize(arrivals.distinct().join(same_days, list(PLACE), "left_anti"))
-        new_links = materialize(link_changes(self.table.read(), unseen).where("change > 0"))
+        unseen = materialize(arrivals.join(same_days, list(PLACE), "left_anti"))
+        self.index.add(unseen)
+        known = self.table.read(self.index.days_around(unseen, lead_in=LEAD_IN))
+        new_links = materialize(link_changes(known, unseen).where("change > 0"))
         self.table.upsert(new_links, self.key, change=batch)
 
 

@@ -7,15 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.catalog import runnables
 from footfall.plain_sql import statement
+from footfall.session import BATCH_BYTES
 from footfall.sources.inputs import read_input
 from footfall.streaming.counts import AttributedActivityStream, CampaignWindowStream, MetricsStream
 from footfall.streaming.ingest import PageStream
 from footfall.streaming.job import read_arrivals
 from footfall.streaming.journeys import DeviceSessionStream, VisitConversionStream
 from footfall.streaming.warehouse import EventStream, FirstTouchStream, SequenceStream
-from tests.comparing import assert_same_rows, rows_of, run_sql
-from tests.made_up import at, web, write_input
+from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
+from tests.made_up import at, web, write_input, write_inputs
 
 JOBS = {
     "stream_event_upsert": EventStream,
@@ -34,11 +36,11 @@ def deliver(inbox: Path, data_dir: str, names, third: int) -> None:
     for name in names:
         rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
         random.Random(5).shuffle(rows)
-        write_input(inbox / name / f"{third}.parquet", name, rows[third::3])
+        write_input(inbox / f"{name}.parquet" / f"{third}.parquet", name, rows[third::3])
 
 
 def run(job, inbox: Path) -> None:
-    streams = (read_arrivals(job.spark, str(inbox / name), name) for name in job.inputs)
+    streams = (read_arrivals(job.spark, f"{inbox}/{name}.parquet", name) for name in job.inputs)
     job.start(*streams).awaitTermination()
 
 
@@ -71,12 +73,60 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, name, awkward, root, tmp_
     assert_same_rows(new_job().read(), run_sql(statement(name), awkward))
 
 
+@pytest.mark.parametrize("name", [*JOBS, "stream_ingest_pages"])
+def test_a_second_run_takes_in_what_has_arrived_since(spark, name, awkward, root, tmp_path):
+    query, inputs, inbox = runnables()[name], JOBS.get(name, PageStream).inputs, tmp_path / "inbox"
+    deliver(inbox, awkward, inputs, 0)
+    query(spark, str(inbox), root)
+    for third in (1, 2):
+        deliver(inbox, awkward, inputs, third)
+    resumed = query(spark, str(inbox), root)
+    assert_same_rows(resumed, run_sql(statement(name), awkward), json_by_value=name not in JOBS)
+
+
+def test_a_replaced_input_file_is_read_again_from_its_start(spark, root, tmp_path):
+    events = [web("a", "2021-05-01", "u"), web("b", "2021-05-02", "u")]
+    for count in (1, 2):
+        data_dir = write_inputs(tmp_path / "data", web_events=events[:count])
+        MetricsStream(spark, root).replay(data_dir)
+        counts = MetricsStream(spark, root).replay(data_dir)
+        assert rows_of(counts, "nb_web_events") == [(1,)] * count
+
+
+def test_batches_are_bounded_and_counts_keep_no_state(spark, awkward, root, tmp_path, configure):
+    configure(BATCH_BYTES.setting, 1)
+    job = CampaignWindowStream(spark, root)
+    for third in range(3):
+        deliver(tmp_path / "inbox", awkward, job.inputs, third)
+    job.replay(str(tmp_path / "inbox"))
+    assert job.table.has_applied("batch-2") and not Path(job.folder, "progress", "state").exists()
+
+
+@pytest.mark.parametrize(
+    "kind", [EventStream, FirstTouchStream, SequenceStream, DeviceSessionStream]
+)
+def test_a_batch_neither_reads_nor_writes_the_days_of_other_keys(spark, kind, root, tmp_path):
+    job, inbox = kind(spark, root), tmp_path / "inbox"
+
+    def take_in(number, *events):
+        for name in job.inputs:
+            write_input(inbox / f"{name}.parquet" / f"{number}.parquet", name, events)
+        run(job, inbox)
+
+    take_in(0, *(web(user, f"2021-{user}-01", user, "?utm_source=a") for user in ("03", "05")))
+    (march,) = {path for path in data_files(job.table.path) if "=2021-03" in str(path)}
+    # Damaged on purpose, so that reading it would fail.
+    march.write_text("not Parquet")
+    take_in(1, web("05", "2021-04-30", "05", "?utm_source=b", received_at=at("2021-05-09")))
+    assert march.read_text() == "not Parquet" and job.table.has_applied("batch-1")
+
+
 def test_a_late_event_bridges_two_sessions(spark, root, tmp_path):
     job, inbox = DeviceSessionStream(spark, root), tmp_path / "inbox"
     first, bridge, last = at("2021-05-01 23:40"), at("2021-05-02 00:10"), at("2021-05-02 00:40")
     for number, times in enumerate([(first, last), (bridge,)]):
         events = [web("e", time, None) for time in times]
-        write_input(inbox / "web_events" / f"{number}.parquet", "web_events", events)
+        write_input(inbox / "web_events.parquet" / f"{number}.parquet", "web_events", events)
         run(job, inbox)
         assert job.read().count() == 2 - number
     assert rows_of(job.read()) == [("device", first, last, 3, 3, 0)]
@@ -85,7 +135,8 @@ def test_a_late_event_bridges_two_sessions(spark, root, tmp_path):
 def test_deliveries_without_required_values_are_kept_aside(spark, root, tmp_path):
     job, inbox = EventStream(spark, root), tmp_path / "inbox"
     for name in job.inputs:
-        write_input(inbox / name / "0.parquet", name, [web(name, "2021-05-01", "u", uuid=None)])
+        incomplete = web(name, "2021-05-01", "u", uuid=None)
+        write_input(inbox / f"{name}.parquet" / "0.parquet", name, [incomplete])
     run(job, inbox)
     assert job.read().isEmpty()
     assert rows_of(job.read_set_aside(), "reason") == [("missing uuid",)] * 2
