@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 from types import UnionType
 from typing import Any, get_args, get_origin
@@ -29,7 +29,7 @@ def _option_settings(annotation: Any) -> dict[str, Any] | None:
         annotation = get_args(annotation)[0]
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction}
-    if get_origin(annotation) is Callable:
+    if get_origin(annotation) in (Callable, Mapping):
         return None
     if get_origin(annotation):
         return {"type": _FROM_TEXT[get_args(annotation)[0]], "nargs": "+"}
@@ -48,16 +48,32 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the result; by default it is shown")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             if settings := _option_settings(parameter.annotation):
-                flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(
-                    flag, default=parameter.default, help="default: %(default)s", **settings
-                )
+                hint = f"default: {parameter.default}"
+                if _is_run_time(parameter):
+                    hint = f"required with --root; in a trial run: {parameter.default}"
+                flag = _flag(parameter.name)
+                command.add_argument(flag, default=argparse.SUPPRESS, help=hint, **settings)
     return parser
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
+def _is_run_time(parameter: inspect.Parameter) -> bool:
+    """Whether a parameter defaults to days of the sample data, which a real run must not use."""
+    defaults = parameter.default if isinstance(parameter.default, tuple) else [parameter.default]
+    return any(isinstance(default, date) for default in defaults)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    arguments = vars(parser.parse_args(argv))
     function, output = arguments.pop("function"), arguments.pop("output")
+    times = filter(_is_run_time, inspect.signature(function).parameters.values())
+    missing = [_flag(time.name) for time in times if time.name not in arguments]
+    if missing and arguments.get("root"):
+        parser.error(f"a run with --root also needs {' and '.join(missing)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
     spark = build_session()

@@ -1,6 +1,6 @@
 """Crediting users and purchases to tagged web visits.
 
-`visits` are always web rows with the six tag columns, at least one of them filled.
+`visits` are always web rows with a column per tag, at least one of them filled.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from footfall.operators.events import identified
 from footfall.operators.groups import first_per_key
 from footfall.operators.skew import lookup
 from footfall.operators.temporal import as_of_join, with_sums_in_range
-from footfall.schemas import ATTRIBUTION, TAGS
+from footfall.schemas import TAGS
 from footfall.scratch import materialize
 
 VISIT_COLUMNS = ("user_id", "created_at", "id", *TAGS)
@@ -23,20 +23,20 @@ LOOKBACK = timedelta(days=7)
 LOGIN_WINDOW = timedelta(days=30)
 
 
-def visit_order() -> list[ColumnOrName]:
+def visit_order(tags: Sequence[str] = TAGS) -> list[ColumnOrName]:
     """Which of two visits is the earlier: by time, then id, then tags, with nulls last."""
-    return ["created_at", *nulls_last("id", *TAGS)]
+    return ["created_at", *nulls_last("id", *tags)]
 
 
-def first_visits(visits: DataFrame) -> DataFrame:
+def first_visits(visits: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     """Each identified user's earliest visit. All tags come from that one row."""
-    return first_per_key(identified(visits).select(*VISIT_COLUMNS), ["user_id"], visit_order())
+    candidates = identified(visits).select("user_id", "created_at", "id", *tags)
+    return first_per_key(candidates, ["user_id"], visit_order(tags))
 
 
-def first_touches(visits: DataFrame) -> DataFrame:
+def first_touches(visits: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
     """`first_visits` as rows of the attribution table."""
-    touches = first_visits(visits).withColumnRenamed("created_at", "visited_at")
-    return touches.select(*ATTRIBUTION.names)
+    return first_visits(visits, tags).withColumnRenamed("created_at", "visited_at").drop("id")
 
 
 def not_yet_attributed(touches: DataFrame, history: DataFrame) -> DataFrame:

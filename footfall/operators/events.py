@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from footfall.functions.columns import ColumnOrName, nulls_last
+from footfall.functions.columns import ColumnOrName, nulls_last, quoted
 from footfall.functions.events import channel, has_type
 from footfall.functions.times import latest_first, utc_date
 from footfall.operators.groups import first_per_key
@@ -19,9 +19,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = {field.name: field.dataType for field in rows.schema}
 
     def cell(field: StructField) -> ColumnOrName:
+        name = quoted(field.name)
         if present.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in present else F.lit(field.metadata.get("default"))
+            return name
+        value = F.col(name) if field.name in present else F.lit(field.metadata.get("default"))
         return value.cast(field.dataType).alias(field.name)
 
     return rows.select(*map(cell, schema))

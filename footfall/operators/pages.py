@@ -4,7 +4,7 @@ A walk is the series of requests for one source, feed and day. What was fetched
 responses, requests that were answered twice and pages that no cursor leads to.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -41,7 +41,7 @@ def with_body(pages: DataFrame) -> DataFrame:
     """Add `records` and `offset`. A page is unusable if its `records` is null."""
     body = unpack_object("body", PAGE_BODY).alias("_elements", "offset")
     # A string that merely spells a record must not pass for one. Few pages can hold such a string.
-    may_spell_record = F.col("body").contains("fields\\")
+    may_spell_record = F.col("body").contains("fields\\") | F.col("body").contains("createdTime\\")
     requoted = F.when(may_spell_record, quote_strings("_elements", "body", "records"))
     records = evaluated_once(F.coalesce(requoted, "_elements").alias("records"))
     return use_all_cores(pages).select("*", body).select(*pages.columns, records, "offset")
@@ -53,7 +53,11 @@ def walked_pages(pages: DataFrame) -> DataFrame:
     Of several usable answers to one request the latest counts. `is_last` marks a page that hands
     out no further cursor; a walk that broke off has none. Bodies never enter a shuffle here.
     """
-    answers = (
+    return _walk(_answers(pages).drop("records"))
+
+
+def _answers(pages: DataFrame) -> DataFrame:
+    return (
         with_body(pages)
         .where("records IS NOT NULL")
         .selectExpr(
@@ -62,8 +66,12 @@ def walked_pages(pages: DataFrame) -> DataFrame:
             "request_offset AS cursor",
             "nullif(offset, '') AS next_cursor",
             "size(records) AS record_count",
+            "records",
         )
     )
+
+
+def _walk(answers: DataFrame) -> DataFrame:
     latest = first_per_key(answers, [*WALK, "cursor"], [F.bitwise_not("page_id")])
     walked = follow_chains(latest, WALK).selectExpr(
         "page_id", *WALK, "int(step) AS page_no", "record_count", "next_cursor"
@@ -88,6 +96,20 @@ def page_records(pages: DataFrame) -> DataFrame:
     )
 
 
-def walked_records(pages: DataFrame, walked: DataFrame) -> DataFrame:
-    """The `page_records` of the pages that `walked_pages` chose."""
-    return page_records(pages.join(walked, "page_id", "left_semi"))
+def read_walks(
+    pages: DataFrame, convert: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
+    """The `walked_pages`, and their `page_records` after `convert`, from one parse of each body.
+
+    `convert` must keep the columns that it is given, except perhaps `record`. The few pages that
+    turn out not to be walked are taken out afterwards.
+    """
+    answers = _answers(pages)
+    page = answers.drop("records").columns
+    exploded = answers.select(*page, F.posexplode_outer("records").alias("index", "record"))
+    converted = materialize(convert(exploded.selectExpr(*page, "index + 1 AS record_no", "record")))
+    usable = converted.where("coalesce(record_no, 1) = 1").select(*page)
+    walked = _walk(usable)
+    strays = usable.select("page_id").join(walked, "page_id", "left_anti")
+    records = converted.where("record_no IS NOT NULL").join(strays, "page_id", "left_anti")
+    return walked, records.drop("source_id", "cursor", "next_cursor", "record_count")

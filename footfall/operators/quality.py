@@ -12,7 +12,7 @@ from footfall.functions.times import on_days, utc_date
 from footfall.operators.events import conform
 from footfall.operators.groups import union_all
 from footfall.operators.pages import WALK
-from footfall.schemas import API_FEEDS, EVENT, EVENT_COLUMNS, FEED_COLUMNS
+from footfall.schemas import EVENT, FEED_COLUMNS, REQUIRED_FIELDS
 from footfall.session import literal_rows
 
 
@@ -21,21 +21,24 @@ class DataQualityError(Exception):
 
 
 def fetched_batch_report(
-    pages: DataFrame, walked: DataFrame, records: DataFrame, days: Collection[date]
+    pages: DataFrame,
+    walked: DataFrame,
+    records: DataFrame,
+    days: Collection[date],
+    fields: Mapping[str, Collection[str]] = REQUIRED_FIELDS,
 ) -> DataFrame:
-    """Per feed and day: are there records, were all required fields sent, did every walk end?
+    """Per feed and day: are there records, were all its `fields` sent, did every walk end?
 
     `walked` are the `walked_pages` of `pages`, and `records` their records `with_event_fields`.
     A feed without any page on one of `days` is reported too.
     """
     batch = ["feed", "fetch_day"]
-    expected = literal_rows(
-        pages.sparkSession, product(API_FEEDS.values(), days), "feed string, fetch_day date"
-    )
+    spark = pages.sparkSession
+    expected = literal_rows(spark, product(fields, days), "feed string, fetch_day date")
     required = F.coalesce(
         *(
-            F.when(F.col("feed") == name, F.lit(sorted(FEED_COLUMNS[feed])))
-            for feed, name in API_FEEDS.items()
+            F.when(F.col("feed") == feed, F.lit(sorted(names)).cast("array<string>"))
+            for feed, names in fields.items()
         )
     )
     evidence = union_all(
@@ -44,15 +47,18 @@ def fetched_batch_report(
         walked.select(*batch, "is_last"),
         records.select(*batch, "record_no", "sent"),
     )
-    was_sent = (f"if(bool_or(sent.{name}), '{name}', NULL)" for name in EVENT_COLUMNS)
+    was_sent = (
+        F.when(F.bool_or(F.array_contains("sent", name)), name)
+        for name in sorted(set().union(*fields.values()))
+    )
     return (
         evidence.groupBy(*batch)
         .agg(
             F.count("record_no").alias("record_count"),
-            F.expr(f"array({', '.join(was_sent)}) AS sent"),
+            F.array(*was_sent).alias("sent"),
             F.expr("count(DISTINCT source_id) - count_if(is_last) AS broken_walks"),
         )
-        .where(F.col("feed").isin(*API_FEEDS.values()))
+        .where(F.col("feed").isin(*fields))
         .select(
             *batch,
             "record_count",

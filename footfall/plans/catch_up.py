@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.operators.groups import first_per_key
+from footfall.operators.groups import first_per_key, union_all
+from footfall.plans.loads import reattribute_from
 from footfall.plans.refresh import Progress, log_progress, run_days
 from footfall.schedule import FIRST_PENDING_DAY, LAST_PENDING_DAY, day_range
 from footfall.session import literal_rows
 from footfall.sources.inputs import read_pages
+from footfall.sources.landing import Landing
 from footfall.sources.tables import Table
 from footfall.sources.warehouse import Warehouse
 
@@ -54,13 +56,15 @@ def catch_up(
     days_per_step: int = 7,
     retry_refused: bool = False,
     progress: Progress = log_progress,
+    repair_later_days: bool = True,
 ) -> DataFrame:
     """Run the daily job for those of `days` that have not finished, and return the run log.
 
     Days are marked unfinished before their first write and done after their last, so a stop
     anywhere leaves them to be redone. The days of a step share one scan of the pages and one
-    rebuild of event_sequence; the result does not depend on `days_per_step`. A refused day that is
-    retried after later ones have run can attribute a user twice; a backfill from it repairs that.
+    rebuild of event_sequence; the result does not depend on `days_per_step`. The daily job looks
+    only at earlier days, so `repair_later_days` also attributes again the users whom later days
+    were credited with, as is needed when a refused day is retried.
     """
     warehouse = Warehouse.create(pages.sparkSession, root)
     run_log = RunLog(pages.sparkSession, root)
@@ -69,12 +73,24 @@ def catch_up(
     for step in batched(pending, days_per_step):
         run_log.record(dict.fromkeys(step, UNFINISHED), {})
         refused = run_days(pages, warehouse, step, progress)
+        if repair_later_days and (loaded := set(step) - refused.keys()):
+            _repair_attribution(warehouse, min(loaded))
         run_log.record({day: REFUSED if day in refused else DONE for day in step}, refused)
         for day, reason in refused.items():
             log.error("%s is refused: %s", day, reason)
     return run_log.read()
 
 
+def _repair_attribution(warehouse: Warehouse, first_day: date) -> None:
+    """Days that the daily job loaded give their visits. On other days the stored rows stand in."""
+    landing = Landing(warehouse.spark, warehouse.root)
+    loaded = [day for day in landing.parsed_web.days() if day >= first_day]
+    others = {day for day in warehouse.attribution.days() if day >= first_day}.difference(loaded)
+    stored = warehouse.attribution.read(others).withColumnRenamed("visited_at", "created_at")
+    visits = union_all(landing.visits(loaded, warehouse.tags), stored)
+    reattribute_from(warehouse, visits, first_day)
+
+
 def refresh_tables(
     spark: SparkSession,
     data_dir: str,
@@ -122,6 +138,6 @@ def catch_up_after_stop(
     pages, days = read_pages(spark, data_dir), day_range(first_day, last_day)
     with suppress(PlannedStop):
         stop = stop_after(warehouse.event.name, stop_day)
-        catch_up(pages, warehouse.root, days, days_per_step=1, progress=stop)
-    catch_up(pages, warehouse.root, days)
+        catch_up(pages, warehouse.root, days, 1, progress=stop, repair_later_days=False)
+    catch_up(pages, warehouse.root, days, repair_later_days=False)
     return warehouse.snapshot()

@@ -5,12 +5,12 @@ from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import slug
 from footfall.functions.times import utc_date
-from footfall.operators.pages import select_pages, walked_pages, walked_records, with_completeness
+from footfall.operators.pages import read_walks, select_pages, walked_pages, with_completeness
 from footfall.operators.quality import fetched_batch_report, refused_days
 from footfall.operators.records import convert_records, with_event_fields
 from footfall.schemas import API_FEEDS, EVENT_COLUMNS, FEED_PAGE
@@ -38,16 +38,16 @@ def land_pages(
     days: Collection[date],
     feeds: Collection[str] | None = None,
     allow_empty: bool = False,
+    fail_on_rejects: bool = False,
 ) -> dict[date, str]:
     """Replace the batches of some days and feeds, with their rejected records and checks.
 
     Returns the `refused_days`, which must not be loaded. Their batches are landed all the same, so
-    that someone can look at them.
+    that someone can look at them. With `fail_on_rejects`, one rejected record refuses its day.
     """
     pages = select_pages(pages, feeds, days)
     with temporary_scratch(landing.spark):
-        walked = walked_pages(pages)
-        records = materialize(convert_records(walked_records(pages, walked)))
+        walked, records = read_walks(pages, convert_records)
         outputs = {
             landing.batches: records.where("reason IS NULL"),
             landing.rejects: records.where("reason IS NOT NULL"),
@@ -58,6 +58,9 @@ def land_pages(
             *(partial(_replace, table, rows, days, feeds) for table, rows in outputs.items()),
         )
     refused = refused_days(landing.checks.read(days), allow_empty)
+    if fail_on_rejects:
+        for day, count in landing.rejects.read(days).groupBy("fetch_day").count().collect():
+            refused.setdefault(day, f"{count} rejected record(s)")
     for day, reason in refused.items():
         log.warning("The batches of %s are incomplete: %s", day, reason)
     return refused
@@ -73,11 +76,15 @@ def _replace(
         table.replace_splits(filed, days, [feed_folder(feed) for feed in feeds])
 
 
-def landed_rows(landing: Landing, days: Collection[date]) -> DataFrame:
-    """The landed events of some days, each labelled with its `batch`: `20210612/web_events`."""
+def batch_name() -> Column:
+    """The name of the batch that an event is filed in, such as `20210612/web_events`."""
     day = F.date_format(utc_date(), "yyyyMMdd")
-    batch = F.concat(day, F.lit("/"), F.coalesce(FEED_FOLDER, F.lit("")))
-    return landing.batches.read(days).select(batch.alias("batch"), *EVENT_COLUMNS)
+    return F.concat(day, F.lit("/"), F.coalesce(FEED_FOLDER, F.lit("")))
+
+
+def landed_rows(landing: Landing, days: Collection[date]) -> DataFrame:
+    """The landed events of some days, each labelled with its `batch`."""
+    return landing.batches.read(days).select(batch_name().alias("batch"), *EVENT_COLUMNS)
 
 
 def extract_feeds(
@@ -128,9 +135,9 @@ def ingest_rejects(spark: SparkSession, data_dir: str, root: str | None = None)
     pages, landing = read_pages(spark, data_dir), Landing.create(spark, root)
     days = fetch_days(pages)
     with temporary_scratch(spark):
-        records = convert_records(walked_records(pages, walked_pages(pages)))
+        _, records = read_walks(pages, convert_records)
         _replace(landing.rejects, records.where("reason IS NOT NULL"), days, feeds=None)
-    return landing.rejects.read(days).drop("record", FEED_FOLDER)
+    return landing.rejects.read(days).drop("record", "recovered", FEED_FOLDER)
 
 
 def check_fetched_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +147,5 @@ def check_fetched_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     `require_fetched_day` turns the report into a gate.
     """
     pages = read_pages(spark, data_dir)
-    walked = walked_pages(pages)
-    records = with_event_fields(walked_records(pages, walked))
+    walked, records = read_walks(pages, lambda rows: with_event_fields(rows, ()).drop("record"))
     return fetched_batch_report(pages, walked, records, fetch_days(pages))

@@ -16,7 +16,6 @@ from footfall.operators.events import count_by_day, split_loadable
 from footfall.operators.sequence import link_events
 from footfall.operators.web import find_tagged_visits
 from footfall.schedule import FIRST_LANDED_DAY, LAST_LANDED_DAY, RELOAD_DAY, day_range
-from footfall.scratch import materialize, temporary_scratch
 from footfall.session import run_together
 from footfall.sources.inputs import read_events, read_web
 from footfall.sources.warehouse import Warehouse
@@ -51,18 +50,16 @@ def attribute_new_users(warehouse: Warehouse, visits: DataFrame, days: Collectio
     """
     table = warehouse.attribution
     history = table.read([day for day in table.days() if day < max(days) and day not in days])
-    touches = first_touches(visits.where(on_days("created_at", days)))
+    touches = first_touches(visits.where(on_days("created_at", days)), warehouse.tags)
     table.replace_days(not_yet_attributed(touches, history), days)
 
 
 def reattribute_from(warehouse: Warehouse, visits: DataFrame, first_day: date) -> None:
     """Redo the attribution table from `first_day` onwards, clearing the days that end empty."""
     table = warehouse.attribution
-    touches = first_touches(visits.where(F.col("created_at") >= midnight(first_day)))
-    with temporary_scratch(warehouse.spark):
-        new_users = materialize(not_yet_attributed(touches, table.read_before(first_day)))
-        stored_days = {day for day in table.days() if day >= first_day}
-        table.replace_days(new_users, stored_days.union(table.days_of(new_users)))
+    later = visits.where(F.col("created_at") >= midnight(first_day))
+    touches = first_touches(later, warehouse.tags)
+    table.replace_from(not_yet_attributed(touches, table.read_before(first_day)), first_day)
 
 
 def load_event_day(
@@ -106,5 +103,6 @@ def first_touch_attribution(
     """
     warehouse = Warehouse.create(spark, root)
     warehouse.import_stored(data_dir, warehouse.attribution)
-    attribute_new_users(warehouse, find_tagged_visits(read_web(spark, data_dir)), [day])
+    visits = find_tagged_visits(read_web(spark, data_dir), tags=warehouse.tags)
+    attribute_new_users(warehouse, visits, [day])
     return warehouse.attribution.read()

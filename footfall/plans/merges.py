@@ -14,7 +14,6 @@ from footfall.operators.skew import lookup
 from footfall.operators.web import find_tagged_visits
 from footfall.plans.loads import rebuild_sequence
 from footfall.schedule import LAST_SEQUENCE_REBUILD
-from footfall.schemas import TAGS
 from footfall.scratch import materialize
 from footfall.session import run_together
 from footfall.sources.inputs import read_events, read_web
@@ -51,7 +50,7 @@ def merge_attribution(warehouse: Warehouse, touches: DataFrame) -> DataFrame:
     winners = first_per_key(
         stored.unionByName(touches.withColumn("is_new", F.lit(True))),
         ["user_id"],
-        ["visited_at", "is_new", *nulls_last(*TAGS)],
+        ["visited_at", "is_new", *nulls_last(*warehouse.tags)],
         stored_rows=F.expr("count_if(NOT is_new)"),
     )
     action = "CASE WHEN stored_rows = 0 THEN 'inserted' WHEN is_new THEN 'replaced' ELSE 'kept' END"
@@ -77,8 +76,8 @@ def attribution_upsert(spark: SparkSession, data_dir: str, root: str | None = No
     """Repair the attribution table after days were run out of order, and return it."""
     warehouse = Warehouse.create(spark, root)
     warehouse.import_stored(data_dir, warehouse.attribution)
-    touches = first_touches(find_tagged_visits(read_web(spark, data_dir)))
-    actions = merge_attribution(warehouse, touches)
+    visits = find_tagged_visits(read_web(spark, data_dir), tags=warehouse.tags)
+    actions = merge_attribution(warehouse, first_touches(visits, warehouse.tags))
     return warehouse.attribution.read().join(actions, "user_id")
 
 
@@ -90,8 +89,8 @@ def event_sequence_late_patch(
 ) -> DataFrame:
     """Patch event_sequence with the events received since it was built, and list the changes.
 
-    The table is first written as it stood at `rebuilt_at`. An altered link shows as one row with
-    a negative `change` and one with a positive one.
+    The table is first written as it stood at `rebuilt_at`; then only the buckets of users with new
+    events are rewritten. An altered link gives one negative `change` and one positive one.
     """
     warehouse = Warehouse.create(spark, root)
     events, was_known = read_events(spark, data_dir), F.col("received_at") < rebuilt_at
@@ -102,5 +101,6 @@ def event_sequence_late_patch(
         lambda: rebuild_sequence(warehouse, known),
     )
     table = warehouse.event_sequence
-    table.rewrite(apply_link_changes(table.read(), changes))
+    buckets = table.buckets_of(changes)
+    table.rewrite(apply_link_changes(table.read(buckets), changes), buckets)
     return changes.select(*table.schema.names, "change")

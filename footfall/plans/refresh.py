@@ -16,7 +16,7 @@ from footfall.operators.quality import (
     landed_batch_report,
     refused_days,
 )
-from footfall.operators.web import find_tagged_visits, only_tagged, parse_web
+from footfall.operators.web import find_tagged_visits, parse_web
 from footfall.plans.ingest import land_pages
 from footfall.plans.loads import (
     attribute_new_users,
@@ -54,6 +54,7 @@ def run_days(
     days: Collection[date],
     progress: Progress = log_progress,
     allow_empty: bool = False,
+    fail_on_rejects: bool = False,
 ) -> dict[date, str]:
     """Take some days from their API pages into all four tables.
 
@@ -62,7 +63,8 @@ def run_days(
     """
     spark = warehouse.spark
     landing = Landing.create(spark, warehouse.root)
-    refused = land_pages(pages, landing, days, list(API_FEEDS.values()), allow_empty)
+    feeds = list(API_FEEDS.values())
+    refused = land_pages(pages, landing, days, feeds, allow_empty, fail_on_rejects)
     days = sorted(set(days) - set(refused))
     if not days:
         return refused
@@ -83,7 +85,7 @@ def run_days(
         progress(warehouse.event_metrics.name, days)
 
     def attribute() -> None:
-        attribute_new_users(warehouse, only_tagged(landing.parsed_web.read(days)), days)
+        attribute_new_users(warehouse, landing.visits(days, warehouse.tags), days)
         progress(warehouse.attribution.name, days)
 
     run_together(spark, link, count, attribute)
@@ -97,29 +99,36 @@ def daily_refresh(
     day: date = FIRST_PENDING_DAY,
     allow_empty: bool = False,
     fail_if_refused: bool = False,
+    fail_on_rejects: bool = False,
 ) -> DataFrame:
     """Run the nightly job for one day, from API pages to all four tables, and return their rows.
 
     If the day is refused, the reasons are logged and stay in the landing area's checks table;
     `fail_if_refused` also raises, for a scheduler to see. `allow_empty` lets a quiet feed pass.
+    With `fail_on_rejects`, a single unreadable record refuses the day, and a refusal raises.
     """
     warehouse = Warehouse.create(spark, root)
     warehouse.import_stored(data_dir)
-    if refused := run_days(read_pages(spark, data_dir), warehouse, [day], allow_empty=allow_empty):
+    pages = read_pages(spark, data_dir)
+    if refused := run_days(pages, warehouse, [day], log_progress, allow_empty, fail_on_rejects):
         log.error("%s is refused and no table has changed: %s", day, refused[day])
-        if fail_if_refused:
+        if fail_if_refused or fail_on_rejects:
             raise DataQualityError(f"{day} is refused: {refused[day]}")
     return warehouse.snapshot()
 
 
 def backfill(
-    warehouse: Warehouse, feeds: Mapping[str, DataFrame], first_day: date, last_day: date
+    warehouse: Warehouse,
+    feeds: Mapping[str, DataFrame],
+    visits: DataFrame,
+    first_day: date,
+    last_day: date,
 ) -> list[date]:
     """Reload a range of past days from each feed's landed rows, and return the days skipped.
 
     A day on which a feed is empty keeps its events and counts. Attribution is redone from
     `first_day` onwards, because a visit found in the range can precede the one that a later day
-    was credited with.
+    was credited with. So `visits` must hold those of all later days too.
     """
     report = landed_batch_report(feeds, day_range(first_day, last_day))
     verdicts = dict(report.select("date", "day_ok").collect())
@@ -133,7 +142,6 @@ def backfill(
             lambda: refresh_metrics(warehouse, warehouse.event.read(days), days),
         )
 
-    visits = find_tagged_visits(feeds[WEB])
     run_together(warehouse.spark, reload, lambda: reattribute_from(warehouse, visits, first_day))
     return sorted(verdicts.keys() - days)
 
@@ -152,24 +160,33 @@ def backfill_refresh(
     """
     warehouse = Warehouse.create(spark, root)
     warehouse.import_stored(data_dir)
-    feeds = with_nightly_batches(
-        read_feeds_as_found(spark, data_dir), Landing.create(spark, warehouse.root)
-    )
-    for day in backfill(warehouse, feeds, first_day, last_day):
+    feeds, visits = with_nightly_batches(read_feeds_as_found(spark, data_dir), warehouse)
+    for day in backfill(warehouse, feeds, visits, first_day, last_day):
         log.warning("Skipping %s: a feed has no rows or lacks a required column", day)
     return warehouse.snapshot()
 
 
-def with_nightly_batches(feeds: Mapping[str, DataFrame], landing: Landing) -> dict[str, DataFrame]:
-    """Each feed's rows, with the landing area's batches for the days that passed their check."""
-    landed_days = landing.checks.days()
-    if not landed_days:
-        return dict(feeds)
-    days = set(landed_days) - refused_days(landing.checks.read()).keys()
-    return {
-        feed: union_all(rows.where(~on_days("created_at", days)), landing.feed(feed, days))
+def with_nightly_batches(
+    feeds: Mapping[str, DataFrame], warehouse: Warehouse
+) -> tuple[Mapping[str, DataFrame], DataFrame]:
+    """Each feed's rows and the tagged visits, with what the nightly job landed laid over them.
+
+    A day's batches count if they passed their check. Its visits also count if the day was loaded
+    all the same, as with a quiet feed, which its parsed web batch is the record of.
+    """
+    landing = Landing.create(warehouse.spark, warehouse.root)
+    landed = set(landing.checks.days())
+    if not landed:
+        return feeds, find_tagged_visits(feeds[WEB], tags=warehouse.tags)
+    passed = landed - refused_days(landing.checks.read()).keys()
+    excused = (landed - passed).intersection(landing.parsed_web.days())
+    feeds = {
+        feed: union_all(rows.where(~on_days("created_at", passed)), landing.feed(feed, passed))
         for feed, rows in feeds.items()
     }
+    web = feeds[WEB].where(~on_days("created_at", excused))
+    visits = find_tagged_visits(web, tags=warehouse.tags)
+    return feeds, union_all(visits, landing.visits(excused, warehouse.tags))
 
 
 def warehouse_initial_load(
@@ -181,14 +198,14 @@ def warehouse_initial_load(
     """
     warehouse = Warehouse.create(spark, root)
     loadable, set_aside = split_loadable(read_events(spark, data_dir))
-    visits = find_tagged_visits(read_web(spark, data_dir))
+    visits = find_tagged_visits(read_web(spark, data_dir), tags=warehouse.tags)
     run_together(
         spark,
         lambda: warehouse.event.overwrite(loadable),
         lambda: warehouse.set_aside.overwrite(set_aside),
         lambda: rebuild_sequence(warehouse, loadable),
         lambda: warehouse.event_metrics.overwrite(count_by_day(loadable)),
-        lambda: warehouse.attribution.overwrite(first_touches(visits)),
+        lambda: warehouse.attribution.overwrite(first_touches(visits, warehouse.tags)),
     )
     warehouse.register(database)
     return union_all(

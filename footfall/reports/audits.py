@@ -10,7 +10,7 @@ from footfall.functions.times import between_days, is_midnight, utc_date
 from footfall.operators.events import count_by_day, latest_versions
 from footfall.operators.groups import union_all
 from footfall.operators.quality import constraint_report, landed_batch_report
-from footfall.operators.skew import use_all_cores
+from footfall.operators.skew import lookup, use_all_cores
 from footfall.operators.web import find_tagged_visits
 from footfall.schedule import FIRST_LANDED_DAY, LAST_LANDED_DAY, day_range
 from footfall.schemas import (
@@ -93,8 +93,14 @@ def channel_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce redelivered and corrected events to the last received version of each id."""
-    return latest_versions(read_events(spark, data_dir))
+    """Reduce redelivered and corrected events to the last received version of each id.
+
+    Nearly all ids occur once, so the repeated ones are found first and only their rows compared.
+    """
+    events = read_events(spark, data_dir).drop("feed")
+    repeated = materialize(events.groupBy("id").count().where("count > 1").select("id"))
+    single = lookup(events, repeated, ["id"], "left_anti").selectExpr("*", "1L AS copies")
+    return single.unionByName(latest_versions(lookup(events, repeated, ["id"], "left_semi")))
 
 
 def compare_ids(landed: DataFrame, stored: DataFrame) -> DataFrame:

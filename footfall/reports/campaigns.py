@@ -28,6 +28,13 @@ def _whole_number(member: str) -> Column:
     return F.when(F.col(member).rlike(r"^-?[0-9]{1,12}\z"), F.col(member).try_cast("long"))
 
 
+def purchase_amounts(events: DataFrame) -> DataFrame:
+    """The `user_id`, `created_at` and amount in `cents` of each purchase that has a user."""
+    amount = unpack_members(payload(), {"cents": "amount_cents"})
+    purchases = user_purchases(events).select("user_id", "created_at", amount)
+    return purchases.withColumn("cents", _whole_number("cents"))
+
+
 def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count newly attributed users per day and campaign, with daily shares and running totals."""
     campaign = ["utm_source", "utm_medium", "utm_campaign"]
@@ -47,11 +54,8 @@ def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_conversion(spark: SparkSession, data_dir: str, days: int = 14) -> DataFrame:
     """Show what each campaign's users did in their first two weeks: purchases, revenue, app use."""
     touches = materialize(first_touch_history(spark, data_dir))
-    purchases = (
-        user_purchases(read_events(spark, data_dir))
-        .select("user_id", "created_at", unpack_members(payload(), {"cents": "amount_cents"}))
-        .withColumns({"is_purchase": F.lit(True), "cents": _whole_number("cents")})
-    )
+    amounts = purchase_amounts(read_events(spark, data_dir))
+    purchases = amounts.withColumn("is_purchase", F.lit(True))
     app_uses = identified(read_app(spark, data_dir)).selectExpr(
         "user_id", "created_at", "false AS is_purchase"
     )

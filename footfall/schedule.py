@@ -1,4 +1,7 @@
-"""The days that jobs and reports cover when the caller names none."""
+"""The days of the sample data, which trial runs cover when the caller names none.
+
+The command line does not fall back on them once it is given a storage root.
+"""
 
 from calendar import monthrange
 from collections.abc import Iterable
@@ -23,6 +26,9 @@ LAST_BACKFILL_DAY = date(2021, 5, 21)
 # When event_sequence was last rebuilt in full.
 LAST_SEQUENCE_REBUILD = datetime(2021, 6, 10, 2, tzinfo=UTC)
 
+# When the unattended nightly runs started; one night was missed.
+NIGHTLY_STARTS = tuple(datetime(2021, 6, day, 2, tzinfo=UTC) for day in (8, 9, 11))
+
 # Models learn from what happened before these days and are judged on what follows.
 MODEL_CUTOFF_DAY = date(2021, 5, 29)
 FIRST_FORECAST_DAY = date(2021, 6, 5)

@@ -1,5 +1,7 @@
 """Names and declared types of the inputs and the warehouse tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DateType,
     IntegerType,
@@ -21,6 +23,7 @@ FEED_COLUMNS = {
     APP: (*_COMMON_COLUMNS, "device_type", "platform"),
     WEB: (*_COMMON_COLUMNS, "user_email", "metadata"),
 }
+REQUIRED_FIELDS = {API_FEEDS[feed]: names for feed, names in FEED_COLUMNS.items()}
 
 APP_ONLY_COLUMNS = ("device_type", "platform", "event_properties")
 
@@ -64,13 +67,13 @@ EVENT_METRICS = StructType(
     [StructField("date", DateType(), False), *count_fields("nb_app_events", "nb_web_events")]
 )
 
-ATTRIBUTION = StructType(
-    [
-        StructField("user_id", StringType(), False),
-        StructField("visited_at", TimestampType(), False),
-        *text_fields(*TAGS),
-    ]
-)
+
+def attribution_schema(tags: Sequence[str]) -> StructType:
+    visited_at = StructField("visited_at", TimestampType(), False)
+    return StructType([*text_fields("user_id", nullable=False), visited_at, *text_fields(*tags)])
+
+
+ATTRIBUTION = attribution_schema(TAGS)
 
 # One delivery of an event by a feed. The same event can be delivered several times.
 DELIVERY = StructType([*EVENT, StructField("received_at", TimestampType(), False)])
@@ -99,3 +102,12 @@ STORED_METRICS = StructType(
         StructField("nb_web_events", IntegerType(), False),
     ]
 )
+
+# A request to remove a user from the warehouse.
+ERASURE_REQUEST = StructType(
+    [
+        StructField("request_id", LongType(), False),
+        StructField("user_id", StringType()),
+        StructField("requested_at", TimestampType(), False),
+    ]
+)

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.schemas import APP, ATTRIBUTION, DELIVERY, EVENT, FEED_PAGE, STORED_METRICS, WEB
+from footfall.schemas import (
+    APP,
+    ATTRIBUTION,
+    DELIVERY,
+    ERASURE_REQUEST,
+    EVENT,
+    FEED_PAGE,
+    STORED_METRICS,
+    WEB,
+)
 from footfall.sources.files import Files
 
 INPUT_SCHEMAS = {
@@ -13,6 +22,7 @@ INPUT_SCHEMAS = {
     "stored_events": EVENT,
     "stored_attribution": ATTRIBUTION,
     "stored_metrics": STORED_METRICS,
+    "erasure_requests": ERASURE_REQUEST,
 }
 
 

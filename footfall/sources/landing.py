@@ -1,13 +1,14 @@
 """The landing area under a storage root: what the feeds sent, by day and feed."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.columns import OUTSIDE_SLUG
-from footfall.operators.web import PARSED_MEMBERS, member_column
+from footfall.operators.web import PARSED_MEMBERS, member_column, only_tagged, with_tags
 from footfall.schemas import API_FEEDS, EVENT, TAGS, text_fields
 from footfall.scratch import storage_root
 from footfall.sources.tables import Days, DayTable
@@ -16,7 +17,7 @@ FEED_FOLDER = "feed_slug"
 
 REJECTED_RECORD = """
     page_id bigint, record_no int, feed string, fetch_day date,
-    id string, created_at_text string, reason string, record string
+    id string, created_at_text string, reason string, record string, recovered boolean
 """
 BATCH_CHECK = """
     feed string, fetch_day date, record_count bigint,
@@ -58,3 +59,10 @@ class Landing:
         """The landed events of the `app` or the `web` feed on some days."""
         is_own = F.col(FEED_FOLDER) == feed_folder(API_FEEDS[feed])
         return self.batches.read(days).where(is_own).drop(FEED_FOLDER)
+
+    def visits(self, days: Days, tags: Sequence[str] = TAGS) -> DataFrame:
+        """The parsed web rows of some days that have one of `tags`."""
+        parsed = self.parsed_web.read(days)
+        if unparsed := [tag for tag in tags if tag not in TAGS]:
+            parsed = with_tags(parsed, unparsed)
+        return only_tagged(parsed, tags)

@@ -1,20 +1,28 @@
 """The four warehouse tables under a storage root."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from footfall.operators.groups import union_all
-from footfall.schemas import ATTRIBUTION, EVENT, EVENT_METRICS, EVENT_SEQUENCE, SET_ASIDE, TAGS
+from footfall.schemas import (
+    EVENT,
+    EVENT_METRICS,
+    EVENT_SEQUENCE,
+    SET_ASIDE,
+    TAGS,
+    attribution_schema,
+)
 from footfall.scratch import storage_root
 from footfall.session import run_together
 from footfall.sources.files import Files
 from footfall.sources.inputs import has_input, read_input
-from footfall.sources.tables import DayTable, MonthTable, PartitionedTable, Table
+from footfall.sources.tables import BucketTable, DayTable, MonthTable, PartitionedTable, Table
 
 # The input that holds an earlier warehouse's export of each table.
 STORED_INPUTS = {
@@ -33,7 +41,6 @@ SNAPSHOT_COLUMNS = (
     "next_id",
     *EVENT_METRICS.names,
     "visited_at",
-    *TAGS,
 )
 
 
@@ -41,19 +48,40 @@ class Warehouse:
     """The tables that the jobs maintain, and the events they had to set aside.
 
     Folders match each table's size: one per day for events, one per month for newly attributed
-    users, and a single one for the daily counts.
+    users, one per bucket of users for their links, and a single one for the daily counts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
         self.event = DayTable(spark, f"{root}/event", EVENT, "created_at")
-        self.event_sequence = Table(spark, f"{root}/event_sequence", EVENT_SEQUENCE)
+        self.event_sequence = BucketTable(
+            spark, f"{root}/event_sequence", EVENT_SEQUENCE, "user_id"
+        )
         self.event_metrics = Table(spark, f"{root}/event_metrics", EVENT_METRICS, "date")
-        self.attribution = MonthTable(spark, f"{root}/attribution", ATTRIBUTION, "visited_at")
-        self.tables = (self.event, self.event_sequence, self.event_metrics, self.attribution)
         self.set_aside = DayTable(
             spark, f"{root}/set_aside/loads", SET_ASIDE, "created_at", is_thin=True
         )
+        self.archive = DayTable(spark, f"{root}/event_archive", EVENT, "created_at")
+        self._files, self._tag_lists = Files(spark, root), f"{root}/attribution.tags"
+        self.tags: Sequence[str] = TAGS
+        if count := self._count_tag_lists():
+            self.tags = json.loads(self._files.read_text(f"{self._tag_lists}/{count}"))
+
+    @property
+    def attribution(self) -> MonthTable:
+        """The first touches, with a column for each of the warehouse's `tags`."""
+        schema = attribution_schema(self.tags)
+        return MonthTable(self.spark, f"{self.root}/attribution", schema, "visited_at")
+
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return self.event, self.event_sequence, self.event_metrics, self.attribution
+
+    def adopt_tags(self, tags: Sequence[str]) -> None:
+        """Have this and all later jobs attribute users by another list of campaign tags."""
+        self.tags = list(tags)
+        path = f"{self._tag_lists}/{self._count_tag_lists() + 1}"
+        self._files.create_text(path, json.dumps(self.tags))
 
     @classmethod
     def create(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -69,7 +97,13 @@ class Warehouse:
 
     def set_aside_by(self, merge: str) -> Table:
         """What one named merge set aside. Merges do not replace days, so each keeps its own."""
-        return Table(self.spark, f"{self.root}/set_aside/merges/{merge}", SET_ASIDE)
+        return Table(self.spark, f"{self.root}/set_aside/merges/{merge}", SET_ASIDE, "created_at")
+
+    def side_tables(self) -> list[Table]:
+        """The tables of events that are not in the event table: archived and set-aside ones."""
+        names = self._files.names_in(f"{self.root}/set_aside/merges")
+        merges = dict.fromkeys(name.removesuffix(".changes") for name in names)
+        return [self.archive, self.set_aside, *map(self.set_aside_by, merges)]
 
     def import_stored(self, data_dir: str, *tables: Table) -> None:
         """Start tables, by default all, from an earlier warehouse's exports in a data folder.
@@ -91,13 +125,13 @@ class Warehouse:
         Returns the name of the database, which is a fresh one unless given.
         """
         database = database or f"footfall_{uuid4().hex}"
-        root = Files(self.spark, self.root).absolute(self.root)
+        root = self._files.absolute(self.root)
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/catalog'")
         for table in self.tables:
             name = f"`{database}`.{table.name}"
             has_folders = isinstance(table, PartitionedTable)
-            columns = ", ".join(_column_definitions(table))
-            layout = f"PARTITIONED BY ({table.period} date)" if has_folders else ""
+            columns = ", ".join(_column_definitions(table.schema))
+            layout = f"PARTITIONED BY ({_typed_name(table.folder)})" if has_folders else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} "
                 f"LOCATION '{root}/{table.name}'"
@@ -110,20 +144,30 @@ class Warehouse:
     def snapshot(self) -> DataFrame:
         """Every row of the four tables in one frame, with nulls for columns its table lacks."""
         parts = (table.read().withColumn("table_name", F.lit(table.name)) for table in self.tables)
-        return union_all(*parts).select(*SNAPSHOT_COLUMNS)
+        return union_all(*parts).select(*SNAPSHOT_COLUMNS, *self.tags)
+
+    def _count_tag_lists(self) -> int:
+        return sum(map(str.isdigit, self._files.names_in(self._tag_lists)))
 
     def _declare_columns(self) -> None:
         """Record the tables' types with the warehouse, and refuse one that was typed otherwise."""
-        declared = {table.name: list(_column_definitions(table)) for table in self.tables}
-        files, path = Files(self.spark, self.root), f"{self.root}/tables.json"
+        schemas = {table.name: table.schema for table in self.tables}
+        # A change of tags is recorded apart, by `adopt_tags`.
+        schemas[self.attribution.name] = attribution_schema(TAGS)
+        declared = {name: list(_column_definitions(schema)) for name, schema in schemas.items()}
+        files, path = self._files, f"{self.root}/tables.json"
         if not files.exists(path):
             files.create_text(path, json.dumps(declared, indent=2))
         elif json.loads(files.read_text(path)) != declared:
             raise ValueError(f"the tables in {path} have other columns than this version writes")
 
 
-def _column_definitions(table: Table) -> Iterator[str]:
-    for field in table.schema:
+def _typed_name(field: StructField) -> str:
+    return f"`{field.name}` {field.dataType.simpleString()}"
+
+
+def _column_definitions(schema: StructType) -> Iterator[str]:
+    for field in schema:
         not_null = "" if field.nullable else " NOT NULL"
         default = f" DEFAULT {field.metadata['default']}" if "default" in field.metadata else ""
-        yield f"`{field.name}` {field.dataType.simpleString()}{not_null}{default}"
+        yield f"{_typed_name(field)}{not_null}{default}"

@@ -12,7 +12,7 @@ from footfall.functions.times import parse_instant
 from footfall.operators.pages import page_records
 from footfall.operators.records import record_fields, with_event_fields
 from footfall.plans.ingest import fetch_days, land_pages
-from footfall.schemas import API_FEEDS, EVENT_COLUMNS, FEED_COLUMNS, JSON_COLUMNS
+from footfall.schemas import API_FEEDS, APP, EVENT_COLUMNS, JSON_COLUMNS, REQUIRED_FIELDS
 from footfall.session import literal_rows
 from footfall.sources.inputs import read_pages
 from footfall.sources.landing import FEED_FOLDER, Landing
@@ -75,23 +75,28 @@ def partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per feed, day and required column, the records that send that column at all."""
-    required = literal_rows(
+    """Check, per feed, day and required column, that some record sends that column at all.
+
+    A batch without records fails for every column. The app feed must also send `event_type`.
+    """
+    pages, cell = read_pages(spark, data_dir), ["feed", "fetch_day", "column_name"]
+    required = [(feed, name) for feed, names in REQUIRED_FIELDS.items() for name in names]
+    required.append((API_FEEDS[APP], "event_type"))
+    expected = literal_rows(
         spark,
-        [(API_FEEDS[feed], name) for feed, names in FEED_COLUMNS.items() for name in names],
-        "feed string, column_name string",
+        [(feed, day, name) for day in fetch_days(pages) for feed, name in required],
+        "feed string, fetch_day date, column_name string",
     )
-    return (
-        with_event_fields(page_records(read_pages(spark, data_dir)))
+    counts = (
+        with_event_fields(page_records(pages), ())
         .groupBy("feed", "fetch_day")
         .agg(
             F.count("*").alias("record_count"),
-            *(F.count_if(f"sent.{name}").alias(name) for name in EVENT_COLUMNS),
+            *(F.count_if(F.array_contains("sent", name)).alias(name) for name in EVENT_COLUMNS),
         )
         .unpivot(["feed", "fetch_day", "record_count"], None, "column_name", "sent_count")
-        .join(required, ["feed", "column_name"], "left_semi")
-        .select("feed", "fetch_day", "column_name", "record_count", "sent_count")
     )
+    return expected.join(counts, cell, "left").fillna(0).selectExpr("*", "sent_count > 0 AS passed")
 
 
 def ingest_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -21,12 +21,14 @@ from footfall.sources.tables import DayTable
 from footfall.sources.warehouse import Warehouse
 
 
-def _file_batches(spark: SparkSession, data_dir: str, root: str | None) -> DayTable:
+def _file_batches(
+    spark: SparkSession, data_dir: str, root: str | None, day: date | None = None
+) -> DayTable:
     batches = Landing.create(spark, root).batches
     web, app = (feed_folder(API_FEEDS[feed]) for feed in (WEB, APP))
     events = read_events(spark, data_dir)
     filed = events.withColumn(FEED_FOLDER, F.when(from_feed(WEB), web).otherwise(app))
-    batches.replace_days(filed, batches.days_of(events))
+    batches.replace_days(filed, [day] if day else batches.days_of(events))
     return batches
 
 
@@ -40,8 +42,8 @@ def land_parquet(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def scan_day(
     spark: SparkSession, data_dir: str, root: str | None = None, day: date = RELOAD_DAY
 ) -> DataFrame:
-    """File both feeds in the landing area, and read one day back without touching the others."""
-    return _file_batches(spark, data_dir, root).read([day])
+    """File one day of both feeds in the landing area, and read it back. No other is touched."""
+    return _file_batches(spark, data_dir, root, day).read([day])
 
 
 def create_tables(

@@ -1,6 +1,7 @@
 from datetime import date
 
 import pyarrow.parquet as pq
+import pytest
 
 from footfall import __main__ as command_line
 from tests.comparing import rows_of
@@ -10,11 +11,20 @@ from tests.made_up import app, web, write_inputs
 def test_options_follow_the_function_parameters():
     parser = command_line.build_parser()
     scan = parser.parse_args(["paged_scan", "data", "--days", "2021-06-12", "2021-06-14"])
-    assert scan.days == [date(2021, 6, 12), date(2021, 6, 14)] and scan.feeds is None
+    assert scan.days == [date(2021, 6, 12), date(2021, 6, 14)] and "feeds" not in scan
     assert not parser.parse_args(["day_window", "data", "--no-include-midnight"]).include_midnight
     assert "daily_refresh" in parser.format_help()
 
 
+@pytest.mark.parametrize(
+    "name, flag", [("daily_refresh", "--day"), ("incremental_refresh", "--starts")]
+)
+def test_a_real_run_must_name_its_days(name, flag, root, capsys):
+    with pytest.raises(SystemExit):
+        command_line.main([name, "data", "--root", root])
+    assert f"also needs {flag}" in capsys.readouterr().err
+
+
 def test_a_job_runs_and_writes_its_result(spark, root, tmp_path, monkeypatch):
     monkeypatch.setattr(command_line, "build_session", lambda: spark)
     data_dir = write_inputs(

@@ -7,7 +7,7 @@ import pytest
 
 from footfall.operators.quality import DataQualityError
 from footfall.plain_sql import statement
-from footfall.plans.catch_up import PlannedStop, catch_up, stop_after
+from footfall.plans.catch_up import PlannedStop, catch_up, refresh_tables, stop_after
 from footfall.plans.ingest import ingest_feeds, paged_scan
 from footfall.plans.loads import first_touch_attribution
 from footfall.plans.merges import attribution_upsert, event_sequence_late_patch, event_upsert
@@ -16,9 +16,12 @@ from footfall.schemas import APP, FEED_PAGE, WEB
 from footfall.session import literal_rows
 from footfall.sources.inputs import read_pages
 from footfall.sources.landing import Landing
+from footfall.sources.tables import BucketTable
 from footfall.sources.warehouse import Warehouse
 from footfall.steps.events import day_window
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from footfall.steps.records import check_columns
+from footfall.steps.storage import scan_day
+from tests.comparing import assert_same_rows, data_files, rows_of, run_sql
 from tests.made_up import app, at, page, record, web, write_input, write_inputs
 
 FIRST, SECOND, THIRD = date(2021, 7, 1), date(2021, 7, 2), date(2021, 7, 3)
@@ -138,6 +141,50 @@ def test_a_backfill_reads_what_the_nightly_job_landed(spark, data_dir, root, tmp
     assert_both_days_loaded(spark, root)
 
 
+def test_a_backfill_keeps_the_users_of_a_day_with_a_quiet_feed(spark, data_dir, root):
+    daily_refresh(spark, data_dir, root, THIRD, allow_empty=True)
+    backfill_refresh(spark, data_dir, root, FIRST, SECOND)
+    *earlier, latest = rows_of(Warehouse(spark, root).attribution.read())
+    assert earlier == TOUCHES and latest[:2] == ("u9", at("2021-07-03 09:00"))
+
+
+def test_an_earlier_day_after_a_later_one_leaves_each_user_once(spark, data_dir, root):
+    for day in (SECOND, FIRST):
+        refresh_tables(spark, data_dir, root, day, day)
+    assert_both_days_loaded(spark, root)
+
+
+def test_a_rejected_record_can_stop_its_day(spark, data_dir, root):
+    with pytest.raises(DataQualityError, match="2 rejected record"):
+        daily_refresh(spark, data_dir, root, FIRST, fail_on_rejects=True)
+    assert Warehouse(spark, root).snapshot().isEmpty()
+
+
+def test_an_empty_batch_fails_the_check_of_every_column(spark, data_dir):
+    failed = rows_of(check_columns(spark, data_dir).where("NOT passed"))
+    assert len(failed) == 9 and ("App events", THIRD, "event_type", 0, 0, False) in failed
+
+
+def test_scanning_a_day_lands_no_other(spark, data_dir, root):
+    assert scan_day(spark, data_dir, root, SECOND).count() == 5
+    assert Landing(spark, root).batches.days() == [SECOND]
+
+
+def test_a_patch_rewrites_only_the_buckets_of_its_users(spark, root, tmp_path, monkeypatch):
+    events = [web(f"e{n}", "2021-06-01", f"u{n}") for n in range(50)]
+    data_dir = write_inputs(tmp_path, web_events=[*events, web("late", "2021-06-11", "u1")])
+    rewrite, changed = BucketTable.rewrite, set()
+
+    def watched(table, *arguments):
+        before = data_files(table.path)
+        rewrite(table, *arguments)
+        changed.update(path.parent for path in before ^ data_files(table.path))
+
+    monkeypatch.setattr(BucketTable, "rewrite", watched)
+    event_sequence_late_patch(spark, data_dir, root)
+    assert len(changed) == 1
+
+
 def test_an_upsert_repairs_users_attributed_twice(spark, data_dir, root):
     first_touch_attribution(spark, data_dir, root, SECOND)
     table = first_touch_attribution(spark, data_dir, root, FIRST)
