@@ -113,6 +113,8 @@ ODD_JSON = (
     *(None, "", "null", "[]", "{}", "7", '"text"', "{oops", '{"page_search": "?utm_source=cut'),
     '{"page_search": "?utm_source=tail"} and more',
     '{"page_search": "?utm_source=bracket"}]',
+    '{"page_search": "?utm_source=splice"}],"z":[1',
+    '{"page_search": ["?a=1&utm_source=array&b=2"]}',
     "{'page_search': '?utm_source=quotes'}",
     '[{"page_search": "?utm_source=list"}]',
     '{"page_path": "/bad\\u12", "page_search": "?utm_source=escape"}',
@@ -162,6 +164,10 @@ class AwkwardInputs:
                 {"metric_date": day, "nb_app_events": 1, "nb_web_events": n}
                 for n, day in enumerate([*_DAYS, *_DAYS[::3], date(2021, 5, 12), date(2021, 6, 15)])
             ],
+            erasure_requests=[
+                {"request_id": n, "user_id": user, "requested_at": at("2021-05-01")}
+                for n, user in enumerate(["copier", "7", "7", "", None, "unknown", "\U0001f33b"])
+            ],
         )
 
     def _pick(self, *options):
@@ -194,6 +200,7 @@ class AwkwardInputs:
             path = self._pick("/", "/", "", f"/{number % 12}", f"/{user}", None)
             members = {"page_path": path, "page_search": self._pick(*QUERY_STRINGS)}
             members["referrer"] = _REFERRERS[number % len(_REFERRERS)]
+            members["variant_b"] = (True, False, "true", None, False)[number % 5]
             cells["metadata"] = self._mostly(json.dumps(members | sale), *ODD_JSON)
             cells["user_email"] = self._pick(None, "", "a@example.com", "B@example.com")
             return web(event_id, self._instant(day), user, **cells)
@@ -246,6 +253,7 @@ class AwkwardInputs:
             {name.title(): value for name, value in fields.items()},
         )
         usual = {"fields": self._pick(fields, fields, fields, *odd_fields)}
+        usual["createdTime"] = self._pick(f"{day}T23:00:00-02:00", f"{day} 12:00:00", "soon", None)
         return self._mostly(usual, {}, {"fields": {}}, {"fields": [1]}, None, 3, json.dumps(usual))
 
     def _walk(self, source: int, feed: str, day: date) -> list[dict]:

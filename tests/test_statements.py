@@ -8,7 +8,14 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import write_inputs
 
 STATED = {name: query for name, query in runnables().items() if has_statement(name)}
-REWRITING_JSON = ("ingest_feeds", "stream_ingest_pages", "normalize_json", "flatten_event_json")
+REWRITING_JSON = (
+    "configured_ingest",
+    "flatten_event_json",
+    "ingest_feeds",
+    "normalize_json",
+    "replay_rejects",
+    "stream_ingest_pages",
+)
 
 
 def check(spark, name, data_dir):
@@ -39,6 +46,15 @@ def test_long_walks_are_scanned_like_short_ones(spark, awkward, long_walks):
         "check_constraints",
         "identity_graph",
         "stream_first_touch",
+        "stream_device_sessions",
+        "erase_users",
+        "incremental_refresh",
+        "configured_ingest",
+        "replay_rejects",
+        "archive_old_events",
+        "compact_events",
+        "device_user_history",
+        "experiment_readout",
     ],
 )
 def test_on_empty_inputs(spark, name, tmp_path):
