@@ -58,14 +58,20 @@ def long_walks(configure) -> None:
     configure(CHAIN_LINKS_PER_TASK.setting, 6)
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def supplied() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def supplied_large() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
