@@ -5,7 +5,9 @@ ids. Placing needs only lengths, so the ids are moved by the last step alone.
 """
 
 import os
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from math import ceil
 from pathlib import Path
 
@@ -19,12 +21,14 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from footfall.llm.bins import best_fit, improve
 from footfall.llm.columns import spare_name, utf8
-from footfall.llm.word_cache import ID_LISTS, WordCache, slices
+from footfall.llm.word_cache import ID_LISTS, WordCache, flat_bytes, slices, word_breaks
 from footfall.operators.skew import partitions_for
 from footfall.scratch import materialize
 
 _ID_BYTES = 4
-_UNCACHED_BYTES_AT_ONCE = 256 << 10
+# How much the tokenizer is given at once, of new words or else of whole texts.
+_WORDS_PER_CALL = 64
+_UNCACHED_BYTES = 256 << 10
 
 
 def cut_into_pieces(
@@ -46,7 +50,7 @@ def cut_into_pieces(
                 yield _pieces(batch["doc_id"][done : done + len(ids)], ids, capacity, end_id)
                 done += len(ids)
 
-    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
@@ -103,21 +107,33 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], Iterator[pa.ListArray
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: pa.Array) -> pa.ListArray:
-        decoded = [text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False)]
+    def encode(texts: Iterable[bytes]) -> pa.ListArray:
+        decoded = [text.decode() for text in texts]
         encodings = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
+    def encode_words(words: pa.BinaryArray) -> pa.ListArray:
+        """A call per word is slow, so words are run together and their ids parted by length."""
+        data, bounds = flat_bytes(words)
+        is_cut = ~word_breaks(data)[bounds]
+        is_cut[::_WORDS_PER_CALL] = True
+        ids = encode(data[start:end].tobytes() for start, end in pairwise(bounds[is_cut])).values
+        token_starts = np.cumulative_sum(token_bytes[ids.to_numpy()], include_initial=True)
+        return pa.ListArray.from_arrays(token_starts.searchsorted(bounds), ids)
+
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     if (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(re.fullmatch("[!-~]+", t.content) and not (t.lstrip or t.rstrip) for t in added)
     ):
-        return WordCache(encode).encode
-    return lambda texts: map(encode, slices(texts, _UNCACHED_BYTES_AT_ONCE))
+        # A byte-level token is spelled with one character for each of its bytes.
+        spellings = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
+        token_bytes = np.fromiter(map(len, spellings), int)
+        return WordCache(encode_words).encode
+    return lambda texts: (encode(some.to_pylist()) for some in slices(texts, _UNCACHED_BYTES))
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:

@@ -16,7 +16,7 @@ _CACHE_BYTES = 32 << 20
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
     """Consecutive slices that exceed `max_bytes` by at most their last value."""
-    sizes = pc.binary_length(values).to_numpy()
+    sizes = pc.binary_length(values).fill_null(0).to_numpy()
     starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // max_bytes, prepend=-1))
     return (values[start:end] for start, end in pairwise([*starts, len(values)]))
 
@@ -62,17 +62,23 @@ class WordCache:
         return ids.take(places)
 
 
-def _split_words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut before each space that follows a visible character; also say where each text starts.
+def word_breaks(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes and their end, whether a space follows a visible character.
 
     Only characters that cannot be white space in any sense count: printable ASCII, and those of
     two bytes from U+00C0 on.
     """
-    data, bounds = flat_bytes(texts)
     spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
     last, lead = data[spaces - 1], data[spaces - 2]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead < 0xE0)
+    is_break = np.zeros(len(data) + 1, bool)
+    is_break[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead < 0xE0)
+    return is_break
+
+
+def _split_words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The texts cut at every word break, and the number of each text's first word."""
+    data, bounds = flat_bytes(texts)
+    is_cut = word_breaks(data)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
