@@ -43,13 +43,8 @@ def document_pieces(
 ) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     vocabulary = unigram.Vocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    docs = read_table(spark, data_dir, "documents")
-    return docs.withColumn("ids", unigram.encode("text", vocabulary)).select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        unigram.decode("ids", vocabulary).eqNullSafe(F.col("text")).alias("round_trips"),
-    )
+    encoded = unigram.encode_and_verify(read_table(spark, data_dir, "documents"), vocabulary)
+    return encoded.withColumn("n_tokens", F.array_size("ids").cast("long"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

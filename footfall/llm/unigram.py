@@ -13,18 +13,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from footfall.functions.columns import ColumnOrName
 from footfall.llm.trie import DoubleArrayTrie
-from footfall.llm.word_cache import ID_LISTS, WordCache, flat_bytes
+from footfall.llm.word_cache import WordCache, flat_bytes, slices
 
 SPACE_MARKER = "\u2581"
 # How far a character without a piece scores below the rarest piece, and what stands for a bad id.
 _UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " \u2047 ".encode()
+_TEXT_BYTES_AT_ONCE = 3 << 20
 _ROWS_DECODED_AT_ONCE = 256
 
 
@@ -85,13 +86,11 @@ def encode(text: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """
 
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        cache = WordCache(lambda words: _best_paths(words, vocabulary))
+        cache = _word_cache(vocabulary)
         for texts in batches:
-            ids = pa.concat_arrays([pa.array([], ID_LISTS), *cache.encode(texts.fill_null(b""))])
-            yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+            yield from _encode_texts(texts, cache)
 
-    spaced = F.concat(F.when(F.octet_length(text) > 0, " ").otherwise(""), text)
-    return F.arrow_udf(encode_batches, "array<int>")(spaced.cast("binary"))
+    return F.arrow_udf(encode_batches, "array<int>")(text)
 
 
 def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
@@ -102,15 +101,50 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     """
 
     def decode_batch(lists: pa.Array) -> pa.Array:
-        texts = []
-        for first in range(0, len(lists), _ROWS_DECODED_AT_ONCE):
-            joined = _join_surfaces(lists[first : first + _ROWS_DECODED_AT_ONCE], vocabulary)
-            texts += [text and text.removeprefix(b" ").decode(errors="replace") for text in joined]
-        return pa.array(texts, pa.string())
+        return _decode_lists(lists, vocabulary)
 
     return F.arrow_udf(decode_batch, "string")(ids)
 
 
+def encode_and_verify(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The `doc_id` and `ids` of each row, and whether they decode to its `text` (`round_trips`).
+
+    This equals `encode` followed by `decode`, but needs one Python worker instead of two, which
+    holds the ids of only a few megabytes of text at a time.
+    """
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cache = _word_cache(vocabulary)
+        for batch in batches:
+            for ids in _encode_texts(batch["text"], cache):
+                rows, batch = batch[: len(ids)], batch[len(ids) :]
+                is_same = pc.equal(_decode_lists(ids, vocabulary), rows["text"]).fill_null(True)
+                yield pa.record_batch([rows[0], ids, is_same], ["doc_id", "ids", "round_trips"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(both_ways, "doc_id long, ids array<int>, round_trips boolean")
+
+
+def _word_cache(vocabulary: Vocabulary) -> WordCache:
+    return WordCache(lambda words: _best_paths(words, vocabulary))
+
+
+def _encode_texts(texts: pa.StringArray, cache: WordCache) -> Iterator[pa.ListArray]:
+    for some in slices(texts, _TEXT_BYTES_AT_ONCE):
+        raw = some.cast(pa.binary()).fill_null(b"")
+        spaced = pc.if_else(pc.equal(raw, b""), raw, pc.binary_join_element_wise(b"", raw, b" "))
+        ids = pa.concat_arrays(list(cache.encode(spaced)))
+        yield pa.ListArray.from_arrays(ids.offsets, ids.values, mask=some.is_null())
+
+
+def _decode_lists(lists: pa.ListArray, vocabulary: Vocabulary) -> pa.StringArray:
+    texts = []
+    for first in range(0, len(lists), _ROWS_DECODED_AT_ONCE):
+        joined = _join_surfaces(lists[first : first + _ROWS_DECODED_AT_ONCE], vocabulary)
+        texts += [text and text.removeprefix(b" ").decode(errors="replace") for text in joined]
+    return pa.array(texts, pa.string())
+
+
 def _join_surfaces(lists: pa.ListArray, vocabulary: Vocabulary) -> list[bytes | None]:
     ids = lists.flatten().fill_null(-1).to_numpy()
     is_listed = (ids >= 0) & (ids < len(vocabulary.surfaces))
