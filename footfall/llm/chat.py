@@ -106,7 +106,8 @@ def format_chats(turns: DataFrame, part_turns: int = 1000) -> DataFrame:
 
     Returns `conv_id`, `part`, `text`, `n_escaped` and `loss_spans`, the ranges of code points
     that hold the assistant's texts. A conversation of more than `part_turns` turns is spread over
-    tasks and comes in parts, numbered from 0, whose texts add up to the whole.
+    tasks and comes in parts, numbered from 0, whose texts add up to the whole. Only a part that
+    `is_full` can be followed by another.
 
     Rows are ordered by turn with nulls last, then by role and text; repeated rows all stay. A
     null role or text is empty, and the rows without a conversation id make one conversation.
@@ -123,6 +124,7 @@ def format_chats(turns: DataFrame, part_turns: int = 1000) -> DataFrame:
         with_running_sums(rows, ["conv_id"], order, place="one")
         .groupBy("conv_id", F.expr(f"(place - 1) div {part_turns} AS part"))
         .agg(F.sort_array(F.collect_list(F.struct("place", *Turn._fields))).alias("turns"))
+        .withColumn("is_full", F.size("turns") == part_turns)
     )
 
     def render_rows(listed: list[dict]) -> dict:
@@ -150,8 +152,9 @@ def read_back(chats: DataFrame) -> DataFrame:
 def chat_digests(chats: DataFrame) -> DataFrame:
     """Sizes and SHA-256 digests of what each formatted conversation reads back as.
 
-    They let a copy of a training set be checked against its source. Parts are parsed wherever
-    they lie; only the hashing is sequential, and it holds one batch of parts at a time.
+    They let a copy of a training set be checked against its source. Parts are parsed and hashed
+    where they lie. Only the texts of a conversation with several parts are shuffled, since one
+    hash has to run through them in order, a batch at a time.
     """
     schema = StructType.fromDDL(_DIGESTS)
     arrow_schema = to_arrow_schema(schema)
@@ -165,15 +168,18 @@ def chat_digests(chats: DataFrame) -> DataFrame:
     def listed(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
-    parts = read_back(chats).select(
+    listing = F.array_join(F.transform("turns", listed), "")
+    recovered = read_back(chats).withColumn("listing", listing)
+    parts = recovered.selectExpr(
         "conv_id",
         "part",
+        "size(turns) AS n_turns",
+        "sha2(listing, 256) AS turns_sha256",
+        "length(loss_text) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "length(text) AS formatted_chars",
         "n_escaped",
-        "loss_text",
-        F.array_join(F.transform("turns", listed), "").alias("listing"),
-        F.size("turns").alias("n_turns"),
-        F.length("loss_text").alias("loss_chars"),
-        F.length("text").alias("formatted_chars"),
+        "if(part > 0 OR is_full, struct(listing, loss_text), NULL) AS texts",
     )
     in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(digest, schema)
@@ -183,8 +189,10 @@ def _digest_parts(conv_id: int | None, parts: Iterator[dict]) -> dict:
     totals = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_escaped"), 0)
     turns, loss = sha256(), sha256()
     for part in parts:
-        turns.update(part["listing"].encode())
-        loss.update(part["loss_text"].encode())
+        if part["texts"] is None:
+            return part
+        turns.update(part["texts"]["listing"].encode())
+        loss.update(part["texts"]["loss_text"].encode())
         for name in totals:
             totals[name] += part[name]
     digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
