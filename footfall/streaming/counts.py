@@ -41,7 +41,7 @@ class CampaignWindowStream(CountingJob):
     inputs = ("web_events",)
     columns = """window_start timestamp, window_end timestamp, utm_source string,
                  events bigint, anonymous_events bigint"""
-    key = ("window_start", "utm_source")
+    key = ("window_start", "window_end", "utm_source")
     dated_by = "window_start"
     layout = MonthTable
 

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the arrival order, and when a batch is delivered twice."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -77,6 +78,7 @@ def test_shuffled_arrivals_and_a_repeated_batch(spark, name, awkward, root, tmp_
 def test_a_second_run_takes_in_what_has_arrived_since(spark, name, awkward, root, tmp_path):
     query, inputs, inbox = runnables()[name], JOBS.get(name, PageStream).inputs, tmp_path / "inbox"
     deliver(inbox, awkward, inputs, 0)
+    shutil.copy(Path(awkward, "stored_attribution.parquet"), inbox)
     query(spark, str(inbox), root)
     for third in (1, 2):
         deliver(inbox, awkward, inputs, third)
