@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
+import atexit
 import logging
 import tempfile
 from collections.abc import Iterator
@@ -20,14 +21,19 @@ _temporary: ContextVar[list[WorkFolder] | None] = ContextVar("temporary", defaul
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset, and then gets one that lasts as long as the process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder shared by the cluster")
-        folder = tempfile.mkdtemp(prefix="footfall-")
+        own = tempfile.TemporaryDirectory(prefix="footfall-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        folder = own.name
     if not in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
