@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from footfall.functions.columns import ColumnOrName
+from footfall.functions.columns import ColumnOrName, as_column
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def or_empty(text: ColumnOrName) -> Column:
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce(as_column(text).cast("string"), F.lit(""))
 
 
 def utf8(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ found, scored and replaced within their own row, so texts are never shuffled.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import let
@@ -99,30 +99,20 @@ def find_secrets(docs: DataFrame, model: SecretModel, path: str | None = None) -
     """
 
     def findings(values: Column, gaps: Column, scores: Column) -> Column:
-        def describe(value: Column, place: Column) -> Column:
+        def describe(end: Column, place: Column) -> Column:
+            value, score = values[place], scores[place]
             return F.struct(
-                F.length(gaps[place]).alias("gap"),
+                (end - F.length(value)).alias("start"),
                 F.length(value).alias("length"),
                 F.left(value, F.least(F.lit(4), F.length(value) / 5).cast("int")).alias("preview"),
-                scores[place].alias("score"),
+                score.alias("score"),
+                (score >= model.threshold).alias("is_secret"),
             )
 
-        return F.transform(values, describe)
+        strides = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
+        return F.transform(let(strides, _running_totals), describe)
 
-    rows = docs.select(
-        "doc_id",
-        F.monotonically_increasing_id().alias("row"),
-        _scan(model, path, findings).alias("found"),
-    )
-    so_far = Window.partitionBy("doc_id", "row").orderBy("pos")
-    return rows.select("doc_id", "row", F.posexplode("found")).select(
-        "doc_id",
-        (F.sum(F.expr("col.gap + col.length")).over(so_far) - F.col("col.length")).alias("start"),
-        "col.length",
-        "col.preview",
-        "col.score",
-        (F.col("col.score") >= model.threshold).alias("is_secret"),
-    )
+    return docs.select("doc_id", F.inline(_scan(model, path, findings)))
 
 
 def redact_secrets(
@@ -169,6 +159,19 @@ def _scan(
     return let(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0), split)
 
 
+def _running_totals(numbers: Column) -> Column:
+    """The prefix sums of an array that is not empty, by adding ever more distant elements."""
+
+    def add_earlier(totals: Column, level: Column) -> Column:
+        reach = F.pow(F.lit(2), level).cast("int")
+        return F.transform(
+            totals, lambda total, place: F.coalesce(total + F.get(totals, place - reach), total)
+        )
+
+    levels = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers))))
+    return F.aggregate(levels, numbers, add_earlier)
+
+
 def _features(
     value: Column, before: Column, after: Column, path: Column, dictionary: Sequence[str]
 ) -> Column:
