@@ -9,13 +9,15 @@ fate, and a null anywhere but in `text` is passed on.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.llm.packing import pack_pieces
 from footfall.llm.quality import with_quality
-from footfall.llm.queries import packing_manifest, read_table
+from footfall.llm.queries import checksummed_pieces, read_table
 from footfall.llm.secret_examples import starter_findings
 from footfall.llm.secret_scan import SecretModel, redact_secrets
 from footfall.llm.simhash import drop_near_duplicates
 from footfall.llm.substrings import remove_repeats
-from footfall.scratch import materialize
+from footfall.scratch import shared_folder, temporary_scratch
+from footfall.sources.files import WorkFolder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +43,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and say where each piece of them lies in the training sequences."""
-    return packing_manifest(docs)
+    """Tokenize the documents into pieces, each with its ids and its place in a sequence."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -55,10 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` of a data folder through all stages."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Take the `documents` of a data folder through all stages. Only the last result is kept."""
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = WorkFolder(spark, f"{shared_folder(spark)}/footfall/corpus/{name}")
+        with temporary_scratch(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder.path)
+        if previous:
+            previous.discard()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
     return docs
 
 

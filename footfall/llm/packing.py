@@ -1,7 +1,7 @@
 """Packing tokenized documents into as few training sequences as possible.
 
 `cut_into_pieces` tokenizes, `pack_pieces` places the pieces and `assemble_sequences` joins their
-ids. Placing needs only lengths, so the ids are moved by the last step alone.
+ids. The search for places sees only lengths.
 """
 
 import os
@@ -15,14 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from footfall.llm.bins import best_fit, improve
 from footfall.llm.columns import spare_name, utf8
 from footfall.llm.word_cache import ID_LISTS, WordCache, flat_bytes, slices, word_breaks
-from footfall.operators.skew import partitions_for
 from footfall.scratch import materialize
 
 _ID_BYTES = 4
@@ -57,31 +55,28 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, pool_pieces: int = 25_000) -> DataFrame:
     """Give every row a `sequence_id` and its `offset` there, judging by its `length` alone.
 
-    Rows are dealt into pools of about `pool_pieces`, so that each has the same mix of lengths,
-    and each pool is packed by one task, which holds all columns of its rows. Repeated rows are
-    separate pieces. A null length counts as 0, and one beyond `capacity` is an error.
+    Lengths are dealt into pools of about `pool_pieces`, so that each has the same mix, and each
+    pool is packed by one task. The other columns are joined to their places afterwards. Repeated
+    rows are separate pieces. A null length counts as 0, and one beyond `capacity` is an error.
     """
-    row, pool = spare_name(), spare_name()
+    row = spare_name()
     unplaced = pieces.drop("sequence_id", "offset")
     # Row numbers are written down, so that a task that runs again is dealt the same rows.
     numbered = materialize(unplaced.withColumn(row, F.monotonically_increasing_id()))
     pools = max(1, ceil(numbered.count() / pool_pieces))
 
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(row)
-        bins, offsets = _place(rows["length"].fill_null(0).to_pylist(), capacity)
-        sequence_ids = bins * pools + rows[pool][0].as_py()
-        placed = rows.drop_columns([row, pool]).append_column("sequence_id", [sequence_ids])
-        return placed.append_column("offset", [offsets])
+    def pack(pool: pa.Table) -> pa.Table:
+        pool = pool.sort_by(row)
+        bins, offsets = _place(pool["length"].fill_null(0).to_pylist(), capacity)
+        sequence_ids = bins * pools + pool["pool"][0].as_py()
+        return pa.table({row: pool[row], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = StructType([*unplaced.schema.toNullable()])
-    schema.add("sequence_id", LongType()).add("offset", LongType())
-    return (
-        numbered.withColumn(pool, F.pmod(F.xxhash64(row), F.lit(pools)))
-        .repartition(partitions_for(numbered), pool)
-        .groupBy(pool)
-        .applyInArrow(pack, schema)
+    places = (
+        numbered.select(row, "length", F.pmod(F.xxhash64(row), F.lit(pools)).alias("pool"))
+        .groupBy("pool")
+        .applyInArrow(pack, f"{row} long, sequence_id long, offset long")
     )
+    return numbered.join(places, row).drop(row)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

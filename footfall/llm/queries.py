@@ -89,11 +89,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
+    pieces = checksummed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces of `docs`, each with a checksum in place of its ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of `docs` under the byte-level tokenizer, each with the CRC-32 of its ids."""
     pieces = cut_into_pieces(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
