@@ -1,15 +1,16 @@
 """Deciding which slots of a filled wrapper hold the article.
 
 The evidence is what the slots held across the host: text that every page has belongs to the
-template, and slots full of links are menus. The article is where most of the rest lies. Names
-such as `nav` or `comments` settle what counts alone cannot, above all on hosts with few pages.
+template, slots full of links are menus, and repeated records are comments or teasers. The article
+is where most of the rest lies. Names such as `nav` or `sidebar` settle what counts alone cannot,
+above all on hosts with few pages.
 """
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from footfall.llm.markup import CONTAINER_TAGS, FRAME_MARK, tag_of, text_mark
+from footfall.llm.markup import CONTAINER_TAGS, FRAME_MARK, MENU_LINK_SHARE, tag_of, text_mark
 from footfall.llm.wrappers import Term
 
 # A text that all pages with its slot show stops counting as a sign of the article at the first
@@ -17,11 +18,11 @@ from footfall.llm.wrappers import Term
 _SUSPECT_PAGES, _TEMPLATE_PAGES = 2, 6
 # A host on which less than this share of the text varies serves copies of one article.
 _LEAST_VARYING_SHARE = 0.1
-_MENU_LINK_SHARE = 0.7
 # How much more text counts for lying beside the title, and again for lying in a landmark.
 _FAVOUR = 4
 _TITLE, _LANDMARKS = "h1", frozenset({"article", "main"})
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_RECORD_TAGS = frozenset({"article", "div"})
 
 
 def article_text(filled: Term, blocks: Sequence[str]) -> str:
@@ -30,7 +31,7 @@ def article_text(filled: Term, blocks: Sequence[str]) -> str:
     root = _Part(filled, page)
     if root.weight < _LEAST_VARYING_SHARE * root.gross_weight:
         root = _Part(filled, page._replace(showings=Counter()))
-    return "\n".join([blocks[number] for number in sorted(_locate([root]))])
+    return "\n".join([blocks[number] for number in sorted(set(_locate([root])))])
 
 
 class _Page(NamedTuple):
@@ -51,42 +52,55 @@ def _showings(filled: Term, blocks: Sequence[str]) -> Counter[int]:
 
 
 class _Part:
-    """An element of one page, weighed by the varying text that it usually has on the host."""
+    """An element of one page without the frame inside it.
 
-    def __init__(self, term: Term, page: _Page):
-        self.label, self.tag, self.uses = term.label, tag_of(term), term.uses / term.pages
-        inner = [_Part(child, page) for child in _elements(term)]
+    `weight` is the varying text that one such element usually has on the host, and `gross_weight`
+    includes the template's. `tags` are those on the way to any varying text within it.
+    """
+
+    def __init__(self, term: Term, page: _Page, parents_per_page: float = 1):
+        self.label, self.tag, per_page = term.label, tag_of(term), term.uses / term.pages
+        inner = [_Part(child, page, per_page) for child in _elements(term)]
         self.children = [part for part in inner if not part.is_frame]
-        self.framed_titles = [part for part in inner if part.is_frame and _TITLE in part.tags]
+        self.headers = [part for part in inner if part.is_frame and _TITLE in part.tags]
+        self.repeats = max(1, per_page / parents_per_page)
+        # A repeated container of bare text is a paragraph under another name.
+        self.is_box = self.tag in CONTAINER_TAGS and (bool(inner) or self.repeats == 1)
 
-        is_menu = term.link_chars > _MENU_LINK_SHARE * term.chars and self.tag not in _HEADINGS
+        is_menu = term.link_chars > MENU_LINK_SHARE * term.chars and self.tag not in _HEADINGS
         self.blocks = [n for n in term.blocks if page.showings[n] < _TEMPLATE_PAGES and not is_menu]
         self.tags = set().union(*[part.tags for part in self.children])
         if self.tags or not all(map(page.showings.get, self.blocks)):
             self.tags.add(self.tag)
 
         self.chars = sum([len(page.blocks[number]) for number in term.blocks])
-        self.chars += sum([part.chars for part in self.children])
         fixed = sum([len(page.blocks[number]) for number in term.blocks if page.showings[number]])
         self.gross_weight = max(0, term.chars - term.link_chars) / term.uses
-        self.weight = max(0, self.gross_weight - fixed / self.uses)
+        self.weight = max(0, self.gross_weight - fixed / per_page)
         for part in self.children:
-            self.weight += part.weight * part.count_in(self)
-            self.gross_weight += part.gross_weight * part.count_in(self)
+            # Paragraphs add up. Repeated boxes are separate records, and weigh as one.
+            times = 1 if part.is_box else part.repeats
+            self.chars += part.chars
+            self.weight += times * part.weight
+            self.gross_weight += times * part.gross_weight
 
         # Some sites wrap everything in a form, or name their outer element after its sidebar.
-        holds_page = 2 * self.chars > page.chars and "p" in self.tags
+        holds_page = 2 * self.chars > page.chars and self.chars > 2 * self._heading_chars(page)
         holds_page = holds_page and not self.tags.isdisjoint((_TITLE, "main"))
         self.is_frame = self.label.endswith(FRAME_MARK) and not holds_page
 
-    def count_in(self, parent: "_Part") -> float:
-        """Paragraphs add up. Repeated containers are separate records, like comments, and don't."""
-        return 1 if self.tag in CONTAINER_TAGS else max(1, self.uses / parent.uses)
-
     def appeal(self) -> float:
         favours = (_TITLE in self.tags) + (not _LANDMARKS.isdisjoint(self.tags))
         return self.weight * _FAVOUR**favours
 
+    def is_thread(self) -> bool:
+        """Whether its text lies in repeated records of several fields, but without headings."""
+        if self.is_box and self.repeats > 1:
+            has_fields = len(self.children) + bool(self.blocks) > 1
+            return has_fields and self.tag in _RECORD_TAGS and self.tags.isdisjoint(("h2", "h3"))
+        heaviest = max(self.children, key=lambda part: part.weight, default=None)
+        return self.is_box and heaviest is not None and heaviest.is_thread()
+
     def everything(self) -> Iterator[int]:
         yield from self.blocks
         yield from self.own_title()
@@ -96,7 +110,7 @@ class _Part:
     def own_title(self) -> Iterator[int]:
         """The title in a header that belongs to an article and not to the site."""
         if self.tag in _LANDMARKS and _TITLE not in self.tags:
-            for header in self.framed_titles:
+            for header in self.headers:
                 yield from header.title()
 
     def title(self) -> Iterator[int]:
@@ -105,6 +119,9 @@ class _Part:
         for part in self.children:
             yield from part.title()
 
+    def _heading_chars(self, page: _Page) -> int:
+        return sum(len(page.blocks[number]) for number in self.title())
+
 
 def _elements(term: Term) -> Iterator[Term]:
     for child in term.body:
@@ -112,33 +129,48 @@ def _elements(term: Term) -> Iterator[Term]:
 
 
 def _locate(parts: list[_Part]) -> Iterator[int]:
-    """Descend into the kind of container that outweighs all beside it; where none does, stop."""
+    """Descend into the kind of box that outweighs the loose text beside it, if there is one."""
     children = [child for part in parts for child in part.children]
-    appeals = Counter()
-    for child in children:
-        if child.tag in CONTAINER_TAGS:
-            appeals[child.label] += child.appeal()
+    boxes, appeals = [child for child in children if child.is_box], Counter()
+    for box in boxes:
+        appeals[box.label] += box.appeal()
     best = max(appeals, key=appeals.get, default=None)
-    chosen = [child for child in children if child.label == best]
-    loose = sum(part.weight for part in parts) - sum(
-        child.weight for child in children if child.tag in CONTAINER_TAGS
-    )
-    in_article = all(part.tag == "article" for part in parts)
-    if in_article or not chosen or appeals[best] <= loose:
+    loose = sum(part.weight for part in parts) - sum(box.weight for box in boxes)
+    if best is None or appeals[best] <= loose or all(part.tag == "article" for part in parts):
         for part in parts:
-            yield from part.everything()
+            yield from _without_thread(part)
         return
 
+    chosen = [box for box in boxes if box.label == best]
     yield from _locate(chosen)
-    if any(_TITLE in child.tags or any(True for _ in child.own_title()) for child in chosen):
-        return
-    # The article begins at its title, and runs on through the text that lies loose around it.
-    for part in parts:
-        yield from part.own_title()
-    body = children.index(chosen[-1])
-    start = next((n for n, child in enumerate(children[:body]) if _TITLE in child.tags), None)
-    if start is not None:
-        for place, child in enumerate(children[start:], start):
-            is_loose = child.tag == "section" or child.tag not in CONTAINER_TAGS
-            if child.label != best and (place < body or is_loose):
-                yield from child.everything()
+    if not any(_TITLE in box.tags or list(box.own_title()) for box in chosen):
+        for part in parts:
+            yield from part.own_title()
+        for neighbour in _neighbours(children, chosen):
+            yield from neighbour.everything()
+
+
+def _without_thread(article: _Part) -> Iterator[int]:
+    """All of an article, less the threads and boxes of fixed text that trail after it."""
+    children = list(article.children)
+    while children and children[-1].is_box and 2 * children[-1].weight < article.weight:
+        if children[-1].tags and not children[-1].is_thread():
+            break
+        children.pop()
+    yield from article.blocks
+    yield from article.own_title()
+    for part in children:
+        yield from part.everything()
+
+
+def _neighbours(siblings: list[_Part], body: list[_Part]) -> list[_Part]:
+    """What belongs to a body that lacks its title: all from the title on, and the text after it."""
+    first, last = siblings.index(body[0]), siblings.index(body[-1])
+    titles = [place for place in range(last) if _TITLE in siblings[place].tags]
+    if first and set() < siblings[first - 1].tags - CONTAINER_TAGS <= _HEADINGS:
+        titles.append(first - 1)
+    if not titles:
+        return []
+    after = [part for part in siblings[last + 1 :] if not part.is_box or part.tag == "section"]
+    between = [part for part in siblings[titles[0] : last] if part not in body]
+    return between + [part for part in after if not part.is_thread()]

@@ -114,6 +114,6 @@ def _merge(partials: Iterable[dict], max_terms: int) -> dict:
         terms = (from_json(row["wrapper"]) for row in alike)
         merged = reduce(lambda left, right: generalise([left, right]), terms)
         widened = generalise([wrapper, merged]) if wrapper else merged
-        if wrapper is None or sum(1 for _ in widened.walk()) <= max_terms:
+        if wrapper is None or widened.size() <= max_terms:
             wrapper = widened
     return {"host": host, "shape": shape, "wrapper": to_json(wrapper)}

@@ -9,6 +9,8 @@ from footfall.llm.wrappers import Term, fold_repeats
 
 # A label that ends in this mark belongs to an element that calls itself part of the page's frame.
 FRAME_MARK = "!"
+# Text that is more than this share links is navigation.
+MENU_LINK_SHARE = 0.7
 
 # Elements that only arrange others, that make up the frame, and that hold the text itself.
 CONTAINER_TAGS = frozenset("article center div main section table tbody td tr".split())
@@ -21,6 +23,9 @@ _TEXT_TAGS = frozenset(
     hgroup li ol p pre summary tfoot th thead ul""".split()
 )
 _BLOCK_TAGS = CONTAINER_TAGS | _TEXT_TAGS | {"aside", "dialog", "footer", "form", "header", "nav"}
+# Without a name, these are told apart by what they start with: an element, a link or plain text.
+# Cells also go by their column.
+_SHAPELESS_TAGS = frozenset({"div", "li", "td"})
 # Tags that never enclose anything, or always everything.
 _UNPAIRED_TAGS = frozenset(
     "area base body br col embed head hr html img input link meta source track wbr".split()
@@ -87,6 +92,7 @@ class _Element:
     tag: str
     name: str = ""
     is_frame: bool = False
+    first_tag: str = ""
     link_chars: int = 0
     children: list[Term] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
@@ -164,17 +170,20 @@ class _PageReader:
         element = self._open.pop()
         self._in_link = False
         if element.blocks or element.children:
-            self._open[-1].children.append(self._term(element))
+            parent = self._open[-1]
+            if not (parent.blocks or parent.children):
+                parent.first_tag = element.tag
+            parent.children.append(self._term(element))
 
     def _term(self, element: _Element) -> Term:
         marks = [text_mark(self.blocks[number]) for number in element.blocks]
         chars = sum([length for _, length in marks])
         loose = [term.common for term in element.children if tag_of(term) not in CONTAINER_TAGS]
         name = element.name
-        if not name and element.tag in ("div", "td"):
-            # Nameless containers are told apart by what they start with.
-            is_links = 2 * element.link_chars > chars
-            name = tag_of(element.children[0]) if element.children else "a" * is_links
+        if not name and element.tag in _SHAPELESS_TAGS:
+            name = element.first_tag or "a" * (element.link_chars > MENU_LINK_SHARE * chars)
+            if element.tag == "td":
+                name += f"-{len(self._open[-1].children)}"
         return Term(
             f"{element.tag}.{name}{FRAME_MARK * element.is_frame}",
             fold_repeats(element.children) if element.children else (),

@@ -24,8 +24,8 @@ class Term(NamedTuple):
     """An element or a group, with what its text slot held on the pages that it was inferred from.
 
     `common` has the (checksum, length) of each text that all those pages had in the slot or in the
-    paragraphs just below. `blocks` numbers the slot's texts on the page at hand, and is empty in a
-    wrapper.
+    paragraphs just below. `blocks` numbers the slot's texts on the page at hand, and means
+    nothing in a wrapper.
     """
 
     label: str
@@ -49,6 +49,9 @@ class Term(NamedTuple):
         count = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
         return f"({inside}){count}" if self.is_group else f"<{self.label}>{inside}</>{count}"
 
+    def size(self) -> int:
+        return 1 + sum(map(Term.size, self.body))
+
     def walk(self) -> Iterator["Term"]:
         yield self
         for term in self.body:
@@ -77,6 +80,8 @@ def fold_repeats(terms: Sequence[Term]) -> tuple[Term, ...]:
 
 def generalise(terms: Sequence[Term], same_page: bool = False, optional: bool = False) -> Term:
     """One term that matches whatever any of several terms with the same label matches."""
+    if len(terms) == 1:
+        return terms[0]._replace(optional=True) if optional else terms[0]
     labels, bodies, optionals, repeats, pages, uses, chars, link_chars, common, blocks = zip(*terms)
     columns = _align(bodies) if any(bodies) else ()
     return Term(

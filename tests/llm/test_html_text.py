@@ -33,6 +33,15 @@ LAYOUTS = {
     "flat": "{menu}<h1>{title}</h1>{body}<hr><address>{fixed}</address>",
     "in-a-form": """<form><div class="nav">{menu}</div><div><h1>{title}</h1>{body}</div>
         <div class="footer">{fixed}</div></form>""",
+    "threaded": """{menu}<article><h1>{title}</h1>{body}
+        <div class="xa"><h3>Your views</h3>{comments}</div><div class="xb">{menu}</div></article>""",
+    "second-level": """<div class="xa">{menu}</div><div class="xb"><h2>{title}</h2>
+        <div class="xc">{body}</div></div><div class="xd"><p>{varying}</p></div>""",
+    "all-divs": """<div class="xa">{menu}</div><div class="xb"><h2>{title}</h2>{divs}</div>
+        <div class="xc"><p>{varying}</p><p>{varying}</p></div><div class="xd">{comments}</div>""",
+    "boxed": """{menu}<article><h1>{title}</h1>{boxes}</article><div>{comments}</div>""",
+    "line-breaks": """<table><tr><td>{menu}</td><td><b>{title}</b><br><br>{lines}</td>
+        <td>{varying}</td></tr></table><center>{varying}</center>""",
     "untitled": """<div class="xa"><h1>The Site</h1><p>{fixed}</p></div>{menu}
         <div class="xb"><h2>{title}</h2>{body}</div><div class="xc">{comments}</div>""",
 }
@@ -56,6 +65,9 @@ def made_up_page(layout: str, number: int) -> tuple[str, str]:
     parts = {
         "menu": f"<ul>{links}</ul>",
         "comments": "".join(comment.format(text(1, 2), text(5, 40)) for _ in range(number % 7)),
+        "divs": body.replace("<p>", "<div>").replace("</p>", "</div>"),
+        "boxes": body.replace("<p>", "<div><p>").replace("</p>", "</p></div>"),
+        "lines": body.replace("<p>", "").replace("</p>", "<br><br>"),
         "fixed": prose(layout, 30),
         "varying": text(5, 25),
     }
