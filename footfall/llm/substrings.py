@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import let
 from footfall.llm.columns import WORD, per_value, spare_name, utf8, words
-from footfall.llm.crowding import split_crowded
 from footfall.llm.suffix_tree import PREFIX_WORDS, elect_suffixes, subtree_repeats
 from footfall.operators.skew import hot_keys, is_hot, lookup
 from footfall.scratch import materialize
 from footfall.session import task_count
 
+# Subtrees are kept to a task's fair share of the leaves, but none this small is worth splitting.
+_SMALL_SUBTREE = 200
+_PATH_DIGITS = 2 * len(PREFIX_WORDS)
+
 _DOC = ["doc_id", "version"]
 _LEAF = ["path", "context"]
 _ELECTED = """
@@ -116,19 +119,38 @@ def _shared_suffixes(docs: DataFrame, min_words: int) -> DataFrame:
 def _repeats_of_leaves(
     leaves: DataFrame, texts: DataFrame, min_words: int, subtree_leaves: int
 ) -> DataFrame:
-    def lengthen_prefix(rows: DataFrame, level: int) -> DataFrame:
-        return rows.withColumn("prefix", F.lpad(F.hex("path"), 16, "0").substr(1, 2 * level + 2))
-
     def build(subtree: pa.Table) -> pa.Table:
         return subtree_repeats(subtree, min_words)
 
-    placed, crowded = split_crowded(
-        leaves, "prefix", lengthen_prefix, len(PREFIX_WORDS), subtree_leaves
-    )
-    repeats = _with_words(placed, texts).groupBy("prefix").applyInArrow(build, _STRETCH)
-    if crowded is None:
+    fair_share = leaves.count() // task_count(leaves.sparkSession)
+    crowded = _crowded_prefixes(leaves, min(subtree_leaves, max(fair_share, _SMALL_SUBTREE)))
+    leaves = _with_prefix(leaves, crowded)
+    subtrees = _with_words(leaves.where("prefix IS NOT NULL"), texts).groupBy("prefix")
+    repeats = subtrees.applyInArrow(build, _STRETCH)
+    if crowded.where(F.length("prefix") == _PATH_DIGITS).isEmpty():
         return repeats
-    return repeats.unionByName(_repeats_at_full_depth(_with_words(crowded, texts), min_words))
+    unplaced = _with_words(leaves.where("prefix IS NULL"), texts)
+    return repeats.unionByName(_repeats_at_full_depth(unplaced, min_words))
+
+
+def _prefixes() -> Column:
+    """The labels of a leaf's prefixes, shortest first: ever more bytes of its path, in hex."""
+    digits = F.lpad(F.hex("path"), _PATH_DIGITS, "0")
+    return F.array(*(digits.substr(1, size) for size in range(2, _PATH_DIGITS + 1, 2)))
+
+
+def _crowded_prefixes(leaves: DataFrame, most_leaves: int) -> DataFrame:
+    """The prefixes, of any length, that have more than `most_leaves` under them."""
+    sizes = leaves.select(F.explode(_prefixes()).alias("prefix")).groupBy("prefix").count()
+    return materialize(sizes.where(f"count > {most_leaves}").select("prefix"))
+
+
+def _with_prefix(leaves: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add each leaf's shortest `prefix` that is not crowded; null if even its longest is."""
+    steps = leaves.select("path").distinct().withColumn("prefix", F.explode(_prefixes()))
+    passed = materialize(lookup(steps, crowded, ["prefix"], "left_semi").groupBy("path").count())
+    first_free = F.get(_prefixes(), F.zeroifnull("count").cast("int"))
+    return lookup(leaves, passed, ["path"], "left").withColumn("prefix", first_free)
 
 
 def _with_words(leaves: DataFrame, texts: DataFrame) -> DataFrame:
