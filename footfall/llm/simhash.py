@@ -20,8 +20,8 @@ from xxhash import xxh64_digest
 from footfall.functions.columns import ColumnOrName
 from footfall.llm import golay
 from footfall.llm.columns import per_value, utf8
-from footfall.llm.crowding import split_crowded
 from footfall.operators.graph import connected_components, label_components
+from footfall.operators.groups import union_all
 from footfall.operators.skew import lookup
 from footfall.scratch import materialize
 from footfall.session import task_count
@@ -87,28 +87,39 @@ def link_fingerprints(prints: DataFrame, max_distance: int, anchor_size: int) ->
 
     An anchor with more than `anchor_size` fingerprints is covered again on further bits.
     """
-    spark = prints.sparkSession
-    flips = F.broadcast(golay.flips_by_syndrome(spark, golay.COVERING_RADIUS + max_distance))
-    members, densest = split_crowded(
-        prints.selectExpr("fingerprint", "1L AS anchor", "0 AS spent"),
-        "anchor",
-        lambda rows, block: _send_to_anchors(rows, block, flips).where(f"spent <= {max_distance}"),
-        _BLOCKS,
-        anchor_size,
-    )
-    if densest is not None:
-        # These are distinct points of one small ball in all 64 bits, whatever the corpus's size.
-        members = members.unionByName(densest)
 
     def compare(bundle: pa.Table) -> pa.Table:
         forest = label_components(_close_pairs(bundle, max_distance))
         return forest.rename_columns(["source", "target"])
 
-    bundles = max(_BUNDLES_PER_TASK * task_count(spark), prints.count() // _HOMES_PER_BUNDLE)
+    # A few bytes of input become a hundred rows, so the size of its files is no guide to tasks.
+    tasks = task_count(prints.sparkSession)
+    members = _cover(prints.repartition(tasks, "fingerprint"), max_distance, anchor_size)
+    bundles = max(_BUNDLES_PER_TASK * tasks, prints.count() // _HOMES_PER_BUNDLE)
     bundled = members.withColumn("bundle", F.pmod(F.xxhash64("anchor"), F.lit(bundles)))
     return bundled.groupBy("bundle").applyInArrow(compare, "source long, target long")
 
 
+def _cover(prints: DataFrame, max_distance: int, anchor_size: int) -> DataFrame:
+    """Each fingerprint at each of its anchors, with the distance it has `spent` to get there.
+
+    What still shares an anchor after the last block are distinct points of one small ball in all
+    64 bits, and those cannot grow with the corpus.
+    """
+    flips = golay.flips_by_syndrome(prints.sparkSession, golay.COVERING_RADIUS + max_distance)
+    settled, members = [], prints.selectExpr("fingerprint", "1L AS anchor", "0 AS spent")
+    for block in range(_BLOCKS):
+        if block:
+            sizes = members.groupBy("anchor").count()
+            crowded = materialize(sizes.where(f"count > {anchor_size}").select("anchor"))
+            if crowded.isEmpty():
+                break
+            settled.append(lookup(members, crowded, ["anchor"], "left_anti"))
+            members = lookup(members, crowded, ["anchor"], "left_semi")
+        members = _send_to_anchors(members, block, flips).where(f"spent <= {max_distance}")
+    return union_all(*settled, members)
+
+
 def _send_to_anchors(members: DataFrame, block: int, flips: DataFrame) -> DataFrame:
     """Extend each member's `anchor` by every codeword that is near one block of its bits."""
     shifted = F.shiftrightunsigned("fingerprint", block * golay.WORD_BITS)
@@ -118,7 +129,7 @@ def _send_to_anchors(members: DataFrame, block: int, flips: DataFrame) -> DataFr
     spent = F.col("spent") + F.greatest(F.bit_count("flip") - golay.COVERING_RADIUS, F.lit(0))
     return (
         members.withColumn("syndrome", golay.syndrome(word))
-        .join(flips, "syndrome")
+        .join(F.broadcast(flips), "syndrome")
         .withColumn("flip", F.explode("flips"))
         .select("fingerprint", anchor.alias("anchor"), spent.alias("spent"))
     )
