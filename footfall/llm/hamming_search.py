@@ -6,7 +6,10 @@ one more table finds every code that is one bit further away: a code that is sti
 distance is below the number of probes (Norouzi, Punjani and Fleet, 2014).
 
 Spark deals the codes into shards and the queries into blocks, both of bounded size. Each task
-indexes one shard and searches it for one block, and a window merges the shards' results.
+indexes one shard and searches it for one block, and a window merges the shards' results. A shard
+alone would have to grow its radii up to its own k-th distance, which lies far beyond that of the
+whole table. So a first pass over the smallest radii of all shards gives each query a verified
+`bound`, and the second stops growing once that is covered.
 """
 
 from collections.abc import Iterator
@@ -21,9 +24,12 @@ from footfall.functions.columns import ColumnOrName, as_column
 from footfall.llm.columns import per_value
 from footfall.scratch import materialize
 
-_SEGMENT_VALUES = 1 << 16
+_SEGMENT_BITS = 16
+_SEGMENT_VALUES = 1 << _SEGMENT_BITS
 # The most probes, and about the most candidates, that a task holds at once.
 _WORK_AT_ONCE = 1 << 20
+# The largest segment radius of the first pass.
+_FIRST_PASS_RADIUS = 1
 _UNFILLED = np.iinfo(np.int64).max
 
 
@@ -63,32 +69,34 @@ def nearest_codes(
         copied = dealt.withColumn(other, F.expr(f"explode(sequence(0, {n_other - 1}))"))
         return copied.repartition(shards * blocks, "shard", "block").groupBy("shard", "block")
 
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard.sort_by("id"), block, k)
+    def top_k(bounded: DataFrame, max_radius: int) -> DataFrame:
+        def search(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(shard.sort_by("id"), block, k, max_radius)
 
-    found = (
-        cells(codes, "shard", shards, "block", blocks)
-        .cogroup(cells(queries, "block", blocks, "shard", shards))
-        .applyInArrow(search, "query_id long, neighbour_id long, distance int")
-    )
-    nearest_first = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
-    rank = F.row_number().over(nearest_first).alias("rank")
-    return found.select("query_id", rank, "neighbour_id", "distance").where(f"rank <= {k}")
+        found = (
+            cells(codes, "shard", shards, "block", blocks)
+            .cogroup(cells(bounded, "block", blocks, "shard", shards))
+            .applyInArrow(search, "query_id long, neighbour_id long, distance int")
+        )
+        nearest_first = Window.partitionBy("query_id").orderBy("distance", "neighbour_id")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "neighbour_id", "distance").where(f"rank <= {k}")
+
+    rough = top_k(queries.withColumn("bound", F.lit(None).cast("int")), _FIRST_PASS_RADIUS)
+    bounds = rough.where(f"rank = {k}").selectExpr("query_id AS id", "distance AS bound")
+    return top_k(queries.join(bounds, "id", "left"), _SEGMENT_BITS)
 
 
-def _search_shard(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
+def _search_shard(shard: pa.Table, block: pa.Table, k: int, max_radius: int) -> pa.Table:
     packed = shard["code"].to_pylist() + block["code"].to_pylist()
     width = max(1, ceil(max(map(len, packed)) / 2))
     segments = np.array(packed, f"S{2 * width}").view(np.uint16).reshape(-1, width)
-    k = min(k, len(shard))
-    distances, rows = MultiIndex(segments[: len(shard)], k).search(segments[len(shard) :])
-    return pa.table(
-        {
-            "query_id": np.repeat(block["id"].to_numpy(), k),
-            "neighbour_id": shard["id"].take(rows.ravel()),
-            "distance": distances.ravel().astype(np.int32),
-        }
-    )
+    index = MultiIndex(segments[: len(shard)], min(k, len(shard)))
+    bounds = block["bound"].fill_null(width * _SEGMENT_BITS).to_numpy()
+    reach = np.minimum(bounds, width * (max_radius + 1) - 1)
+    askers, rows, distances = index.search(segments[len(shard) :], reach)
+    found = [block["id"].take(askers), shard["id"].take(rows), distances.astype(np.int32)]
+    return pa.table(found, ["query_id", "neighbour_id", "distance"])
 
 
 class MultiIndex:
@@ -100,8 +108,11 @@ class MultiIndex:
         self._segments = np.ascontiguousarray(codes[self._rows].T)
         self._tables = [_SegmentTable(segment) for segment in self._segments]
 
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distances and row numbers of each query's nearest codes, nearest and first first."""
+    def search(self, queries: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The query number, row number and distance of up to `k` matches for each query.
+
+        No nearer code is missed, as long as it is within the query's `reach` in bits.
+        """
         # A match is one number: its distance in the upper half and its row in the lower.
         best = np.full((len(queries), self._k), _UNFILLED)
         open_queries = np.arange(len(queries) if self._k else 0)
@@ -114,8 +125,10 @@ class MultiIndex:
                 self._verify(queries, open_queries[askers], found, next_radius, best)
             next_radius[column] += 1
             probes += 1
-            open_queries = open_queries[best[open_queries, -1] >> 32 >= probes]
-        return best >> 32, best & 0xFFFF_FFFF
+            to_cover = np.minimum(best[open_queries, -1] >> 32, reach[open_queries])
+            open_queries = open_queries[to_cover >= probes]
+        is_filled = best != _UNFILLED
+        return is_filled.nonzero()[0], best[is_filled] & 0xFFFF_FFFF, best[is_filled] >> 32
 
     def _verify(
         self,

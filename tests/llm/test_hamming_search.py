@@ -47,9 +47,11 @@ def test_a_search_stops_as_soon_as_its_answer_is_proved(monkeypatch):
         return probe(table, keys, radius)
 
     monkeypatch.setattr(hamming_search._SegmentTable, "probe", watched)
-    distances, rows = MultiIndex(codes, k=2).search(codes[:1])
-    assert (distances.tolist(), rows.tolist()) == ([[0, 5]], [[0, 1]])
+    _, rows, distances = MultiIndex(codes, k=2).search(codes[:1], reach=np.array([64]))
+    assert (rows.tolist(), distances.tolist()) == ([0, 1], [0, 5])
     assert radii == [0, 0, 0, 0, 1, 1]
+    MultiIndex(codes, k=2).search(codes[:1], reach=np.array([2]))
+    assert radii[6:] == [0, 0, 0]
 
 
 def test_nulls_repeats_and_codes_of_other_lengths(spark):
