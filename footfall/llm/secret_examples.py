@@ -24,7 +24,9 @@ _CREDENTIAL_LEADS = (
     "postgres://admin:",
 )
 _IDENTIFIER_LEADS = ("commit ", "sha256: ", 'checksum = "', '"request_id": "', "integrity ")
-_NEUTRAL_LEADS = ("", "see ", "(", "| ", "name = ", "href=\"", "import ", "Note: ")
+_NEUTRAL_LEADS = ("", "see ", "(", "| ", "name = ", 'href="', "import ", "Note: ")
+_CODE_SHAPES = ("%s.%s(%s)", "%s._%s[%s]", "%s.%s", "%s(%s", "%2$s[-%3$s]", "%3$s.1.%3$s.0")
+_NAME_SHAPES = ("%s_%s%s", "%1$s%3$s_%2$s", "%2$s_%1$s_%3$s", "%2$s%3$s%1$s")
 _REMARKS = ("", "", "", "", "", "", "and then", "we found", "settings", "for example", "a sample")
 _PATHS = ("", "", "crawl", "src/main.py", "config/app.yaml", ".env", "tests/data.py", "README.md")
 
@@ -43,6 +45,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     uuid = F.concat_ws("-", *(draw.hex(size, size) for size in (8, 4, 4, 4, 12)))
     blanked = F.repeat(draw.pick("xX0*"), draw.number(8, 40))
     reference = F.printf(draw.pick(("${%s}", "<%s>", "{{%s}}", "os.environ[%s]")), draw.name(2))
+    code = F.printf(draw.pick(_CODE_SHAPES), draw.letters(3, 9), draw.name(1), draw.digits(1, 2))
+    jargon = F.printf(draw.pick(_NAME_SHAPES), draw.letters(4, 12), draw.name(2), draw.digits(1, 2))
     kinds = (
         (True, issued, anywhere),
         (True, private_key, anywhere),
@@ -57,8 +61,11 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
         (False, draw.digits(16, 24), unnamed),
         (False, draw.any_case(F.initcap(draw.letters(16, 28))), unnamed),
         (False, draw.any_case(draw.letters(6, 24)), anywhere),
+        (False, F.initcap(draw.letters(6, 12)), anywhere),
         (False, draw.name(4), anywhere),
+        (False, draw.any_case(jargon), unnamed),
         (False, draw.name(2), _CREDENTIAL_LEADS),
+        (False, code, _CREDENTIAL_LEADS),
         (False, reference, _CREDENTIAL_LEADS),
         (False, F.concat(draw.pick(("",) * 8 + ISSUER_PREFIXES), blanked), anywhere),
     )

@@ -181,7 +181,7 @@ def _features(
         return F.regexp_count(value, F.lit(pattern)) / length
 
     def named(names: str) -> Column:
-        return before.rlike(rf"(?i)(?:{names})s?[^\p{{L}}\p{{N}}]+(?:is\W+)?$")
+        return before.rlike(rf"(?i)(?:{names})s?[^\p{{L}}\p{{N}}\n]+(?:is\W+)?\z")
 
     known_words = "|".join(rf"\Q{word}\E" for word in sorted(dictionary, key=len, reverse=True))
     features = (
@@ -193,6 +193,7 @@ def _features(
         rate(r"(.)(?=\1)"),
         rate("[0-9]"),
         rate("[^A-Za-z0-9]"),
+        rate(r"[.()\[\]{}<>]"),
         value.rlike(rf"^(?:{'|'.join(ISSUER_PREFIXES)}|{_KEY_HEADER})"),
         # Dictionary coverage.
         1 - F.length(F.regexp_replace(value, f"(?i){known_words}", "")) / length,
