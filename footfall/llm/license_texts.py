@@ -72,28 +72,62 @@ _MOZILLA_HEADER = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
 """
+_GNU_HEADER = """
+This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{kind} Public License as published by the Free Software Foundation, either version {version} of the
+License, or (at your option) any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+{kind} Public License for more details.
+
+You should have received a copy of the GNU {kind} Public License along with this program. If not,
+see <https://www.gnu.org/licenses/>.
+"""
+_ZLIB = """
+This software is provided 'as-is', without any express or implied warranty. In no event will the
+authors be held liable for any damages arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose, including commercial
+applications, and to alter it and redistribute it freely, subject to the following restrictions:
+
+1. The origin of this software must not be misrepresented; you must not claim that you wrote the
+original software. If you use this software in a product, an acknowledgment in the product
+documentation would be appreciated but is not required.
+
+2. Altered source versions must be plainly marked as such, and must not be misrepresented as being
+the original software.
+
+3. This notice may not be removed or altered from any source distribution.
+"""
 TEXTS = {
     "0BSD": _ISC.format(condition=""),
+    "AGPL-3.0": _GNU_HEADER.format(kind="Affero General", version=3),
     "Apache-2.0": _APACHE_HEADER,
     "BSD-2-Clause": _BSD.format(third_clause=""),
     "BSD-3-Clause": _BSD.format(third_clause=_BSD_THIRD_CLAUSE),
+    "GPL-2.0": _GNU_HEADER.format(kind="General", version=2),
+    "GPL-3.0": _GNU_HEADER.format(kind="General", version=3),
     "ISC": _ISC.format(condition=_ISC_CONDITION),
     "MIT": _MIT,
     "MPL-2.0": _MOZILLA_HEADER,
+    "Zlib": _ZLIB,
 }
 
-# The canonical digests of the full texts of long licences.
+# The canonical digests of the full texts of long licences. Apache's often lacks its appendix.
 DIGESTS = {
-    "Apache-2.0": "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8",
-    "CC0-1.0": "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a",
-    "GFDL-1.2": "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9",
-    "GFDL-1.3": "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103",
-    "GPL-2.0": "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae",
-    "GPL-3.0": "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6",
-    "LGPL-2.1": "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce",
-    "LGPL-3.0": "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",
-    "MPL-1.1": "05473efb1d4b0d464200a7cc735a72d8cee99d3e146f1152d2b9007e1343b8cf",
-    "MPL-2.0": "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723",
+    "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8": "Apache-2.0",
+    "0828cb31b87462656bc37a62b079fb7d5dd4b21049f02202c528bc5ac5c882b6": "Apache-2.0",
+    "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a": "Apache-2.0",
+    "982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3",
+    "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae": "GPL-2.0",
+    "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6": "GPL-3.0",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
+    "05473efb1d4b0d464200a7cc735a72d8cee99d3e146f1152d2b9007e1343b8cf": "MPL-1.1",
+    "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723": "MPL-2.0",
 }
 
 # What licences are called, besides their SPDX names.
@@ -112,6 +146,7 @@ _TITLES = {
     "MIT": ["MIT License (MIT)"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
     "Unlicense": [],
+    "Zlib": [],
 } | {
     f"CC-BY{code}-{version}": [f"Creative Commons Attribution{terms} {version}"]
     for version in ("3.0", "4.0")

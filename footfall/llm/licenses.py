@@ -44,9 +44,12 @@ EQUIVALENT_SPELLINGS = {
 }
 
 _MARGIN = r"[^\p{L}\p{N}\n]*"
+# The words that follow "copyright" where a line of a licence's own terms happens to start with it.
+_WITHIN_TERMS = "and|disclaimer|holder|in|interest|law|licen|notice|on|or|owner|statement|to|treaty"
 _COPYRIGHT_LINE = (
-    r"(?:copyright ?(?:\(c\)|©|[\[<{]|\d{4})|(?:(?<=\()c\)|(?<=© ?)) ?\d{4})[^\n]*"
-    rf"(?:\n{_MARGIN}all rights reserved)?"
+    rf"(?:copyright(?: (?!(?:{_WITHIN_TERMS})(?:s|[cs]e|ship)?\b)|[(©])"
+    r"|(?:(?<=\()c\)|(?<=© ?)) ?\d{4})"
+    rf"[^\n]*(?:\n{_MARGIN}all rights reserved)?"
 )
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)] "
 _IGNORED_LINE_START = rf"\n{_MARGIN}+(?:{_COPYRIGHT_LINE}|{_LIST_NUMBER})"
@@ -66,7 +69,7 @@ def license_catalogue(texts: DataFrame) -> DataFrame:
 def common_licenses(spark: SparkSession) -> DataFrame:
     """A catalogue of the usual open licences, their headers and their one-line notices."""
     texts = literal_rows(spark, known_texts(), "license string, text string")
-    long_ones = literal_rows(spark, DIGESTS.items(), "license string, digest string")
+    long_ones = literal_rows(spark, DIGESTS.items(), "digest string, license string")
     return license_catalogue(texts).unionByName(long_ones)
 
 
