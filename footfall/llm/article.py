@@ -89,8 +89,11 @@ class _Part:
         holds_page = holds_page and not self.tags.isdisjoint((_TITLE, "main"))
         self.is_frame = self.label.endswith(FRAME_MARK) and not holds_page
 
-    def appeal(self) -> float:
-        favours = (_TITLE in self.tags) + (not _LANDMARKS.isdisjoint(self.tags))
+    def is_heading(self) -> bool:
+        return set() < self.tags - CONTAINER_TAGS <= _HEADINGS
+
+    def appeal(self, follows_title: bool) -> float:
+        favours = (follows_title or _TITLE in self.tags) + (not _LANDMARKS.isdisjoint(self.tags))
         return self.weight * _FAVOUR**favours
 
     def is_thread(self) -> bool:
@@ -132,8 +135,10 @@ def _locate(parts: list[_Part]) -> Iterator[int]:
     """Descend into the kind of box that outweighs the loose text beside it, if there is one."""
     children = [child for part in parts for child in part.children]
     boxes, appeals = [child for child in children if child.is_box], Counter()
-    for box in boxes:
-        appeals[box.label] += box.appeal()
+    for before, box in zip([None, *children], children):
+        if box.is_box:
+            follows_title = bool(before and before.is_heading() and _TITLE in before.tags)
+            appeals[box.label] += box.appeal(follows_title)
     best = max(appeals, key=appeals.get, default=None)
     loose = sum(part.weight for part in parts) - sum(box.weight for box in boxes)
     if best is None or appeals[best] <= loose or all(part.tag == "article" for part in parts):
@@ -167,7 +172,7 @@ def _neighbours(siblings: list[_Part], body: list[_Part]) -> list[_Part]:
     """What belongs to a body that lacks its title: all from the title on, and the text after it."""
     first, last = siblings.index(body[0]), siblings.index(body[-1])
     titles = [place for place in range(last) if _TITLE in siblings[place].tags]
-    if first and set() < siblings[first - 1].tags - CONTAINER_TAGS <= _HEADINGS:
+    if first and siblings[first - 1].is_heading():
         titles.append(first - 1)
     if not titles:
         return []

@@ -34,7 +34,7 @@ def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
 
     Pages of the same shape are combined first, and shapes are then aligned in the order of their
     hashes, so a wrapper does not depend on how the pages are partitioned. A shape that would take
-    a wrapper beyond `max_terms` stays out of it; its pages lose no text by that, as whatever a
+    a wrapper beyond `max_terms` stays out of it; its pages are still read whole, and whatever a
     wrapper does not know is judged on its own. URLs without a host share the empty one.
     """
 

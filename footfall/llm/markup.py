@@ -56,6 +56,8 @@ _MARKUP = re.compile(
            | [!?][^>]*>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
+# Python refuses to read a number of thousands of digits, and none that long is a character.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -67,7 +69,7 @@ def read_page(html: str) -> tuple[Term, list[str]]:
     breaks, with character references decoded and white space reduced to single spaces.
     """
     reader = _PageReader()
-    tokens = iter(_MARKUP.split(html))
+    tokens = iter(_MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html)))
     reader.add_text(next(tokens))
     for _, closes, tag, attributes, text in zip(*[tokens] * 5):
         if closes:
@@ -119,7 +121,9 @@ class _PageReader:
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag not in _UNPAIRED_TAGS:
-            name, is_frame = _describe(attributes) if attributes else ("", False)
+            # The names of a subheading say what it is about, and those in a listing colour it.
+            is_telling = attributes and tag not in ("h2", "h3") and self._open[-1].tag != "pre"
+            name, is_frame = _describe(attributes) if is_telling else ("", False)
             is_frame = is_frame or tag in _FRAME_TAGS
             if tag in _BLOCK_TAGS:
                 self._end_block()

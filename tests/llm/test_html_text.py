@@ -91,16 +91,28 @@ def test_a_repeated_group_also_matches_a_single_occurrence():
     assert expression(once, twice) == "<html.><dl.>(<dt.>#</><dd.>#</>+)+</></>"
 
 
-@pytest.mark.parametrize("max_terms", [2000, 1])
-def test_articles_are_found_in_every_layout(spark, as_if_large, max_terms):
-    # With no room for a wrapper, nothing tells the fixed text of three layouts from the article.
-    ambiguous = () if max_terms > 1 else ("flat", "nameless", "untitled")
-    layouts = [name for name in LAYOUTS if name not in ambiguous]
-    made = [(name, *made_up_page(name, n)) for name in layouts for n in range(40)]
+def extract_all_layouts(spark, max_terms):
+    """Each made-up page's layout, article and extracted text."""
+    made = [(name, *made_up_page(name, n)) for name in LAYOUTS for n in range(40)]
     rows = [(n, f"https://{name}.example/{n}", html) for n, (name, html, _) in enumerate(made)]
     pages = with_clashing_columns(literal_rows(spark, rows, PAGES))
     found = rows_of(extract_main_text(pages, infer_wrappers(pages, max_terms)))
-    assert [row[2:] for row in found] == [(text, len(text)) for _, _, text in made]
+    return [(name, article, row[2]) for (name, _, article), row in zip(made, found, strict=True)]
+
+
+def test_articles_are_found_in_every_layout(spark, as_if_large):
+    for _, article, text in extract_all_layouts(spark, max_terms=2000):
+        assert text == article
+
+
+def test_pages_that_a_full_wrapper_leaves_out_are_judged_on_their_own(spark):
+    clear_on_one_page = ("semantic", "named", "obscure", "tables", "in-a-form")
+    for layout, article, text in extract_all_layouts(spark, max_terms=1):
+        if layout in clear_on_one_page:
+            assert text == article
+        # One page cannot show that its only h1 is the name of the site.
+        elif layout != "untitled":
+            assert article in text
 
 
 def test_a_wrapper_covers_all_pages_however_they_are_partitioned(spark):
@@ -126,9 +138,11 @@ def test_copies_of_one_article_are_not_taken_for_a_template(spark):
         ('<P title="a > b">one<SCRIPT>x</SCRIPT >two<a href=', "onetwo"),
         ("<p>a <button>Buy</button>b<p hidden>c<p>d<!-- cut off", "a b\nd"),
         ("<nav>menu</nav><footer>legal</footer>", ""),
+        ('<h2 id="cookies">Baking</h2><pre>a <span class="comment"># b', "Baking\na # b"),
+        (f"&#{'9' * 5000}; &#xD800;", "\ufffd \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
     ],
-    ids=["plain", "unclosed", "upper case", "hidden", "no article", "deep"],
+    ids=["plain", "unclosed", "upper case", "hidden", "no article", "topics", "references", "deep"],
 )
 def test_sloppy_markup(html, text):
     assert article_text(*read_page(html)) == text
