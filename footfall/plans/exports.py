@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.ordered import with_position
 from footfall.operators.payloads import discover_columns, widen
-from footfall.operators.web import PARSED_MEMBERS, member_column, parse_web
+from footfall.operators.web import PARSED_MEMBERS, member_column
 from footfall.schemas import EVENT_COLUMNS, TAGS
 from footfall.scratch import storage_root
 from footfall.session import literal_rows
@@ -29,7 +29,7 @@ def enrich_web_events(
     """
     web, table = read_web(spark, data_dir), Landing.create(spark, root).parsed_web
     days = table.days_of(web) if day is None else [day]
-    table.replace_days(parse_web(web), days)
+    table.replace_days(web, days)
     return table.read(days).select(
         "id", "created_at", "user_id", *map(member_column, PARSED_MEMBERS), *TAGS
     )

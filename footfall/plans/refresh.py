@@ -16,7 +16,7 @@ from footfall.operators.quality import (
     landed_batch_report,
     refused_days,
 )
-from footfall.operators.web import find_tagged_visits, parse_web
+from footfall.operators.web import find_tagged_visits
 from footfall.plans.ingest import land_pages
 from footfall.plans.loads import (
     attribute_new_users,
@@ -71,7 +71,7 @@ def run_days(
 
     run_together(
         spark,
-        lambda: landing.parsed_web.replace_days(parse_web(landing.feed(WEB, days)), days),
+        lambda: landing.parsed_web.replace_days(landing.feed(WEB, days), days),
         lambda: load_events(warehouse, landing.batches.read(days), days),
     )
     progress(warehouse.event.name, days)

@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.functions.columns import OUTSIDE_SLUG
-from footfall.operators.web import PARSED_MEMBERS, member_column, only_tagged, with_tags
+from footfall.operators.web import (
+    PARSED_MEMBERS,
+    member_column,
+    only_tagged,
+    with_metadata,
+    with_tags,
+)
 from footfall.schemas import API_FEEDS, EVENT, TAGS, text_fields
 from footfall.scratch import storage_root
-from footfall.sources.tables import Days, DayTable
+from footfall.sources.tables import Days, DayTable, Parts
 
 FEED_FOLDER = "feed_slug"
 
@@ -31,6 +37,14 @@ def feed_folder(feed: str) -> str:
     return re.sub(OUTSIDE_SLUG, "_", feed).lower()
 
 
+class ParsedWebTable(DayTable):
+    """Takes plain web events, and parses them only after any shuffle, so that it moves less."""
+
+    def _lay_out(self, filed: DataFrame, parts: Parts | None) -> DataFrame:
+        plain = super()._lay_out(filed.select(*EVENT.names, self.folder.name), parts)
+        return with_tags(with_metadata(plain))
+
+
 class Landing:
     """Landed batches, rejected records, each batch's check and the parsed web batches."""
 
@@ -43,7 +57,7 @@ class Landing:
         self.batches = by_day_and_feed("batches", EVENT.toDDL(), "created_at", is_thin=False)
         self.rejects = by_day_and_feed("rejects", REJECTED_RECORD, "fetch_day", is_thin=True)
         self.checks = by_day_and_feed("checks", BATCH_CHECK, "fetch_day", is_thin=True)
-        self.parsed_web = DayTable(
+        self.parsed_web = ParsedWebTable(
             spark, f"{root}/landing/parsed_web", PARSED_WEB_EVENT, "created_at"
         )
 

@@ -116,7 +116,8 @@ def append_by_name(
     warehouse = Warehouse.create(spark, root)
     table = warehouse.attribution
     warehouse.import_stored(data_dir, table)
-    touches = first_touches(find_tagged_visits(read_web(spark, data_dir)))
+    visits = find_tagged_visits(read_web(spark, data_dir), tags=warehouse.tags)
+    touches = first_touches(visits, warehouse.tags)
     unknown = touches.join(table.read().select("user_id").distinct(), "user_id", "left_anti")
     table.append(unknown.select(*tags, "visited_at", "user_id"))
     return table.read()
