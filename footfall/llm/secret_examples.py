@@ -37,6 +37,8 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     anywhere = _CREDENTIAL_LEADS[:3] + _NEUTRAL_LEADS
     unnamed = _IDENTIFIER_LEADS + _NEUTRAL_LEADS
     issued = F.concat(draw.pick(ISSUER_PREFIXES), draw.any_case(draw.letters_and_digits(16, 60)))
+    # Short keys in base 32 often have no digit at all, and then only their prefix gives them away.
+    key_id = F.concat(draw.pick(("AKIA", "ASIA")), F.upper(draw.base64(16, 16, without="=+/0189")))
     private_key = F.format_string(
         "-----BEGIN PRIVATE KEY-----\n%s-----END PRIVATE KEY-----",
         F.repeat(F.concat(draw.base64(64, 64), F.lit("\n")), draw.number(1, 26)),
@@ -49,6 +51,7 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     jargon = F.printf(draw.pick(_NAME_SHAPES), draw.letters(4, 12), draw.name(2), draw.digits(1, 2))
     kinds = (
         (True, issued, anywhere),
+        (True, key_id, anywhere),
         (True, private_key, anywhere),
         (True, draw.any_case(draw.hex(20, 64)), _CREDENTIAL_LEADS),
         (True, draw.letters_and_digits(10, 48), _CREDENTIAL_LEADS),

@@ -33,6 +33,7 @@ SECRETS = [
     ('so token = "{}" and', hexadecimal(40)),
     ("export SERVICE_SECRET_KEY={}\n", drawn(40)),
     ("use {} to sign in", "AKIA" + drawn(16, string.ascii_uppercase + "234567")),
+    ("or else {}", "AKIA" + drawn(16, string.ascii_uppercase)),
     ("({})", "ghp_" + drawn(36)),
     ("{{'apiKey': '{}'}}", drawn(32)),
     ("mysql://root:{}@db.example/x", drawn(14)),
