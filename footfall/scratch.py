@@ -55,13 +55,16 @@ def storage_root(spark: SparkSession, root: str | None) -> str:
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `rows` once into Parquet and read them back, by default in their own session.
 
-    Readers of the copy prune its columns, and the planner knows its true size.
+    Readers of the copy prune its columns, and the planner knows its true size. It is removed when
+    the enclosing `temporary_scratch` ends, or else when the application does.
     """
     spark = spark or rows.sparkSession
     folder = WorkFolder(spark, f"{shared_folder(spark)}/footfall/steps")
     if (made := _temporary.get()) is not None:
         made.append(folder)
     rows.write.option(_WRITE_SUCCESS_MARKER, False).parquet(folder.path)
+    if made is None:
+        folder.discard_on_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 

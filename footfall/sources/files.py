@@ -68,3 +68,6 @@ class WorkFolder(Files):
 
     def discard(self) -> None:
         self._system.delete(self._path(self.path), True)
+
+    def discard_on_exit(self) -> None:
+        self._system.deleteOnExit(self._path(self.path))

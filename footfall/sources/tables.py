@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
+from footfall.functions.columns import quoted
 from footfall.functions.times import on_days, utc_date
 from footfall.operators.events import conform
 from footfall.operators.skew import cluster_for_write, lookup
@@ -217,7 +218,8 @@ class PartitionedTable(Table, ABC):
         if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(StructType([*self.schema, self.folder]))
-        return reader.option("basePath", self.path).parquet(*folders).drop(self.folder.name)
+        rows = reader.option("basePath", self.path).parquet(*folders)
+        return rows.select(*map(quoted, self.schema.names))
 
     def _with_rest_of_folders(self, rows: DataFrame, parts: Parts) -> DataFrame:
         return rows

@@ -8,6 +8,7 @@ import pytest
 from footfall.functions.times import on_days
 from footfall.operators.attribution import first_touches
 from footfall.operators.events import count_by_day
+from footfall.operators.groups import union_all
 from footfall.operators.pages import page_records
 from footfall.operators.records import convert_records
 from footfall.operators.sequence import link_events
@@ -37,6 +38,12 @@ def test_parsing_web_events_reads_the_json_once_without_a_shuffle(spark, awkward
     assert re.search(r"WHEN RLIKE\(page_search#\d+, \S+ THEN CASE WHEN StartsWith\(from_json", plan)
 
 
+def test_only_an_input_of_few_row_groups_is_dealt_out_first(spark, supplied_large, plan_of):
+    web = read_web(spark, supplied_large)
+    assert shuffles(plan_of(parse_web(web))) == 1
+    assert shuffles(plan_of(parse_web(union_all(*[web] * 80)))) == 0
+
+
 def test_landing_parses_each_level_once(spark, awkward, plan_of):
     records = convert_records(page_records(read_pages(spark, awkward)))
     plan = plan_of(records.where("reason IS NULL"))
