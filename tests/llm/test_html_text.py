@@ -34,7 +34,7 @@ LAYOUTS = {
     "in-a-form": """<form><div class="nav">{menu}</div><div><h1>{title}</h1>{body}</div>
         <div class="footer">{fixed}</div></form>""",
     "threaded": """{menu}<article><h1>{title}</h1>{body}
-        <div class="xa"><h3>Your views</h3>{comments}</div><div class="xb">{menu}</div></article>""",
+        <div class="xa"><h3>Views</h3>{comments}</div><div class="xb">{menu}</div></article>""",
     "second-level": """<div class="xa">{menu}</div><div class="xb"><h2>{title}</h2>
         <div class="xc">{body}</div></div><div class="xd"><p>{varying}</p></div>""",
     "all-divs": """<div class="xa">{menu}</div><div class="xb"><h2>{title}</h2>{divs}</div>
