@@ -19,9 +19,12 @@ from footfall.llm.substrings import remove_repeats
 from footfall.scratch import shared_folder, temporary_scratch
 from footfall.sources.files import WorkFolder
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty ones among them."""
+    _use_small_batches(spark)
     return with_quality(_set_aside(docs)).where("kept").select("original.*")
 
 
@@ -44,6 +47,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents into pieces, each with its ids and its place in a sequence."""
+    _use_small_batches(spark)
     return pack_pieces(checksummed_pieces(docs))
 
 
@@ -70,6 +74,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Python workers keep the memory of their largest batch, which by default is 64 MB of text."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Keep each whole row as `original`, where no column of an operator can replace one of its."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))

@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 
 ID_LISTS = pa.list_(pa.int32())
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
 _WORD_BYTES_AT_ONCE = 128 << 10
-_CACHE_BYTES = 32 << 20
+_CACHE_BYTES = 16 << 20
 
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
@@ -41,7 +41,7 @@ class WordCache:
         self._ids = pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.BinaryArray) -> Iterator[pa.ListArray]:
-        """The ids of each text, a few megabytes of texts at a time."""
+        """The ids of each text, about a megabyte of texts at a time."""
         for some in slices(texts, _TEXT_BYTES_AT_ONCE):
             words, first_words = _split_words(some.cast(pa.binary()))
             different = words.dictionary_encode()
