@@ -6,6 +6,7 @@ is where most of the rest lies. Names such as `nav` or `sidebar` settle what cou
 above all on hosts with few pages.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -22,6 +23,8 @@ _LEAST_VARYING_SHARE = 0.1
 _FAVOUR = 4
 _TITLE, _LANDMARKS = "h1", frozenset({"article", "main"})
 _HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+# Names by which an element says that it holds some of the text.
+_TEXT_NAME = re.compile("(?i)abstract|body|chapter|content|intro|lead|para|part|quote|text|title")
 _RECORD_TAGS = frozenset({"article", "div"})
 
 
@@ -84,10 +87,7 @@ class _Part:
             self.weight += times * part.weight
             self.gross_weight += times * part.gross_weight
 
-        # Some sites wrap everything in a form, or name their outer element after its sidebar.
-        holds_page = 2 * self.chars > page.chars and self.chars > 2 * self._heading_chars(page)
-        holds_page = holds_page and not self.tags.isdisjoint((_TITLE, "main"))
-        self.is_frame = self.label.endswith(FRAME_MARK) and not holds_page
+        self.is_frame = self.label.endswith(FRAME_MARK) and not self._holds(page)
 
     def is_heading(self) -> bool:
         return set() < self.tags - CONTAINER_TAGS <= _HEADINGS
@@ -96,6 +96,11 @@ class _Part:
         favours = (follows_title or _TITLE in self.tags) + (not _LANDMARKS.isdisjoint(self.tags))
         return self.weight * _FAVOUR**favours
 
+    def is_insert(self) -> bool:
+        """Whether it is bare text under a name of its own, as an advert or a byline is."""
+        is_named = self.tag == "div" and self.label != "div."
+        return is_named and not self.children and not _TEXT_NAME.search(self.label)
+
     def is_thread(self) -> bool:
         """Whether its text lies in repeated records of several fields, but without headings."""
         if self.is_box and self.repeats > 1:
@@ -122,8 +127,11 @@ class _Part:
         for part in self.children:
             yield from part.title()
 
-    def _heading_chars(self, page: _Page) -> int:
-        return sum(len(page.blocks[number]) for number in self.title())
+    def _holds(self, page: _Page) -> bool:
+        """Some sites wrap everything in a form, or name their outer element after its sidebar."""
+        title_chars = sum(len(page.blocks[number]) for number in self.title())
+        is_most = 2 * self.chars > page.chars and self.chars > 2 * title_chars
+        return is_most and not self.tags.isdisjoint((_TITLE, "main"))
 
 
 def _elements(term: Term) -> Iterator[Term]:
@@ -143,21 +151,31 @@ def _locate(parts: list[_Part]) -> Iterator[int]:
     loose = sum(part.weight for part in parts) - sum(box.weight for box in boxes)
     if best is None or appeals[best] <= loose or all(part.tag == "article" for part in parts):
         for part in parts:
-            yield from _without_thread(part)
+            yield from _article_blocks(part)
         return
 
-    chosen = [box for box in boxes if box.label == best]
+    chosen = [box for box in boxes if _series(box.label) == _series(best)]
     yield from _locate(chosen)
     if not any(_TITLE in box.tags or list(box.own_title()) for box in chosen):
+        neighbours = _neighbours(children, chosen)
         for part in parts:
             yield from part.own_title()
-        for neighbour in _neighbours(children, chosen):
+            yield from part.blocks if neighbours else ()
+        for neighbour in neighbours:
             yield from neighbour.everything()
 
 
-def _without_thread(article: _Part) -> Iterator[int]:
-    """All of an article, less the threads and boxes of fixed text that trail after it."""
+def _series(label: str) -> str:
+    """One label for boxes such as part1 and part2. Other numbered names may mean anything."""
+    return re.sub(r"\d", "", label) if _TEXT_NAME.search(label) else label
+
+
+def _article_blocks(article: _Part) -> Iterator[int]:
+    """All of an article, less the inserts among its paragraphs and the threads that trail it."""
     children = list(article.children)
+    in_divs = sum(part.weight * part.repeats for part in children if part.tag == "div")
+    if any(part.tag == "p" for part in children) and 3 * in_divs < article.weight:
+        children = [part for part in children if not part.is_insert()]
     while children and children[-1].is_box and 2 * children[-1].weight < article.weight:
         if children[-1].tags and not children[-1].is_thread():
             break
@@ -168,14 +186,14 @@ def _without_thread(article: _Part) -> Iterator[int]:
         yield from part.everything()
 
 
-def _neighbours(siblings: list[_Part], body: list[_Part]) -> list[_Part]:
+def _neighbours(siblings: list[_Part], body: list[_Part]) -> set[_Part]:
     """What belongs to a body that lacks its title: all from the title on, and the text after it."""
     first, last = siblings.index(body[0]), siblings.index(body[-1])
     titles = [place for place in range(last) if _TITLE in siblings[place].tags]
     if first and siblings[first - 1].is_heading():
         titles.append(first - 1)
     if not titles:
-        return []
+        return set()
     after = [part for part in siblings[last + 1 :] if not part.is_box or part.tag == "section"]
-    between = [part for part in siblings[titles[0] : last] if part not in body]
-    return between + [part for part in after if not part.is_thread()]
+    between = set(siblings[titles[0] : last]).difference(body)
+    return between.union(part for part in after if not part.is_thread())

@@ -39,7 +39,7 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[Bin]:
 def improve(bins: Sequence[Bin], lengths: Sequence[int], capacity: int) -> list[Bin]:
     """Exchange pieces between underfull bins, and return the bins that still hold any.
 
-    An exchange moves a piece, or swaps one for one or two for one, and must raise the sum of the
+    An exchange moves a piece, or swaps one or two for one or two, and must raise the sum of the
     squared fills. That fills full bins further and drains the others until they are empty.
     """
     bins = [list(pieces) for pieces in bins]

@@ -59,6 +59,9 @@ _MARKUP = re.compile(
 # Python refuses to read a number of thousands of digits, and none that long is a character.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Classes and parts of names that describe the page or the record at hand, not the element.
+_INCIDENTAL = re.compile(r"(?:has|with|no|tag|category)[-_A-Z]|(?:odd|even|first|last)$")
+_SERIAL_NUMBER = re.compile(rf"[-_]\d{{3,}}|{FRAME_MARK}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -199,14 +202,13 @@ class _PageReader:
 
 
 def _describe(attributes: str) -> tuple[str, bool]:
-    """An element's first class or id without digits, and whether it is hidden or in the frame."""
+    """An element's classes, or else its id, and whether it is hidden or part of the frame."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
-    # Classes such as has-sidebar or tag-cookies describe the page, not this element.
-    own = (name for name in names if not name.startswith(("has", "with", "no-", "tag", "categ")))
+    classes = [name for name in values.get("class", "").split() if not _INCIDENTAL.match(name)]
+    words = _NAME_WORD.findall(" ".join([*classes, values.get("id", ""), values.get("role", "")]))
     is_frame = (
-        not _FRAME_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(" ".join(own))))
+        not _FRAME_WORDS.isdisjoint(map(str.lower, words))
         or "hidden" in values
         or "display:none" in values.get("style", "").replace(" ", "")
     )
-    return "-".join(_NAME_WORD.findall(names[0])) if names else "", is_frame
+    return _SERIAL_NUMBER.sub("", ".".join(classes or values.get("id", "").split())), is_frame

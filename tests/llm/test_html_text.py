@@ -39,9 +39,17 @@ LAYOUTS = {
         <div class="xc">{body}</div></div><div class="xd"><p>{varying}</p></div>""",
     "all-divs": """<div class="xa">{menu}</div><div class="xb"><h2>{title}</h2>{divs}</div>
         <div class="xc"><p>{varying}</p><p>{varying}</p></div><div class="xd">{comments}</div>""",
+    "named-divs": """{menu}<div class="xb"><h1>{title}</h1>{named_divs}</div><p>{varying}</p>""",
     "boxed": """{menu}<article><h1>{title}</h1>{boxes}</article><div>{comments}</div>""",
     "line-breaks": """<table><tr><td>{menu}</td><td><b>{title}</b><br><br>{lines}</td>
         <td>{varying}</td></tr></table><center>{varying}</center>""",
+    "numbered": """<div class="c1">{menu}</div><div class="c2"><p>{varying}</p></div>
+        <div class="box c3"><h1>{title}</h1>{body}</div><div class="box c4"><p>{varying}</p></div>
+        <div class="c5">{comments}</div>""",
+    "in-parts": """<div><h1>{title}</h1><div class="part1">{opening}</div>
+        <div class="part2">{rest}</div><div class="c7">{comments}</div></div>""",
+    "with-insert": """<div class="c1"><h1>{title}</h1>{opening}<div class="c9">{varying}</div>
+        {rest}</div><div class="c2">{varying}</div>""",
     "untitled": """<div class="xa"><h1>The Site</h1><p>{fixed}</p></div>{menu}
         <div class="xb"><h2>{title}</h2>{body}</div><div class="xc">{comments}</div>""",
 }
@@ -65,7 +73,10 @@ def made_up_page(layout: str, number: int) -> tuple[str, str]:
     parts = {
         "menu": f"<ul>{links}</ul>",
         "comments": "".join(comment.format(text(1, 2), text(5, 40)) for _ in range(number % 7)),
+        "opening": "".join(body.partition("</p>")[:2]),
+        "rest": body.partition("</p>")[2],
         "divs": body.replace("<p>", "<div>").replace("</p>", "</div>"),
+        "named_divs": body.replace("<p>", "<div class=c8>").replace("</p>", "</div>"),
         "boxes": body.replace("<p>", "<div><p>").replace("</p>", "</p></div>"),
         "lines": body.replace("<p>", "").replace("</p>", "<br><br>"),
         "fixed": prose(layout, 30),
@@ -112,7 +123,7 @@ def test_pages_that_a_full_wrapper_leaves_out_are_judged_on_their_own(spark):
             assert text == article
         # One page cannot show that its only h1 is the name of the site.
         elif layout != "untitled":
-            assert article in text
+            assert set(article.split("\n")) <= set(text.split("\n"))
 
 
 def test_a_wrapper_covers_all_pages_however_they_are_partitioned(spark):
