@@ -25,6 +25,11 @@ from footfall.sources.tables import DayTable
 
 log = logging.getLogger(__name__)
 
+_RESERVED = frozenset(
+    """created_at_text cursor day feed fetch_day next_cursor page_id reason record record_count
+    record_no sent source_id stopped_by""".split()
+)
+
 
 @dataclass(frozen=True)
 class FeedSettings:
@@ -43,6 +48,8 @@ class FeedSettings:
     def __post_init__(self) -> None:
         if missing := {"created_at", *self.json_columns}.difference(self.columns):
             raise ValueError(f"the kept columns must include {', '.join(sorted(missing))}")
+        if taken := _RESERVED.intersection(self.columns):
+            raise ValueError(f"landing needs these names for itself: {', '.join(sorted(taken))}")
 
 
 _KEPT = tuple(

@@ -156,6 +156,12 @@ def test_a_stopped_batch_keeps_its_earlier_copy(spark, root, tmp_path):
     assert rows_of(feed.rejects.read(), "reason") == [("bad_json",)]
 
 
+@pytest.mark.parametrize("columns", [["id"], ["created_at", "feed"]])
+def test_settings_that_cannot_be_landed_are_refused(columns):
+    with pytest.raises(ValueError, match="created_at|feed"):
+        FeedSettings(columns, json_columns=[])
+
+
 def test_recovered_records_land_once_on_their_own_day(spark, root, tmp_path, stopped_in):
     records = [
         record(web("good", "2021-05-01", "u")),
