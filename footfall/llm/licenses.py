@@ -1,9 +1,10 @@
 """Licence detection by looking up the digests of canonical texts.
 
 A text matches only if all of it equals a known licence, apart from what never changes the terms:
-case, spacing, punctuation, list numbers, copyright lines and equivalent spellings. A licence with
-one word changed is not that licence. Besides the whole document, each of its blocks and lines is
-looked up as a text of its own, which finds file headers and one-line notices.
+case, spacing, punctuation, list numbers, copyright lines, equivalent spellings and the owner's name
+in the clauses that leave room for it. A licence with any other word changed is not that licence.
+Besides the whole document, each of its blocks and lines is looked up as a text of its own, which
+finds file headers and one-line notices.
 """
 
 from functools import reduce
@@ -43,6 +44,20 @@ EQUIVALENT_SPELLINGS = {
     "willful": "wilful",
 }
 
+# The clauses in which short licences name their owner, each with the wording that stands for it.
+_NO_ENDORSEMENT = "the name of the holder may not be used to endorse"
+OWNER_CLAUSES = {
+    "as is and OWNER disclaims all warranties": "as is and the holder disclaims all warranties",
+    "in no event shall OWNER be liable": "in no event shall the holder be liable",
+    "neither the name of OWNER nor the names of its contributors may be used to endorse": (
+        _NO_ENDORSEMENT
+    ),
+    "software is provided by OWNER as is": "software is provided by the holder as is",
+    "the name of OWNER may not be used to endorse": _NO_ENDORSEMENT,
+}
+# A name is a few words, and none of them could turn it into a condition.
+_OWNER = r"(?:(?!(?:but|except|if|must|not|only|provided|shall|unless)\s)\S++\s++){1,10}?"
+
 _MARGIN = r"[^\p{L}\p{N}\n]*"
 # The words that follow "copyright" where a line of a licence's own terms happens to start with it.
 _WITHIN_TERMS = "and|disclaimer|holder|in|interest|law|licen|notice|on|or|owner|statement|to|treaty"
@@ -108,7 +123,7 @@ def _canonical_blocks(text: ColumnOrName) -> Column:
         lines = F.regexp_replace(F.concat(F.lit("\n"), F.lower(block)), _IGNORED_LINE_START, "\n")
         spelled_out = F.replace(lines, F.lit("&"), F.lit("and"))
         plain = F.regexp_replace(spelled_out, r"[^a-z \n\p{L}\p{N}]+", "")
-        return F.replace(let(plain, _respell), F.lit(" "))
+        return F.replace(let(let(plain, _respell), _without_owners), F.lit(" "))
 
     return F.transform(F.split(or_empty(text), _BLANK_LINE), canonical)
 
@@ -121,6 +136,16 @@ def _respell(text: Column) -> Column:
     )
 
 
+def _without_owners(text: Column) -> Column:
+    """Reword the `OWNER_CLAUSES`. Most blocks lack their key words and are spared the patterns."""
+    reworded, has_key_word = text, F.lit(False)
+    for clause, wording in OWNER_CLAUSES.items():
+        pattern = clause.replace("OWNER ", _OWNER).replace(" ", r"\s++")
+        reworded = F.regexp_replace(reworded, pattern, wording)
+        has_key_word |= text.contains(max(clause.split(), key=len))
+    return F.when(has_key_word, reworded).otherwise(text)
+
+
 def _digest(canonical: Column) -> Column:
     joined = F.replace(canonical, F.lit("\n"))
     return let(joined, lambda text: F.when(text != "", F.sha2(text, 256)))

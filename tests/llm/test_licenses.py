@@ -54,12 +54,28 @@ def test_restyled_licences_match_as_a_whole(spark, catalogue):
     assert found == [([name], True) for name in TEXTS]
 
 
+def test_an_owner_may_be_named_in_the_clauses(spark, catalogue):
+    bsd = TEXTS["BSD-3-Clause"]
+    neither = "Neither the name of the copyright holder nor the names of its contributors may"
+    texts = [
+        bsd.replace("name of the copyright holder", "name of Müller &\nDaughters, Inc."),
+        bsd.replace("COPYRIGHT HOLDERS", "TRUSTEES").replace("COPYRIGHT HOLDER", "TRUSTEES"),
+        bsd.replace(neither, "The name of Ann Example may not"),
+        TEXTS["ISC"].replace("THE AUTHOR", "MADE-UP LTD.").replace("THE\nAUTHOR", "MADE-UP LTD."),
+        TEXTS["MIT"].replace("THE AUTHORS OR COPYRIGHT HOLDERS", "ANN EXAMPLE"),
+    ]
+    names = ["BSD-3-Clause"] * 3 + ["ISC", "MIT"]
+    assert scanned(spark, catalogue, texts) == [([name], True) for name in names]
+
+
 def test_changed_terms_do_not_match(spark, catalogue):
     mit = TEXTS["MIT"]
     texts = [
         mit.replace("free of charge", "for a fee"),
         mit.strip() + " The Software shall be used for Good.",
         mit[:-40],
+        mit.replace("HOLDERS BE LIABLE", "HOLDERS, UNLESS PAID, BE LIABLE"),
+        mit.replace("HOLDERS BE LIABLE", f"HOLDERS {prose(0, 20)} BE LIABLE"),
         "Not released under the MIT License.",
         "Licensed under the Apache License, Version 3.0.",
     ]
