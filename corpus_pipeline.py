@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.packing import pack_pieces
 from footfall.llm.quality import with_quality
-from footfall.llm.queries import checksummed_pieces, read_table
+from footfall.llm.queries import checksummed_pieces, labelled_bands, read_table
 from footfall.llm.secret_examples import starter_findings
 from footfall.llm.secret_scan import SecretModel, redact_secrets
 from footfall.llm.simhash import drop_near_duplicates
@@ -23,9 +23,14 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty ones among them."""
+    """Drop the documents that the quality rules reject, null and empty ones among them.
+
+    If the data folder has `labels`, the bands are fitted to the documents that they call good.
+    """
     _use_small_batches(spark)
-    return with_quality(_set_aside(docs)).where("kept").select("original.*")
+    by_lang = labelled_bands(spark, docs, sf_dir)
+    judged = with_quality(_set_aside(docs), by_lang=by_lang, lang="original.lang")
+    return judged.where("kept").select("original.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

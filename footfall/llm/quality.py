@@ -1,10 +1,12 @@
 """Quality rules: compression bands on top of a few counts of words and repetition.
 
 Prose compresses to a share of its size that depends mostly on its length. Text that compresses
-much better is repetitive, and text that hardly compresses is noise or encoded data.
+much better is repetitive, and text that hardly compresses is noise or encoded data. The bands
+here suit any prose; `band_fitting` narrows them to a corpus.
 """
 
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from math import log
 from typing import NamedTuple
@@ -12,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from footfall.llm.columns import per_value, utf8, with_fields
 
@@ -62,7 +65,12 @@ class QualityRules:
         return Band(n_bytes, np.interp(place, places, lows), np.interp(place, places, highs))
 
 
-def with_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
+def with_quality(
+    docs: DataFrame,
+    rules: QualityRules = QualityRules(),
+    by_lang: Mapping[str | None, QualityRules] | None = None,
+    lang: str = "lang",
+) -> DataFrame:
     """Judge the whole `text` of every row on its own, without a shuffle.
 
     Adds the counts `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that
@@ -71,16 +79,25 @@ def with_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataF
     `compression_ratio` of the whole text must lie in its band, and at most a set share of its
     `n_chunks` may lie outside theirs (`n_odd_chunks`). `kept` is the verdict, and `reason` the
     first rule that failed. A null text is an empty one: it has no ratio and too few words.
+
+    `by_lang` gives some values of the column `lang` rules of their own. Without it, that column
+    is not read.
     """
-    judged = per_value(lambda text: _judge(text, rules), utf8("text"), _MEASURES)
-    return with_fields(docs, judged)
+    own_rules = dict(by_lang or {})
+
+    def judge(doc: dict) -> dict:
+        return _judge(doc["text"], own_rules.get(doc["lang"], rules))
+
+    language = F.col(lang) if own_rules else F.lit("")
+    doc = F.struct(utf8("text").alias("text"), language.alias("lang"))
+    return with_fields(docs, per_value(judge, doc, _MEASURES))
 
 
 def _judge(text: bytes, rules: QualityRules) -> dict:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     n_repeat_words = _count_repeated_words(words)
-    ratio, band = _compression_ratio(text), rules.band_at(len(text))
+    ratio, band = compression_ratio(text), rules.band_at(len(text))
     chunks, chunk_band = _chunk_ratios(text, rules.chunk_bytes), rules.band_at(rules.chunk_bytes)
     n_odd_chunks = sum(not chunk_band.low <= chunk <= chunk_band.high for chunk in chunks)
     failed = {
@@ -114,7 +131,8 @@ def _count_repeated_words(words: list[bytes]) -> int:
     return _REPEAT_WINDOW + int(np.minimum(np.diff(starts), _REPEAT_WINDOW).sum())
 
 
-def _compression_ratio(text: bytes) -> float | None:
+def compression_ratio(text: bytes) -> float | None:
+    """The size of a text under Zstandard over its own size; None for an empty one."""
     return len(zstandard.compress(text, _ZSTD_LEVEL)) / len(text) if text else None
 
 
@@ -123,4 +141,4 @@ def _chunk_ratios(text: bytes, size: int) -> list[float]:
     if len(text) <= size:
         return []
     starts = [*range(0, len(text) - size, size), len(text) - size]
-    return [_compression_ratio(text[start : start + size]) for start in starts]
+    return [compression_ratio(text[start : start + size]) for start in starts]

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import unigram
+from footfall.llm.band_fitting import fit_bands
 from footfall.llm.columns import words
 from footfall.llm.hamming_search import nearest_codes, sign_code
 from footfall.llm.html_text import extract_main_text
 from footfall.llm.licenses import common_licenses, scan_licenses
 from footfall.llm.packing import cut_into_pieces, pack_pieces
-from footfall.llm.quality import with_quality
+from footfall.llm.quality import QualityRules, with_quality
 from footfall.llm.secret_examples import starter_findings
 from footfall.llm.secret_scan import SecretModel, find_secrets
 from footfall.llm.simhash import near_duplicate_groups
 from footfall.llm.substrings import remove_repeats
-from footfall.sources.inputs import input_path
+from footfall.sources.inputs import has_input, input_path
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -83,7 +84,17 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether the rules keep it."""
     docs = read_table(spark, data_dir, "documents")
-    return with_quality(docs.select("doc_id", "text")).drop("text")
+    by_lang = labelled_bands(spark, docs, data_dir)
+    return with_quality(docs.select("doc_id", "text", "lang"), by_lang=by_lang).drop("text", "lang")
+
+
+def labelled_bands(
+    spark: SparkSession, docs: DataFrame, data_dir: str
+) -> dict[str | None, QualityRules]:
+    """Rules by language, fitted to the `docs` that the folder's `labels` call good, if any."""
+    if not has_input(spark, data_dir, "labels"):
+        return {}
+    return fit_bands(docs, read_table(spark, data_dir, "labels").where("quality = 1"))
 
 
 def packed_documents(
