@@ -1,7 +1,5 @@
 """Working off the records that landing rejected."""
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +16,20 @@ _FLAGS = ("recovered", "time_replaced", "json_cleared")
 def recover_rejects(landing: Landing) -> None:
     """Add the rejected records that can be repaired to the batch of their own day and feed.
 
-    Each record is tried once, and then marked as `recovered` or not. The addition is named after
-    the quarantine's files, so a run that stopped before marking does not make it again. Landing a
-    day anew replaces its batches and its quarantine, marks and recovered rows included.
+    Added rows are marked as `recovered`, and only those that the batches lack are added. So none
+    lands twice, even if its fetch day is landed anew, and one that was wiped by landing its own
+    day comes back. The quarantine keeps every record, with the same mark.
     """
-    rejects, batches = landing.rejects, landing.batches
-    untried = rejects.read().where("recovered IS NULL")
-    change = sha256(" ".join(sorted(untried.inputFiles())).encode()).hexdigest()
+    rejects, batches = landing.rejects, landing.marked_batches
     with temporary_scratch(landing.spark):
-        tried = materialize(_repaired(untried))
-        if fetched := rejects.days_of(tried):
-            recovered = tried.where("recovered").select(*batches.schema.names)
-            if not batches.has_applied(change):
-                days = batches.days_of(recovered)
-                batches.rewrite(batches.read(days).unionByName(recovered), days, change)
-            marked = rejects.read(fetched).where("recovered IS NOT NULL")
-            rejects.rewrite(marked.unionByName(tried.select(*marked.columns)), fetched)
+        tried = materialize(_repaired(rejects.read()))
+        due = tried.where("recovered").select(*batches.schema.names)
+        added = batches.read(batches.days_of(due)).where("recovered")
+        missing = materialize(due.exceptAll(added))
+        if days := batches.days_of(missing):
+            batches.rewrite(batches.read(days).union(missing), days)
+        if unmarked := rejects.days_of(rejects.read().where("recovered IS NULL")):
+            rejects.rewrite(tried, unmarked)
 
 
 def replay_rejects(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

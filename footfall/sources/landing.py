@@ -46,7 +46,11 @@ class ParsedWebTable(DayTable):
 
 
 class Landing:
-    """Landed batches, rejected records, each batch's check and the parsed web batches."""
+    """Landed batches, rejected records, each batch's check and the parsed web batches.
+
+    `marked_batches` are the same files as `batches`, with a further column, `recovered`. It is true
+    for rows that came by way of the quarantine, and null for those that landed directly.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         def by_day_and_feed(name: str, columns: str, dated_by: str, is_thin: bool) -> DayTable:
@@ -55,6 +59,9 @@ class Landing:
 
         self.spark, self.root = spark, root
         self.batches = by_day_and_feed("batches", EVENT.toDDL(), "created_at", is_thin=False)
+        self.marked_batches = by_day_and_feed(
+            "batches", f"{EVENT.toDDL()}, recovered boolean", "created_at", is_thin=False
+        )
         self.rejects = by_day_and_feed("rejects", REJECTED_RECORD, "fetch_day", is_thin=True)
         self.checks = by_day_and_feed("checks", BATCH_CHECK, "fetch_day", is_thin=True)
         self.parsed_web = ParsedWebTable(
@@ -65,7 +72,7 @@ class Landing:
     def create(cls, spark: SparkSession, root: str | None = None) -> "Landing":
         """Open the landing area at `root`, or a trial one, creating what is missing."""
         landing = cls(spark, storage_root(spark, root))
-        for table in (landing.batches, landing.rejects, landing.checks, landing.parsed_web):
+        for table in (landing.marked_batches, landing.rejects, landing.checks, landing.parsed_web):
             table.create()
         return landing
 

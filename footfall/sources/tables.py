@@ -4,6 +4,7 @@ Old rows are only ever replaced through Spark's own overwrite modes.
 """
 
 import json
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
@@ -26,6 +27,9 @@ Days = Collection[date]
 # Some of a table's rows are named by their days or, in a `BucketTable`, by their buckets.
 Parts = Days | Collection[int]
 
+# Spark names the files of one write by their task and a shared UUID.
+_DATA_FILE = re.compile(r"part-\d+-(?P<write>[0-9a-f-]{36})")
+
 
 class Table:
     """A table in a single folder. Writers match columns by name.
@@ -337,6 +341,15 @@ class BucketTable(PartitionedTable):
         found = rows.select(self._folder_of_row()).distinct()
         return sorted(number for (number,) in found.collect())
 
+    def fragmented_buckets(self, most_writes: int) -> list[int]:
+        """The buckets whose files were left by more than `most_writes` writes."""
+
+        def count_writes(bucket: int) -> int:
+            names = self._files.names_in(f"{self.path}/{self.folder.name}={bucket}")
+            return len({match["write"] for match in map(_DATA_FILE.match, names) if match})
+
+        return [bucket for bucket in self._stored_folders() if count_writes(bucket) > most_writes]
+
     def _is_in(self, parts: Parts) -> Column:
         return self._folder_of_row().isin(list(parts))
 

@@ -16,15 +16,19 @@ class DayIndex:
     """Each value of `key` with the days of its `created_at`, in hash buckets.
 
     Entries are only ever added, and before their rows are. An outdated or repeated entry can
-    make a job read a day too many but never one too few.
+    make a job read a day too many but never one too few. A bucket that has been added to more than
+    `most_writes` times is rewritten without its repeats, so files do not pile up with the batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str):
-        self._key = key
+    def __init__(self, spark: SparkSession, path: str, key: str, most_writes: int = 16):
+        self._key, self._most_writes = key, most_writes
         self._table = BucketTable(spark, path, _ENTRY, "key", is_thin=True)
+        self._table.create()
 
     def add(self, rows: DataFrame) -> None:
         self._table.append(rows.select(self._keys(), utc_date().alias("day")).distinct())
+        if buckets := self._table.fragmented_buckets(self._most_writes):
+            self._table.rewrite(self._table.read(buckets).distinct(), buckets)
 
     def days_with(self, rows: DataFrame) -> list[date]:
         """The days that may hold a key of `rows`."""

@@ -11,15 +11,18 @@ from footfall.plans.compaction import CompactTable, compact_events
 from footfall.plans.configured import ConfiguredFeed, FeedSettings, configured_ingest
 from footfall.plans.devices import device_user_history
 from footfall.plans.incremental import incremental_refresh, run_night
+from footfall.plans.ingest import ingest_feeds
 from footfall.plans.migration import attribution_tag_migration
 from footfall.plans.quarantine import replay_rejects
 from footfall.plans.refresh import daily_refresh
 from footfall.plans.retention import archive_old_events, erase_users
 from footfall.schemas import API_FEEDS, APP, WEB
+from footfall.session import literal_rows
 from footfall.sources.inputs import read_events
 from footfall.sources.landing import Landing
 from footfall.sources.tables import PartitionedTable
 from footfall.sources.warehouse import Warehouse
+from footfall.streaming.day_index import DayIndex
 from tests.comparing import assert_same_rows, data_files, rows_of
 from tests.made_up import app, at, page, record, web, write_input, write_inputs
 
@@ -183,6 +186,37 @@ def test_recovered_records_land_once_on_their_own_day(spark, root, tmp_path, sto
     assert rows_of(quarantine, "record_no", "recovered") == [(n, n < 5) for n in (2, 3, 4, 5)]
 
 
+def test_landing_a_day_anew_neither_doubles_nor_loses_recovered_records(spark, root, tmp_path):
+    early = [record(web("early", "2021-05-02", "u"))] * 2
+    own = [record(web("own", "2021-05-02", "u")), early[0]]
+    pages = [page(1, WEB, MAY_1, early), page(2, WEB, MAY_2, own)]
+    data_dir = write_inputs(tmp_path, feed_pages=pages)
+    replay_rejects(spark, data_dir, root)
+    for day in (MAY_1, MAY_2):
+        ingest_feeds(spark, data_dir, root, days=[day])
+        replay_rejects(spark, data_dir, root)
+        landed = Landing(spark, root).feed(WEB, [MAY_2])
+        assert rows_of(landed, "id") == [("early",)] * 3 + [("own",)]
+    files = data_files(root)
+    replay_rejects(spark, data_dir, root)
+    assert data_files(root) == files
+
+
+def test_an_index_is_compacted_without_losing_an_entry(spark, root, stopped_in):
+    def index():
+        return DayIndex(spark, f"{root}/index", "user_id", most_writes=2)
+
+    def seen_on(day):
+        return literal_rows(spark, [("u", at(str(day)))], "user_id string, created_at timestamp")
+
+    index().add(seen_on(MAY_1))
+    index().add(seen_on(MAY_1))
+    with stopped_in("index"):
+        index().add(seen_on(MAY_2))
+    assert index().days_with(seen_on(MAY_3)) == [MAY_1, MAY_2]
+    assert [pq.read_metadata(file).num_rows for file in data_files(f"{root}/index")] == [2]
+
+
 def test_the_nightly_job_keeps_to_migrated_tags(spark, root, tmp_path):
     nightly = [web("n", "2021-05-03", "new", "?utm_id=9"), app("a", "2021-05-03", "new")]
     data_dir = write_inputs(
