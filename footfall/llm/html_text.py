@@ -1,11 +1,12 @@
-"""Main-text extraction with one wrapper per host, inferred from all of that host's pages.
+"""Main-text extraction with wrappers for each host, inferred from all of that host's pages.
 
 Pages are read twice: once to infer the wrappers, and once to fill them. Inference shuffles only
-partial wrappers, and a large host's are merged in many tasks before they meet in one.
+partial wrappers, and a large host's are merged in many tasks before they meet in one. Only the
+pages of a host with several wrappers are read a third time, to tell which of them is theirs.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -14,43 +15,60 @@ from zlib import crc32
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.article import article_text
 from footfall.llm.columns import or_empty, utf8
-from footfall.llm.markup import read_page
+from footfall.llm.markup import CONTAINER_TAGS, read_page, tag_of
 from footfall.llm.wrappers import Term, fill, from_json, generalise, to_json
 from footfall.operators.skew import lookup
 from footfall.scratch import materialize
 
-_PARTIAL = "host string, shape long, wrapper string"
+_PARTIAL = "host string, layout string, shape long, wrapper string"
+_WRAPPERS = pa.schema({"host": pa.string(), "wrapper": pa.string(), "layouts": pa.string()})
 # The shapes of a host are merged in this many shares. It is fixed, so that wrappers are too.
 _SHARES = 64
+# Layouts are sorted by this many of their first containers, so that variants of one lie together.
+_LEADING_BOXES = 8
 _PAGES_AT_ONCE = 1000
 _WRAPPERS_IN_MEMORY = 256
 
 
 def infer_wrappers(pages: DataFrame, max_terms: int = 2000) -> DataFrame:
-    """The `wrapper` of each `host` among rows with a `url` and `html`, as JSON.
+    """Each `wrapper` of each `host` among rows with a `url` and `html`, as JSON.
 
-    Pages of the same shape are combined first, and shapes are then aligned in the order of their
-    hashes, so a wrapper does not depend on how the pages are partitioned. A shape that would take
-    a wrapper beyond `max_terms` stays out of it; its pages are still read whole, and whatever a
-    wrapper does not know is judged on its own. URLs without a host share the empty one.
-    """
+    Every page counts in exactly one wrapper, together with all pages of its layout, which is the
+    way its containers nest. A layout that would take a wrapper beyond both `max_terms` and twice
+    its largest layout starts a further one. That lists its `layouts`; a host's first has null.
 
-    def merge(partials: DataFrame, keys: Sequence[str]) -> DataFrame:
-        def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in batch.to_pylist())
-            merged = (_merge(run, max_terms) for _, run in groupby(rows, itemgetter(*keys)))
-            for some in batched(merged, _WRAPPERS_IN_MEMORY):
-                yield pa.RecordBatch.from_pylist(list(some))
+    Pages of the same shape are combined first, and shapes and layouts are then aligned in a fixed
+    order, whatever the partitions. URLs without a host share the empty one.
+    """
 
-        in_order = partials.repartition(*keys).sortWithinPartitions(*keys, "shape")
-        return in_order.mapInArrow(merge_sorted, _PARTIAL)
+    def in_order(partials: DataFrame, *keys: str) -> DataFrame:
+        return partials.repartition(*keys).sortWithinPartitions(*keys, "layout", "shape")
+
+    def merge_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = (
+            {"host": host, "layout": layout, "shape": share, "wrapper": to_json(_merge(run))}
+            for (host, share, layout), run in _runs(batches, "host", "share", "layout")
+        )
+        for some in batched(merged, _WRAPPERS_IN_MEMORY):
+            yield pa.RecordBatch.from_pylist(list(some))
+
+    def merge_hosts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = (
+            {"host": host, "wrapper": to_json(wrapper), "layouts": " ".join(held) if n else None}
+            for host, run in _runs(batches, "host")
+            for n, (wrapper, held) in enumerate(_pack(run, max_terms))
+        )
+        for some in batched(merged, _WRAPPERS_IN_MEMORY):
+            yield pa.RecordBatch.from_pylist(list(some), _WRAPPERS)
 
     shapes = pages.select(_host(), utf8("html").alias("html")).mapInArrow(_by_shape, _PARTIAL)
-    shares = merge(shapes.withColumn("share", F.col("shape") % _SHARES), ["host", "share"])
-    return merge(shares, ["host"]).drop("shape")
+    shapes = shapes.withColumn("share", F.col("shape") % _SHARES)
+    shares = in_order(shapes, "host", "share").mapInArrow(merge_shares, _PARTIAL)
+    return in_order(shares, "host").mapInArrow(merge_hosts, from_arrow_schema(_WRAPPERS))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -76,12 +94,33 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     hosted = pages.select("page_id", "url", "html", _host())
     text = F.arrow_udf(extract, "string")(utf8("html"), "wrapper")
     return (
-        lookup(hosted, wrappers.select("host", "wrapper"), ["host"], "left")
+        _with_wrapper(hosted, wrappers)
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.length("text").cast("long"))
     )
 
 
+def _with_wrapper(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add the `wrapper` that lists each page's layout, or else the first one of its host."""
+    further = wrappers.where("layouts IS NOT NULL")
+    if further.isEmpty():
+        return lookup(pages, wrappers.select("host", "wrapper"), ["host"], "left")
+
+    def layouts(html: pa.Array) -> pa.Array:
+        found = [_layout(_read(source)[0]) if source.is_valid else None for source in html]
+        return pa.array(found, pa.string())
+
+    name = F.substring_index(or_empty("layouts"), " ", 1).alias("name")
+    names = further.select("host", name, "layouts")
+    names = names.select("host", "name", F.explode(F.split("layouts", " ")).alias("layout"))
+    split_hosts = further.select("host", F.lit(True).alias("is_split")).distinct()
+    layout = F.arrow_udf(layouts, "string")(F.when(F.col("is_split"), utf8("html")))
+    marked = lookup(pages, split_hosts, ["host"], "left")
+    laid_out = materialize(marked.withColumn("layout", F.coalesce(layout, F.lit(""))))
+    named = lookup(laid_out, names, ["host", "layout"], "left").fillna("", "name")
+    return lookup(named, wrappers.select("host", name, "wrapper"), ["host", "name"], "left")
+
+
 def _host() -> Column:
     authority = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)"
     return F.regexp_extract(F.lower(or_empty("url")), authority, 1).alias("host")
@@ -91,6 +130,22 @@ def _read(html: pa.Scalar) -> tuple[Term, list[str]]:
     return read_page(html.as_py().decode(errors="replace"))
 
 
+def _layout(page: Term) -> str:
+    """A key for the containers of a page, whatever text they hold and however often they repeat."""
+
+    def boxes(parent: Term, path: int) -> Iterator[int]:
+        for term in parent.body:
+            if term.is_group:
+                yield from boxes(term, path)
+            elif tag_of(term) in CONTAINER_TAGS:
+                inner = crc32(term.label.encode(), path)
+                yield inner
+                yield from boxes(term, inner)
+
+    paths = [f"{path:08x}" for path in dict.fromkeys(boxes(page, 0))]
+    return f"{''.join(paths[:_LEADING_BOXES])}-{crc32(''.join(sorted(paths)).encode()):08x}"
+
+
 def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial wrappers, each for pages of one host that have the same expression."""
     for batch in batches:
@@ -98,22 +153,40 @@ def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             alike = defaultdict(list)
             for host, html in some:
                 page, _ = _read(html)
-                alike[host, crc32(str(page).encode())].append(page)
+                alike[host, _layout(page), crc32(str(page).encode())].append(page)
+            merged = {key: to_json(generalise(pages)) for key, pages in alike.items()}
             yield pa.RecordBatch.from_pylist(
                 [
-                    {"host": host, "shape": shape, "wrapper": to_json(generalise(pages))}
-                    for (host, shape), pages in alike.items()
+                    {"host": host, "layout": layout, "shape": shape, "wrapper": wrapper}
+                    for (host, layout, shape), wrapper in merged.items()
                 ]
             )
 
 
-def _merge(partials: Iterable[dict], max_terms: int) -> dict:
-    """Align the partial wrappers of one host, which come sorted by shape, one at a time."""
-    wrapper = None
-    for (host, shape), alike in groupby(partials, itemgetter("host", "shape")):
-        terms = (from_json(row["wrapper"]) for row in alike)
-        merged = reduce(lambda left, right: generalise([left, right]), terms)
-        widened = generalise([wrapper, merged]) if wrapper else merged
-        if wrapper is None or widened.size() <= max_terms:
-            wrapper = widened
-    return {"host": host, "shape": shape, "wrapper": to_json(wrapper)}
+def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple]:
+    return groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*keys))
+
+
+def _merge(partials: Iterable[dict]) -> Term:
+    """Align all partial wrappers of one layout, which come sorted by shape, one at a time."""
+
+    def align(terms: Iterable[Term]) -> Term:
+        return reduce(lambda left, right: generalise([left, right]), terms)
+
+    shapes = groupby(partials, itemgetter("shape"))
+    return align(align(from_json(row["wrapper"]) for row in alike) for _, alike in shapes)
+
+
+def _pack(partials: Iterable[dict], max_terms: int) -> Iterator[tuple[Term, list[str]]]:
+    """The wrappers of one host, whose partial ones come sorted by layout, and their layouts."""
+    wrapper, held, largest = None, [], 0
+    for layout, alike in groupby(partials, itemgetter("layout")):
+        merged = _merge(alike)
+        widened = generalise([wrapper, merged]) if held else merged
+        largest = max(largest, merged.size())
+        if widened.size() > max(max_terms, 2 * largest):
+            yield wrapper, held
+            widened, held, largest = merged, [], merged.size()
+        wrapper = widened
+        held.append(layout)
+    yield wrapper, held

@@ -173,5 +173,5 @@ def _matches(left: list[str], right: list[str]) -> Iterable[tuple[int, int]]:
     """The places at which two sequences of labels are matched, in order."""
     if left == right or not left or not right:
         return zip(range(len(left)), range(len(right)))
-    runs = SequenceMatcher(None, left, right).get_matching_blocks()
+    runs = SequenceMatcher(None, left, right, autojunk=False).get_matching_blocks()
     return [(run.a + step, run.b + step) for run in runs for step in range(run.size)]

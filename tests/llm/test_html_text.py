@@ -8,6 +8,7 @@ from footfall.llm.article import article_text
 from footfall.llm.html_text import extract_main_text, infer_wrappers
 from footfall.llm.markup import read_page
 from footfall.llm.wrappers import from_json, generalise
+from footfall.scratch import materialize
 from footfall.session import literal_rows
 from tests.comparing import rows_of
 from tests.llm.made_up import prose, with_clashing_columns, words
@@ -116,21 +117,35 @@ def test_articles_are_found_in_every_layout(spark, as_if_large):
         assert text == article
 
 
-def test_pages_that_a_full_wrapper_leaves_out_are_judged_on_their_own(spark):
-    clear_on_one_page = ("semantic", "named", "obscure", "tables", "in-a-form")
-    for layout, article, text in extract_all_layouts(spark, max_terms=1):
-        if layout in clear_on_one_page:
-            assert text == article
-        # One page cannot show that its only h1 is the name of the site.
-        elif layout != "untitled":
-            assert set(article.split("\n")) <= set(text.split("\n"))
+def test_articles_are_found_in_every_layout_however_small_the_wrappers(spark):
+    found = extract_all_layouts(spark, max_terms=1)
+    assert sum(text == article for _, article, text in found) == len(found)
+
+
+def test_layouts_that_do_not_fit_get_further_wrappers(spark, as_if_large):
+    made = [made_up_page("nameless", n) for n in range(400)]
+    rows = [
+        (n, "//a.example", f'<div class="skin{n % 8}">{html}') for n, (html, _) in enumerate(made)
+    ]
+    pages = literal_rows(spark, [*rows, (400, "//b.example", "<p>alone")], PAGES)
+    wrappers = materialize(infer_wrappers(pages, max_terms=30))
+    counts = [from_json(wrapper).pages for (wrapper,) in rows_of(wrappers, "wrapper")]
+    assert sum(counts) == 401 and len(counts) > 2
+    found = [text for _, text in rows_of(extract_main_text(pages, wrappers), "page_id", "text")]
+    assert found == [*(article for _, article in made), "alone"]
+
+
+def test_frequent_labels_are_aligned_on_long_pages():
+    body = "".join(f"<{tag}>x</{tag}>" for tag in ["p", "h2", "pre", "h3", "blockquote"] * 60)
+    pages = [read_page(start + body)[0] for start in ("<h1>a</h1>", "<h4>b</h4>")]
+    assert len(generalise(pages).body) == 302
 
 
 def test_a_wrapper_covers_all_pages_however_they_are_partitioned(spark):
     urls = ["http://a.example/x", "HTTPS://www.A.example:443?q", "//user@a.example"]
     rows = [(n, urls[n % 3], made_up_page("obscure", n)[0]) for n in range(150)]
     pages = literal_rows(spark, rows, PAGES)
-    ((host, wrapper),) = whole = rows_of(infer_wrappers(pages.coalesce(1)))
+    ((host, wrapper, _),) = whole = rows_of(infer_wrappers(pages.coalesce(1)))
     assert (host, from_json(wrapper).pages) == ("a.example", 150)
     assert rows_of(infer_wrappers(pages.repartition(7))) == whole
 
