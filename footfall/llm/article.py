@@ -1,8 +1,8 @@
 """Deciding which slots of a filled wrapper hold the article.
 
-The evidence is what the slots held across the host: text that every page has belongs to the
-template, slots full of links are menus, and repeated records are comments or teasers. The article
-is where most of the rest lies. Names such as `nav` or `sidebar` settle what counts alone cannot,
+The evidence is what the slots held across the host: text that different articles share belongs to
+the template, slots full of links are menus, and repeated records are comments or teasers. The
+article is where most of the rest lies. Names such as `nav` or `sidebar` settle what counts cannot,
 above all on hosts with few pages.
 """
 
@@ -11,12 +11,13 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+from footfall.llm.copies import TEMPLATE_ARTICLES
 from footfall.llm.markup import CONTAINER_TAGS, FRAME_MARK, MENU_LINK_SHARE, tag_of, text_mark
 from footfall.llm.wrappers import Term
 
-# A text that all pages with its slot show stops counting as a sign of the article at the first
-# number of pages. From the second on it is left out even where it stands within the article.
-_SUSPECT_PAGES, _TEMPLATE_PAGES = 2, 6
+# A text that all pages with its slot show stops counting as a sign of the article at this many
+# pages. Where it stands within the article, it is left out only if enough of their articles differ.
+_SUSPECT_PAGES = 2
 # A host on which less than this share of the text varies serves copies of one article.
 _LEAST_VARYING_SHARE = 0.1
 # How much more text counts for lying beside the title, and again for lying in a landmark.
@@ -34,6 +35,10 @@ def article_text(filled: Term, blocks: Sequence[str]) -> str:
     root = _Part(filled, page)
     if root.weight < _LEAST_VARYING_SHARE * root.gross_weight:
         root = _Part(filled, page._replace(showings=Counter()))
+    elif root.tags.isdisjoint(_HEADINGS) and not root.copied_tags.isdisjoint(_HEADINGS):
+        # Near copies share their headings too, and what varies around them is not the article.
+        shared = Counter({number: count for number, count in page.showings.items() if count > 1})
+        root = _Part(filled, page._replace(showings=shared))
     return "\n".join([blocks[number] for number in sorted(set(_locate([root])))])
 
 
@@ -44,13 +49,13 @@ class _Page(NamedTuple):
 
 
 def _showings(filled: Term, blocks: Sequence[str]) -> Counter[int]:
-    """For each block that an element around it has on all its pages, how many pages those are."""
+    """For each block that an element around it has on all its pages, their number of articles."""
     showings = Counter()
     for term in filled.walk():
         if term.common and term.pages >= _SUSPECT_PAGES:
             for number in (number for inner in term.walk() for number in inner.blocks):
                 if text_mark(blocks[number]) in term.common:
-                    showings[number] = max(showings[number], term.pages)
+                    showings[number] = max(showings[number], term.articles)
     return showings
 
 
@@ -58,7 +63,8 @@ class _Part:
     """An element of one page without the frame inside it.
 
     `weight` is the varying text that one such element usually has on the host, and `gross_weight`
-    includes the template's. `tags` are those on the way to any varying text within it.
+    includes the template's. `tags` are those on the way to any varying text within it, and
+    `copied_tags` those on the way to text that only copies of one article share.
     """
 
     def __init__(self, term: Term, page: _Page, parents_per_page: float = 1):
@@ -71,10 +77,16 @@ class _Part:
         self.is_box = self.tag in CONTAINER_TAGS and (bool(inner) or self.repeats == 1)
 
         is_menu = term.link_chars > MENU_LINK_SHARE * term.chars and self.tag not in _HEADINGS
-        self.blocks = [n for n in term.blocks if page.showings[n] < _TEMPLATE_PAGES and not is_menu]
+        own = [number for number in term.blocks if page.showings[number] < TEMPLATE_ARTICLES]
+        self.blocks = [] if is_menu else own
         self.tags = set().union(*[part.tags for part in self.children])
         if self.tags or not all(map(page.showings.get, self.blocks)):
             self.tags.add(self.tag)
+        self.copied_tags = set().union(*[part.copied_tags for part in self.children])
+        if self.copied_tags or 1 in map(page.showings.get, self.blocks):
+            self.copied_tags.add(self.tag)
+        if self.tag in _LANDMARKS:
+            self.copied_tags.update(*[header.copied_tags for header in self.headers])
 
         self.chars = sum([len(page.blocks[number]) for number in term.blocks])
         fixed = sum([len(page.blocks[number]) for number in term.blocks if page.showings[number]])
@@ -131,7 +143,7 @@ class _Part:
         """Some sites wrap everything in a form, or name their outer element after its sidebar."""
         title_chars = sum(len(page.blocks[number]) for number in self.title())
         is_most = 2 * self.chars > page.chars and self.chars > 2 * title_chars
-        return is_most and not self.tags.isdisjoint((_TITLE, "main"))
+        return is_most and not (self.tags | self.copied_tags).isdisjoint((_TITLE, "main"))
 
 
 def _elements(term: Term) -> Iterator[Term]:
@@ -177,7 +189,7 @@ def _article_blocks(article: _Part) -> Iterator[int]:
     if any(part.tag == "p" for part in children) and 3 * in_divs < article.weight:
         children = [part for part in children if not part.is_insert()]
     while children and children[-1].is_box and 2 * children[-1].weight < article.weight:
-        if children[-1].tags and not children[-1].is_thread():
+        if (children[-1].tags or children[-1].copied_tags) and not children[-1].is_thread():
             break
         children.pop()
     yield from article.blocks

@@ -19,8 +19,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from footfall.llm.article import article_text
 from footfall.llm.columns import or_empty, utf8
+from footfall.llm.copies import sketch
 from footfall.llm.markup import CONTAINER_TAGS, read_page, tag_of
-from footfall.llm.wrappers import Term, fill, from_json, generalise, to_json
+from footfall.llm.wrappers import Term, fill, from_json, generalise, to_json, with_sketches
 from footfall.operators.skew import lookup
 from footfall.scratch import materialize
 
@@ -152,7 +153,8 @@ def _by_shape(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(zip(batch["host"].to_pylist(), batch["html"]), _PAGES_AT_ONCE):
             alike = defaultdict(list)
             for host, html in some:
-                page, _ = _read(html)
+                page, blocks = _read(html)
+                page = with_sketches(page, frozenset({sketch(article_text(page, blocks))}))
                 alike[host, _layout(page), crc32(str(page).encode())].append(page)
             merged = {key: to_json(generalise(pages)) for key, pages in alike.items()}
             yield pa.RecordBatch.from_pylist(
@@ -185,8 +187,8 @@ def _pack(partials: Iterable[dict], max_terms: int) -> Iterator[tuple[Term, list
         widened = generalise([wrapper, merged]) if held else merged
         largest = max(largest, merged.size())
         if widened.size() > max(max_terms, 2 * largest):
-            yield wrapper, held
+            yield with_sketches(wrapper, frozenset()), held
             widened, held, largest = merged, [], merged.size()
         wrapper = widened
         held.append(layout)
-    yield wrapper, held
+    yield with_sketches(wrapper, frozenset()), held

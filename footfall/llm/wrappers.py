@@ -14,6 +14,8 @@ from itertools import chain, groupby
 from operator import attrgetter
 from typing import NamedTuple
 
+from footfall.llm.copies import count_articles
+
 # The most terms in a repeated group.
 _LONGEST_GROUP = 4
 
@@ -25,7 +27,8 @@ class Term(NamedTuple):
 
     `common` has the (checksum, length) of each text that all those pages had in the slot or in the
     paragraphs just below. `blocks` numbers the slot's texts on the page at hand, and means
-    nothing in a wrapper.
+    nothing in a wrapper. `articles` counts the different articles that show the common texts,
+    and `sketches` tells them apart while more may still be counted.
     """
 
     label: str
@@ -38,6 +41,8 @@ class Term(NamedTuple):
     link_chars: int = 0
     common: frozenset[tuple[int, int]] = frozenset()
     blocks: tuple[int, ...] = ()
+    articles: int = 1
+    sketches: frozenset[str] = frozenset()
 
     @property
     def is_group(self) -> bool:
@@ -82,7 +87,9 @@ def generalise(terms: Sequence[Term], same_page: bool = False, optional: bool =
     """One term that matches whatever any of several terms with the same label matches."""
     if len(terms) == 1:
         return terms[0]._replace(optional=True) if optional else terms[0]
-    labels, bodies, optionals, repeats, pages, uses, chars, link_chars, common, blocks = zip(*terms)
+    labels, bodies, optionals, repeats, pages, uses, chars, link_chars, *texts = zip(*terms)
+    commons, blocks, articles, sketches = texts
+    common = frozenset.union(*commons) if same_page else frozenset.intersection(*commons)
     columns = _align(bodies) if any(bodies) else ()
     return Term(
         labels[0],
@@ -93,11 +100,18 @@ def generalise(terms: Sequence[Term], same_page: bool = False, optional: bool =
         sum(uses),
         sum(chars),
         sum(link_chars),
-        frozenset.union(*common) if same_page else frozenset.intersection(*common),
+        common,
         tuple(chain.from_iterable(blocks)) if same_page else (),
+        *(count_articles(zip(articles, sketches)) if common and not same_page else ()),
     )
 
 
+def with_sketches(term: Term, sketches: frozenset[str]) -> Term:
+    """Set the `sketches` of all terms that have common texts."""
+    body = tuple([with_sketches(inner, sketches) for inner in term.body])
+    return term._replace(body=body, sketches=sketches if term.common else frozenset())
+
+
 def fill(wrapper: Term, page: Term) -> Term:
     """The terms of a wrapper that a page matches, with the page's blocks in their slots.
 
@@ -121,7 +135,8 @@ def from_json(text: str) -> Term:
     def build(fields: list) -> Term:
         term = Term(*fields)
         common = frozenset(map(tuple, term.common))
-        return term._replace(body=tuple(map(build, term.body)), common=common, blocks=())
+        body, sketches = tuple(map(build, term.body)), frozenset(term.sketches)
+        return term._replace(body=body, common=common, blocks=(), sketches=sketches)
 
     return build(json.loads(text))
 

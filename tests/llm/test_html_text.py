@@ -156,6 +156,23 @@ def test_copies_of_one_article_are_not_taken_for_a_template(spark):
     assert rows_of(extract_main_text(pages), "text") == [(text,)] * 20
 
 
+def test_copies_and_near_copies_count_as_one_article(spark):
+    def page(host, seed, quote=(), edition=(), fixed=""):
+        blocks = [("h1", prose(f"title{seed}", 5)), ("p", prose(seed, 150))]
+        blocks += [("blockquote", text) for text in quote] + [("p", text) for text in edition]
+        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks)
+        return host, f"<div>{body}<p>{fixed}</div>", "\n".join(text for _, text in blocks)
+
+    quote, fixed = [prose("quote", 20)], prose("fixed", 20)
+    made = [page("//mixed", n, fixed=fixed) for n in range(10)]
+    made += [page("//mixed", "copied", quote, fixed=fixed)] * 6
+    made += [page("//near", "edited", edition=[prose(n, 40)]) for n in range(30)]
+    made += [page("//two", n % 2, quote) for n in range(8)]
+    pages = literal_rows(spark, [(n, *row[:2]) for n, row in enumerate(made)], PAGES)
+    found = rows_of(extract_main_text(pages.repartition(3)), "page_id", "text")
+    assert sum(text == made[n][2] for n, text in found) == len(made)
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
