@@ -5,7 +5,7 @@ much better is repetitive, and text that hardly compresses is noise or encoded d
 here suit any prose; `band_fitting` narrows them to a corpus.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from math import log
@@ -81,9 +81,11 @@ def with_quality(
     first rule that failed. A null text is an empty one: it has no ratio and too few words.
 
     `by_lang` gives some values of the column `lang` rules of their own. Without it, that column
-    is not read.
+    is not read. If it is a `defaultdict`, its default takes the place of `rules`.
     """
     own_rules = dict(by_lang or {})
+    if isinstance(by_lang, defaultdict):
+        rules = by_lang.default_factory()
 
     def judge(doc: dict) -> dict:
         return _judge(doc["text"], own_rules.get(doc["lang"], rules))

@@ -36,14 +36,16 @@ def test_the_middle_of_a_band_is_the_least_squares_line(spark):
     assert low == pytest.approx(line(np.log2(3000)), abs=1e-4)
 
 
-def test_only_the_fitted_language_and_lengths_are_narrowed(spark, fitted):
+def test_all_languages_are_narrowed_near_the_fitted_lengths(spark, fitted):
     def reasons(lang):
         judged = with_quality(corpus(spark, [prose("new", 600), TABLE], lang), by_lang=fitted)
         return [reason for _, reason in rows_of(judged, "doc_id", "reason")]
 
     assert reasons("xx") == [None, "repetitive"]
-    assert reasons("yy") == reasons(None) == [None, None]
-    for n_bytes in (20, 1500, 2047, 4096, 10**7):
+    assert reasons("yy") == reasons(None) == [None, "repetitive"]
+    for n_bytes in (1500, 2047, 4096):
+        assert fitted["xx"].band_at(n_bytes).low > QualityRules().band_at(n_bytes).low + 0.1
+    for n_bytes in (20, 10**7):
         assert fitted["xx"].band_at(n_bytes) == pytest.approx(QualityRules().band_at(n_bytes))
 
 
@@ -57,10 +59,23 @@ def test_odd_rows_and_too_few_examples(spark, fitted):
     odd = corpus(spark, [*GOOD, None, "", "a", "bb", "cc"], lang=None)
     odd = odd.union(corpus(spark, [TABLE], lang=None).withColumn("doc_id", F.lit(None)))
     assert fit_bands(odd, odd) == {None: fitted["xx"]}
-    assert fit_bands(odd, odd, max_examples=19) == {}
+    assert fit_bands(odd, odd, max_examples=2) == {None: QualityRules()}
+    assert fit_bands(odd, odd, max_examples=19)[None] not in (fitted["xx"], QualityRules())
     assert fit_bands(odd, odd.limit(0)) == fit_bands(corpus(spark, []), odd) == {}
 
 
+def test_a_rare_language_keeps_its_examples_and_its_own_level(spark):
+    def doubled(seed, size):
+        return prose(seed, size).replace("e", "eee")
+
+    rare = corpus(spark, [doubled(n, 400 + 10 * n) for n in range(5)], "yy")
+    common = corpus(spark, GOOD * 100).withColumn("doc_id", F.col("doc_id") + 5)
+    by_lang = fit_bands(common.union(rare), common.union(rare), max_examples=40)
+    assert set(by_lang) == {"xx", "yy"}
+    new = corpus(spark, [doubled("new", 420), doubled("table", 380).replace(" ", " | ")], "yy")
+    assert rows_of(with_quality(new, by_lang=by_lang), "doc_id", "kept") == [(0, True), (1, False)]
+
+
 def test_held_out_junk_is_caught_and_held_out_prose_is_kept(spark, supplied_large):
     docs, labels = (read_table(spark, supplied_large, name) for name in ("documents", "labels"))
     by_lang = fit_bands(docs, labels.where("quality = 1 AND doc_id % 2 = 0"))
