@@ -1,6 +1,7 @@
 """Reading a page, however sloppy its HTML, as a stream of block tags and texts."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from zlib import crc32
@@ -46,8 +47,10 @@ _FRAME_WORDS = frozenset(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     share sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Deeper elements still separate texts, but count as part of the element around them.
-_MAX_DEPTH = 64
+# Deeper containers still separate texts and pair up with their closing tags, but hand what they hold
+# to the element around them. Elements of text have some spare levels and frames as many again, so a
+# frame is only ever dissolved into another frame.
+_MAX_DEPTH, _SPARE_LEVELS = 64, 8
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -97,6 +100,7 @@ class _Element:
     tag: str
     name: str = ""
     is_frame: bool = False
+    level: int = 1
     first_tag: str = ""
     link_chars: int = 0
     children: list[Term] = field(default_factory=list)
@@ -107,6 +111,7 @@ class _PageReader:
     def __init__(self) -> None:
         self.blocks: list[str] = []
         self._open = [_Element("html")]
+        self._open_tags: Counter[str] = Counter()
         self._texts: list[str] = []
         self._in_link = False
         # The tag of an inline piece of the frame, such as a button, whose text is being skipped.
@@ -145,11 +150,12 @@ class _PageReader:
         elif tag == self._skipping:
             self._skipping = None
         elif tag not in _UNPAIRED_TAGS:
-            for depth in range(len(self._open) - 1, 0, -1):
-                if self._open[depth].tag == tag:
-                    self._close_to(depth)
-                    return
-            if tag in _BLOCK_TAGS:
+            if self._open_tags[tag]:
+                depth = len(self._open) - 1
+                while self._open[depth].tag != tag:
+                    depth -= 1
+                self._close_to(depth)
+            elif tag in _BLOCK_TAGS:
                 self._end_block()
 
     def finish(self) -> Term:
@@ -157,8 +163,13 @@ class _PageReader:
         return self._term(self._open[0])
 
     def _start_element(self, tag: str, name: str, is_frame: bool) -> None:
-        if len(self._open) < _MAX_DEPTH:
-            self._open.append(_Element(tag, name, is_frame))
+        parent = self._open[-1]
+        element = _Element(tag, name, is_frame, parent.level + 1)
+        if element.level > _MAX_DEPTH + _SPARE_LEVELS * (2 if is_frame else tag in _TEXT_TAGS):
+            element.level = parent.level
+            element.children, element.blocks = parent.children, parent.blocks
+        self._open.append(element)
+        self._open_tags[tag] += 1
 
     def _close_to(self, depth: int) -> None:
         self._end_block()
@@ -176,8 +187,11 @@ class _PageReader:
     def _end_element(self) -> None:
         element = self._open.pop()
         self._in_link = False
-        if element.blocks or element.children:
-            parent = self._open[-1]
+        self._open_tags[element.tag] -= 1
+        parent = self._open[-1]
+        if element.level == parent.level:
+            parent.link_chars += element.link_chars
+        elif element.blocks or element.children:
             if not (parent.blocks or parent.children):
                 parent.first_tag = element.tag
             parent.children.append(self._term(element))

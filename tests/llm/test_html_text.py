@@ -191,6 +191,15 @@ def test_sloppy_markup(html, text):
     assert article_text(*read_page(html)) == text
 
 
+@pytest.mark.parametrize("depth", [10, 62, 63, 100, 5000])
+def test_frames_and_closing_tags_work_at_any_depth(depth):
+    article = """<nav>menu</nav><h1>Title</h1><p>one</p><div class="ad"><div>buy</div>now</div>
+        <p>two</p><footer>legal</footer>"""
+    assert article_text(*read_page("<div>" * depth + article)) == "Title\none\ntwo"
+    comments = f'<div class="comments">{"<div>" * depth}first{"</div>" * depth}second</div>'
+    assert article_text(*read_page(f"<h1>Title</h1><p>one</p>{comments}")) == "Title\none"
+
+
 def test_odd_rows(spark):
     lines = [prose(n, 12) for n in range(20_000)]
     tags = random.Random(0).choices(["p", "h2", "pre"], k=len(lines))
