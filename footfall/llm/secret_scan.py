@@ -41,16 +41,29 @@ _SAMPLE_PATH = "test|spec|fixture|mock|example|sample|doc|readme"
 _SETTINGS_PATH = r"config|settings|credential|secret|\.(?:env|ya?ml|ini|properties|toml|pem)\b"
 
 _KEY_HEADER = "-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-_CANDIDATE = "(?<![A-Za-z0-9])(?:{})".format(
+_PRIVATE_KEY = _KEY_HEADER + "(?s:.{16,}?)-----END [A-Z ]{0,20}PRIVATE KEY-----"
+# Looking at the last letters first spares most words the search for a whole name.
+_NAME_ENDS = "|".join(name[-3:] for name in _CREDENTIAL_NAME.split("|"))
+_AFTER_NAME = rf"(?<=(?i:{_NAME_ENDS}))(?<=(?i:{_CREDENTIAL_NAME}))"
+# A name that is itself a long token may have taken the equals sign with it.
+_ASSIGNED = rf"""(?:{_AFTER_NAME}["']?\h*+[=:]|(?<==)(?<=(?i:{_CREDENTIAL_NAME})=))\h*+["']?"""
+_ANNOUNCED = rf"""{_AFTER_NAME}(?:\h++(?i:is):?|(?<=(?i:bearer))|(?<=--[\w-]{{1,64}}))\h++["']?"""
+# The first group is the lead between a telling name and its value, and no part of the candidate.
+# The second is set by an assignment, whose value keeps the punctuation that would end a sentence.
+_CANDIDATE = r"""(?=["'=:\h])({}()|{})(?:{}|{})|(?<![A-Za-z0-9])(?:{})""".format(
+    _ASSIGNED,
+    _ANNOUNCED,
+    _PRIVATE_KEY,
+    r"""[^\s"',;]{6,}(?:\2|(?<![.)]))""",
     "|".join(
         (
-            # A private key, a value given to a telling name, a password in a URL, any long token.
-            _KEY_HEADER + "(?s:.{16,16000}?)-----END [A-Z ]{0,20}PRIVATE KEY-----",
-            rf"""(?<=[=:"']|[=:] )(?<=(?i:{_CREDENTIAL_NAME})["']? ?[=:] ?["']?)[^\s"',;]{{6,}}""",
+            # A private key, a value after a long name, a password in a URL, any long token.
+            _PRIVATE_KEY,
+            rf"""(?<==)(?<=(?i:{_CREDENTIAL_NAME})=)[^\s"',;]{{6,}}""",
             r"(?<=:)(?<=://[^\s:/@]{1,64}:)[^\s/@]{3,128}(?=@)",
             r"[\w+/-]{16,}+(?:\.[\w-]{10,}+){0,2}(?:==?(?![\w\"']))?",
         )
-    )
+    ),
 )
 _CONTEXT_CHARS = 48
 
@@ -144,17 +157,27 @@ def _scan(
     origin = or_empty(path) if path else F.lit("")
     reach = F.lit(_CONTEXT_CHARS)
 
-    def scored(values: Column, gaps: Column) -> Column:
+    def scored(values: Column, gaps: Column, leads: Column) -> Column:
         def score(value: Column, place: Column) -> Column:
-            before = F.right(F.concat_ws("", F.get(values, place - 1), gaps[place]), reach)
+            lead = F.regexp_replace(leads[place], r"\h+", " ")
+            before = F.right(F.concat_ws("", F.get(values, place - 1), gaps[place], lead), reach)
             context = F.array(before, F.left(gaps[place + 1], reach))
             return let(context, lambda around: model.score(value, around[0], around[1], origin))
 
-        return let(F.transform(values, score), lambda scores: result(values, gaps, scores))
+        def finish(whole_gaps: Column) -> Column:
+            scores = F.transform(values, score)
+            return let(scores, lambda known: result(values, whole_gaps, known))
+
+        return let(F.zip_with(gaps, leads, lambda gap, lead: F.concat_ws("", gap, lead)), finish)
+
+    def split(matches: Column) -> Column:
+        def without(leads: Column) -> Column:
+            values = F.zip_with(matches, leads, lambda m, lead: F.substr(m, F.length(lead) + 1))
+            parts = F.array(values, F.split("text", _CANDIDATE))
+            return let(parts, lambda known: scored(known[0], known[1], leads))
 
-    def split(values: Column) -> Column:
-        gaps = F.split("text", _CANDIDATE)
-        return F.when(F.size(values) > 0, let(gaps, lambda known: scored(values, known)))
+        leads = F.regexp_extract_all("text", F.lit(_CANDIDATE), 1)
+        return F.when(F.size(matches) > 0, let(leads, without))
 
     return let(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0), split)
 

@@ -3,6 +3,7 @@
 import random
 import string
 import uuid
+from base64 import b64encode
 
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -29,6 +30,7 @@ def hexadecimal(size):
 
 
 KEY_FRAME = "-----{} RSA PRIVATE KEY-----"
+LONG_BODY = [b64encode(random.Random(line).randbytes(48)).decode() for line in range(400)]
 SECRETS = [
     ('so token = "{}" and', hexadecimal(40)),
     ("export SERVICE_SECRET_KEY={}\n", drawn(40)),
@@ -38,6 +40,11 @@ SECRETS = [
     ("{{'apiKey': '{}'}}", drawn(32)),
     ("mysql://root:{}@db.example/x", drawn(14)),
     ("password: {}\n", "Zorblat#42"),
+    ("password" + " " * 100 + "=\t {}\n", "Zorblat#43"),
+    ("the password is {}.", "Zorblat#44"),
+    ("run --access-key {} now", "q7Rk2ZpX9wLm"),
+    ("Authorization: Bearer {}", "t5Hv8NcY3dQe"),
+    ('key = "{}"', "\n".join([KEY_FRAME.format("BEGIN"), *LONG_BODY, KEY_FRAME.format("END")])),
     ("Authorization: Bearer {}", f"eyJ{drawn(20)}.{drawn(40)}.{drawn(30)}"),
     ("\n{}\n", "\n".join([KEY_FRAME.format("BEGIN"), drawn(128), KEY_FRAME.format("END")])),
 ]
@@ -51,6 +58,8 @@ LOOK_ALIKES = [
     'api_key = "YOUR_API_KEY_HERE"',
     "token = ${ACCESS_TOKEN}",
     "password: xxxxxxxxxxxx",
+    "the key is important",
+    "the secret is patience.",
     "order 4000123412341234 shipped",
 ]
 
@@ -68,6 +77,17 @@ def test_held_out_findings_are_judged_well(spark, model):
     assert accuracies[True] > 0.97 and accuracies[False] > 0.97
 
 
+def test_held_out_secrets_are_found_in_their_texts(spark, model):
+    held_out = materialize(starter_findings(spark, 2000, seed=1)).where("is_secret").selectExpr(
+        "struct(length(before) AS start, length(value) AS length, value) AS doc_id",
+        "concat(before, value, if(before LIKE '%://%', '@db ', ' '), after) AS text",
+        "path",
+    )
+    found = find_secrets(held_out, model, "path")
+    whole = found.where("is_secret AND start = doc_id.start AND length = doc_id.length")
+    assert whole.count() / held_out.count() > 0.97
+
+
 def test_secrets_are_found_at_their_places(spark, model):
     texts = ["é\U0001f33b " + frame.format(value) for frame, value in SECRETS]
     found = find_secrets(documents(spark, texts), model).where("is_secret")
