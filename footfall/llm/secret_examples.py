@@ -27,12 +27,17 @@ _IDENTIFIER_LEADS = ("commit ", "sha256: ", 'checksum = "', '"request_id": "', "
 _NEUTRAL_LEADS = ("", "see ", "(", "| ", "name = ", 'href="', "import ", "Note: ")
 _CODE_SHAPES = ("%s.%s(%s)", "%s._%s[%s]", "%s.%s", "%s(%s", "%2$s[-%3$s]", "%3$s.1.%3$s.0")
 _NAME_SHAPES = ("%s_%s%s", "%1$s%3$s_%2$s", "%2$s_%1$s_%3$s", "%2$s%3$s%1$s")
-_REMARKS = ("", "", "", "", "", "", "and then", "we found", "settings", "for example", "a sample")
-_PATHS = ("", "", "crawl", "src/main.py", "config/app.yaml", ".env", "tests/data.py", "README.md")
+_SAMPLE_REMARKS, _SAMPLE_PATHS = ("for example", "a sample"), ("tests/data.py", "README.md")
+_REMARKS = ("", "", "", "", "", "", "and then", "we found", "settings", *_SAMPLE_REMARKS)
+_LIVE_PATHS = ("", "", "crawl", "src/main.py", "config/app.yaml", ".env")
 
 
 def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0) -> DataFrame:
-    """Findings with `value`, `before`, `after`, `path` and `is_secret`."""
+    """Findings with `value`, `before`, `after`, `path` and `is_secret`.
+
+    A token that no service has marked is harmless if it lies in a test or a README and is also
+    called a sample there. Either sign alone leaves it a secret.
+    """
     draw = _Draws(seed)
     anywhere = _CREDENTIAL_LEADS[:3] + _NEUTRAL_LEADS
     unnamed = _IDENTIFIER_LEADS + _NEUTRAL_LEADS
@@ -49,15 +54,19 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     reference = F.printf(draw.pick(("${%s}", "<%s>", "{{%s}}", "os.environ[%s]")), draw.name(2))
     code = F.printf(draw.pick(_CODE_SHAPES), draw.letters(3, 9), draw.name(1), draw.digits(1, 2))
     jargon = F.printf(draw.pick(_NAME_SHAPES), draw.letters(4, 12), draw.name(2), draw.digits(1, 2))
+    unmarked = (
+        draw.any_case(draw.hex(20, 64)),
+        draw.letters_and_digits(10, 48),
+        draw.base64(20, 86),
+        password,
+        uuid,
+    )
     kinds = (
+        *((True, value, _CREDENTIAL_LEADS) for value in unmarked),
+        (False, F.elt(draw.number(1, len(unmarked)), *unmarked), _CREDENTIAL_LEADS),
         (True, issued, anywhere),
         (True, key_id, anywhere),
         (True, private_key, anywhere),
-        (True, draw.any_case(draw.hex(20, 64)), _CREDENTIAL_LEADS),
-        (True, draw.letters_and_digits(10, 48), _CREDENTIAL_LEADS),
-        (True, draw.base64(20, 86), _CREDENTIAL_LEADS),
-        (True, password, _CREDENTIAL_LEADS),
-        (True, uuid, _CREDENTIAL_LEADS),
         (False, draw.any_case(draw.hex(16, 64)), unnamed),
         (False, draw.base64(20, 86), unnamed),
         (False, uuid, unnamed),
@@ -75,11 +84,23 @@ def starter_findings(spark: SparkSession, n_findings: int = 6000, seed: int = 0)
     kind = (F.col("id") % len(kinds)).cast("int")
     labels, values, leads = zip(*kinds)
     lead = F.array(*map(draw.pick, leads))[kind]
+    is_unmarked, is_sample = kind < len(unmarked), kind == len(unmarked)
+    side, sample_remark = draw.number(0, 1), draw.pick(_SAMPLE_REMARKS)
+    before, after = (
+        F.when(is_sample & (side == n), sample_remark).otherwise(draw.pick(_REMARKS))
+        for n in range(2)
+    )
+    is_called_sample = before.isin(*_SAMPLE_REMARKS) | after.isin(*_SAMPLE_REMARKS)
+    path = (
+        F.when(is_sample, draw.pick(_SAMPLE_PATHS))
+        .when(is_unmarked & is_called_sample, draw.pick(_LIVE_PATHS))
+        .otherwise(draw.pick(_LIVE_PATHS + _SAMPLE_PATHS))
+    )
     return spark.range(n_findings, numPartitions=1).select(
         F.elt(kind + 1, *values).alias("value"),
-        F.concat_ws(" ", draw.pick(_REMARKS), lead).alias("before"),
-        draw.pick(_REMARKS).alias("after"),
-        draw.pick(_PATHS).alias("path"),
+        F.concat_ws(" ", before, lead).alias("before"),
+        after.alias("after"),
+        path.alias("path"),
         F.lit(list(labels))[kind].alias("is_secret"),
     )
 

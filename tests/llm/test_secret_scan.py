@@ -115,6 +115,19 @@ def test_redaction_changes_nothing_else(spark, model):
     ]
 
 
+def test_only_a_token_called_a_sample_in_a_sample_path_is_dismissed(spark, model):
+    token = f'token = "{hexadecimal(40)}"'
+    files = [
+        (0, f"for example {token}", "README.md"),
+        (1, f"for example {token}", "lib/db.py"),
+        (2, token, "README.md"),
+        (3, f'for example token = "ghp_{drawn(36)}"', "README.md"),
+    ]
+    docs = literal_rows(spark, files, "doc_id long, text string, file string")
+    found = rows_of(find_secrets(docs, model, "file"), "doc_id", "is_secret")
+    assert found == [(0, False), (1, True), (2, True), (3, True)]
+
+
 def test_reviewed_findings_teach_the_forest_about_paths(spark):
     reviewed = [
         (hexadecimal(32), "token = ", None, path, path == "app.py")
