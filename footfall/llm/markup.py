@@ -47,7 +47,7 @@ _FRAME_WORDS = frozenset(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related replies
     share sidebar social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
-# Deeper containers still separate texts and pair up with their closing tags, but hand what they hold
+# Deeper containers still separate texts and pair up with their closing tags, but hand their content
 # to the element around them. Elements of text have some spare levels and frames as many again, so a
 # frame is only ever dissolved into another frame.
 _MAX_DEPTH, _SPARE_LEVELS = 64, 8
