@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.columns import per_value, utf8
 from footfall.llm.quality import Band, QualityRules, compression_ratio
+from footfall.operators.skew import fits_broadcast
 from footfall.scratch import materialize, temporary_scratch
 
 # A cell with this many different lengths stands alone. With fewer it borrows, the fewer the more.
@@ -67,23 +68,26 @@ def fit_bands(
     good_ids: DataFrame,
     rules: QualityRules = QualityRules(),
     deviations: float = 3.5,
-    max_examples: int = 200_000,
+    max_examples: int | None = None,
 ) -> dict[str | None, QualityRules]:
     """`rules` with bands for each `lang` with good documents, and pooled ones as the default.
 
-    The examples are the `docs` whose `doc_id` is in `good_ids`. At most `max_examples` ids are
-    used, which bounds both their broadcast and the fitted result. They are drawn by their hash
-    from each language and length in turn, so rare ones keep all of theirs. Null ids and null or
-    empty texts are no examples, and a null language is one of its own. Each length counts once, so
-    a large family of copies cannot narrow a band.
+    The examples are all `docs` whose `doc_id` is in `good_ids`. Spark sums them up to one row per
+    language and octave, and only those rows are collected. Null ids and null or empty texts are no
+    examples, and a null language is one of its own. Each length counts once, so a large family of
+    copies cannot narrow a band.
 
     The lower limit lies `deviations` standard deviations under the usual ratio. The upper limit is
     only ever raised, because names, numbers or a quotation in another language make good text
     harder to compress. Away from all examples, the bands widen to those of `rules`.
+
+    For a trial fit, `max_examples` asks for at most that many ids. They are drawn by their hash
+    from each language and length in turn, so rare ones keep all of theirs.
     """
     with temporary_scratch(docs.sparkSession):
-        chosen = _draw_ids(docs, good_ids, max_examples)
-        examples = docs.join(F.broadcast(chosen), "doc_id", "left_semi")
+        if max_examples is not None:
+            good_ids = _draw_ids(docs, good_ids, max_examples)
+        examples = _measure_examples(docs, good_ids.select("doc_id"))
         cells = [_Cell(*row) for row in _summarise(examples).collect()]
     cells.sort(key=lambda cell: (repr(cell.lang), cell.octave))
     lenders = [cell for cell in cells if cell.octave in _POOLED_OCTAVES]
@@ -120,13 +124,25 @@ def _draw_ids(docs: DataFrame, good_ids: DataFrame, max_examples: int) -> DataFr
     return in_turn.limit(max_examples).select("doc_id")
 
 
-def _summarise(examples: DataFrame) -> DataFrame:
-    """The fields of each `_Cell`."""
-    measured = examples.where("text <> ''").select(
+def _measure_examples(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The length and ratio of the `docs` with these ids. No text is shuffled."""
+    if fits_broadcast(ids):
+        return _measure(docs.join(F.broadcast(ids), "doc_id", "left_semi"))
+    # Spark would move a semi join ahead of the measuring, and shuffle the texts for it.
+    return _measure(docs).join(ids.distinct(), "doc_id")
+
+
+def _measure(docs: DataFrame) -> DataFrame:
+    return docs.where("text <> ''").select(
+        "doc_id",
         "lang",
         F.octet_length("text").alias("n_bytes"),
         per_value(compression_ratio, utf8("text"), "double").alias("ratio"),
     )
+
+
+def _summarise(measured: DataFrame) -> DataFrame:
+    """The fields of each `_Cell`."""
     by_length = measured.groupBy("lang", "n_bytes").agg(
         F.log2("n_bytes").alias("x"), F.avg("ratio").alias("y"), F.var_pop("ratio").alias("within")
     )

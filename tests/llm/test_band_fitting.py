@@ -55,6 +55,20 @@ def test_copies_and_partitions_do_not_change_a_band(spark):
     assert fit_bands(crowded, crowded.union(crowded)) == fit_bands(plain, plain)
 
 
+def test_every_good_document_of_a_large_corpus_is_an_example(spark):
+    short = (prose(seed, 25 + seed % 25) for seed in range(200))
+    texts = list({len(text): text for text in short if 128 <= len(text) < 256}.values())
+    plain = corpus(spark, texts).select("doc_id", "text", "lang")
+    copies = spark.range(len(texts), 300_000).select("id", F.lit(texts[0]), F.lit("xx"))
+    crowded = plain.union(copies)
+    assert len(texts) > 20 and fit_bands(crowded, crowded) == fit_bands(plain, plain)
+
+
+def test_ids_too_many_to_broadcast_give_the_same_bands(spark, fitted, as_if_large):
+    docs, good = corpus(spark, [*GOOD, TABLE, None]), corpus(spark, GOOD)
+    assert fit_bands(docs, good.union(good.where("doc_id % 2 = 0"))) == fitted
+
+
 def test_odd_rows_and_too_few_examples(spark, fitted):
     odd = corpus(spark, [*GOOD, None, "", "a", "bb", "cc"], lang=None)
     odd = odd.union(corpus(spark, [TABLE], lang=None).withColumn("doc_id", F.lit(None)))
