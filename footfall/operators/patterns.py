@@ -1,10 +1,12 @@
 """Frequent ordered patterns of two to four items, gaps allowed.
 
-MLlib's PrefixSpan needs each sequence in one row, which a hot sequence does not fit. Here every
-sequence is reduced by aggregation to where each pair of its items first ends and last starts. It
-contains a-b-c-d exactly if a-b first ends before c-d last starts. Patterns grow one item at a time,
-and a sequence is only asked about those whose beginning and end are both frequent. Equal
-sequences are asked once.
+Each sequence becomes one row, and equal sequences share it. Patterns grow one item at a time: a
+row is asked which items follow the first match of each frequent beginning. The answers are counted
+where they arise, so the shuffle carries counts and not one row per sequence and pattern.
+
+MLlib's PrefixSpan needs each whole sequence in one row, which a hot sequence does not fit. But a
+sequence contains a-b-c-d exactly if a-b first ends before c-d last starts. So aggregation reduces a
+long one to the steps of those first and last matches, which contain the very same patterns.
 """
 
 from collections.abc import Sequence
@@ -14,68 +16,75 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.groups import named, union_all
+from footfall.operators.groups import union_all
 from footfall.operators.ordered import with_running_sums
 from footfall.operators.skew import lookup
 from footfall.scratch import materialize
+from footfall.session import ITEMS_PER_ROW
 
 
 def frequent_patterns(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str, min_support: float
 ) -> DataFrame:
-    """The patterns contained in at least `min_support` of the sequences that `keys` identify."""
-    steps = materialize(_weigh(materialize(_numbered_steps(rows, keys, order, item)), keys))
-    total = steps.where("place = 1").agg(F.sum("copies")).first()[0] or 0
-    sequence = [*keys, "copies"]
-
-    def frequent(contained: DataFrame, *items: str) -> DataFrame:
-        least = ceil(total * Fraction(str(min_support)))
-        counts = contained.groupBy(*items).agg(F.sum("copies").alias("count"))
-        return materialize(counts.where(f"count >= {least}"))
-
-    spans = steps.groupBy(*sequence, "item").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")
-    )
-    items = frequent(spans, "item")
-    spans = materialize(lookup(spans, items, ["item"], "left_semi"))
-    heads, tails = _pair_places(lookup(steps, items, ["item"], "left_semi"), spans, sequence)
-    pairs = frequent(heads, "a", "b")
-
-    with_three = (
-        lookup(heads, _candidates(pairs, "abc"), ["a", "b"])
-        .join(spans.selectExpr(*keys, "item AS c", "last"), [*keys, "c"])
-        .where("ends < last")
-    )
-    triples = frequent(with_three, "a", "b", "c")
-    with_four = (
-        lookup(with_three, _candidates(triples, "abcd"), ["a", "b", "c"])
-        .join(tails.drop("copies"), [*keys, "c", "d"])
-        .where("ends < starts")
-    )
-    return union_all(pairs, triples, frequent(with_four, "a", "b", "c", "d")).selectExpr(
+    """The patterns contained in at least `min_support` of the sequences that `keys` identify.
+
+    A row with a null key is in no sequence, and a null item is in no pattern.
+    """
+    for key in keys:
+        rows = rows.where(F.isnotnull(key))
+    tallies = materialize(rows.groupBy(*keys, item).agg(F.count("*").alias("_steps")))
+    sizes = materialize(tallies.groupBy(*keys).agg(F.sum("_steps").alias("_steps")))
+    total = sizes.count()
+    is_frequent = f"_sequences >= {ceil(total * Fraction(str(min_support)))}"
+
+    items = tallies.groupBy(item).agg(F.count("*").alias("_sequences")).where(is_frequent)
+    steps = lookup(rows, materialize(items.select(item)), [item], "left_semi")
+    matches = _extend(materialize(_distinct_sequences(steps, sizes, keys, order, item)), "a")
+    found = []
+    for *beginning, last in ("ab", "abc", "abcd"):
+        if found:
+            matches = lookup(matches, found[-1].select(*beginning), beginning, "left_semi")
+        matches = _extend(_advance(matches, beginning[-1]), last)
+        counts = matches.groupBy(*beginning, last).agg(F.sum("copies").alias("_sequences"))
+        found.append(materialize(counts.where(is_frequent)))
+    return union_all(*found).selectExpr(
         "concat_ws('>', a, b, c, d) AS pattern",
         "size(array_compact(array(a, b, c, d))) AS length",
-        "count AS sequences",
-        f"count / {total} AS support",
+        "_sequences AS sequences",
+        f"_sequences / {total} AS support",
     )
 
 
-def _candidates(frequent: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The patterns of one more item that are frequent without their first or their last."""
-    endings = frequent.select(*names[:-1]).toDF(*names[1:])
-    return materialize(frequent.join(endings, list(names[1:-1])).select(*names))
+def _extend(matches: DataFrame, name: str) -> DataFrame:
+    """One row for each different item in the `rest` of a sequence."""
+    return matches.withColumn(name, F.explode(F.array_distinct("rest")))
 
 
-def _weigh(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one of each set of sequences with the same 128-bit digest, and count its `copies`."""
-    halves = {name: F.bit_xor(F.xxhash64(F.lit(name), "place", "item")) for name in ("_a", "_b")}
-    chosen = (
-        steps.groupBy(*keys)
-        .agg(*named(halves))
-        .groupBy(*halves)
-        .agg(F.min(F.struct(*keys)).alias("_first"), F.count("*").alias("copies"))
-    )
-    return lookup(steps, chosen.select("_first.*", "copies"), keys)
+def _advance(matches: DataFrame, name: str) -> DataFrame:
+    """Leave in `rest` what follows the first occurrence of the item just matched."""
+    after = F.array_position("rest", F.col(name)).cast("int") + 1
+    return matches.withColumn("rest", F.slice("rest", after, F.size("rest")))
+
+
+def _distinct_sequences(
+    rows: DataFrame, sizes: DataFrame, keys: Sequence[str], order: Sequence[str], item: str
+) -> DataFrame:
+    """Each different sequence as the array `rest`, with the number of its `copies`."""
+    is_long = F.col("_steps") > ITEMS_PER_ROW.of(rows.sparkSession)
+    long_keys = materialize(sizes.where(is_long).select(*keys))
+    if long_keys.isEmpty():
+        sequences = _as_arrays(rows, keys, order, item)
+    else:
+        short, long = (lookup(rows, long_keys, keys, how) for how in ("left_anti", "left_semi"))
+        deciding = _deciding_steps(materialize(_numbered_steps(long, keys, order, item)), keys)
+        reduced = _as_arrays(deciding, keys, ["place"], "item")
+        sequences = _as_arrays(short, keys, order, item).union(reduced)
+    return sequences.groupBy("rest").agg(F.count("*").alias("copies"))
+
+
+def _as_arrays(rows: DataFrame, keys: Sequence[str], order: Sequence[str], item: str) -> DataFrame:
+    steps = F.sort_array(F.collect_list(F.struct(*order, F.col(item).alias("_item"))))
+    return rows.groupBy(*keys).agg(steps["_item"].alias("rest")).select("rest")
 
 
 def _numbered_steps(
@@ -85,19 +94,22 @@ def _numbered_steps(
     return numbered.select(*keys, "place", F.col(item).alias("item"))
 
 
-def _pair_places(
-    steps: DataFrame, spans: DataFrame, keys: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Per sequence, where each pair a-b first `ends`, and where each pair c-d last `starts`."""
-    pairs = materialize(
-        lookup(steps, spans.withColumnRenamed("item", "other"), keys)
-        .groupBy(*keys, "item", "other")
-        .agg(
-            F.expr("min(place) FILTER (WHERE place > first) AS after_other"),
-            F.expr("max(place) FILTER (WHERE place < last) AS before_other"),
-        )
+def _deciding_steps(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The steps of each pair's first and last match: at most 2k(k + 1) for k different items."""
+    spans = steps.groupBy(*keys, F.col("item").alias("other")).agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
+    )
+    places = F.array(
+        F.min("place"),
+        F.expr("min(place) FILTER (WHERE place > first)"),
+        F.expr("max(place) FILTER (WHERE place < last)"),
+        F.max("place"),
     )
     return (
-        pairs.selectExpr(*keys, "other AS a", "item AS b", "after_other AS ends").dropna(),
-        pairs.selectExpr(*keys, "item AS c", "other AS d", "before_other AS starts").dropna(),
+        lookup(steps, materialize(spans), keys)
+        .groupBy(*keys, "item", "other")
+        .agg(places.alias("places"))
+        .select(*keys, "item", F.explode("places").alias("place"))
+        .where("place IS NOT NULL")
+        .distinct()
     )

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from footfall.operators import markov
+from footfall.operators import markov, patterns
 from footfall.operators.chains import follow_chains
 from footfall.operators.graph import connected_components, shortest_depths, stationary_scores
 from footfall.operators.patterns import frequent_patterns
@@ -160,3 +160,57 @@ def test_frequent_patterns(spark, as_if_large):
     assert rows_of(frequent_patterns(steps, ["sequence"], ["time"], "kind", 0.1)) == sorted(
         (">".join(pattern), len(pattern), n, n / 30) for pattern, n in contained.items() if n >= 3
     )
+
+
+def steps_of(spark, sequences):
+    rows = [(n, time, item) for n, items in enumerate(sequences) for time, item in enumerate(items)]
+    random.Random(0).shuffle(rows)
+    return literal_rows(spark, rows, "sequence int, time int, kind string")
+
+
+def patterns_by_brute_force(sequences, least):
+    contained = Counter(
+        pattern
+        for items in sequences
+        for size in (2, 3, 4)
+        for pattern in set(combinations(items, size))
+        if None not in pattern
+    )
+    return sorted(
+        (">".join(pattern), len(pattern), n, n / len(sequences))
+        for pattern, n in contained.items()
+        if n >= least
+    )
+
+
+def test_long_sequences_keep_all_their_patterns(spark, as_if_large, configure):
+    configure("spark.footfall.itemsPerRow", 6)
+    rng, kinds = random.Random(5), ["a", "b", "c", "", None]
+    lengths = [*range(1, 30), 70]
+    sequences = [rng.choices(kinds, [12, 6, 2, 1, 1], k=length) for length in lengths]
+    sequences += [*sequences[3:9], ["a"] * 9, list("aaabbbb"), [None], [None] * 9]
+    found = frequent_patterns(steps_of(spark, sequences), ["sequence"], ["time"], "kind", 0.05)
+    assert rows_of(found) == patterns_by_brute_force(sequences, least=2)
+
+
+def test_patterns_are_counted_without_storing_or_shuffling_the_matches(
+    spark, configure, monkeypatch, capsys
+):
+    # The frequent patterns fit under this threshold, and a table with rows per sequence does not.
+    configure("spark.sql.autoBroadcastJoinThreshold", 20_000)
+    rng, sizes = random.Random(6), []
+    sequences = [rng.choices("abcdef", k=12) for _ in range(2000)]
+
+    def record(rows):
+        rows.explain()
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(patterns, "materialize", record)
+    steps = materialize(steps_of(spark, sequences))
+    found = frequent_patterns(steps, ["sequence"], ["time"], "kind", 0.1)
+    assert rows_of(found) == patterns_by_brute_force(sequences, least=200)
+    assert sum(sizes) < steps.count()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" not in plans and "ShuffledHashJoin" not in plans
